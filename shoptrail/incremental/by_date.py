@@ -1,0 +1,137 @@
+"""Results that are stored by date and restated only for the dates that a delivery can change.
+
+Each keeps the distinct facts it needs in a journal by date. Copies of a message share their date, so
+they are recognised there without any time limit, and the batch analysis itself does the restating.
+"""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.analyses import counts, items, purchases, retention
+from shoptrail.functions.clock import DAY, HOUR, day_to_date, event_date, period_number
+from shoptrail.functions.events import has, is_action, sums
+from shoptrail.incremental import HISTORY
+from shoptrail.incremental.messages import dated_messages
+from shoptrail.schema import BUY, CART, CLICK, FEED_SCHEMA
+from shoptrail.sources.stored import DatedTable, Days, Journal, on_days, widen
+
+
+class DatedResult(ABC):
+    """A result whose rows for a date follow from the facts of that date and its neighbours."""
+
+    date = "event_date"
+    days_back = 0
+    days_ahead = 0
+
+    def __init__(self, spark: SparkSession, folder: str):
+        no_facts = self.facts(spark.read.schema(FEED_SCHEMA).parquet())
+        self._journal = Journal(spark, f"{folder}/facts", no_facts.schema, self.date)
+        self._table = DatedTable(spark, f"{folder}/result", self.compute(no_facts, []).schema, self.date)
+
+    @abstractmethod
+    def facts(self, messages: DataFrame) -> DataFrame:
+        """What the result needs to know of the messages, with the date column. Equal facts count once."""
+
+    @abstractmethod
+    def compute(self, facts: DataFrame, days: Days) -> DataFrame:
+        """The result, with the date column, from all facts of `days`."""
+
+    def apply(self, messages: DataFrame, delivery: int) -> None:
+        """Record the delivery's facts and restate the dates that depend on them."""
+        touched = self._journal.add(self.facts(messages), delivery)
+        stale = widen(touched, back=self.days_ahead, ahead=self.days_back)
+        needed = widen(stale, back=self.days_back, ahead=self.days_ahead)
+        restated = self.compute(self._journal.read(needed), needed)
+        self._table.replace_partitions(restated.where(on_days(self.date, stale)))
+
+    def result(self) -> DataFrame:
+        """The stored rows of all dates."""
+        return self._table.read()
+
+
+class DailyCounts(DatedResult):
+    """Events per date, category and action: those of the history plus the feed's distinct messages."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        no_counts = counts.daily_counts(spark.read.schema(FEED_SCHEMA).parquet())
+        self._history = DatedTable(spark, f"{folder}/history", no_counts.schema, self.date)
+        super().__init__(spark, folder)
+
+    def load_history(self, events: DataFrame) -> None:
+        """Store the counts of past events, before the first delivery."""
+        self._history.replace_partitions(counts.daily_counts(events))
+        self._table.replace_partitions(self.compute(self._journal.read(), None))
+
+    def facts(self, messages: DataFrame) -> DataFrame:
+        return dated_messages(messages)
+
+    def compute(self, facts: DataFrame, days: Days | None) -> DataFrame:
+        both = counts.daily_counts(facts).unionByName(self._history.read(days))
+        return both.groupBy("event_date", "category", "action").agg(*sums("total_count"))
+
+
+class Retention(DatedResult):
+    """Daily active users and day-2 retention. A late event changes its own date and the next."""
+
+    date = "active_date"
+    days_back = 1
+
+    def load_history(self, events: DataFrame) -> None:
+        """Store the active days and the retention of past events."""
+        self.apply(events, HISTORY)
+
+    def facts(self, messages: DataFrame) -> DataFrame:
+        return messages.select("user_id", event_date().alias(self.date))
+
+    def compute(self, facts: DataFrame, days: Days) -> DataFrame:
+        return retention.retention_of_days(facts)
+
+
+class HourlyConversion(DatedResult):
+    """Events, clicks, purchases and conversion per clock hour and category."""
+
+    def facts(self, messages: DataFrame) -> DataFrame:
+        return dated_messages(messages.where(has("timestamp")))
+
+    def compute(self, facts: DataFrame, days: Days) -> DataFrame:
+        return _dated_by(counts.hourly_conversion(facts), "hour_start")
+
+    def result(self) -> DataFrame:
+        return super().result().drop(self.date)
+
+
+class HotItems(DatedResult):
+    """The three most clicked items of the hour from each quarter hour. A date's last windows reach into the next."""
+
+    days_ahead = 1
+
+    def facts(self, messages: DataFrame) -> DataFrame:
+        return dated_messages(messages.where(is_action(CLICK) & has("item_id", "timestamp")))
+
+    def compute(self, facts: DataFrame, days: Days) -> DataFrame:
+        return _dated_by(items.hot_items(facts), "window_start")
+
+    def result(self) -> DataFrame:
+        return super().result().drop(self.date)
+
+
+class AbandonedCarts(DatedResult):
+    """Carts that no purchase has followed within an hour. The table holds every cart with a flag `bought`."""
+
+    days_ahead = 1
+
+    def facts(self, messages: DataFrame) -> DataFrame:
+        columns = ("user_id", "item_id", "action", "timestamp")
+        return messages.where(is_action(CART, BUY) & has(*columns)).select(*columns, event_date().alias(self.date))
+
+    def compute(self, facts: DataFrame, days: Days) -> DataFrame:
+        return _dated_by(purchases.cart_outcomes(facts, within=HOUR), "cart_time")
+
+    def result(self) -> DataFrame:
+        return super().result().where(~F.col("bought")).drop("bought", self.date)
+
+
+def _dated_by(rows: DataFrame, seconds: str) -> DataFrame:
+    return rows.withColumn("event_date", day_to_date(period_number(seconds, DAY)))

@@ -1,0 +1,41 @@
+"""Purchases matched with the clicks before them, whichever arrives first."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shoptrail.analyses.funnel import PATH
+from shoptrail.analyses.purchases import match_clicks_to_buys
+from shoptrail.functions.clock import HOUR, event_date
+from shoptrail.functions.events import has, is_action
+from shoptrail.schema import BUY, CLICK
+from shoptrail.sources.stored import Journal, widen
+
+_EVENTS = "user_id string, item_id string, action string, timestamp bigint, event_date date"
+_MATCHES = "user_id string, item_id string, click_time bigint, buy_time bigint, delay_seconds bigint, buy_date date"
+
+
+class ClickMatches:
+    """Every pair of a click and the same user's purchase of that item within the following hour."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._events = Journal(spark, f"{folder}/events", StructType.fromDDL(_EVENTS), "event_date")
+        self._matches = Journal(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES), "buy_date")
+
+    def apply(self, messages: DataFrame, delivery: int) -> None:
+        """Append the pairs that this delivery completes; each pair is completed by exactly one."""
+        taken = messages.where(is_action(CLICK, BUY) & has(*PATH, "timestamp"))
+        days = self._events.add(taken.select(*PATH, "action", "timestamp", event_date().alias("event_date")), delivery)
+        nearby = self._events.read(widen(days, back=1, ahead=1))
+        clicks, buys = (
+            nearby.where(is_action(action))
+            .select(*PATH, "timestamp", "event_date", "delivery")
+            .toDF(*PATH, f"{action}_time", f"{action}_date", f"{action}_delivery")
+            for action in (CLICK, BUY)
+        )
+        completed = match_clicks_to_buys(clicks, buys, HOUR).where(F.greatest("click_delivery", "buy_delivery") == delivery)
+        self._matches.write(completed.drop("click_date", "click_delivery", "buy_delivery"), delivery)
+
+    def result(self) -> DataFrame:
+        """All pairs so far."""
+        return self._matches.read().drop("buy_date", "delivery")

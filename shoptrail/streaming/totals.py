@@ -1,0 +1,51 @@
+"""Running totals over CSV exports and access logs that land in a folder."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from shoptrail.analyses import counts, web_traffic
+from shoptrail.sources.access_logs import stream_access_logs
+from shoptrail.sources.behavior_csv import stream_behavior_csv
+from shoptrail.sources.stored import KeyedTable
+from shoptrail.sources.text_files import restore_files
+from shoptrail.streaming.batches import start_batches
+
+
+class RunningTotals:
+    """A streaming aggregation whose changed rows are upserted into a table. Its state is one row per result row."""
+
+    def __init__(self, totals: DataFrame, keys: Sequence[str], folder: str):
+        self._totals, self._checkpoint = totals, f"{folder}/checkpoint"
+        self._table = KeyedTable(totals.sparkSession, f"{folder}/totals", totals.schema.toDDL(), keys)
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Take in new files every `interval`, or without one just those that are there."""
+        return start_batches(self._totals, self._table.upsert, self._checkpoint, interval)
+
+    def result(self) -> DataFrame:
+        """The totals as they are stored now."""
+        return self._table.read()
+
+
+def action_totals(spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None) -> RunningTotals:
+    """The events per action of the behaviour CSV files under `inbox`, kept in `folder`."""
+    return RunningTotals(counts.action_totals(stream_behavior_csv(spark, inbox, files_per_batch)), ["action"], folder)
+
+
+def video_traffic(spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None) -> RunningTotals:
+    """The requests and traffic per date and video of the access logs under `inbox`, kept in `folder`."""
+    totals = web_traffic.daily_video_traffic(stream_access_logs(spark, inbox, files_per_batch))
+    return RunningTotals(totals, ["request_date", "video_id"], folder)
+
+
+def replay_files(lines: DataFrame, totals: Callable[..., RunningTotals], folder: str, batches: int = 3) -> DataFrame:
+    """Unpack archived lines into an inbox under `folder`, stream them in `batches` and return the stored totals."""
+    spark = lines.sparkSession
+    inbox = restore_files(lines, f"{folder}/inbox")
+    files = len(spark.read.text(inbox).inputFiles())
+    running = totals(spark, inbox, folder, math.ceil(files / batches))
+    running.start().awaitTermination()
+    return running.result()
