@@ -83,6 +83,6 @@ def day_number(day: date) -> int:
     return (day - EPOCH).days
 
 
-def dated_between(first: date, last: date) -> Column:
-    """Whether the event's UTC date lies from `first` to `last`, in a form that reaches the file scan."""
-    return F.col("timestamp").between(day_number(first) * DAY, (day_number(last) + 1) * DAY - 1)
+def dated_between(first: date, last: date, seconds: str = "timestamp") -> Column:
+    """Whether the UTC date of the column `seconds` lies from `first` to `last`, in a form that reaches the scan."""
+    return F.col(seconds).between(day_number(first) * DAY, (day_number(last) + 1) * DAY - 1)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoptrail.plans import catalogue, conversion, core, customers, loading, updates, web
+from shoptrail.plans import catalogue, conversion, core, customers, loading, predictions, updates, web
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (core, loading, conversion, customers, catalogue, web, updates)
+    for module in (core, loading, conversion, customers, catalogue, web, updates, predictions)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
