@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import ingest
+from shoptrail import ingest, reports
 from shoptrail.analyses import sketches, web_traffic
-from shoptrail.operators.ranking import highest_first
-from shoptrail.sources.access_logs import parse_requests, read_access_logs
-from shoptrail.sources.results import publish_csv
+from shoptrail.sources.access_logs import parse_requests
 from shoptrail.sources.tables import access_lines
 from shoptrail.sources.text_files import restore_files
 from shoptrail.workspace import output_folder
@@ -14,9 +12,8 @@ from shoptrail.workspace import output_folder
 
 def popular_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the log files and publish requests, visitors and traffic per video, most requested first."""
-    videos = web_traffic.popular_videos(read_access_logs(spark, restore_files(access_lines(spark, data_dir))))
-    path = f"{output_folder(spark, output_dir)}/popular_videos"
-    return publish_csv(videos, path, highest_first("request_count", "video_id"))
+    logs = restore_files(access_lines(spark, data_dir))
+    return reports.run_video_report(spark, logs, output_folder(spark, output_dir))
 
 
 def access_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses import counts, funnel, repurchase, retention, summary
+from shoptrail.analyses import counts, funnel, repurchase, retention, summary, web_traffic
 from shoptrail.functions.clock import UTC
 from shoptrail.operators.ranking import highest_first
 from shoptrail.schema import BEHAVIOR_COLUMNS
 from shoptrail.sources import filesystem
+from shoptrail.sources.access_logs import read_access_logs
 from shoptrail.sources.behavior_csv import read_behavior_csv
 from shoptrail.sources.results import publish_csv, publish_text
 from shoptrail.workspace import materialize
@@ -106,6 +107,12 @@ def run_full_report(
     return publish_reports(events, output_dir, core_reports(time_zone))
 
 
+def run_video_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Publish and return requests, visitors and traffic per video of the access logs under `input_path`."""
+    videos = web_traffic.popular_videos(read_access_logs(spark, input_path))
+    return publish_csv(videos, f"{output_dir}/popular_videos", highest_first("request_count", "video_id"))
+
+
 def publish_reports(events: DataFrame, output_dir: str, reports: Mapping[str, Report]) -> DataFrame:
     """Write a CSV folder for each report and summary.txt, and return each `report` with its `row_count`.
 
