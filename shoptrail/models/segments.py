@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, is_action
 from shoptrail.schema import FUNNEL_STEPS
-from shoptrail.workspace import materialize_and_measure
+from shoptrail.workspace import materialize, materialize_and_measure
 
 
 def user_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -15,18 +15,18 @@ def user_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
 
     Most users share their counts with many others, so the clustering runs on distinct points with weights.
     """
-    users, measured = materialize_and_measure(
+    users = materialize(
         events.where(is_action(*FUNNEL_STEPS) & has("user_id"))
         .groupBy("user_id")
-        .agg(*(F.log1p(F.count_if(is_action(action))).alias(action) for action in FUNNEL_STEPS)),
-        size=F.count("*"),
+        .agg(*(F.log1p(F.count_if(is_action(action))).alias(action) for action in FUNNEL_STEPS))
     )
-    if not measured["size"]:
+    points, measured = materialize_and_measure(users.groupBy(*FUNNEL_STEPS).count(), size=F.count("*"))
+    if measured["size"] < 2:
         return users.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     point = array_to_vector(F.array(*FUNNEL_STEPS))
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
-    model = clustering.fit(users.groupBy(*FUNNEL_STEPS).count().withColumn("features", point))
+    model = clustering.fit(points.withColumn("features", point))
     assigned = model.transform(users.withColumn("features", point))
     means = assigned.groupBy("segment").agg(*(F.avg(action).alias(f"mean_{action}") for action in FUNNEL_STEPS))
     distance = F.sqrt(sum((F.col(action) - F.col(f"mean_{action}")) ** 2 for action in FUNNEL_STEPS))

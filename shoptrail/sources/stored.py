@@ -100,9 +100,13 @@ class KeyedTable:
             versions = versions.join(wanted, same_key, "left_semi")
         return self._latest(versions).drop("delivery")
 
+    def holds(self, delivery: int) -> bool:
+        """Whether the rows of `delivery` have been stored."""
+        return delivery in self._folders()
+
     def upsert(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Insert or replace `rows` unless `delivery` has done so already, and return them as stored."""
-        if delivery not in self._folders():
+        if not self.holds(delivery):
             changes = rows.to(self.schema).withColumn("delivery", F.lit(delivery).cast("bigint"))
             live = self._live_folders(delivery)
             if len(live) < self.max_folders:

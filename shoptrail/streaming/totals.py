@@ -23,12 +23,19 @@ class RunningTotals:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take in new files every `interval`, or without one just those that are there."""
-        return start_batches(self._totals, self._table.upsert, self._checkpoint, interval)
+        return start_batches(self._totals, self._store, self._checkpoint, interval)
 
     def result(self) -> DataFrame:
         """The totals as they are stored now."""
         return self._table.read()
 
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if self._table.holds(batch):
+            # Spark saves the aggregation's state only while the batch is computed, so a repeat must run too.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            self._table.upsert(changed, batch)
+
 
 def action_totals(spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None) -> RunningTotals:
     """The events per action of the behaviour CSV files under `inbox`, kept in `folder`."""

@@ -67,6 +67,14 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["shop", "awkward"])
+def data_dir(request):
+    """Run a test once on the shop's tables, and once on the awkward ones with `low_thresholds`."""
+    if request.param == "awkward":
+        request.getfixturevalue("low_thresholds")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def events(spark):
     """Build a click stream from (user_id, item_id, action, timestamp[, category]) tuples."""
