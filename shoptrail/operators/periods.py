@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import period_number
+from shoptrail.session import shuffle_partitions
 
 _BITS = 64
 
@@ -24,7 +25,7 @@ def active_periods(rows: DataFrame, keys: Sequence[str], period: Column, name: s
     )
     packed = located.groupBy(*keys, "block").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     return (
-        packed.repartition(*keys)
+        packed.repartition(shuffle_partitions(rows.sparkSession), *keys)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
         .where(F.bit_get("bits", "bit") == 1)
         .select(*keys, (F.col("block") * _BITS + F.col("bit")).alias(name))
