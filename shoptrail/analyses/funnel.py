@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.evaluation import hash_first
 from shoptrail.functions.events import has, is_action, step_number
 from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import top_per_group
@@ -29,7 +30,8 @@ def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
 
     def number(rows: DataFrame, hot: bool) -> DataFrame:
         if not hot:
-            return rows.withColumn("action_order", F.row_number().over(Window.partitionBy(*PATH).orderBy(*order)))
+            path = Window.partitionBy(*hash_first(PATH)).orderBy(*order)
+            return rows.withColumn("action_order", F.row_number().over(path))
         # Equal events travel as one row, which bounds a time slice by its seconds and actions.
         distinct = rows.groupBy(*columns).count()
         placed = look_back(distinct, PATH, order, sums={"earlier": F.col("count")}, slice_by=time_slice(hot))
@@ -108,7 +110,8 @@ def _hits(events: DataFrame, steps: Sequence[str], order: Sequence[Column | str]
     if not steps or len(set(steps)) < len(steps):
         raise ValueError(f"a funnel needs one or more different steps, not {list(steps)}")
     numbered = events.where(has("user_id")).withColumn("step", step_number(steps))
-    return top_per_group(numbered, PATH, order, len(steps), "position").where(F.col("position") == F.col("step"))
+    heads = top_per_group(numbered, hash_first(PATH), order, len(steps), "position")
+    return heads.where(F.col("position") == F.col("step"))
 
 
 def _count_users(hits: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def top_n(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `n` rows of each group in `order`, numbered from 1 in the column `rank`.
 

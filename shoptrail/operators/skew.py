@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.session import shuffle_partitions
@@ -12,7 +12,8 @@ from shoptrail.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-_BUCKETS = 16_384
+# Key sizes are estimated from about this many rows of a key at that limit, which is right to a tenth.
+_PROBE_ROWS = 100
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -31,16 +32,18 @@ def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame,
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of keys that would fill half a task; None if there are none.
 
-    Rows are counted in a fixed number of hash buckets, so the cost does not depend on the number of
-    keys. An ordinary key that shares a hot key's bucket is treated as hot, which changes no result.
+    There are at most two such keys per task. Their sizes are estimated, which only decides the way
+    that a key's rows take: every row is processed, and either way gives the same result.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    least_share = max(1 / (2 * shuffle_partitions(spark)), 4 / _BUCKETS)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("bucket")).count().withColumn("total", F.sum("count").over(Window.partitionBy()))
-    hot = sizes.where((F.col("count") >= least_rows) & (F.col("count") > F.col("total") * least_share)).collect()
-    return bucket.isin([row.bucket for row in hot]) if hot else None
+    most_keys = 2 * shuffle_partitions(spark)
+    key, fraction, probed = F.xxhash64(*keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    large = sizes.observe(probed, F.sum("count").alias("rows")).where(F.col("count") >= least_rows * fraction)
+    largest = large.orderBy(F.desc("count")).take(most_keys)
+    hot = [value for value, count in largest if count * most_keys > probed.get["rows"]]
+    return key.isin(hot) if hot else None
 
 
 class SaltedRows:
