@@ -51,7 +51,7 @@ def _band_members(audiences: DataFrame, min_audience: int) -> DataFrame:
     """
     bands = [[f"hash_{band}_{row}" for row in range(_HASHES_PER_BAND)] for band in range(_BANDS)]
     minima = [
-        F.expr(f"min(xxhash64(user + {seed}) & ~{_USER_BITS} | user & {_USER_BITS}) AS {name}")
+        F.expr(f"min(xxhash64(user ^ {seed}) & ~{_USER_BITS} | user & {_USER_BITS}) AS {name}")
         for seed, name in enumerate(name for band in bands for name in band)
     ]
     signatures = (

@@ -68,16 +68,20 @@ def daily_counts(events: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("total_count"))
 
 
-def hourly_conversion(events: DataFrame) -> DataFrame:
-    """Events, clicks, purchases and conversion per clock hour and category."""
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Events, clicks and purchases per clock hour and category."""
     return (
         events.where(has("timestamp"))
-        .groupBy((clock.period_number("timestamp", HOUR) * HOUR).alias("hour_start"), "category")
+        .groupBy(clock.period_start("timestamp", HOUR).alias("hour_start"), "category")
         .agg(F.count("*").alias("event_count"), *action_counts(CLICK, BUY))
-        .withColumn("purchase_conversion_rate", percent("buys", "clicks"))
     )
 
 
+def with_conversion_rate(rows: DataFrame) -> DataFrame:
+    """Add the column buys in percent of the column clicks."""
+    return rows.withColumn("purchase_conversion_rate", percent("buys", "clicks"))
+
+
 def conversion_cube(events: DataFrame) -> DataFrame:
     """Action counts and conversion by date and category with all subtotals, told apart by `level`.
 
@@ -87,7 +91,7 @@ def conversion_cube(events: DataFrame) -> DataFrame:
     measures = cells.columns[2:]
     level = F.lit(["date_category", "date", "category", "all"])[F.grouping_id().cast("int")]
     cube = cells.cube("event_date", "category").agg(level.alias("level"), *sums(*measures))
-    return cube.select("level", *cells.columns, percent("buys", "clicks").alias("purchase_conversion_rate"))
+    return with_conversion_rate(cube.select("level", *cells.columns))
 
 
 def local_activity_heatmap(events: DataFrame, time_zones: Sequence[str] = MARKET_TIME_ZONES) -> DataFrame:
@@ -114,13 +118,10 @@ def local_activity_heatmap(events: DataFrame, time_zones: Sequence[str] = MARKET
 
 def category_traffic_spikes(events: DataFrame, min_events: int = 10, factor: int = 3) -> DataFrame:
     """Hours in which a category has over `factor` times its median of that hour on the seven days before."""
-    hours = (
-        events.where(has("category", "timestamp"))
-        .groupBy("category", (clock.period_number("timestamp", HOUR) * HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("event_count"))
-    )
+    hours = hourly_counts(events.where(has("category"))).select("category", "hour_start", "event_count")
     same_hour = Window.partitionBy("category", F.col("hour_start") % DAY).orderBy("hour_start")
     week_before = F.collect_list("event_count").over(same_hour.rangeBetween(-7 * DAY, -DAY))
     # The median of seven is the fourth largest. With fewer than four busy hours it is zero: no baseline.
     compared = hours.withColumn("usual_count", F.get(F.sort_array(week_before, asc=False), 3))
-    return compared.where((F.col("event_count") >= min_events) & (F.col("event_count") > factor * F.col("usual_count")))
+    count = F.col("event_count")
+    return compared.where((count >= min_events) & (count > factor * F.col("usual_count")))

@@ -18,9 +18,7 @@ from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.running import look_back, repeat_rows, time_slice
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import FUNNEL_STEPS
-
-PATH = ("user_id", "item_id")
+from shoptrail.schema import FUNNEL_STEPS, PATH
 
 
 def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -55,10 +53,8 @@ def funnel_users(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Data
 
 def funnel_conversion(users: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """From `funnel_users`, each step's users in percent of the step before, and the last's of the first."""
-    return users.select(
-        *(percent(f"{after}_user", f"{before}_user").alias(f"{before}_to_{after}") for before, after in pairwise(steps)),
-        _overall_conversion(steps),
-    )
+    rates = [percent(f"{step}_user", f"{last}_user").alias(f"{last}_to_{step}") for last, step in pairwise(steps)]
+    return users.select(*rates, _overall_conversion(steps))
 
 
 def funnel_by_category(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:

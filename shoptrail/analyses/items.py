@@ -41,8 +41,8 @@ def trending_items(events: DataFrame, min_clicks: int = 10, factor: int = 3, bas
     )
 
 
-def hot_items(events: DataFrame, n: int = 3, slide: int = 15 * MINUTE, slides_per_window: int = 4) -> DataFrame:
-    """The `n` most clicked items of each sliding window.
+def window_clicks(events: DataFrame, slide: int = 15 * MINUTE, slides_per_window: int = 4) -> DataFrame:
+    """Each item's clicks in each sliding window.
 
     Clicks are counted once per slide, and those counts, not the clicks, go to the windows that hold them.
     """
@@ -51,11 +51,15 @@ def hot_items(events: DataFrame, n: int = 3, slide: int = 15 * MINUTE, slides_pe
         .groupBy("item_id", period_number("timestamp", slide).alias("slide"))
         .count()
     )
-    windows = (
+    return (
         slides.withColumn("first_slide", F.explode(F.sequence(F.col("slide") - (slides_per_window - 1), "slide")))
         .groupBy((F.col("first_slide") * slide).alias("window_start"), "item_id")
         .agg(F.sum("count").alias("click_count"))
     )
+
+
+def hot_items(windows: DataFrame, n: int = 3) -> DataFrame:
+    """From `window_clicks`, the `n` most clicked items of each window with their rank."""
     leaders = top_per_group(windows, ["window_start"], highest_first("click_count", "item_id"), n)
     return leaders.select("window_start", "rank", "item_id", "click_count")
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.funnel import PATH
 from shoptrail.functions.clock import WEEK, period_number
 from shoptrail.functions.events import has, is_action, step_number
+from shoptrail.operators.running import look_back, time_slice
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import FUNNEL_STEPS
+from shoptrail.schema import FUNNEL_STEPS, PATH
 
 
 def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, within: int = WEEK) -> DataFrame:
@@ -37,8 +37,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, withi
             *(F.count_if(F.col("reach") >= place).alias(f"paths_{place}") for place in places)
         )
 
-    taken = events.where(has(*PATH, "timestamp") & is_action(*steps))
-    users = per_key(taken.select(*PATH, time, step_number(steps).alias("step")), ["user_id"], reach_per_user)
+    users = per_key(_timed_steps(events, steps), ["user_id"], reach_per_user)
     totals = [
         F.struct(
             F.lit(place).alias("step"),
@@ -71,3 +70,28 @@ def action_path_patterns(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS)
     patterns = per_user.groupBy("pattern").agg(F.sum("count").alias("paths"), F.count("*").alias("users"))
     # The steps alone decide how many patterns there can be: 64 for four of them.
     return patterns.withColumn("share", F.col("paths") / F.sum("paths").over(Window.partitionBy()))
+
+
+def action_transitions(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """How often each step comes right after each other on a path, and its `share` of all that follow that one.
+
+    A path's distinct events are ordered by time and then by step. A null `action` is the path's start.
+    """
+    step = F.col("step")
+
+    def neighbours(rows: DataFrame, hot: bool) -> DataFrame:
+        return look_back(rows.distinct(), PATH, ["timestamp", "step"], lasts={"before": step}, slice_by=time_slice(hot))
+
+    counts = per_key(_timed_steps(events, steps), PATH, neighbours).groupBy("before", step).count()
+    names = F.lit(list(steps))
+    return counts.select(
+        F.get(names, F.col("before") - 1).alias("action"),
+        F.get(names, step - 1).alias("next_action"),
+        F.col("count").alias("transitions"),
+        (F.col("count") / F.sum("count").over(Window.partitionBy("before"))).alias("share"),
+    )
+
+
+def _timed_steps(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    taken = events.where(has(*PATH, "timestamp") & is_action(*steps))
+    return taken.select(*PATH, "timestamp", step_number(steps).alias("step"))

@@ -5,14 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.funnel import PATH
-from shoptrail.functions.clock import DAY, HOUR, period_number
+from shoptrail.functions.clock import DAY, HOUR, WEEK, period_number
 from shoptrail.functions.events import has, is_action
 from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.running import look_back, time_slice
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import BUY, CART, CLICK
+from shoptrail.schema import BUY, CART, CLICK, COLLECT, PATH, REFUND
 
 
 def time_to_purchase(events: DataFrame) -> DataFrame:
@@ -27,30 +26,34 @@ def time_to_purchase(events: DataFrame) -> DataFrame:
     return described.withColumnsRenamed({"size": "purchases", "mean": "mean_seconds"})
 
 
-def cart_outcomes(events: DataFrame, within: int = DAY) -> DataFrame:
-    """The distinct carts (user_id, item_id, cart_time), and whether the user `bought` the item `within` seconds.
+def follow_ups(events: DataFrame, start: str, goal: str, within: int) -> DataFrame:
+    """The distinct `start` events (user_id, item_id, timestamp), and whether a `goal` event `followed` on their path.
 
-    Time is cut into periods of that length. A cart is settled by the last purchase of its own period
-    or by the first of the next, so one aggregation decides all carts, and no group holds more than
-    one value for each second of a period.
+    The goal must come 0 to `within` seconds later. Time is cut into periods of that length. A start
+    is settled by the last goal of its own period or by the first of the next, so one aggregation
+    decides them all, and no group holds more than one value for each second of a period.
     """
     time = F.col("timestamp")
     own_period = period_number(time, within)
-    periods = F.when(is_action(BUY), F.array(own_period - 1, own_period)).otherwise(F.array(own_period))
+    periods = F.when(is_action(goal), F.array(own_period - 1, own_period)).otherwise(F.array(own_period))
     summaries = (
-        events.where(is_action(CART, BUY) & has(*PATH, "timestamp"))
+        events.where(is_action(start, goal) & has(*PATH, "timestamp"))
         .withColumn("period", F.explode(periods))
         .groupBy(*PATH, "period")
         .agg(
-            F.collect_set(F.when(is_action(CART), time)).alias("cart_times"),
-            F.max(F.when(is_action(BUY) & (own_period == F.col("period")), time)).alias("last_buy"),
-            F.min(F.when(own_period > F.col("period"), time)).alias("next_buy"),
+            F.collect_set(F.when(is_action(start), time)).alias("starts"),
+            F.max(F.when(is_action(goal) & (own_period == F.col("period")), time)).alias("last_goal"),
+            F.min(F.when(own_period > F.col("period"), time)).alias("next_goal"),
         )
     )
-    cart_time = F.col("cart_time")
-    bought = (F.col("last_buy") >= cart_time) | (F.col("next_buy") <= cart_time + within)
-    carts = summaries.withColumn("cart_time", F.explode("cart_times"))
-    return carts.select(*PATH, cart_time, F.coalesce(bought, F.lit(False)).alias("bought"))
+    followed = (F.col("last_goal") >= time) | (F.col("next_goal") <= time + within)
+    starts = summaries.withColumn("timestamp", F.explode("starts"))
+    return starts.select(*PATH, time, F.coalesce(followed, F.lit(False)).alias("followed"))
+
+
+def cart_outcomes(events: DataFrame, within: int = DAY) -> DataFrame:
+    """The distinct carts (user_id, item_id, cart_time), and whether the user `bought` the item `within` seconds."""
+    return follow_ups(events, CART, BUY, within).toDF(*PATH, "cart_time", "bought")
 
 
 def cart_abandonment(events: DataFrame, within: int = DAY) -> DataFrame:
@@ -63,6 +66,18 @@ def cart_abandonment(events: DataFrame, within: int = DAY) -> DataFrame:
     )
 
 
+def favourite_conversion(events: DataFrame, within: int = WEEK) -> DataFrame:
+    """Per item, how often it was saved as a favourite and the share that a purchase follows `within` seconds."""
+    saved = follow_ups(events, COLLECT, BUY, within)
+    return _followed_per_item(saved).toDF("item_id", "favourites", "bought", "favourite_conversion_rate")
+
+
+def item_refund_rates(events: DataFrame, within: int = 2 * WEEK) -> DataFrame:
+    """Per item, its distinct purchases and the share that a refund to the buyer follows `within` seconds."""
+    bought = follow_ups(events, BUY, REFUND, within)
+    return _followed_per_item(bought).toDF("item_id", "purchases", "refunded", "refund_rate")
+
+
 def last_click_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
     """Purchases by the item that their buyer clicked last, at most `within` seconds before.
 
@@ -102,3 +117,8 @@ def match_clicks_to_buys(clicks: DataFrame, buys: DataFrame, within: int = HOUR)
         .where(F.col("delay_seconds").between(0, within))
         .drop("period")
     )
+
+
+def _followed_per_item(starts: DataFrame) -> DataFrame:
+    total, followed = F.count("*"), F.count_if("followed")
+    return starts.groupBy("item_id").agg(total, followed, percent(followed, total))

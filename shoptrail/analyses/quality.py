@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import event_date
-from shoptrail.functions.events import is_action
+from shoptrail.functions.events import has, is_action
 from shoptrail.schema import BEHAVIOR_COLUMNS, FUNNEL_STEPS
 
 
@@ -23,3 +23,18 @@ def daily_data_quality(events: DataFrame) -> DataFrame:
         failing(is_action(*FUNNEL_STEPS)).alias("unknown_action"),
         F.sum(F.col("count") - 1).alias("repeated_rows"),
     )
+
+
+def item_category_conflicts(events: DataFrame) -> DataFrame:
+    """The items that events name under several categories, with the most frequent one and the events outside it.
+
+    Reports by category take each event's own word, so these items are split between their rows.
+    """
+    placements = events.where(has("item_id", "category")).groupBy("item_id", "category").count()
+    items = placements.groupBy("item_id").agg(
+        F.count("*").alias("categories"),
+        F.min(F.struct(-F.col("count"), "category"))["category"].alias("main_category"),
+        F.sum("count").alias("event_count"),
+        (F.sum("count") - F.max("count")).alias("stray_events"),
+    )
+    return items.where(F.col("categories") > 1)

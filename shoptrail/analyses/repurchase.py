@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import event_day
+from shoptrail.functions.clock import day_to_date, event_day
 from shoptrail.functions.events import has, is_action
 from shoptrail.functions.ratios import percent
 from shoptrail.operators.periods import active_periods
@@ -39,6 +39,34 @@ def top_repurchased_items(items: DataFrame, n: int = 10) -> DataFrame:
     return top_n(items, highest_first("repurchase_rate", "item_id"), n)
 
 
+def reliably_repurchased_items(items: DataFrame, n: int = 10, z: float = 1.96) -> DataFrame:
+    """From `item_repurchase`, the `n` items whose rate is surest to be high, with their rank.
+
+    The highest plain rates belong to items with a buyer or two. `assured_rate` is the lower end of the
+    Wilson interval, `z` standard deviations wide, in percent, and rises with the number of buyers.
+    """
+    buyers, repeaters = F.col("total_buy_user").cast("double"), F.col("repurchase_user")
+    margin = z * F.sqrt(repeaters * (buyers - repeaters) / buyers + z**2 / 4)
+    assured = 100 * (repeaters + z**2 / 2 - margin) / (buyers + z**2)
+    repurchased = items.where(repeaters > 0).withColumn("assured_rate", assured)
+    return top_n(repurchased, highest_first("assured_rate", "item_id"), n)
+
+
+def daily_new_buyers(events: DataFrame) -> DataFrame:
+    """Per date, its known buyers, split into those who had never bought on an earlier date and the rest."""
+    days = active_periods(events.where(is_action(BUY) & has("user_id", "timestamp")), ["user_id"], event_day(), "day")
+    return (
+        days.withColumn("is_first", F.col("day") == F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy(day_to_date("day").alias("event_date"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if("is_first").alias("new_buyers"),
+            F.count_if(~F.col("is_first")).alias("returning_buyers"),
+        )
+        .withColumn("returning_rate", percent("returning_buyers", "buyers"))
+    )
+
+
 def repurchase_intervals(events: DataFrame) -> DataFrame:
     """Per item, the mean and median number of days between one buyer's consecutive days of purchase.
 

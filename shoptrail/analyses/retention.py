@@ -25,7 +25,8 @@ def previous_active_date(events: DataFrame, time_zone: str = UTC) -> DataFrame:
     """Each user's active dates with the active date before, which is null for the first and the null date."""
     days = active_periods(events, ["user_id"], event_day(time_zone), "day")
     previous = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
-    return days.select("user_id", day_to_date("day").alias("active_date"), day_to_date(previous).alias("prev_active_date"))
+    dates = {"active_date": day_to_date("day"), "prev_active_date": day_to_date(previous)}
+    return days.withColumns(dates).drop("day")
 
 
 def day2_retention(events: DataFrame, time_zone: str = UTC, gap_days: int = 1) -> DataFrame:
@@ -40,17 +41,21 @@ def retention_of_days(active_days: DataFrame, gap_days: int = 1) -> DataFrame:
     """`day2_retention` from pairs of user_id and active_date, which may repeat."""
     days = active_periods(active_days, ["user_id"], F.unix_date("active_date"), "day")
     long_enough_ago = Window.partitionBy("user_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -gap_days)
-    return (
+    return with_retention_rate(
         days.withColumn("retained", F.max("day").over(long_enough_ago) == F.col("day") - gap_days)
         .groupBy(day_to_date("day").alias("active_date"))
         .agg(
             F.count("user_id").alias("current_active_user"),
             F.count_if(has("user_id") & F.col("retained")).alias("retained_user"),
         )
-        .withColumn("day2_retention_rate", percent("retained_user", "current_active_user"))
     )
 
 
+def with_retention_rate(dates: DataFrame) -> DataFrame:
+    """Add retained_user in percent of current_active_user."""
+    return dates.withColumn("day2_retention_rate", percent("retained_user", "current_active_user"))
+
+
 def latest_retention(retention: DataFrame, n: int = 10) -> DataFrame:
     """From `day2_retention`, the `n` latest dates; the null date ranks last."""
     return retention.orderBy(F.desc_nulls_last("active_date")).limit(n)
@@ -59,9 +64,8 @@ def latest_retention(retention: DataFrame, n: int = 10) -> DataFrame:
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For the users first seen on each date, how many are active each number of days later."""
     days = _known_user_days(events).withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
-    cells = days.groupBy(
-        day_to_date("first_day").alias("cohort_date"), (F.col("day") - F.col("first_day")).cast("int").alias("day_offset")
-    ).agg(F.count("*").alias("active_users"))
+    offset = (F.col("day") - F.col("first_day")).cast("int").alias("day_offset")
+    cells = days.groupBy(day_to_date("first_day").alias("cohort_date"), offset).agg(F.count("*").alias("active_users"))
     # All members are active at offset 0, so the largest cell is the cohort.
     sized = cells.withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort_date")))
     return sized.withColumn("retention_rate", percent("active_users", "cohort_size"))

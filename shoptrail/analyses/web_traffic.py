@@ -1,11 +1,13 @@
 """Requests, visitors and bytes from the access logs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import has
+from shoptrail.analyses.browsing import count_moves
+from shoptrail.functions.clock import DAY, MINUTE, period_start
+from shoptrail.functions.events import has, sums
 from shoptrail.functions.log_fields import site_section
-from shoptrail.operators.ranking import top_with_share
+from shoptrail.operators.ranking import highest_first, top_with_share
 
 
 def popular_videos(requests: DataFrame) -> DataFrame:
@@ -28,6 +30,39 @@ def daily_top_videos(requests: DataFrame, n: int = 3) -> DataFrame:
     return top_with_share(daily_video_traffic(requests), "request_date", "video_id", "request_count", n)
 
 
+def videos_watched_next(requests: DataFrame, n: int = 3) -> DataFrame:
+    """For each video, the `n` videos that the same address most often requests next, within half an hour."""
+    columns = ("ip", "request_time", "video_id")
+    moves = count_moves(requests.where(has(*columns)).select(*columns).toDF("user_id", "timestamp", "item_id"))
+    return top_with_share(moves.toDF("video_id", "next_video_id", "moves"), "video_id", "next_video_id", "moves", n)
+
+
+def daily_peak_bandwidth(requests: DataFrame, interval: int = 5 * MINUTE) -> DataFrame:
+    """Per date, the bytes per second on average, in its busiest `interval`, and at the 95th percentile of intervals.
+
+    Transit is commonly billed by that percentile: the busiest twentieth of the day's intervals is free.
+    """
+    if DAY % interval:
+        raise ValueError(f"a day must be a whole number of intervals, which {interval} seconds do not give")
+    intervals = (
+        requests.where(has("request_time", "traffic"))
+        .groupBy("request_date", period_start("request_time", interval).alias("start"))
+        .agg(*sums("traffic"))
+    )
+    place = F.row_number().over(Window.partitionBy("request_date").orderBy(*highest_first("traffic", "start")))
+    billed = F.when(F.col("place") == DAY // interval // 20 + 1, F.col("traffic")).otherwise(0)
+    return (
+        intervals.withColumn("place", place)
+        .groupBy("request_date")
+        .agg(
+            (F.sum("traffic") / DAY).alias("mean_rate"),
+            (F.max(billed) / interval).alias("p95_rate"),
+            (F.max("traffic") / interval).alias("peak_rate"),
+            F.min_by("start", "place").alias("peak_start"),
+        )
+    )
+
+
 def _usage(requests: DataFrame, key: str) -> DataFrame:
     per_address = requests.groupBy(key, "ip").agg(*_volume())
     return per_address.groupBy(key).agg(

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shoptrail import ingest, reports
+from shoptrail import ingest, reports, views
 from shoptrail.functions.clock import UTC
-from shoptrail.jobs import JOBS
+from shoptrail.jobs import JOBS, MAINTAINED_RESULTS
 from shoptrail.schema import BEHAVIOR_COLUMNS
 from shoptrail.session import build_session
+from shoptrail.sources.behavior_csv import read_behavior_csv
 from shoptrail.sources.results import publish_table
 from shoptrail.sources.text_files import read_numbered_lines
+from shoptrail.streaming.feed import follow_feed
 
 _INGESTERS = {"behavior": ingest.ingest_behavior_lines, "access": ingest.ingest_access_lines}
 
@@ -35,7 +37,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         spark,
         options.input,
         options.output,
-        columns=options.columns.split(","),
+        columns=options.columns,
         drop_headers=options.drop_headers,
         time_zone=options.time_zone,
     )
@@ -43,6 +45,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if outcome.where("row_count IS NULL").isEmpty() else 1
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    events = read_behavior_csv(spark, options.input, options.columns, options.drop_headers)
+    views.register_analyses(events, options.time_zone)
+    spark.sql(options.statement).show(options.rows, truncate=False)
+    return 0
+
+
 def _videos(spark: SparkSession, options: argparse.Namespace) -> int:
     reports.run_video_report(spark, options.input, options.output)
     return 0
@@ -54,6 +63,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    target = MAINTAINED_RESULTS[options.result](spark, options.output)
+    follow_feed(spark, options.inbox, target, f"{options.output}/checkpoint", options.every).awaitTermination()
+    target.result().show(truncate=60)
+    return 0
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
     writes_files = "output_dir" in inspect.signature(job).parameters
@@ -71,14 +87,26 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="show all jobs").set_defaults(command=None)
 
-    report = commands.add_parser("report", help="publish the seven core reports from behaviour CSV files")
-    report.add_argument("input", help="a CSV file or a folder of them")
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("input", help="a behaviour CSV file or a folder of them")
+    exports.add_argument(
+        "--columns",
+        type=lambda names: names.split(","),
+        default=",".join(BEHAVIOR_COLUMNS),
+        help="the field order (default: %(default)s)",
+    )
+    exports.add_argument("--drop-headers", action="store_true", help="leave header lines out instead of counting them")
+    exports.add_argument("--time-zone", default=UTC, help="the zone of hours and dates (default: %(default)s)")
+
+    report = commands.add_parser("report", parents=[exports], help="publish the seven core reports from CSV files")
     report.add_argument("output", help="the folder for the reports")
-    report.add_argument("--columns", default=",".join(BEHAVIOR_COLUMNS), help="the field order (default: %(default)s)")
-    report.add_argument("--drop-headers", action="store_true", help="leave header lines out instead of counting them")
-    report.add_argument("--time-zone", default=UTC, help="the zone of hours and dates (default: %(default)s)")
     report.set_defaults(command=_report)
 
+    sql = commands.add_parser("sql", parents=[exports], help="query the events and core analyses of CSV files in SQL")
+    sql.add_argument("statement", help="a Spark SQL statement; SHOW VIEWS lists what it can read")
+    sql.add_argument("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
+    sql.set_defaults(command=_sql)
+
     videos = commands.add_parser("videos", help="publish the popular videos from access-log files")
     videos.add_argument("input", help="a log file or a folder of them")
     videos.add_argument("output", help="the folder for the report")
@@ -90,6 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("output", help="the folder for both tables")
     loader.set_defaults(command=_ingest)
 
+    follow = commands.add_parser("follow", help="keep a stored result current from the feed files in a folder")
+    follow.add_argument("result", choices=MAINTAINED_RESULTS, help="the result to keep")
+    follow.add_argument("inbox", help="the folder in which Parquet files of feed messages land")
+    follow.add_argument("output", help="the folder for the result and the stream's checkpoint")
+    follow.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of ending when done")
+    follow.set_defaults(command=_follow)
+
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder of tables")

@@ -38,6 +38,11 @@ def period_number(value: Column | str, length: int) -> Column:
     return F.floor((F.col(value) if isinstance(value, str) else value) / length)
 
 
+def period_start(value: Column | str, length: int) -> Column:
+    """The beginning of the period of `length` units that holds `value`."""
+    return period_number(value, length) * length
+
+
 def event_day(time_zone: str = UTC) -> Column:
     """The event's date as days since 1970-01-01; null if its time is invalid."""
     return period_number(clock_seconds(time_zone), DAY)
@@ -48,9 +53,14 @@ def day_to_date(day: Column | str) -> Column:
     return F.date_from_unix_date(day)
 
 
+def date_of(seconds: Column | str) -> Column:
+    """The UTC date of a valid time in Unix seconds."""
+    return day_to_date(period_number(seconds, DAY))
+
+
 def event_date(time_zone: str = UTC) -> Column:
     """The event's date; null if its time is invalid."""
-    return day_to_date(event_day(time_zone))
+    return date_of(clock_seconds(time_zone))
 
 
 def hour_of_day(seconds: Column) -> Column:

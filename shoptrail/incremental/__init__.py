@@ -1,6 +1,8 @@
 """Stored results that are kept current delivery by delivery, however late an event comes.
 
-The same objects serve scheduled batch runs and, through `shoptrail.streaming`, live streams.
+A delivery is first reduced to what is new in it. Only that is counted, and only the rows that it
+changes are written, so nothing is ever computed again from the history. The same objects serve
+scheduled batch runs and, through `shoptrail.streaming`, live streams.
 """
 
 from typing import Protocol

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import event_date
 from shoptrail.operators.ranking import top_per_group
@@ -14,8 +13,7 @@ class EventTable:
     """The first received copy of every message, by event_date. Deliveries must come in order of received_at."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = StructType.fromDDL(f"{FEED_SCHEMA}, event_date date")
-        self._events = Journal(spark, f"{folder}/events", schema, "event_date")
+        self._events = Journal(spark, f"{folder}/events", f"{FEED_SCHEMA}, event_date date", "event_date")
 
     def apply(self, messages: DataFrame, delivery: int) -> None:
         """Store the messages whose id is new.

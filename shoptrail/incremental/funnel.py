@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.funnel import PATH, user_columns
+from shoptrail.analyses.funnel import user_columns
 from shoptrail.functions.events import has, step_number
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.schema import FUNNEL_STEPS
+from shoptrail.schema import FUNNEL_STEPS, PATH
 from shoptrail.sources.stored import KeyedTable, Tally
 
 # The first two fields put a path in order; all five together tell a copy from another message.
@@ -28,7 +28,7 @@ class FunnelUsers:
     def __init__(self, spark: SparkSession, folder: str, steps: Sequence[str] = FUNNEL_STEPS):
         self._steps, self._columns = steps, user_columns(steps)
         self._heads = KeyedTable(spark, f"{folder}/heads", _HEAD_SCHEMA, PATH)
-        self._hits = Tally(spark, f"{folder}/hits", ["user_id"], self._columns)
+        self._hits = Tally(spark, f"{folder}/hits", ["user_id string"], self._columns)
         self._totals = Tally(spark, f"{folder}/totals", [], self._columns)
 
     def apply(self, messages: DataFrame, delivery: int) -> None:
@@ -58,11 +58,12 @@ class FunnelUsers:
             .groupBy(*PATH)
             .agg(F.collect_list(F.struct(*_EVENT_FIELDS)).alias("arrived"))
         )
-        stored = self._heads.read(before=delivery, among=arrived).select(*PATH, "head")
+        stored = self._heads.read(before=delivery, among=events.select(*PATH)).select(*PATH, "head")
         both = (
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*PATH)
             .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("head", "arrived")))
         )
         head = F.slice(F.sort_array(F.array_union("head", "arrived")), 1, length)
-        return both.where(head != F.col("head")).select(*PATH, F.col("head.step").alias("steps_before"), head.alias("head"))
+        changed = both.where(head != F.col("head"))
+        return changed.select(*PATH, F.col("head.step").alias("steps_before"), head.alias("head"))

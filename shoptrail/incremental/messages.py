@@ -1,26 +1,19 @@
 """Telling new messages from further copies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import event_date
 from shoptrail.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from shoptrail.sources.stored import Days, Journal
 
 
-def dated_messages(messages: DataFrame) -> DataFrame:
-    """The messages with their event_date and without received_at, so that copies are equal rows."""
-    return messages.select(*MESSAGE_COLUMNS, event_date().alias("event_date"))
-
-
 class SeenMessages:
     """The messages received so far. A copy is recognised however late it comes, by reading its own date alone."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, path, StructType.fromDDL(f"{MESSAGE_SCHEMA}, event_date date"), "event_date")
+        self._journal = Journal(spark, path, f"{MESSAGE_SCHEMA}, event_date date", "event_date")
 
     def admit(self, messages: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
         """Record the messages; return those that no other delivery brought, and the days on which they can lie."""
-        days = self._journal.add(dated_messages(messages), delivery)
-        return self._journal.read(days).where(F.col("delivery") == delivery), days
+        # Without received_at, copies are equal rows.
+        return self._journal.add(messages.select(*MESSAGE_COLUMNS, event_date().alias("event_date")), delivery)

@@ -20,8 +20,8 @@ class RepurchaseRates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._buys = Tally(spark, f"{folder}/buys", ["item_id", "user_id"], ["buy_times"])
-        self._items = Tally(spark, f"{folder}/items", ["item_id"], ["total_buy_user", "repurchase_user"])
+        self._buys = Tally(spark, f"{folder}/buys", ["item_id string", "user_id string"], ["buy_times"])
+        self._items = Tally(spark, f"{folder}/items", ["item_id string"], ["total_buy_user", "repurchase_user"])
 
     def load_history(self, events: DataFrame) -> None:
         """Store the purchases of past events, repeated rows included, before the first delivery."""

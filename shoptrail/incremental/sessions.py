@@ -1,36 +1,41 @@
 """Visits that grow and join up as late events arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import SESSION_GAP, event_spans, joined_span, number_sessions, period_spans
-from shoptrail.functions.clock import DAY
+from shoptrail.functions.clock import DAY, date_of
 from shoptrail.functions.events import has
 from shoptrail.incremental.messages import SeenMessages
-from shoptrail.sources.stored import KeyedTable
+from shoptrail.sources.stored import KeyedTable, widen
 
-_SCHEMA = "user_id string, session_start bigint, session_end bigint, event_count bigint, buy_count bigint"
+_SCHEMA = """start_date date, user_id string, session_start bigint, session_end bigint,
+    event_count bigint, buy_count bigint"""
 _BOUNDS = ("session_start", "session_end")
 
 
 class Sessions:
-    """All visits, open ones too. A visit that another replaces is overwritten with null counts and no longer shown."""
+    """All visits, open ones too. A visit that another replaces is overwritten with null counts and no longer shown.
+
+    A visit is filed under the date on which it starts, so that a delivery reads only the dates near
+    its events. The few that last over a day are filed without a date and read every time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
+        keys = ["start_date", "user_id", *_BOUNDS]
         self._gap = gap
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, ["user_id", *_BOUNDS])
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, keys, date="start_date")
 
     def apply(self, messages: DataFrame, delivery: int) -> None:
-        """Merge the new events with the stored visits that reach their dates, and store what changes."""
-
-        def reaches(day: Column) -> Column:
-            return (F.col("session_start") - self._gap < (day + 1) * DAY) & (F.col("session_end") + self._gap >= day * DAY)
-
+        """Merge the new events with their users' stored visits that can reach them, and store what changes."""
         events, days = self._seen.admit(messages.where(has("user_id", "timestamp")), delivery)
+        reach = math.ceil(self._gap / DAY)
+        near_days = widen(days, back=reach + 1, ahead=reach) | {None}
+        stored = self._sessions.read(delivery, near_days, among=events.select("user_id")).where(has("event_count"))
         pieces = period_spans(event_spans(events), self._gap)
-        is_near = F.exists(F.lit(sorted(days)).cast("array<bigint>"), reaches)
-        stored = self._sessions.read(before=delivery).where(is_near & has("event_count"))
         grown = (
             number_sessions(pieces.unionByName(stored, allowMissingColumns=True), self._gap)
             .groupBy("user_id", "session")
@@ -41,11 +46,17 @@ class Sessions:
             )
             .where(F.col("new_pieces") > 0)
         )
-        changes = grown.withColumn("bounds", F.explode(F.array_union("absorbed", F.array(F.struct(*_BOUNDS)))))
-        is_current = F.col("bounds") == F.struct(*_BOUNDS)
-        counts = [F.when(is_current, F.col(name)).alias(name) for name in ("event_count", "buy_count")]
-        self._sessions.upsert(changes.select("user_id", "bounds.*", *counts), delivery)
+        self._sessions.upsert(_replacements(grown), delivery)
 
     def result(self) -> DataFrame:
         """One row per visit."""
-        return self._sessions.read().where(has("event_count"))
+        return self._sessions.read().where(has("event_count")).drop("start_date")
+
+
+def _replacements(grown: DataFrame) -> DataFrame:
+    """A row for each grown visit, and one with null counts for each stored visit that it has absorbed."""
+    versions = grown.withColumn("bounds", F.explode(F.array_union("absorbed", F.array(F.struct(*_BOUNDS)))))
+    is_current = F.col("bounds") == F.struct(*_BOUNDS)
+    counts = [F.when(is_current, F.col(name)).alias(name) for name in ("event_count", "buy_count")]
+    start_date = F.when(F.col("session_end") - F.col("session_start") <= DAY, date_of("session_start"))
+    return versions.select("user_id", "bounds.*", *counts).withColumn("start_date", start_date)

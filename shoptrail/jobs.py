@@ -1,10 +1,19 @@
-"""All ready-to-run jobs by name."""
+"""All ready-to-run jobs, and all results that can follow the live feed, by name."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.incremental import MaintainedResult
+from shoptrail.incremental.counts import DailyCounts, HourlyConversion
+from shoptrail.incremental.events import EventTable
+from shoptrail.incremental.funnel import FunnelUsers
+from shoptrail.incremental.hot_items import HotItems
+from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
+from shoptrail.incremental.repurchase import RepurchaseRates
+from shoptrail.incremental.retention import Retention
+from shoptrail.incremental.sessions import Sessions
 from shoptrail.plans import catalogue, conversion, core, customers, loading, predictions, updates, web
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -13,3 +22,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+MAINTAINED_RESULTS: dict[str, Callable[[SparkSession, str], MaintainedResult]] = {
+    "events": EventTable,
+    "daily_counts": DailyCounts,
+    "hourly_conversion": HourlyConversion,
+    "hot_items": HotItems,
+    "funnel_users": FunnelUsers,
+    "click_matches": ClickMatches,
+    "abandoned_carts": AbandonedCarts,
+    "repurchase": RepurchaseRates,
+    "retention": Retention,
+    "sessions": Sessions,
+}

@@ -32,8 +32,9 @@ def describe_carts(events: DataFrame) -> DataFrame:
         )
         return traced.where(F.col("carts") > 0).drop(*counts).withColumnRenamed("timestamp", "cart_time")
 
-    steps = events.where(is_action(*FUNNEL_STEPS) & has("user_id", "timestamp")).select("user_id", "timestamp", "action")
-    return cart_outcomes(events).join(per_key(steps, ["user_id"], habits), ["user_id", "cart_time"])
+    steps = events.where(is_action(*FUNNEL_STEPS) & has("user_id", "timestamp"))
+    before = per_key(steps.select("user_id", "timestamp", "action"), ["user_id"], habits)
+    return cart_outcomes(events).join(before, ["user_id", "cart_time"])
 
 
 def train(carts: DataFrame) -> LogisticRegressionModel:

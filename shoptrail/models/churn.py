@@ -14,7 +14,7 @@ _PENALTY = 1e-2
 
 
 def predict_churn(events: DataFrame, as_of: date, horizon_days: int = 14, history_days: int = 28) -> DataFrame:
-    """For the users active in the `horizon_days` before `as_of`, the `probability` of no event in as many days from then.
+    """For the users active in the `horizon_days` before `as_of`, the `probability` that they stay away as long.
 
     The model learns the same question as it stood one horizon earlier, so it sees nothing from
     `as_of` on. `churned` is what really happened, as far as the events reach.

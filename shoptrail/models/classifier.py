@@ -7,18 +7,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import sums
+from shoptrail.workspace import materialize
+
 # Two featureless examples of this weight, one of each outcome, keep the fit defined where the data lack one.
 _PRIOR_WEIGHT = 0.01
 
+# Features are logarithms and shares, which training takes to the nearest multiple of this.
+_RESOLUTION = 1 / 8
+
 
 def fit(examples: DataFrame, features: Sequence[Column], outcome: Column, penalty: float) -> LogisticRegressionModel:
-    """Learn the chance of the boolean `outcome` from `features`, with an L2 `penalty`."""
-    no_features = F.array_repeat(F.lit(0.0), len(features))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(no_features, F.col("id") > 0, F.lit(_PRIOR_WEIGHT))
-    rows = examples.select(F.array(*features).cast("array<double>"), outcome, F.lit(1.0)).union(prior)
-    training = rows.toDF("features", "label", "weight").withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("label").cast("double")}
-    )
+    """Learn the chance of the boolean `outcome` from `features`, with an L2 `penalty`.
+
+    Every example counts, but those that are alike become one weighted row. The examples are thus read
+    once, and the optimizer's many passes run over a table that hardly grows with them.
+    """
+    names = [f"feature_{index}" for index in range(len(features))]
+    rounded = [F.rint(feature.cast("double") / _RESOLUTION) * _RESOLUTION for feature in features]
+    both_outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = both_outcomes.select(*(F.lit(0.0) for _ in names), F.col("id") > 0, F.lit(_PRIOR_WEIGHT))
+    rows = examples.select(*rounded, outcome, F.lit(1.0)).union(prior).toDF(*names, "label", "weight")
+    cells = materialize(rows.groupBy(*names, "label").agg(*sums("weight")))
+    training = cells.withColumns({"features": array_to_vector(F.array(*names)), "label": F.col("label").cast("double")})
     return LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(training)
 
 

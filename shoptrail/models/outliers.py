@@ -52,9 +52,9 @@ def unusual_user_scores(events: DataFrame) -> DataFrame:
         "mix": F.greatest(F.abs(z["clicking"]), F.abs(z["buying"])),
     }
     scored = accounts.withColumns({f"{name}_score": value for name, value in aspects.items()})
-    largest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("size"), F.lit(name).alias("name")) for name in aspects))
+    reasons = [F.struct(F.col(f"{name}_score").alias("size"), F.lit(name).alias("name")) for name in aspects]
     overall = F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in aspects))
-    return scored.withColumns({"score": overall, "main_reason": largest["name"]})
+    return scored.withColumns({"score": overall, "main_reason": F.greatest(*reasons)["name"]})
 
 
 def _measure_accounts(events: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def _measure_accounts(events: DataFrame) -> DataFrame:
         F.count("item_id").alias("items"),
         F.count_if(has("item_id") & (F.col("buys") > 0)).alias("bought_items"),
     )
-    days = active_periods(known, ["user_id"], event_day(), "day").groupBy("user_id").agg(F.count("day").alias("active_days"))
+    user_days = active_periods(known, ["user_id"], event_day(), "day")
+    days = user_days.groupBy("user_id").agg(F.count("day").alias("active_days"))
     peaks = peak_activity(known).select("user_id", "peak_events")
     return totals.join(days, "user_id").join(peaks, "user_id", "left").fillna(0)
 

@@ -7,7 +7,9 @@ The ranker learns on an earlier state of the history, from the purchases that fo
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from shoptrail.functions.clock import DAY, dated_between, day_number
 from shoptrail.functions.events import has, is_action, step_number, sums
 from shoptrail.models import classifier
 from shoptrail.operators.ranking import highest_first, top_per_group
-from shoptrail.operators.running import look_back_overall
+from shoptrail.operators.running import look_back_overall, repeat_rows
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.schema import BUY, CART, FUNNEL_STEPS
+from shoptrail.session import side_by_side
 from shoptrail.workspace import materialize
 
 # How much interest a click, a favourite, a cart addition and a purchase show.
@@ -42,10 +45,13 @@ def recommend(events: DataFrame, first_day: date, last_day: date, n: int = 10, h
     split_day = last_day - timedelta(horizon_days)
     later_buys = steps.where(is_action(BUY) & dated_between(split_day + timedelta(1), last_day))
     hits = later_buys.select("user_id", "item_id", F.lit(True).alias("hit")).distinct()
-    examples = _candidates(steps, first_day, split_day, n).join(hits, ["user_id", "item_id"], "left")
-    ranker = classifier.fit(examples, _features(), has("hit"), _PENALTY)
 
-    scored = _candidates(steps, first_day, last_day, n).withColumn("score", classifier.probability(ranker, _features()))
+    def train() -> LogisticRegressionModel:
+        examples = _candidates(steps, first_day, split_day, n).join(hits, ["user_id", "item_id"], "left")
+        return classifier.fit(examples, _features(), has("hit"), _PENALTY)
+
+    ranker, candidates = side_by_side(events.sparkSession, [train, partial(_candidates, steps, first_day, last_day, n)])
+    scored = candidates.withColumn("score", classifier.probability(ranker, _features()))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), *highest_first("popularity", "item_id")], n)
     return best.select("user_id", "rank", "item_id", "score")
 
@@ -75,8 +81,9 @@ def _candidates(steps: DataFrame, first_day: date, last_day: date, n: int) -> Da
     offers = leaders.unionByName(_best_sellers(users, catalogue, by_popularity, n))
     return (
         seen.unionByName(offers, allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(*(F.max(name).alias(name) for name in (*_ITEM[1:], "interest", "carted", "bought", "freshness")))
+        .repartition("user_id", "shelf")
+        .groupBy("user_id", *_ITEM)
+        .agg(*(F.max(name).alias(name) for name in ("interest", "carted", "bought", "freshness")))
         .join(tastes.select("user_id", "shelf", "taste"), ["user_id", "shelf"], "left")
         .fillna(0)
         .where(F.col("bought") == 0)
@@ -110,7 +117,7 @@ def _catalogue(touches: DataFrame) -> DataFrame:
 
 
 def _tastes(touches: DataFrame) -> DataFrame:
-    """Per user and shelf, its share of the user's interest, its place among their shelves and all their bought items."""
+    """Per user and shelf, its share of the user's interest, its place among their shelves, and their bought items."""
     user = Window.partitionBy("user_id")
     shelves = touches.groupBy("user_id", "shelf").agg(*sums("interest", "bought"))
     return shelves.select(
@@ -125,5 +132,6 @@ def _tastes(touches: DataFrame) -> DataFrame:
 def _best_sellers(users: DataFrame, catalogue: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """Offer each user as many of the most popular items as they have bought in all, plus `n`."""
     ranked = look_back_overall(catalogue, order, {"place": F.lit(1)})
-    places = users.select("user_id", F.explode(F.sequence(F.lit(0), F.col("bought_items") + (n - 1))).alias("place"))
+    wanted = users.select("user_id", (F.col("bought_items") + n).alias("offers"))
+    places = repeat_rows(wanted, "offers", "place").drop("offers")
     return SaltedRows(places, ["place"]).join(ranked).drop("place")

@@ -1,14 +1,22 @@
 """Graph algorithms as repeated joins and aggregations. Progress is stored in the shared folder."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.workspace import materialize, materialize_and_measure
 
 _STEPS_PER_CHECK = 5
+_SCRAMBLE_LENGTH = 8
+
+# A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
+_BATCHES_PER_CHUNK = 100
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -50,28 +58,55 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected edges (a, b), the smallest node and the size of its component.
+    """For each `node` of the undirected edges (a, b) between texts, the `smallest` node and `size` of its component.
 
-    Every pass merges each node into the neighbour with the lowest of a new hash. That removes a
-    constant share of the nodes whatever the graph's shape, so a chain of n nodes takes log n passes.
+    In every pass each task merges the nodes that its share of the edges connects, and the edges
+    between merged nodes are the next pass's graph. A task has at least whole neighbourhoods, which
+    removes a constant share of the nodes whatever the graph's shape: n nodes take at most about log n passes.
     """
-    remaining, labels = edges.select("a", "b"), None
-    for seed in count():
-        remaining, measured = materialize_and_measure(remaining, size=F.count("*"))
-        if labels is not None and not measured["size"]:
+    remaining, labels = materialize(edges.select(*(_scrambled(end) for end in "ab"))), None
+    while True:
+        proposals = _merge_within_tasks(remaining).groupBy("node")
+        merges, measured = materialize_and_measure(
+            proposals.agg(F.min("label").alias("label"), F.max("label").alias("rival")),
+            disputed=F.count_if(F.col("label") != F.col("rival")),
+        )
+        merges = merges.drop("rival")
+        labels = merges if labels is None else materialize(_relabel(labels, "label", merges))
+        if not measured["disputed"]:
             break
-        lower = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-        ends = remaining.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-        merges = materialize(ends.groupBy("node").agg(F.min("lower")["id"].alias("label")))
-        labels = merges if labels is None else _relabel(labels, "label", merges)
         merged = _relabel(_relabel(remaining, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
-        remaining = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        remaining = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    labels = materialize(labels)
+    labels = labels.withColumn("node", F.substr("node", F.lit(_SCRAMBLE_LENGTH + 1)))
     components = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return SaltedRows(labels, ["label"]).join(components).drop("label")
 
 
+def _scrambled(node: str) -> Column:
+    """The node behind a hash of it. In their own order, the nodes of a sorted chain would merge one per pass."""
+    return F.concat(F.substring(F.md5(node), 1, _SCRAMBLE_LENGTH), node).alias(node)
+
+
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+    """For each chunk of edges, its nodes with the lowest node, the `label`, to which that chunk connects them."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends = pa.chunked_array([batch[end] for end in "ab" for batch in chunk])
+            nodes = pc.unique(ends).sort()
+            a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
+
+    both_ways = edges.union(edges.select("b", "a"))
+    return both_ways.hint("rebalance", "a").mapInArrow(merge, "node string, label string")
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     moved = rows.join(merges.toDF(column, "new_label"), column, "left")
     return moved.withColumn(column, F.coalesce("new_label", column)).drop("new_label")

@@ -4,6 +4,7 @@ What a state's chances leave short of 1 is its chance of ending without reaching
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ def _invert(chain: DataFrame, states: list[str]) -> DataFrame:
     for source, target, chance in chain.select("source", "target", "chance").collect():
         chances[places[source], places[target]] = chance
     visits = np.linalg.inv(np.eye(size) - chances[:, :size])
-    rows = zip(states, (visits @ chances[:, size]).tolist(), visits.diagonal().tolist())
-    return chain.sparkSession.createDataFrame(list(rows), "state string, goal_chance double, visits double")
+    outcomes = {"goal_chance": visits @ chances[:, size], "visits": visits.diagonal()}
+    return chain.sparkSession.createDataFrame(pa.table({"state": pa.array(states, pa.string())} | outcomes))
 
 
 def _square_repeatedly(chain: DataFrame, states: DataFrame, tolerance: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analyses import audiences, baskets, browsing, counts, items, repurchase, sketches
+from shoptrail.analyses import audiences, baskets, browsing, counts, items, purchases, repurchase, sketches
 from shoptrail.sources.tables import user_behavior
 
 
@@ -21,6 +21,16 @@ def item_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_sales_concentration(user_behavior(spark, data_dir))
 
 
+def reliably_repurchased_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten items whose repurchase rate is high with enough buyers to be sure of it."""
+    return repurchase.reliably_repurchased_items(repurchase.item_repurchase(user_behavior(spark, data_dir)))
+
+
+def item_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each item's share of purchases that are refunded within two weeks."""
+    return purchases.item_refund_rates(user_behavior(spark, data_dir))
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each item's mean and median number of days until a buyer buys it again."""
     return repurchase.repurchase_intervals(user_behavior(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analyses import counts, funnel, journeys, paths, purchases
+from shoptrail.analyses import counts, funnel, journeys, paths, purchases, sessions
 from shoptrail.sources.tables import app_events, user_behavior
 
 APP_FUNNEL_STEPS = ("view", "click", "signup", "purchase")
@@ -42,6 +42,11 @@ def action_path_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.action_path_patterns(user_behavior(spark, data_dir))
 
 
+def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which funnel step comes right after which on an item, to see where users turn back."""
+    return paths.action_transitions(user_behavior(spark, data_dir))
+
+
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's mean, median and 90th percentile of the time from first click to purchase."""
     return purchases.time_to_purchase(user_behavior(spark, data_dir))
@@ -52,6 +57,16 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.cart_abandonment(user_behavior(spark, data_dir))
 
 
+def favourite_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each item's share of favourites that a purchase follows within a week."""
+    return purchases.favourite_conversion(user_behavior(spark, data_dir))
+
+
+def landing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each item's bounce rate and conversion as the first item of a visit, to choose what to advertise."""
+    return sessions.landing_items(user_behavior(spark, data_dir))
+
+
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit purchases to the item that the buyer clicked last within a day."""
     return purchases.last_click_attribution(user_behavior(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analyses import counts, retention, sessions, sketches, users
+from shoptrail.analyses import counts, repurchase, retention, sessions, sketches, users
 from shoptrail.sources.results import publish_table
 from shoptrail.sources.tables import user_behavior
 from shoptrail.workspace import output_folder
@@ -13,6 +13,11 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_sessions(user_behavior(spark, data_dir))
 
 
+def daily_visit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each date's visits with their bounce rate, conversion and mean length."""
+    return sessions.daily_visit_quality(user_behavior(spark, data_dir))
+
+
 def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one profile per user with activity, loyalty, purchases and favourite category."""
     profiles = users.user_profiles(user_behavior(spark, data_dir))
@@ -24,6 +29,11 @@ def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.buyer_value_scores(user_behavior(spark, data_dir))
 
 
+def daily_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each date's buyers into first-time and returning ones."""
+    return repurchase.daily_new_buyers(user_behavior(spark, data_dir))
+
+
 def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts with 30 or more events within a minute, which distort clicks and conversion."""
     return users.burst_users(user_behavior(spark, data_dir))

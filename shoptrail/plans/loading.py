@@ -37,3 +37,8 @@ def result_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
 def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each date's incomplete, unknown and repeated events."""
     return quality.daily_data_quality(user_behavior(spark, data_dir))
+
+
+def item_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the items that events name under several categories, with the most frequent one."""
+    return quality.item_category_conflicts(user_behavior(spark, data_dir))

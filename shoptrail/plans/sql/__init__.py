@@ -19,4 +19,5 @@ def definition(name: str) -> str:
 
 def defined_jobs() -> list[str]:
     """The names of the jobs that have a statement."""
-    return sorted(source.name.removesuffix(".sql") for source in files(__name__).iterdir() if source.name.endswith(".sql"))
+    names = (source.name for source in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

@@ -7,15 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.incremental import MaintainedResult, by_date
-from shoptrail.incremental.click_matches import ClickMatches
+from shoptrail.incremental import MaintainedResult
+from shoptrail.incremental.counts import DailyCounts, HourlyConversion
 from shoptrail.incremental.deliveries import apply_feed
 from shoptrail.incremental.events import EventTable
 from shoptrail.incremental.funnel import FunnelUsers
+from shoptrail.incremental.hot_items import HotItems
+from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
 from shoptrail.incremental.repurchase import RepurchaseRates
+from shoptrail.incremental.retention import Retention
 from shoptrail.incremental.sessions import Sessions
 from shoptrail.sources.tables import access_lines, behavior_feed, behavior_lines, user_behavior
-from shoptrail.streaming import totals
+from shoptrail.streaming import health, totals
 from shoptrail.streaming.feed import replay_feed
 from shoptrail.workspace import output_folder
 
@@ -27,14 +30,14 @@ def feed_merge_once(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def daily_counts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's counts per date, category and action, and update the dates that each delivery touches."""
-    daily_counts = by_date.DailyCounts(spark, output_folder(spark, output_dir))
+    daily_counts = DailyCounts(spark, output_folder(spark, output_dir))
     daily_counts.load_history(user_behavior(spark, data_dir))
     return apply_feed(daily_counts, behavior_feed(spark, data_dir))
 
 
 def retention_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's day-2 retention, and restate the dates that each delivery can change."""
-    retention = by_date.Retention(spark, output_folder(spark, output_dir))
+    retention = Retention(spark, output_folder(spark, output_dir))
     retention.load_history(user_behavior(spark, data_dir))
     return apply_feed(retention, behavior_feed(spark, data_dir))
 
@@ -58,12 +61,12 @@ def stream_video_traffic(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_hourly_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep events, clicks, purchases and conversion per hour and category current from the feed."""
-    return _stream(by_date.HourlyConversion, spark, data_dir, output_dir)
+    return _stream(HourlyConversion, spark, data_dir, output_dir)
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the three most clicked items of the hour from every quarter hour current from the feed."""
-    return _stream(by_date.HotItems, spark, data_dir, output_dir)
+    return _stream(HotItems, spark, data_dir, output_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,12 +86,17 @@ def stream_click_to_buy(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the list of the feed's carts that no purchase follows within an hour, for reminders."""
-    return _stream(by_date.AbandonedCarts, spark, data_dir, output_dir)
+    return _stream(AbandonedCarts, spark, data_dir, output_dir)
 
 
 def stream_day2_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily active users and day-2 retention current from the feed."""
-    return _stream(by_date.Retention, spark, data_dir, output_dir)
+    return _stream(Retention, spark, data_dir, output_dir)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each hour's received and late messages current, to see how long reports go on changing."""
+    return health.replay_health(behavior_feed(spark, data_dir), output_folder(spark, output_dir))
 
 
 def _stream(

@@ -27,6 +27,16 @@ def daily_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_traffic.daily_top_videos(parse_requests(access_lines(spark, data_dir)))
 
 
+def videos_watched_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the three videos that are most often requested right after each video, for what to play next."""
+    return web_traffic.videos_watched_next(parse_requests(access_lines(spark, data_dir)))
+
+
+def daily_peak_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each date's mean, 95th-percentile and peak bytes per second over five-minute intervals."""
+    return web_traffic.daily_peak_bandwidth(parse_requests(access_lines(spark, data_dir)))
+
+
 def site_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests, visitors and traffic for each section of the site."""
     return web_traffic.site_section_traffic(parse_requests(access_lines(spark, data_dir)))

@@ -12,6 +12,7 @@ from shoptrail.analyses import counts, funnel, repurchase, retention, summary, w
 from shoptrail.functions.clock import UTC
 from shoptrail.operators.ranking import highest_first
 from shoptrail.schema import BEHAVIOR_COLUMNS
+from shoptrail.session import side_by_side
 from shoptrail.sources import filesystem
 from shoptrail.sources.access_logs import read_access_logs
 from shoptrail.sources.behavior_csv import read_behavior_csv
@@ -116,33 +117,35 @@ def run_video_report(spark: SparkSession, input_path: str, output_dir: str) -> D
 def publish_reports(events: DataFrame, output_dir: str, reports: Mapping[str, Report]) -> DataFrame:
     """Write a CSV folder for each report and summary.txt, and return each `report` with its `row_count`.
 
-    A report that fails is logged, shown as an error in the summary and given a null row_count. The
-    others still run.
+    The reports run side by side. One that fails is logged, shown as an error in the summary and given
+    a null row_count; the others still run.
     """
     spark = events.sparkSession
-    row_counts, sections = {}, {}
-    for name, report in reports.items():
+
+    def attempt(name: str) -> tuple[int | None, DataFrame]:
         try:
-            rows = report.publish(events, f"{output_dir}/{name}")
-            row_counts[name], sections[name] = rows.count(), report.figures(rows)
+            rows = reports[name].publish(events, f"{output_dir}/{name}")
+            return rows.count(), reports[name].figures(rows)
         except Exception as error:
             logger.exception("report %s failed", name)
             reason = str(error).strip().partition("\n")[0]
-            row_counts[name], sections[name] = None, _line(spark, f"  ERROR {type(error).__name__}: {reason}")
-    _write_summary(_stack(sections), list(sections), f"{output_dir}/summary.txt")
-    outcomes = [F.struct(F.lit(name), F.lit(count).cast("bigint")) for name, count in row_counts.items()]
+            return None, spark.range(1).select(F.lit(f"  ERROR {type(error).__name__}: {reason}").alias("line"))
+
+    row_counts, sections = zip(*side_by_side(spark, [partial(attempt, name) for name in reports]))
+    _write_summary(_stack(sections), list(reports), f"{output_dir}/summary.txt")
+    outcomes = [F.struct(F.lit(name), F.lit(count).cast("bigint")) for name, count in zip(reports, row_counts)]
     return spark.tvf.inline(F.array(*outcomes)).toDF("report", "row_count")
 
 
 def publish_summary(events: DataFrame, path: str, reports: Mapping[str, Report]) -> DataFrame:
     """Write only the text summary of `reports` to `path`, and return its figures: metric, subject, value."""
-    figures = materialize(_stack({name: report.figures(report.compute(events)) for name, report in reports.items()}))
+    figures = materialize(_stack([report.figures(report.compute(events)) for report in reports.values()]))
     _write_summary(figures, list(reports), path)
     return figures.select("metric", "subject", "value")
 
 
-def _stack(sections: Mapping[str, DataFrame]) -> DataFrame:
-    numbered = [rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections.values())]
+def _stack(sections: Sequence[DataFrame]) -> DataFrame:
+    numbered = [rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
 
@@ -151,7 +154,3 @@ def _write_summary(figures: DataFrame, titles: Sequence[str], path: str) -> None
     headings = headings.withColumns({"is_heading": F.lit(True), "place": F.lit(None), "subject": F.lit(None)})
     order = ["section", F.desc("is_heading"), F.asc_nulls_last("place"), F.asc_nulls_last("subject")]
     publish_text(headings.unionByName(figures, allowMissingColumns=True), path, order)
-
-
-def _line(spark: SparkSession, text: str) -> DataFrame:
-    return spark.range(1).select(F.lit(text).alias("line"))

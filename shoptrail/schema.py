@@ -4,6 +4,7 @@ CLICK = "click"
 COLLECT = "collect"
 CART = "cart"
 BUY = "buy"
+REFUND = "refund"
 
 # The way to a purchase: look at an item, save it as a favourite, add it to the cart, buy it.
 FUNNEL_STEPS = (CLICK, COLLECT, CART, BUY)
@@ -12,6 +13,9 @@ FUNNEL_STEPS = (CLICK, COLLECT, CART, BUY)
 BEHAVIOR_COLUMNS = ("user_id", "item_id", "action", "timestamp", "category")
 BEHAVIOR_SCHEMA = "user_id string, item_id string, action string, timestamp bigint, category string"
 
+# The events of one user on one item form a path.
+PATH = ("user_id", "item_id")
+
 # One received copy of a message. A message that is sent again differs only in received_at.
 FEED_SCHEMA = f"message_id bigint, received_at bigint, {BEHAVIOR_SCHEMA}"
 MESSAGE_COLUMNS = ("message_id", *BEHAVIOR_COLUMNS)

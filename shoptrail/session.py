@@ -1,15 +1,27 @@
-"""A Spark session for users who do not bring their own. No result depends on these settings."""
+"""A Spark session for users who do not bring their own, and ways to use any session well.
 
-from collections.abc import Mapping
+No result depends on the settings here.
+"""
 
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Events take about five bytes each in Parquet, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Keep the sketches of a few thousand groups in memory before resorting to a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Every batch of a stream repeats the same plans, which together exceed the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,3 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that the small stages of one leave no executor idle.
+
+    The results come in the order of `actions`. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -4,6 +4,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options under which a job leaves the marker that `is_complete` looks for, whatever the cluster's default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,14 +1,12 @@
 """Parquet tables that jobs update delivery by delivery.
 
-Deliveries are numbered in the order in which they are applied, and each writes only to places that
-are its own or that can be derived again. Applying a delivery a second time under its number, also
-after a stop midway, therefore leads to the same content. One job writes a table at a time.
+Deliveries are numbered in the order in which they are applied, and each writes only to folders of its
+own. Applying a delivery a second time under its number, also after a stop midway, therefore leads to
+the same content. One job writes a table at a time.
 """
 
 import re
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,59 +22,43 @@ Days = Collection[int | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def on_days(date: str, days: Days) -> Column:
-    """Whether the column `date` holds one of `days`."""
-    listed = F.unix_date(date).isin([day for day in days if day is not None])
-    return listed | F.col(date).isNull() if None in days else listed
-
-
-def days_of(rows: DataFrame, date: str) -> set[int | None]:
-    """The days that occur in the column `date`; the calendar bounds their number."""
-    return {day for (day,) in rows.select(F.unix_date(date)).distinct().collect()}
-
-
-def widen(days: Days, back: int, ahead: int) -> Days:
+def widen(days: Days, back: int, ahead: int) -> set[int | None]:
     """`days` together with the `back` days before and the `ahead` days after each."""
     return {None if day is None else day + shift for day in days for shift in range(-back, ahead + 1)}
 
 
-class DatedTable:
-    """A table partitioned by the column `date`, and then by `within`, that is written partition by partition."""
+class Journal:
+    """A set of rows that only grows, partitioned by the column `date` and by the `delivery` that brought each row."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str, within: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.date = spark, path, schema, date
-        self._partition_by = [date, *within]
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: str):
+        self._spark, self._path, self._date = spark, path, date
+        self._schema = StructType.fromDDL(f"{schema}, delivery bigint")
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of `days`, in which case the other dates' files are not even listed."""
-        folders = [self.path] if days is None else [f"{self.path}/{self.date}={_date_name(day)}" for day in days]
-        found = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.path) if found else reader).parquet(*found).select(*self.schema.names)
+    def read(self, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their `delivery`.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions in which they lie, and leave all others alone."""
-        writer = rows.hint("rebalance", self.date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partition_by).parquet(self.path)
+        With `days`, the files of other dates are not even listed. With `among`, only the rows that
+        agree with one of its rows in all of its columns are kept.
+        """
+        partitions = [""] if days is None else [f"{self._date}={_date_name(day)}" for day in days]
+        folders = [f"{self._path}/{partition}" for partition in partitions]
+        found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
+        return _matching(_read_folders(self._spark, self._path, found, self._schema), among)
 
-
-class Journal(DatedTable):
-    """A dated set of rows that only grows. Each row is stored once, under the `delivery` that brought it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str):
-        super().__init__(spark, path, StructType([*schema]).add("delivery", "long"), date, ["delivery"])
-
-    def add(self, rows: DataFrame, delivery: int) -> Days:
-        """Store those of `rows` that no other delivery brought, and return the days of all of them."""
-        days = days_of(rows, self.date)
-        known = self.read(days).where(F.col("delivery") != delivery)
+    def add(self, rows: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
+        """Store those of `rows` that no other delivery brought; return them, and the days on which they can lie."""
+        # The calendar bounds the number of days.
+        days = {day for (day,) in rows.select(F.unix_date(self._date)).distinct().collect()}
+        known = self.read(days, among=rows).where(F.col("delivery") != delivery)
         both = rows.unionByName(known, allowMissingColumns=True).groupBy(*rows.columns)
-        self.write(both.agg(F.count("delivery").alias("known")).where(F.col("known") == 0).drop("known"), delivery)
-        return days
+        self.write(both.agg(F.count("delivery").alias("known")).where(F.col("known") == 0), delivery)
+        return self.read(days).where(F.col("delivery") == delivery).drop("delivery"), days
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Store `rows`, which the caller knows to be new, as all that `delivery` brought."""
-        self.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))
+        stamped = rows.withColumn("delivery", F.lit(delivery)).select(*self._schema.names)
+        writer = stamped.hint("rebalance", self._date).write.partitionBy(self._date, "delivery")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
 
 class KeyedTable:
@@ -84,21 +66,32 @@ class KeyedTable:
 
     An upsert writes only the changed rows, to a folder of its own, and reading picks each key's latest
     row. After `max_folders` folders the whole table is written anew and older ones are no longer read.
+    If `date` names one of the keys, every folder is partitioned by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_folders: int = 32):
-        self.spark, self.path, self.keys, self.max_folders = spark, path, list(keys), max_folders
-        self.schema = StructType.fromDDL(schema)
-        self.values = [name for name in self.schema.names if name not in keys]
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were `before` a delivery; only for the keys in `among`, if given."""
-        versions = self._read_folders(self._live_folders(before))
-        if among is not None and self.keys:
-            wanted = among.select(*(F.col(key).alias(f"wanted_{key}") for key in self.keys))
-            same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys))
-            versions = versions.join(wanted, same_key, "left_semi")
-        return self._latest(versions).drop("delivery")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        date: str | None = None,
+        max_folders: int = 32,
+    ):
+        self._spark, self._path, self._keys, self._date = spark, path, list(keys), date
+        self._schema = StructType.fromDDL(f"{schema}, delivery bigint").toNullable()
+        self._max_folders = max_folders
+
+    def read(self, before: int | None = None, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as they were `before` a delivery.
+
+        With `days`, only the partitions of those dates are read. With `among`, whose columns must be
+        keys, only the rows that agree with one of its rows are kept.
+        """
+        versions = self._versions(self._live_folders(before))
+        if days is not None:
+            versions = versions.where(_on_days(self._date, days))
+        return self._latest(_matching(versions, among)).drop("delivery")
 
     def holds(self, delivery: int) -> bool:
         """Whether the rows of `delivery` have been stored."""
@@ -106,20 +99,25 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Insert or replace `rows` unless `delivery` has done so already, and return them as stored."""
-        if not self.holds(delivery):
-            changes = rows.to(self.schema).withColumn("delivery", F.lit(delivery).cast("bigint"))
-            live = self._live_folders(delivery)
-            if len(live) < self.max_folders:
-                changes.write.mode("overwrite").parquet(f"{self.path}/{delivery}-changes")
-            else:
-                whole = self._latest(self._read_folders(live).unionByName(changes))
-                whole.write.mode("overwrite").parquet(f"{self.path}/{delivery}-whole")
-        return self._read_folders([self._folders()[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
+        folders = self._folders()
+        if delivery not in folders:
+            if delivery < max(folders, default=delivery):
+                raise ValueError(f"delivery {delivery} comes after delivery {max(folders)} in {self._path}")
+            folders[delivery] = self._write(rows.withColumn("delivery", F.lit(delivery)).to(self._schema), delivery)
+        return self._versions([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
+
+    def _write(self, rows: DataFrame, delivery: int) -> str:
+        live, folder = self._live_folders(delivery), f"{self._path}/version={delivery}-changes"
+        if len(live) >= self._max_folders:
+            rows, folder = self._latest(self._versions(live).union(rows)), f"{self._path}/version={delivery}-whole"
+        writer = rows.hint("rebalance", self._date).write.partitionBy(self._date) if self._date else rows.write
+        writer.mode("overwrite").options(**filesystem.MARK_COMPLETE).parquet(folder)
+        return folder
 
     def _folders(self) -> dict[int, str]:
         """The completely written folders, by delivery."""
-        markers = filesystem.glob(self.spark, f"{self.path}/*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/(-?\d+)-(?:changes|whole))/_SUCCESS", marker) for marker in markers)
+        markers = filesystem.glob(self._spark, f"{self._path}/*/_SUCCESS")
+        matches = (re.fullmatch(r"(.*/version=(-?\d+)-(?:changes|whole))/_SUCCESS", marker) for marker in markers)
         return dict(sorted((int(match[2]), match[1]) for match in matches if match))
 
     def _live_folders(self, before: int | None) -> list[str]:
@@ -127,33 +125,66 @@ class KeyedTable:
         last_whole = max((place for place, folder in enumerate(folders) if folder.endswith("-whole")), default=0)
         return folders[last_whole:]
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema]).add("delivery", "long")).parquet(*folders)
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self._spark, self._path, folders, self._schema)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "delivery").alias(name) for name in [*self.values, "delivery"]]
-        return versions.groupBy(*self.keys).agg(*latest).where(F.col("delivery").isNotNull())
+        latest = [F.max_by(name, "delivery").alias(name) for name in self._schema.names if name not in self._keys]
+        rows = versions.groupBy(*self._keys).agg(*latest)
+        return rows.where(F.col("delivery").isNotNull()).select(*self._schema.names)
 
 
 class Tally:
-    """Counters per key that deliveries add to, kept in a `KeyedTable`. All keys are text."""
+    """Counters per key that deliveries add to, kept in a `KeyedTable`. `keys` are columns such as 'item_id string'."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], counters: Sequence[str]):
-        self.keys, self.counters = list(keys), list(counters)
-        numbers = [f"{name}{suffix} bigint" for suffix in ("", "_before") for name in counters]
-        self._table = KeyedTable(spark, path, ", ".join([*(f"{key} string" for key in keys), *numbers]), keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], counters: Sequence[str], date: str | None = None
+    ):
+        self._keys, self._counters = [key.split()[0] for key in keys], list(counters)
+        self._numbers = [*counters, *(f"{name}_before" for name in counters)]
+        schema = ", ".join([*keys, *(f"{name} bigint" for name in self._numbers)])
+        self._table = KeyedTable(spark, path, schema, self._keys, date)
 
     def read(self) -> DataFrame:
         """The current counters of all keys."""
-        return self._table.read().select(*self.keys, *self.counters)
-
-    def add(self, amounts: DataFrame, delivery: int) -> DataFrame:
-        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`."""
-        added = amounts.groupBy(*self.keys).agg(*sums(*self.counters))
-        stored = self._table.read(before=delivery, among=added)
-        earlier = stored.withColumns({f"{name}_before": F.col(name) for name in self.counters})
-        totals = added.unionByName(earlier, allowMissingColumns=True).groupBy(*self.keys)
-        return self._table.upsert(totals.agg(*sums(*self._table.values)).fillna(0), delivery)
+        return self._table.read().select(*self._keys, *self._counters)
+
+    def holds(self, delivery: int) -> bool:
+        """Whether the amounts of `delivery` have been added."""
+        return self._table.holds(delivery)
+
+    def add(self, amounts: DataFrame, delivery: int, days: Days | None = None) -> DataFrame:
+        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`.
+
+        `days`, if given, must cover the dates of all amounts.
+        """
+        added = amounts.groupBy(*self._keys).agg(*sums(*self._counters))
+        stored = self._table.read(delivery, days, among=amounts.select(*self._keys) if self._keys else None)
+        earlier = stored.withColumns({f"{name}_before": F.col(name) for name in self._counters})
+        totals = added.unionByName(earlier, allowMissingColumns=True).groupBy(*self._keys).agg(*sums(*self._numbers))
+        return self._table.upsert(totals.fillna(0, self._numbers), delivery)
+
+
+def _read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+
+def _matching(stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The stored rows that agree with a wanted one, null being equal to null.
+
+    While the wanted rows stay below Spark's broadcast threshold, the other stored rows never reach a shuffle.
+    """
+    if wanted is None:
+        return stored
+    key = F.struct(*wanted.columns)
+    return stored.join(wanted.distinct().select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
+
+
+def _on_days(date: str, days: Days) -> Column:
+    listed = F.unix_date(date).isin([day for day in days if day is not None])
+    return listed | F.col(date).isNull() if None in days else listed
 
 
 def _date_name(day: int | None) -> str:

@@ -43,5 +43,6 @@ def restore_files(lines: DataFrame, folder: str | None = None) -> str:
     if not filesystem.is_complete(spark, folder):
         parts = lines.repartition(shuffle_partitions(spark), "file_name", F.floor(F.col("line_no") / LINES_PER_PART))
         ordered = parts.withColumn("file", F.md5("file_name")).sortWithinPartitions("file", "line_no")
-        ordered.select("file", "line").write.mode("overwrite").partitionBy("file").text(folder)
+        writer = ordered.select("file", "line").write.partitionBy("file")
+        writer.mode("overwrite").options(**filesystem.MARK_COMPLETE).text(folder)
     return folder

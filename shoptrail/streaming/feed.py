@@ -1,10 +1,12 @@
 """The live feed as a stream of Parquet files.
 
-Events count however late they come, so no watermark could ever release Spark's own state. The streams
-here have none: what they must remember lies in the tables of `shoptrail.incremental`, of which a
-batch reads the dates or keys that it touches.
+Events count however late they come, so no watermark on their own time could ever release Spark's
+state. The streams here have none: what they must remember lies in the tables of
+`shoptrail.incremental`, of which a batch reads the dates or keys that it touches.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,11 @@ from shoptrail.sources import filesystem
 from shoptrail.streaming.batches import start_batches
 
 
+def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
+    """The messages of the feed files that land under `inbox`, as a stream."""
+    return spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(inbox)
+
+
 def follow_feed(
     spark: SparkSession, inbox: str, target: MaintainedResult, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -22,8 +29,16 @@ def follow_feed(
 
     `checkpoint` numbers the deliveries, so it belongs to `target` and must be kept as long as that is.
     """
-    messages = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(inbox)
-    return start_batches(messages, target.apply, checkpoint, interval)
+    return start_batches(read_feed(spark, inbox), target.apply, checkpoint, interval)
+
+
+def land_deliveries(feed: DataFrame, inbox: str, count: int = DELIVERIES) -> Iterator[int]:
+    """Put a recorded feed under `inbox` in `count` deliveries, giving each one's number once it has landed."""
+    for number, messages in enumerate(cut_into_deliveries(feed, count)):
+        landing = f"{inbox}/{number}"
+        if not filesystem.is_complete(feed.sparkSession, landing):
+            messages.write.mode("overwrite").options(**filesystem.MARK_COMPLETE).parquet(landing)
+        yield number
 
 
 def replay_feed(feed: DataFrame, target: MaintainedResult, folder: str, count: int = DELIVERIES) -> DataFrame:
@@ -32,10 +47,7 @@ def replay_feed(feed: DataFrame, target: MaintainedResult, folder: str, count: i
     The feed lands in an inbox under `folder` in `count` deliveries. For each, the stream resumes from
     its checkpoint and stops again, as a scheduled job does.
     """
-    spark = feed.sparkSession
-    for number, messages in enumerate(cut_into_deliveries(feed, count)):
-        landing = f"{folder}/inbox/{number}"
-        if not filesystem.is_complete(spark, landing):
-            messages.write.mode("overwrite").parquet(landing)
-        follow_feed(spark, f"{folder}/inbox", target, f"{folder}/checkpoint").awaitTermination()
+    inbox = f"{folder}/inbox"
+    for _ in land_deliveries(feed, inbox, count):
+        follow_feed(feed.sparkSession, inbox, target, f"{folder}/checkpoint").awaitTermination()
     return target.result()

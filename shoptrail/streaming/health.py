@@ -1,0 +1,48 @@
+"""How well the feed itself is doing: what arrives in each hour, and how late.
+
+These figures go by the collector's clock, in whose order the feed arrives. A watermark on that clock
+therefore closes each hour soon after it ends, and the stream's state is a few rows however long it runs.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.functions.clock import DAY, HOUR, LAST_SECOND, clock_seconds
+from shoptrail.streaming.feed import land_deliveries, read_feed
+from shoptrail.streaming.totals import RunningTotals
+
+
+def hourly_arrivals(feed: DataFrame, grace: str = "1 day") -> DataFrame:
+    """Per hour of arrival, the rows received and how many have no valid time or are over an hour or a day old.
+
+    `feed` may be a stream, whose files must then land within `grace` of those received after them.
+    """
+    received = F.col("received_at")
+    delay = received - clock_seconds()
+    hours = (
+        feed.where(received.between(0, LAST_SECOND))
+        .withColumn("arrival", F.timestamp_seconds(received))
+        .withWatermark("arrival", grace)
+        .groupBy(F.window("arrival", "1 hour"))
+        .agg(
+            F.count("*").alias("received"),
+            F.count_if(delay.isNull()).alias("untimed"),
+            F.count_if(delay > HOUR).alias("over_an_hour_late"),
+            F.count_if(delay > DAY).alias("over_a_day_late"),
+            F.max(delay).alias("longest_delay"),
+        )
+    )
+    return hours.select(F.unix_seconds("window.start").alias("hour_start"), *hours.columns[1:])
+
+
+def feed_health(spark: SparkSession, inbox: str, folder: str) -> RunningTotals:
+    """The `hourly_arrivals` of the feed files under `inbox`, kept in `folder`."""
+    return RunningTotals(hourly_arrivals(read_feed(spark, inbox)), ["hour_start"], folder)
+
+
+def replay_health(feed: DataFrame, folder: str) -> DataFrame:
+    """Stream a recorded feed through `feed_health`, delivery by delivery, and return the stored figures."""
+    inbox = f"{folder}/inbox"
+    for _ in land_deliveries(feed, inbox):
+        feed_health(feed.sparkSession, inbox, folder).start().awaitTermination()
+    return feed_health(feed.sparkSession, inbox, folder).result()

@@ -15,7 +15,7 @@ from shoptrail.streaming.batches import start_batches
 
 
 class RunningTotals:
-    """A streaming aggregation whose changed rows are upserted into a table. Its state is one row per result row."""
+    """A streaming aggregation whose changed rows are upserted into a table. Its state is no larger than that."""
 
     def __init__(self, totals: DataFrame, keys: Sequence[str], folder: str):
         self._totals, self._checkpoint = totals, f"{folder}/checkpoint"

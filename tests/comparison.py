@@ -31,6 +31,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain("formatted")` prints it."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows equally often; doubles may differ by the relative `tolerance`."""
     actual, expected = _ordered(actual), _ordered(expected)

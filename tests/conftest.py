@@ -7,6 +7,9 @@ from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
 from shoptrail.session import build_session
 from tests import made_up
 
+# Settings under which a handful of rows count as a hot key or a wide basket, so that small tables take those ways.
+LOW_THRESHOLDS = {HOT_KEY_ROWS_SETTING: 1, WIDE_BASKET_SETTING: 3}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -40,9 +45,9 @@ def configure(spark):
 
 @pytest.fixture
 def low_thresholds(configure):
-    """Let a handful of rows count as a hot key or a wide basket, so that small tables take those ways."""
-    configure(HOT_KEY_ROWS_SETTING, 1)
-    configure(WIDE_BASKET_SETTING, 3)
+    """Apply `LOW_THRESHOLDS` for one test."""
+    for name, value in LOW_THRESHOLDS.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["ordinary", "hot"])

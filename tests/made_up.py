@@ -23,6 +23,7 @@ SCHEMAS = {
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXT = [None, "", " padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "café", "café", "～", "\U0001f600"]
+ODD_ACTIONS = [None, "", "BUY", "share", "refund"]
 ODD_TIMES = [None, -1, 0, 1, 253_402_300_799, 253_402_300_800, MONDAY * 1000, -(2**63), 2**63 - 1]
 
 ODD_CSV_LINES = [
@@ -109,7 +110,7 @@ def awkward_events(dice: random.Random, count: int, days: int, start: int = MOND
         row = (
             _mostly(dice, "guest" if dice.random() < 1 / 3 else f"u{int(150 * dice.random() ** 2)}", ODD_TEXT),
             _mostly(dice, f"i{item}", ODD_TEXT),
-            _mostly(dice, dice.choice(["click", "click", "click", "collect", "cart", "buy", "buy"]), [None, "", "BUY", "share"]),
+            _mostly(dice, dice.choice(["click", "click", "click", "collect", "cart", "buy", "buy"]), ODD_ACTIONS),
             _mostly(dice, time + dice.choice([-1, 0, 0, 1]), ODD_TIMES),
             _mostly(dice, f"c{item % 5}", ODD_TEXT),
         )

@@ -1,26 +1,42 @@
-"""Every job with an exact result against its SQL definition."""
+"""Every job with an exact result against its SQL definition, on the shop's, on awkward and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shoptrail.jobs import JOBS
 from shoptrail.plans.sql import defined_jobs
-from tests.comparison import assert_matches_definition
-
+from tests.comparison import assert_matches_definition, plan_of
+from tests.conftest import LOW_THRESHOLDS
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_shop_tables(spark, shop_dir, name):
-    assert_matches_definition(JOBS[name](spark, shop_dir), name, shop_dir)
+CASES = [(tables, name) for tables in ("shop", "awkward") for name in defined_jobs()]
+CASES += [("empty", name) for name in JOBS]
 
+NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_awkward_tables_with_hot_keys(spark, awkward_dir, low_thresholds, name):
-    assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def check(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    assert [operator for operator in NEVER_PLANNED if operator in plan_of(result)] == []
     if name in defined_jobs():
-        assert_matches_definition(result, name, empty_dir)
+        assert_matches_definition(result, name, data_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, shop_dir, awkward_dir, empty_dir):
+    """The selected cases, running a few at a time because one job on small tables leaves most cores idle."""
+    with_hot_keys = spark.newSession()
+    for setting, value in LOW_THRESHOLDS.items():
+        with_hot_keys.conf.set(setting, value)
+    inputs = {"shop": (spark, shop_dir), "awkward": (with_hot_keys, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [test.callspec.params["case"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(check, *inputs[tables], name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(checks, case):
+    checks[case].result()

@@ -26,9 +26,7 @@ def test_a_hit_depends_on_its_position_alone(events, path, users):
 
 
 def test_steps_may_be_reached_on_different_items_but_not_without_a_user(events):
-    rows = events(
-        ("u", "a", "click", 1), ("u", None, "cart", 1), ("u", None, "collect", 2), (None, "a", "click", 1)
-    )
+    rows = events(("u", "a", "click", 1), ("u", None, "cart", 1), ("u", None, "collect", 2), (None, "a", "click", 1))
     assert rows_of(funnel.funnel_users(rows)) == [(1, 1, 0, 0)]
     assert rows_of(funnel.funnel_conversion(funnel.funnel_users(rows))) == [(100.0, 0.0, None, 0.0)]
 
@@ -71,7 +69,8 @@ def test_an_ordered_chain_starts_at_any_click_and_lasts_a_week(events, path, rea
 def test_a_purchase_settles_the_carts_of_the_day_before_it(events):
     bought = MONDAY + 500
     outcomes = {bought - DAY - 1: False, bought - DAY: True, bought - 1: True, bought: True, bought + 1: False}
-    rows = events(*(("u", "i", "cart", time) for time in outcomes), ("u", "i", "buy", bought), ("v", "i", "buy", bought + 1))
+    carts = [("u", "i", "cart", time) for time in outcomes]
+    rows = events(*carts, ("u", "i", "buy", bought), ("v", "i", "buy", bought + 1))
     assert {row.cart_time: row.bought for row in purchases.cart_outcomes(rows).collect()} == outcomes
 
 

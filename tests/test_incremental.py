@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.incremental import by_date
-from shoptrail.incremental.click_matches import ClickMatches
+from shoptrail.incremental.counts import DailyCounts, HourlyConversion
 from shoptrail.incremental.deliveries import cut_into_deliveries
 from shoptrail.incremental.events import EventTable
 from shoptrail.incremental.funnel import FunnelUsers
+from shoptrail.incremental.hot_items import HotItems
+from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
 from shoptrail.incremental.repurchase import RepurchaseRates
+from shoptrail.incremental.retention import Retention
 from shoptrail.incremental.sessions import Sessions
 from shoptrail.jobs import JOBS
-from shoptrail.sources.stored import DatedTable, KeyedTable
+from shoptrail.sources.stored import Journal, KeyedTable
 from shoptrail.sources.tables import behavior_feed, user_behavior
-from shoptrail.streaming import totals
+from shoptrail.streaming import health, totals
 from shoptrail.streaming.feed import follow_feed
 from tests import made_up
 from tests.comparison import assert_matches_definition, rows_of
@@ -24,12 +26,12 @@ from tests.made_up import DAY, MONDAY
 
 MAINTAINED = {
     "feed_merge_once": EventTable,
-    "daily_counts_upsert": by_date.DailyCounts,
-    "retention_incremental": by_date.Retention,
+    "daily_counts_upsert": DailyCounts,
+    "retention_incremental": Retention,
     "repurchase_incremental": RepurchaseRates,
-    "stream_hourly_conversion": by_date.HourlyConversion,
-    "stream_hot_items": by_date.HotItems,
-    "stream_abandoned_carts": by_date.AbandonedCarts,
+    "stream_hourly_conversion": HourlyConversion,
+    "stream_hot_items": HotItems,
+    "stream_abandoned_carts": AbandonedCarts,
     "stream_user_sessions": Sessions,
     "stream_funnel_users": FunnelUsers,
     "stream_click_to_buy": ClickMatches,
@@ -54,7 +56,7 @@ def stop_after_next_write(monkeypatch):
 
         return write_then_stop
 
-    monkeypatch.setattr(DatedTable, "replace_partitions", interrupted(DatedTable.replace_partitions))
+    monkeypatch.setattr(Journal, "write", interrupted(Journal.write))
     monkeypatch.setattr(KeyedTable, "upsert", interrupted(KeyedTable.upsert))
     return lambda: pending.append(Stopped())
 
@@ -117,7 +119,7 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
 
 
 def test_a_late_purchase_clears_the_only_cart_of_a_date(spark, tmp_path, messages):
-    carts, inbox = by_date.AbandonedCarts(spark, str(tmp_path)), str(tmp_path / "inbox")
+    carts, inbox = AbandonedCarts(spark, str(tmp_path)), str(tmp_path / "inbox")
     for message, expected in [((1, "cart", MONDAY - 1), [("u", "i", MONDAY - 1)]), ((2, "buy", MONDAY + 3599), [])]:
         messages(message).write.mode("append").parquet(inbox)
         follow_feed(spark, inbox, carts, str(tmp_path / "checkpoint")).awaitTermination()
@@ -125,12 +127,12 @@ def test_a_late_purchase_clears_the_only_cart_of_a_date(spark, tmp_path, message
 
 
 def test_a_late_event_restates_only_its_date_and_the_next(spark, tmp_path, messages):
-    retention = by_date.Retention(spark, str(tmp_path))
+    retention = Retention(spark, str(tmp_path))
     retention.apply(messages(*((day, "click", MONDAY + day * DAY) for day in (0, 2, 3))), 0)
-    before = set((tmp_path / "result").rglob("*.parquet"))
+    before = set((tmp_path / "retention").rglob("*.parquet"))
     retention.apply(messages((9, "click", MONDAY + DAY)), 1)
-    written = {file.parent.name for file in set((tmp_path / "result").rglob("*.parquet")) - before}
-    assert written == {"active_date=2025-03-04", "active_date=2025-03-05"}
+    written = spark.read.parquet(*map(str, set((tmp_path / "retention").rglob("*.parquet")) - before))
+    assert rows_of(written.select("active_date")) == [(date(2025, 3, 4),), (date(2025, 3, 5),)]
     assert rows_of(retention.result())[2] == (date(2025, 3, 5), 1, 1, 100.0)
 
 
@@ -142,6 +144,46 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, messages
     assert rows_of(visits.result()) == [("u", MONDAY - 1800, MONDAY + 1800, 3, 1)]
 
 
+def test_a_visit_of_many_days_still_grows_at_its_end(spark, tmp_path, messages):
+    visits, times = Sessions(spark, str(tmp_path)), range(MONDAY, MONDAY + 5 * DAY, 1800)
+    visits.apply(messages(*((time, "click", time) for time in times)), 0)
+    visits.apply(messages((0, "buy", MONDAY + 5 * DAY)), 1)
+    assert rows_of(visits.result()) == [("u", MONDAY, MONDAY + 5 * DAY, len(times) + 1, 1)]
+
+
+def test_a_delivery_neither_reads_nor_writes_the_counts_of_other_dates(spark, tmp_path, messages):
+    counts = DailyCounts(spark, str(tmp_path))
+    counts.apply(messages((1, "click", MONDAY), (2, "click", MONDAY + DAY)), 0)
+    monday = {file: file.read_bytes() for file in tmp_path.rglob("event_date=2025-03-03/**/*.parquet")}
+    for file in monday:
+        file.write_text("deliberately broken for the test")
+    counts.apply(messages((2, "click", MONDAY + DAY), (3, "click", MONDAY + DAY)), 1)
+    for file, content in monday.items():
+        file.write_bytes(content)
+    assert len(monday) == len(list(tmp_path.rglob("event_date=2025-03-03/**/*.parquet"))) == 2
+    assert [row[-1] for row in rows_of(counts.result())] == [1, 2]
+
+
+def test_an_item_outside_the_ranking_keeps_its_clicks_and_can_overtake(spark, tmp_path):
+    hottest = HotItems(spark, str(tmp_path), n=1)
+    for delivery, (clicked, leader) in enumerate([("aab", ("a", 2)), ("c", ("a", 2)), ("bb", ("b", 3))]):
+        feed = [(10 * delivery + n, 0, "u", item, "click", MONDAY, "toys") for n, item in enumerate(clicked)]
+        hottest.apply(spark.createDataFrame(made_up.table("behavior_feed", feed)), delivery)
+        assert rows_of(hottest.result()) == [(start, 1, *leader) for start in range(MONDAY - 2700, MONDAY + 1, 900)]
+
+
+def test_feed_health_keeps_every_hour_in_its_table_but_only_recent_ones_in_its_state(spark, tmp_path):
+    inbox, arrivals = str(tmp_path / "inbox"), range(MONDAY, MONDAY + 5 * DAY, 2 * DAY)
+    for received in arrivals:
+        feed = made_up.table("behavior_feed", [(1, received, "u", "i", "click", MONDAY, "toys")])
+        spark.createDataFrame(feed).write.mode("append").parquet(inbox)
+        running = health.feed_health(spark, inbox, str(tmp_path))
+        stream = running.start()
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert [(row[0], row[-1]) for row in rows_of(running.result())] == [(hour, hour - MONDAY) for hour in arrivals]
+
+
 def test_a_late_event_can_lower_the_funnel(spark, tmp_path, messages):
     funnel = FunnelUsers(spark, str(tmp_path))
     funnel.apply(messages((1, "click", 10), (2, "collect", 20)), 0)
@@ -154,7 +196,7 @@ def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spa
     schema = "key string, value long"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=2)
     table.upsert(spark.createDataFrame([("lost", 0)], schema), 0)
-    (tmp_path / "0-changes" / "_SUCCESS").unlink()
+    (tmp_path / "version=0-changes" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == []
 
     for delivery in range(4):
@@ -162,4 +204,20 @@ def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spa
         assert rows_of(table.upsert(spark.createDataFrame(changes, schema), delivery)) == changes
     assert rows_of(table.read()) == [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
     assert rows_of(table.read(before=2)) == [(None, 1), ("k0", 0), ("k1", 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"2-whole", "3-changes"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2-whole", "version=3-changes"}
+
+
+def test_a_dated_keyed_table_keeps_its_dates_when_it_is_written_anew(spark, tmp_path):
+    schema, epoch = "day date, value long", date(1970, 1, 1)
+    table = KeyedTable(spark, str(tmp_path), schema, ["day"], date="day", max_folders=1)
+    for delivery, day in enumerate([None, epoch, date(9999, 12, 31), epoch]):
+        table.upsert(spark.createDataFrame([(day, delivery)], schema), delivery)
+    assert rows_of(table.read()) == [(None, 0), (epoch, 3), (date(9999, 12, 31), 2)]
+    assert rows_of(table.read(days={None, 0})) == [(None, 0), (epoch, 3)]
+
+
+def test_a_skipped_delivery_cannot_be_slipped_in_afterwards(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(spark.range(1), 5)
+    with pytest.raises(ValueError, match="comes after delivery 5"):
+        table.upsert(spark.range(1), 4)

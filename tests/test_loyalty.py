@@ -72,3 +72,26 @@ def test_a_visit_survives_exactly_half_an_hour_of_silence(events, both_ways):
         ("u", MONDAY - 1800, MONDAY + 1800, 3, 1, 1),
         ("u", MONDAY + 3601, MONDAY + 3601, 1, 0, 1),
     ]
+
+
+def test_a_visit_lands_on_its_first_known_item_and_bounces_after_one_event(events, both_ways):
+    rows = events(
+        ("u", None, "click", MONDAY - 1),
+        ("u", "c", "click", MONDAY),
+        ("u", "b", "click", MONDAY),
+        ("u", "a", "buy", MONDAY + 9),
+        ("v", "b", "click", MONDAY),
+        ("w", None, "click", MONDAY),
+    )
+    assert rows_of(sessions.landing_items(rows)) == [(None, 1, 1, 0, 100.0, 0.0), ("b", 2, 1, 1, 50.0, 50.0)]
+    assert rows_of(sessions.daily_visit_quality(rows)) == [
+        (date(2025, 3, 2), 1, 0, 1, 0.0, 100.0, 10.0),
+        (date(2025, 3, 3), 2, 2, 0, 100.0, 0.0, 0.0),
+    ]
+
+
+def test_many_repeat_buyers_outrank_a_perfect_rate_of_one(events):
+    regulars = [(f"u{number}", "tea", "buy", 1) for number in [*range(40), *range(20)]]
+    items = repurchase.item_repurchase(events(*regulars, *[("u", "kite", "buy", 1)] * 2, ("u", "atlas", "buy", 1)))
+    assert [row[1] for row in rows_of(repurchase.top_repurchased_items(items))] == ["kite", "tea", "atlas"]
+    assert [row[1] for row in rows_of(repurchase.reliably_repurchased_items(items))] == ["tea", "kite"]

@@ -31,7 +31,8 @@ def area_under_roc(outcomes, scores):
 def test_carts_are_ranked_and_calibrated_and_the_stored_model_agrees(spark, shop_dir, tmp_path):
     scored = rows_of(predictions.cart_purchase_model(spark, shop_dir, str(tmp_path)))
     in_period = f"cart_time BETWEEN {APRIL_14} AND {APRIL_14 + 13 * DAY - 1}"
-    assert_same_rows([row[:4] for row in scored], query(shop_dir, f"FROM ({definition('cart_outcomes')}) WHERE {in_period}"))
+    outcomes = query(shop_dir, f"FROM ({definition('cart_outcomes')}) WHERE {in_period}")
+    assert_same_rows([row[:4] for row in scored], outcomes)
     *_, bought, probability = zip(*scored)
     assert area_under_roc(bought, probability) >= 0.7
     assert np.mean(probability) == pytest.approx(np.mean(bought), abs=0.05)
@@ -67,7 +68,8 @@ def test_churn_beats_a_constant_and_recency_without_seeing_the_outcome(spark, sh
 
 def test_recommendations_are_allowed_and_hit_more_often_than_best_sellers(spark, shop_dir):
     history = f"""SELECT user_id, item_id, bool_or(action = 'buy') FROM {COMPLETE_EVENTS}
-        WHERE action IN ('click', 'collect', 'cart', 'buy') AND day BETWEEN '2025-03-03' AND '2025-04-13' GROUP BY ALL"""
+        WHERE action IN ('click', 'collect', 'cart', 'buy') AND day BETWEEN '2025-03-03' AND '2025-04-13'
+        GROUP BY ALL"""
     later = f"SELECT user_id, item_id FROM {EVENTS} WHERE action = 'buy' AND day BETWEEN '2025-04-14' AND '2025-04-27'"
     owned, buyers = defaultdict(set), defaultdict(int)
     for user, item, bought in query(shop_dir, history):

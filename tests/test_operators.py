@@ -28,7 +28,7 @@ def lopsided(spark, rows=600_000):
 
 def test_only_a_dominant_key_is_hot(spark):
     rows = lopsided(spark)
-    assert [row.key for row in rows.where(hot_key_condition(rows, ["key"])).select("key").distinct().collect()] == [None]
+    assert rows_of(rows.where(hot_key_condition(rows, ["key"])).select("key").distinct()) == [(None,)]
     assert hot_key_condition(rows, ["id"]) is None
     assert hot_key_condition(lopsided(spark, 9000), ["key"]) is None
 
@@ -108,7 +108,11 @@ def test_baskets_that_hold_everything_are_counted_but_never_paired_off(spark):
     assert rows_of(pairs.count_shared(met)) == [("i001", "i002", 3, 3, 3)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, dice, both_ways):
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, dice, configure, both_ways, in_one_task):
+    if not in_one_task:
+        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     chain = [f"c{number:03}" for number in dice.sample(range(300), 300)]
     leaves = [f"s{number:03}" for number in range(200)]
     edges = [*pairwise(chain), *(("star", leaf) for leaf in leaves), ("x", "y"), ("y", "x")]

@@ -1,4 +1,4 @@
-"""The published reports, the views and the command line."""
+"""The published reports, the views and the command line. All file content here is made up for the tests."""
 
 from dataclasses import replace
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import cli, reports, views
 from shoptrail.jobs import JOBS
+from tests import made_up
 from tests.comparison import rows_of
 
 EXPORT = """\
@@ -92,7 +93,8 @@ def test_views_can_be_registered_again_and_asked_in_sql(spark, events):
 
 def test_the_command_line_reports_and_ingests_log_files(spark, tmp_path):
     log = tmp_path / "access.log"
-    log.write_text("".join(f"2025-04-14 10:00:00 http://shop.example/video/{n} 5 192.0.2.1\n" for n in (1, 2, 2)) + "?\n")
+    requests = [f"2025-04-14 10:00:00 http://shop.example/video/{n} 5 192.0.2.1\n" for n in (1, 2, 2)]
+    log.write_text("".join(requests) + "?\n")
     assert cli.main(["videos", str(log), str(tmp_path)]) == 0
     assert lines_of(tmp_path / "popular_videos")[1:] == ["2,2,1,10", "1,1,1,5"]
     assert cli.main(["ingest", "access", str(log), str(tmp_path)]) == 0
@@ -106,3 +108,17 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
         assert cli.main(["run", job, awkward_dir, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path / "top_categories")).count() == 3
     assert len(lines_of(tmp_path / "top_buyers")) == 4
+
+
+def test_the_command_line_answers_sql_about_an_export(spark, export, capsys):
+    assert cli.main(["sql", export, "SELECT user_id FROM item_user_buys WHERE buy_times > 1"]) == 0
+    assert [line.strip("| ") for line in capsys.readouterr().out.splitlines() if "|" in line] == ["user_id", "ann"]
+
+
+def test_the_command_line_follows_the_feed_and_resumes(spark, tmp_path, capsys):
+    inbox = str(tmp_path / "inbox")
+    for message_ids in ([1, 2], [2, 3]):
+        feed = made_up.table("behavior_feed", [(number, 0, "u", "i", "buy", 0, "toys") for number in message_ids])
+        spark.createDataFrame(feed).write.mode("append").parquet(inbox)
+        assert cli.main(["follow", "daily_counts", inbox, str(tmp_path / "counts")]) == 0
+        assert f"|1970-01-01|toys|buy|{message_ids[-1]}|" in capsys.readouterr().out.replace(" ", "")
