@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.evaluation import hash_first
+from shoptrail.functions.evaluation import sort_aid
 from shoptrail.functions.events import has, is_action, step_number
 from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import top_per_group
@@ -28,7 +28,7 @@ def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
 
     def number(rows: DataFrame, hot: bool) -> DataFrame:
         if not hot:
-            path = Window.partitionBy(*hash_first(PATH)).orderBy(*order)
+            path = Window.partitionBy(sort_aid(PATH), *PATH).orderBy(*order)
             return rows.withColumn("action_order", F.row_number().over(path))
         # Equal events travel as one row, which bounds a time slice by its seconds and actions.
         distinct = rows.groupBy(*columns).count()
@@ -39,11 +39,10 @@ def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
     return per_key(events.select(*columns), PATH, number)
 
 
-def funnel_flags(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Every event of a funnel step, with `is_valid_funnel` 1 if it is a hit and 0 if not."""
+def funnel_flags(paths: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """From `behavior_path`, every event of a funnel step, with `is_valid_funnel` 1 if it is a hit and 0 if not."""
     is_hit = (F.col("action_order") == step_number(steps)).cast("int")
-    on_steps = behavior_path(events, steps).where(is_action(*steps))
-    return on_steps.select(*PATH, "action", is_hit.alias("is_valid_funnel"))
+    return paths.where(is_action(*steps)).select(*PATH, "action", is_hit.alias("is_valid_funnel"))
 
 
 def funnel_users(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -106,7 +105,7 @@ def _hits(events: DataFrame, steps: Sequence[str], order: Sequence[Column | str]
     if not steps or len(set(steps)) < len(steps):
         raise ValueError(f"a funnel needs one or more different steps, not {list(steps)}")
     numbered = events.where(has("user_id")).withColumn("step", step_number(steps))
-    heads = top_per_group(numbered, hash_first(PATH), order, len(steps), "position")
+    heads = top_per_group(numbered, [sort_aid(PATH), *PATH], order, len(steps), "position")
     return heads.where(F.col("position") == F.col("step"))
 
 

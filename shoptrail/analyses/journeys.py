@@ -12,6 +12,7 @@ from shoptrail.operators.markov import absorption
 from shoptrail.operators.running import look_back, time_slice
 from shoptrail.operators.skew import SaltedRows, per_key
 from shoptrail.schema import BUY, CLICK
+from shoptrail.session import no_rows
 from shoptrail.workspace import materialize, materialize_and_measure
 
 # PrefixSpan finishes a prefix within one task only once its sequences hold no more categories than this.
@@ -41,7 +42,7 @@ def category_buy_sequences(
         size=F.count("*"),
     )
     if measured["size"] < needed:
-        return events.sparkSession.createDataFrame([], "categories array<string>, buyers bigint")
+        return no_rows(events.sparkSession, "categories array<string>, buyers bigint")
     miner = PrefixSpan(
         minSupport=(needed - 0.5) / measured["size"],
         maxPatternLength=max_length,

@@ -1,11 +1,13 @@
 """The routes that users really take on an item."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import WEEK, period_number
+from shoptrail.functions.evaluation import sort_aid
 from shoptrail.functions.events import has, is_action, step_number
 from shoptrail.operators.running import look_back, time_slice
 from shoptrail.operators.skew import per_key
@@ -17,27 +19,11 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, withi
 
     Any event of the first step may start a chain, and other events may lie between its links.
     """
-    step, time = F.col("step"), F.col("timestamp")
     places = range(1, len(steps) + 1)
-
-    def reach_per_user(rows: DataFrame, hot: bool) -> DataFrame:
-        # A chain belongs to the period in which it starts and ends in the next one at the latest, so a
-        # window holds the distinct seconds of two periods at most.
-        period = period_number(time, within)
-        periods = F.when(step == 1, F.array(period)).otherwise(F.array(period - 1, period))
-        so_far = Window.partitionBy(*PATH, "period").orderBy(time, step).rowsBetween(Window.unboundedPreceding, 0)
-        links = (rows.distinct() if hot else rows).withColumn("period", F.explode(periods))
-        # Of all chains that lead to an event, the one that started last has the most time left.
-        links = links.withColumn("start", F.when(step == 1, time))
-        for place in places[1:]:
-            latest_start = F.max(F.when(step == place - 1, F.col("start"))).over(so_far)
-            links = links.withColumn("start", F.when(step == place, latest_start).otherwise(F.col("start")))
-        paths = links.where(time - F.col("start") <= within).groupBy(*PATH).agg(F.max(step).alias("reach"))
-        return paths.groupBy("user_id").agg(
-            *(F.count_if(F.col("reach") >= place).alias(f"paths_{place}") for place in places)
-        )
-
-    users = per_key(_timed_steps(events, steps), ["user_id"], reach_per_user)
+    paths = per_key(_timed_steps(events, steps), PATH, partial(_reach, length=len(steps), within=within))
+    users = paths.groupBy("user_id").agg(
+        *(F.count_if(F.col("reach") >= place).alias(f"paths_{place}") for place in places)
+    )
     totals = [
         F.struct(
             F.lit(place).alias("step"),
@@ -92,6 +78,25 @@ def action_transitions(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -
     )
 
 
+def _reach(rows: DataFrame, hot: bool, length: int, within: int) -> DataFrame:
+    """Each path that has a chain, with the last step that any of its chains can `reach`."""
+    step, time, start = F.col("step"), F.col("timestamp"), F.col("start")
+    keys = PATH
+    if hot:
+        # A chain belongs to the period in which it starts and ends in the next one at the latest, so a
+        # window holds the distinct seconds of two periods at most.
+        period = period_number(time, within)
+        periods = F.when(step == 1, F.array(period)).otherwise(F.array(period - 1, period))
+        rows, keys = rows.distinct().withColumn("period", F.explode(periods)), (*PATH, "period")
+    so_far = Window.partitionBy("hash", *keys).orderBy(time, step).rowsBetween(Window.unboundedPreceding, 0)
+    links = rows.withColumns({"hash": sort_aid(keys), "start": F.when(step == 1, time)})
+    for place in range(2, length + 1):
+        # Of all chains that lead to an event, the one that started last has the most time left.
+        latest_start = F.max(F.when(step == place - 1, start)).over(so_far)
+        links = links.withColumn("start", F.when(step == place, latest_start).otherwise(start))
+    return links.where(time - start <= within).groupBy(*PATH).agg(F.max(step).alias("reach"))
+
+
 def _timed_steps(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     taken = events.where(has(*PATH, "timestamp") & is_action(*steps))
     return taken.select(*PATH, "timestamp", step_number(steps).alias("step"))

@@ -2,19 +2,20 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.repurchase import REPURCHASE_BUYS, item_user_buys
 from shoptrail.functions.clock import MINUTE, day_to_date, event_day, period_number
 from shoptrail.functions.events import action_counts, has, is_action, sums
+from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.skew import per_key
 from shoptrail.schema import BUY, FUNNEL_STEPS
 from shoptrail.workspace import materialize
 
-_SPANS_PER_PERIOD = 60
+_SPANS_PER_PERIOD = 10
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -81,15 +82,13 @@ def buyer_value_scores(events: DataFrame, levels: int = 5) -> DataFrame:
 def peak_activity(events: DataFrame, span: int = MINUTE) -> DataFrame:
     """Per user, the most distinct events within any `span` seconds, when that first began, and all their events."""
     time = F.col("timestamp")
-    period_length = span * _SPANS_PER_PERIOD
-    own_period = period_number(time, period_length)
+    own_period = period_number(time, span * _SPANS_PER_PERIOD)
 
     def peaks(rows: DataFrame, _hot: bool) -> DataFrame:
         # A window holds one row for each second of a period and of the span after it.
         seconds = rows.distinct().groupBy("user_id", time).count()
-        periods = F.sequence(period_number(time - (span - 1), period_length), own_period)
         ahead = Window.partitionBy("user_id", "period").orderBy(time).rangeBetween(0, span - 1)
-        spans = seconds.withColumn("period", F.explode(periods)).withColumn("events", F.sum("count").over(ahead))
+        spans = seconds.select("*", _periods(span)).withColumn("events", F.sum("count").over(ahead))
         peak = F.max(F.struct("events", (-time).alias("earliness")))
         return (
             spans.where(F.col("period") == own_period)
@@ -106,5 +105,18 @@ def peak_activity(events: DataFrame, span: int = MINUTE) -> DataFrame:
 
 
 def burst_users(events: DataFrame, min_events: int = 30, span: int = MINUTE) -> DataFrame:
-    """The users with at least `min_events` distinct events within some `span` seconds."""
-    return peak_activity(events, span).where(F.col("peak_events") >= min_events)
+    """The users with at least `min_events` distinct events within some `span` seconds.
+
+    A plain count per period first rules out those who never have that many events even in a period,
+    so that only the others' events are put in order.
+    """
+    timed = events.where(has("user_id", "timestamp"))
+    periods = timed.select("user_id", _periods(span)).groupBy("user_id", "period").count()
+    suspects = materialize(periods.where(F.col("count") >= min_events).select("user_id").distinct())
+    return peak_activity(narrow(timed, suspects), span).where(F.col("peak_events") >= min_events)
+
+
+def _periods(span: int) -> Column:
+    """A row for each `period` in which a span that holds the event can begin: its own, and perhaps the one before."""
+    time, length = F.col("timestamp"), span * _SPANS_PER_PERIOD
+    return F.explode(F.sequence(period_number(time - (span - 1), length), period_number(time, length))).alias("period")

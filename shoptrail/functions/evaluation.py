@@ -1,5 +1,7 @@
 """Ways to write an expression that change nothing but what Spark spends on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ def once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def hash_first(keys: tuple[str, ...]) -> list[Column | str]:
-    """The keys of a window, led by their hash, which makes the same groups a third cheaper to sort.
+def sort_aid(keys: Sequence[str]) -> Column:
+    """A hash to put before the `keys` of a window, which makes the same groups a third cheaper to sort.
 
     Spark sorts by the first bytes of the leading key and compares whole rows only where those are equal.
     """
-    return [F.hash(*keys), *keys]
+    return F.hash(*keys)

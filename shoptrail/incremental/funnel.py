@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.funnel import user_columns
-from shoptrail.functions.events import has, step_number
+from shoptrail.functions.evaluation import once
+from shoptrail.functions.events import has, step_number, sums
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import FUNNEL_STEPS, PATH
 from shoptrail.sources.stored import KeyedTable, Tally
@@ -42,13 +43,13 @@ class FunnelUsers:
 
         heads = self._heads.upsert(self._changed_heads(messages, delivery), delivery)
         gained_hits = {name: hit("head.step", n) - hit("steps_before", n) for n, name in enumerate(self._columns)}
-        users = self._hits.add(heads.withColumns(gained_hits), delivery)
+        users = self._hits.add(heads.withColumns(gained_hits), delivery, among=heads.select("user_id"))
         gained_users = {name: present(name) - present(f"{name}_before") for name in self._columns}
         self._totals.add(users.withColumns(gained_users), delivery)
 
     def result(self) -> DataFrame:
         """The counts after the latest delivery, as one row."""
-        return self._totals.read()
+        return self._totals.read().agg(*sums(*self._columns)).fillna(0)
 
     def _changed_heads(self, messages: DataFrame, delivery: int) -> DataFrame:
         length = len(self._steps)
@@ -64,6 +65,6 @@ class FunnelUsers:
             .groupBy(*PATH)
             .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("head", "arrived")))
         )
-        head = F.slice(F.sort_array(F.array_union("head", "arrived")), 1, length)
-        changed = both.where(head != F.col("head"))
-        return changed.select(*PATH, F.col("head.step").alias("steps_before"), head.alias("head"))
+        merged = both.withColumn("merged", once(F.slice(F.sort_array(F.array_union("head", "arrived")), 1, length)))
+        changed = merged.where(F.col("merged") != F.col("head"))
+        return changed.select(*PATH, F.col("head.step").alias("steps_before"), F.col("merged").alias("head"))

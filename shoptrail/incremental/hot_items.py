@@ -4,41 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.items import hot_items, window_clicks
-from shoptrail.functions.clock import date_of
+from shoptrail.functions.clock import HOUR, event_date, period_number
 from shoptrail.functions.events import has, is_action
-from shoptrail.incremental.messages import SeenMessages
-from shoptrail.schema import CLICK
-from shoptrail.sources.stored import KeyedTable, Tally, widen
+from shoptrail.schema import CLICK, MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from shoptrail.sources.stored import Journal, KeyedTable, widen
 
+_CLICKS = f"{MESSAGE_SCHEMA}, hour bigint, event_date date"
 _RANKING = "window_start bigint, rank int, item_id string, click_count bigint"
 
 
 class HotItems:
     """The `n` most clicked items of the hour from each quarter hour.
 
-    Counts only rise, so a window's new leaders are among its old ones and the items just clicked. Its
-    other items are never ranked again.
+    Counts only rise, so a window's new leaders are among its old ones and the items just clicked. Only
+    those items' clicks from the hour before to the hour after are counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 3):
-        keys = ["window_date date", "window_start bigint", "item_id string"]
         self._n = n
-        self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._clicks = Tally(spark, f"{folder}/clicks", keys, ["click_count"], date="window_date")
+        self._clicks = Journal(spark, f"{folder}/clicks", _CLICKS, "event_date")
         self._ranking = KeyedTable(spark, f"{folder}/ranking", _RANKING, ["window_start", "rank"])
 
     def apply(self, messages: DataFrame, delivery: int) -> None:
-        """Count the new clicks and rank the windows that hold them."""
-        new, days = self._seen.admit(messages.where(is_action(CLICK) & has("item_id", "timestamp")), delivery)
-        amounts = window_clicks(new).withColumn("window_date", date_of("window_start"))
-        raised = self._clicks.add(amounts, delivery, widen(days, back=1, ahead=0))
-        leaders = self._ranking.read(before=delivery, among=raised.select("window_start"))
+        """Record the clicks that have not been received before and rank the windows that hold them."""
+        clicks = messages.where(is_action(CLICK) & has("item_id", "timestamp")).select(*MESSAGE_COLUMNS)
+        placed = clicks.withColumns({"hour": period_number("timestamp", HOUR), "event_date": event_date()})
+        new, days = self._clicks.add(placed, delivery)
+
+        hours_around = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")
+        nearby = self._clicks.read(widen(days, back=1, ahead=1), among=new.select("item_id", hours_around))
+        leaders = self._ranking.read(before=delivery)
+        # A window without a new click may be counted in part only, and then its stored leaders prevail.
         contenders = (
-            raised.unionByName(leaders, allowMissingColumns=True)
+            window_clicks(nearby)
+            .unionByName(leaders.drop("rank"))
             .groupBy("window_start", "item_id")
             .agg(F.max("click_count").alias("click_count"))
         )
-        self._ranking.upsert(hot_items(contenders, self._n), delivery)
+        self._ranking.upsert(hot_items(contenders, self._n).exceptAll(leaders), delivery)
 
     def result(self) -> DataFrame:
         """The ranking of every window with a click."""

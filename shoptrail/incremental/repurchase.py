@@ -40,6 +40,6 @@ class RepurchaseRates:
         def reached(buys: int) -> Column:
             return (has("user_id") & (F.col("buy_times_before") < buys) & (F.col("buy_times") >= buys)).cast("int")
 
-        touched = self._buys.add(item_user_buys(events), delivery)
+        touched = self._buys.add(item_user_buys(events), delivery, among=events.select("item_id", "user_id"))
         gains = touched.withColumns({"total_buy_user": reached(1), "repurchase_user": reached(REPURCHASE_BUYS)})
-        self._items.add(gains, delivery)
+        self._items.add(gains, delivery, among=touched.select("item_id"))

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.users import peak_activity
-from shoptrail.functions.clock import event_day
+from shoptrail.functions.clock import DAY, MINUTE, clock_seconds, period_number, period_start
 from shoptrail.functions.events import action_counts, has, sums
-from shoptrail.operators.periods import active_periods
 from shoptrail.schema import BUY, CLICK
 from shoptrail.workspace import materialize
 
@@ -58,6 +56,7 @@ def unusual_user_scores(events: DataFrame) -> DataFrame:
 
 
 def _measure_accounts(events: DataFrame) -> DataFrame:
+    """Each account's counts of events, items and days, and the events of its busiest clock minute."""
     known = events.where(has("user_id"))
     per_item = known.groupBy("user_id", "item_id").agg(F.count("*").alias("events"), *action_counts(CLICK, BUY))
     totals = per_item.groupBy("user_id").agg(
@@ -65,10 +64,12 @@ def _measure_accounts(events: DataFrame) -> DataFrame:
         F.count("item_id").alias("items"),
         F.count_if(has("item_id") & (F.col("buys") > 0)).alias("bought_items"),
     )
-    user_days = active_periods(known, ["user_id"], event_day(), "day")
-    days = user_days.groupBy("user_id").agg(F.count("day").alias("active_days"))
-    peaks = peak_activity(known).select("user_id", "peak_events")
-    return totals.join(days, "user_id").join(peaks, "user_id", "left").fillna(0)
+    minutes = known.groupBy("user_id", period_start(clock_seconds(), MINUTE).alias("minute")).count()
+    days = minutes.groupBy("user_id", period_number("minute", DAY).alias("day")).agg(F.max("count").alias("peak"))
+    pace = days.groupBy("user_id").agg(
+        F.count("day").alias("active_days"), F.max(F.when(has("day"), F.col("peak")).otherwise(0)).alias("peak_events")
+    )
+    return totals.join(pace, "user_id")
 
 
 def _deviations(value: Column, lower: float, median: float, upper: float) -> Column:

@@ -26,8 +26,8 @@ from shoptrail.workspace import materialize
 # How much interest a click, a favourite, a cart addition and a purchase show.
 _STEP_WEIGHTS = [1.0, 2.0, 3.0, 5.0]
 
-# In an item's popularity, a user who only looked counts as this much of a buyer.
-_VISITOR_WORTH = 0.05
+# In an item's popularity every user who looked counts once, and a buyer this many times more.
+_BUYER_WORTH = 20
 
 _FAVOURITE_CATEGORIES = 3
 _INTEREST_DECAY = 3 * DAY
@@ -108,9 +108,10 @@ def _touches(steps: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 def _catalogue(touches: DataFrame) -> DataFrame:
     """Every item on its main shelf, with its popularity and its share of the shelf's."""
-    worth = F.sum(F.col("bought") + _VISITOR_WORTH).alias("popularity")
+    worth = F.sum(1 + _BUYER_WORTH * F.col("bought")).alias("popularity")
     placements = touches.groupBy("item_id", "shelf").agg(worth)
-    items = placements.groupBy("item_id").agg(F.max_by("shelf", "popularity").alias("shelf"), *sums("popularity"))
+    main_shelf = F.max(F.struct("popularity", "shelf"))["shelf"]
+    items = placements.groupBy("item_id").agg(main_shelf.alias("shelf"), *sums("popularity"))
     shelves = touches.groupBy("shelf").agg(worth.alias("shelf_popularity"))
     shared = SaltedRows(materialize(items), ["shelf"]).join(shelves)
     return shared.withColumn("shelf_share", F.col("popularity") / F.col("shelf_popularity")).select(*_ITEM)

@@ -78,7 +78,7 @@ def behavior_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the funnel events that stand at their step's position in their path."""
-    return funnel.funnel_flags(user_behavior(spark, data_dir))
+    return funnel.funnel_flags(funnel.behavior_path(user_behavior(spark, data_dir)))
 
 
 def funnel_users(spark: SparkSession, data_dir: str) -> DataFrame:

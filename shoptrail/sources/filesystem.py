@@ -1,12 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-# Writer options under which a job leaves the marker that `is_complete` looks for, whatever the cluster's default.
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,9 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has finished writing `folder`."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def create_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Unless `folder` exists, have `write` fill a hidden one beside it and then give that its name.
+
+    A stream that watches the parent folder thus sees nothing of a write that was stopped midway.
+    """
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        draft = f"{system.makeQualified(location).getParent()}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        if not system.rename(_locate(spark, draft)[1], location):
+            raise OSError(f"could not rename {draft} to {folder}")
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -6,6 +6,7 @@ the same content. One job writes a table at a time.
 """
 
 import re
+import uuid
 from collections.abc import Collection, Sequence
 
 import numpy as np
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.events import sums
+from shoptrail.operators.narrowing import narrow
+from shoptrail.session import no_rows
 from shoptrail.sources import filesystem
 
 # Dates as days since 1970-01-01; None is the date of rows without a valid time.
 Days = Collection[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def widen(days: Days, back: int, ahead: int) -> set[int | None]:
@@ -37,13 +41,13 @@ class Journal:
     def read(self, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
         """The stored rows with their `delivery`.
 
-        With `days`, the files of other dates are not even listed. With `among`, only the rows that
-        agree with one of its rows in all of its columns are kept.
+        With `days`, the files of other dates are not even listed. With `among`, the rows that agree
+        with none of its rows may be left out, as in `narrow`.
         """
         partitions = [""] if days is None else [f"{self._date}={_date_name(day)}" for day in days]
         folders = [f"{self._path}/{partition}" for partition in partitions]
         found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
-        return _matching(_read_folders(self._spark, self._path, found, self._schema), among)
+        return _read_folders(self._spark, self._path, found, self._schema, among)
 
     def add(self, rows: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
         """Store those of `rows` that no other delivery brought; return them, and the days on which they can lie."""
@@ -64,9 +68,9 @@ class Journal:
 class KeyedTable:
     """A table with one row per key, for changes that are scattered over all of it.
 
-    An upsert writes only the changed rows, to a folder of its own, and reading picks each key's latest
-    row. After `max_folders` folders the whole table is written anew and older ones are no longer read.
-    If `date` names one of the keys, every folder is partitioned by it.
+    An upsert writes only the changed rows, to a new folder that counts once it is complete, and reading
+    picks each key's latest row. After `max_folders` folders the whole table is written anew and older
+    ones are no longer read. If `date` names one of the keys, every folder is partitioned by it.
     """
 
     def __init__(
@@ -86,12 +90,12 @@ class KeyedTable:
         """The current rows, or those as they were `before` a delivery.
 
         With `days`, only the partitions of those dates are read. With `among`, whose columns must be
-        keys, only the rows that agree with one of its rows are kept.
+        keys, the rows that agree with none of its rows may be left out, as in `narrow`.
         """
-        versions = self._versions(self._live_folders(before))
+        versions = self._versions(self._live_folders(before), among)
         if days is not None:
             versions = versions.where(_on_days(self._date, days))
-        return self._latest(_matching(versions, among)).drop("delivery")
+        return self._latest(versions).drop("delivery")
 
     def holds(self, delivery: int) -> bool:
         """Whether the rows of `delivery` have been stored."""
@@ -107,17 +111,18 @@ class KeyedTable:
         return self._versions([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
 
     def _write(self, rows: DataFrame, delivery: int) -> str:
-        live, folder = self._live_folders(delivery), f"{self._path}/version={delivery}-changes"
+        live, kind = self._live_folders(delivery), "changes"
         if len(live) >= self._max_folders:
-            rows, folder = self._latest(self._versions(live).union(rows)), f"{self._path}/version={delivery}-whole"
+            rows, kind = self._latest(self._versions(live).union(rows)), "whole"
+        folder = f"{self._path}/version={delivery}-{uuid.uuid4().hex}-{kind}"
         writer = rows.hint("rebalance", self._date).write.partitionBy(self._date) if self._date else rows.write
-        writer.mode("overwrite").options(**filesystem.MARK_COMPLETE).parquet(folder)
+        writer.option(_MARK_SUCCESS, True).parquet(folder)
         return folder
 
     def _folders(self) -> dict[int, str]:
         """The completely written folders, by delivery."""
         markers = filesystem.glob(self._spark, f"{self._path}/*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/version=(-?\d+)-(?:changes|whole))/_SUCCESS", marker) for marker in markers)
+        matches = (re.fullmatch(r"(.*/version=(-?\d+)-\w+-(?:changes|whole))/_SUCCESS", marker) for marker in markers)
         return dict(sorted((int(match[2]), match[1]) for match in matches if match))
 
     def _live_folders(self, before: int | None) -> list[str]:
@@ -125,8 +130,8 @@ class KeyedTable:
         last_whole = max((place for place, folder in enumerate(folders) if folder.endswith("-whole")), default=0)
         return folders[last_whole:]
 
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return _read_folders(self._spark, self._path, folders, self._schema)
+    def _versions(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        return _read_folders(self._spark, self._path, folders, self._schema, among)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "delivery").alias(name) for name in self._schema.names if name not in self._keys]
@@ -153,33 +158,31 @@ class Tally:
         """Whether the amounts of `delivery` have been added."""
         return self._table.holds(delivery)
 
-    def add(self, amounts: DataFrame, delivery: int, days: Days | None = None) -> DataFrame:
+    def add(
+        self, amounts: DataFrame, delivery: int, days: Days | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`.
 
-        `days`, if given, must cover the dates of all amounts.
+        `days` and `among` limit what is read of a large tally, and must then cover the keys of all amounts.
         """
-        added = amounts.groupBy(*self._keys).agg(*sums(*self._counters))
-        stored = self._table.read(delivery, days, among=amounts.select(*self._keys) if self._keys else None)
+        stored = self._table.read(delivery, days, among)
         earlier = stored.withColumns({f"{name}_before": F.col(name) for name in self._counters})
-        totals = added.unionByName(earlier, allowMissingColumns=True).groupBy(*self._keys).agg(*sums(*self._numbers))
-        return self._table.upsert(totals.fillna(0, self._numbers), delivery)
-
-
-def _read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        added = amounts.select(*self._keys, *self._counters, F.lit(True).alias("touched"))
+        totals = (
+            added.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(*sums(*self._numbers), F.bool_or("touched").alias("touched"))
+        )
+        return self._table.upsert(totals.where("touched").fillna(0, self._numbers), delivery)
+
+
+def _read_folders(
+    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType, among: DataFrame | None
+) -> DataFrame:
     if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
-
-
-def _matching(stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """The stored rows that agree with a wanted one, null being equal to null.
-
-    While the wanted rows stay below Spark's broadcast threshold, the other stored rows never reach a shuffle.
-    """
-    if wanted is None:
-        return stored
-    key = F.struct(*wanted.columns)
-    return stored.join(wanted.distinct().select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
+        return no_rows(spark, schema)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+    return rows if among is None else narrow(rows, among)
 
 
 def _on_days(date: str, days: Days) -> Column:

@@ -33,16 +33,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str | None = None) -> str:
-    """Unpack a table of lines into text files in `folder`, unless that was done before, and return the folder.
+    """Unpack a table of lines into text files in a new `folder`, unless that exists by now, and return the folder.
 
     Each file_name becomes one file, with its lines in order. A very long one is written in parts,
     so that no task has to take all of it. Without `folder`, the files are scratch data.
     """
     spark = lines.sparkSession
     folder = folder or scratch_path(spark)
-    if not filesystem.is_complete(spark, folder):
-        parts = lines.repartition(shuffle_partitions(spark), "file_name", F.floor(F.col("line_no") / LINES_PER_PART))
-        ordered = parts.withColumn("file", F.md5("file_name")).sortWithinPartitions("file", "line_no")
-        writer = ordered.select("file", "line").write.partitionBy("file")
-        writer.mode("overwrite").options(**filesystem.MARK_COMPLETE).text(folder)
+    parts = lines.repartition(shuffle_partitions(spark), "file_name", F.floor(F.col("line_no") / LINES_PER_PART))
+    ordered = parts.withColumn("file", F.md5("file_name")).sortWithinPartitions("file", "line_no")
+    filesystem.create_once(spark, folder, ordered.select("file", "line").write.partitionBy("file").text)
     return folder

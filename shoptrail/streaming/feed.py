@@ -35,9 +35,7 @@ def follow_feed(
 def land_deliveries(feed: DataFrame, inbox: str, count: int = DELIVERIES) -> Iterator[int]:
     """Put a recorded feed under `inbox` in `count` deliveries, giving each one's number once it has landed."""
     for number, messages in enumerate(cut_into_deliveries(feed, count)):
-        landing = f"{inbox}/{number}"
-        if not filesystem.is_complete(feed.sparkSession, landing):
-            messages.write.mode("overwrite").options(**filesystem.MARK_COMPLETE).parquet(landing)
+        filesystem.create_once(feed.sparkSession, f"{inbox}/{number}", messages.write.parquet)
         yield number
 
 

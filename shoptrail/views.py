@@ -16,15 +16,15 @@ def register_events(events: DataFrame, name: str = EVENTS_VIEW) -> DataFrame:
 
 def register_analyses(events: DataFrame, time_zone: str = UTC) -> list[str]:
     """Offer the events, the core analyses and their intermediate steps as views, and return the names."""
-    funnel_users = funnel.funnel_users(events)
+    paths, funnel_users = funnel.behavior_path(events), funnel.funnel_users(events)
     views = {
         EVENTS_VIEW: events,
         "action_totals": counts.action_totals(events),
         "category_clicks": counts.category_clicks(events),
         "hourly_activity": counts.hourly_activity(events, time_zone),
         "top_buyers": counts.top_buyers(events),
-        "behavior_path": funnel.behavior_path(events),
-        "funnel_flags": funnel.funnel_flags(events),
+        "behavior_path": paths,
+        "funnel_flags": funnel.funnel_flags(paths),
         "funnel_users": funnel_users,
         "funnel_conversion": funnel.funnel_conversion(funnel_users),
         "item_user_buys": repurchase.item_user_buys(events),

@@ -2,13 +2,14 @@ import os
 
 import pytest
 
+from shoptrail.operators.narrowing import BROADCAST_KEYS_SETTING
 from shoptrail.operators.pairs import WIDE_BASKET_SETTING
 from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
 from shoptrail.session import build_session
 from tests import made_up
 
-# Settings under which a handful of rows count as a hot key or a wide basket, so that small tables take those ways.
-LOW_THRESHOLDS = {HOT_KEY_ROWS_SETTING: 1, WIDE_BASKET_SETTING: 3}
+# Settings under which small tables take the ways meant for hot keys, wide baskets and large deliveries.
+LOW_THRESHOLDS = {HOT_KEY_ROWS_SETTING: 1, WIDE_BASKET_SETTING: 3, BROADCAST_KEYS_SETTING: 0}
 
 
 @pytest.fixture(scope="session")

@@ -196,7 +196,7 @@ def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spa
     schema = "key string, value long"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=2)
     table.upsert(spark.createDataFrame([("lost", 0)], schema), 0)
-    (tmp_path / "version=0-changes" / "_SUCCESS").unlink()
+    next(tmp_path.glob("version=0-*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == []
 
     for delivery in range(4):
@@ -204,7 +204,8 @@ def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spa
         assert rows_of(table.upsert(spark.createDataFrame(changes, schema), delivery)) == changes
     assert rows_of(table.read()) == [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
     assert rows_of(table.read(before=2)) == [(None, 1), ("k0", 0), ("k1", 1)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2-whole", "version=3-changes"}
+    folders = {tuple(Path(file).parent.name.split("-")[::2]) for file in table.read().inputFiles()}
+    assert folders == {("version=2", "whole"), ("version=3", "changes")}
 
 
 def test_a_dated_keyed_table_keeps_its_dates_when_it_is_written_anew(spark, tmp_path):
