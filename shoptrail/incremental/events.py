@@ -23,7 +23,8 @@ class EventTable:
         """
         message_id = F.col("message_id")
         lowest, highest = messages.agg(F.min(message_id), F.max(message_id)).first()
-        known = self._events.read().where((F.col("delivery") != delivery) & message_id.between(lowest, highest))
+        stored = self._events.read(among=messages.select(message_id))
+        known = stored.where((F.col("delivery") != delivery) & message_id.between(lowest, highest))
         first_copies = top_per_group(messages, ["message_id"], ["received_at"], 1).drop("rank")
         new = first_copies.join(known.select(message_id), "message_id", "left_anti")
         self._events.write(new.withColumn("event_date", event_date()), delivery)
