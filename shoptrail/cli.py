@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from shoptrail import ingest, reports, views
 from shoptrail.functions.clock import UTC
+from shoptrail.incremental.deliveries import ResultWithHistory
 from shoptrail.jobs import JOBS, MAINTAINED_RESULTS
-from shoptrail.schema import BEHAVIOR_COLUMNS
+from shoptrail.schema import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA
 from shoptrail.session import build_session
 from shoptrail.sources.behavior_csv import read_behavior_csv
 from shoptrail.sources.results import publish_table
@@ -65,6 +66,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     target = MAINTAINED_RESULTS[options.result](spark, options.output)
+    if options.history:
+        if not isinstance(target, ResultWithHistory):
+            raise SystemExit(f"{options.result} follows the feed alone and takes no --history")
+        target.load_history(spark.read.schema(BEHAVIOR_SCHEMA).parquet(options.history))
     follow_feed(spark, options.inbox, target, f"{options.output}/checkpoint", options.every).awaitTermination()
     target.result().show(truncate=60)
     return 0
@@ -123,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("inbox", help="the folder in which Parquet files of feed messages land")
     follow.add_argument("output", help="the folder for the result and the stream's checkpoint")
     follow.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of ending when done")
+    follow.add_argument("--history", help="a Parquet table of earlier events to start from")
     follow.set_defaults(command=_follow)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def once(costly: Column) -> Column:
@@ -17,3 +18,8 @@ def sort_aid(keys: Sequence[str]) -> Column:
     Spark sorts by the first bytes of the leading key and compares whole rows only where those are equal.
     """
     return F.hash(*keys)
+
+
+def key_hash(schema: StructType, keys: Sequence[str]) -> Column:
+    """Eight bytes that stand for `keys` as `schema` types them, also in a table that holds them in a narrower type."""
+    return F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in keys))

@@ -4,20 +4,3 @@ A delivery is first reduced to what is new in it. Only that is counted, and only
 changes are written, so nothing is ever computed again from the history. The same objects serve
 scheduled batch runs and, through `shoptrail.streaming`, live streams.
 """
-
-from typing import Protocol
-
-from pyspark.sql import DataFrame
-
-# The number under which past events are loaded. The feed's deliveries count up from 0.
-HISTORY = -1
-
-
-class MaintainedResult(Protocol):
-    """A result in a folder of its own that takes in feed messages."""
-
-    def apply(self, messages: DataFrame, delivery: int) -> None:
-        """Take in one delivery. Repeating it under the same number, also after a stop midway, changes nothing."""
-
-    def result(self) -> DataFrame:
-        """The result as it is stored now."""

@@ -4,46 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analyses.counts import daily_counts, hourly_counts, with_conversion_rate
 from shoptrail.functions.events import has
-from shoptrail.incremental import HISTORY
+from shoptrail.incremental.deliveries import HISTORY, MaintainedResult, ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
 from shoptrail.sources.stored import Tally
 
 
-class DailyCounts:
+class DailyCounts(ResultWithHistory):
     """Events per date, category and action: those of the history plus the feed's distinct messages."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         keys = ["event_date date", "category string", "action string"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
         self._counts = Tally(spark, f"{folder}/counts", keys, ["total_count"], date="event_date")
 
-    def load_history(self, events: DataFrame) -> None:
-        """Store the counts of past events, repeated rows included, before the first delivery."""
+    def result(self) -> DataFrame:
+        """The counts of all dates."""
+        return self._counts.read()
+
+    def _take_in_history(self, events: DataFrame) -> None:
+        """Store the counts of past events."""
         self._counts.add(daily_counts(events), HISTORY)
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Raise the counts of the dates on which the delivery has new messages."""
         new, days = self._seen.admit(messages, delivery)
         self._counts.add(daily_counts(new), delivery, days)
 
-    def result(self) -> DataFrame:
-        """The counts of all dates."""
-        return self._counts.read()
-
 
-class HourlyConversion:
+class HourlyConversion(MaintainedResult):
     """Events, clicks, purchases and conversion per clock hour and category."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         keys = ["hour_start bigint", "category string"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
         self._hours = Tally(spark, f"{folder}/hours", keys, ["event_count", "clicks", "buys"])
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
-        """Raise the counts of the hours in which the delivery has new messages."""
-        new, _ = self._seen.admit(messages.where(has("timestamp")), delivery)
-        self._hours.add(hourly_counts(new), delivery)
-
     def result(self) -> DataFrame:
         """The counts and the conversion of all hours."""
         return with_conversion_rate(self._hours.read())
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
+        """Raise the counts of the hours in which the delivery has new messages."""
+        new, _ = self._seen.admit(messages.where(has("timestamp")), delivery)
+        self._hours.add(hourly_counts(new), delivery)

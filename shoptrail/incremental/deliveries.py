@@ -1,15 +1,67 @@
-"""Cutting a recorded feed into deliveries, to fill or rebuild a maintained result."""
+"""Deliveries: numbered parts of the feed, which a stored result takes in one after the other and each once."""
 
+from abc import ABC, abstractmethod
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental import MaintainedResult
+from shoptrail.sources import filesystem
 
+# The number under which past events are loaded. The feed's deliveries count up from 0.
+HISTORY = -1
+
+# Into how many deliveries a recorded feed is cut by default.
 DELIVERIES = 3
 
 
+class MaintainedResult(ABC):
+    """A result in a folder of its own that takes in feed messages."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._applied = spark, f"{folder}/applied"
+
+    def apply(self, messages: DataFrame, delivery: int) -> None:
+        """Take in a delivery unless that has been done. One that stopped midway must be repeated before the next."""
+        if self._has(delivery):
+            return
+        if delivery != 0 and not self._has(delivery - 1):
+            raise ValueError(f"delivery {delivery} cannot be applied before delivery {delivery - 1}")
+        self._take_in(messages, delivery)
+        self._mark(delivery)
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as it is stored now."""
+
+    @abstractmethod
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
+        """Update the tables, in a way that can be repeated after a stop at any point."""
+
+    def _has(self, delivery: int) -> bool:
+        return filesystem.exists(self._spark, f"{self._applied}/{delivery}")
+
+    def _mark(self, delivery: int) -> None:
+        filesystem.write_text(self._spark, f"{self._applied}/{delivery}", "")
+
+
+class ResultWithHistory(MaintainedResult):
+    """A maintained result that can start from the events that came before the feed."""
+
+    def load_history(self, events: DataFrame) -> None:
+        """Take in past events, repeated rows included, unless that has been done. They go before all deliveries."""
+        if self._has(HISTORY):
+            return
+        if self._has(0):
+            raise ValueError("the history cannot be loaded after the first delivery")
+        self._take_in_history(events)
+        self._mark(HISTORY)
+
+    @abstractmethod
+    def _take_in_history(self, events: DataFrame) -> None:
+        """Fill the tables under the number `HISTORY`, in a way that can be repeated after a stop at any point."""
+
+
 def cut_into_deliveries(feed: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """The feed in `count` parts, by equal spans of received_at, earliest first."""
     received = F.col("received_at")

@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import event_date
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import FEED_SCHEMA
 from shoptrail.sources.stored import Journal
 
 
-class EventTable:
+class EventTable(MaintainedResult):
     """The first received copy of every message, by event_date. Deliveries must come in order of received_at."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._events = Journal(spark, f"{folder}/events", f"{FEED_SCHEMA}, event_date date", "event_date")
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """All stored events."""
+        return self._events.read().drop("delivery")
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Store the messages whose id is new.
 
         A resent message may name another time, so ids are looked up on all dates. The range of the
@@ -28,7 +34,3 @@ class EventTable:
         first_copies = top_per_group(messages, ["message_id"], ["received_at"], 1).drop("rank")
         new = first_copies.join(known.select(message_id), "message_id", "left_anti")
         self._events.write(new.withColumn("event_date", event_date()), delivery)
-
-    def result(self) -> DataFrame:
-        """All stored events."""
-        return self._events.read().drop("delivery")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.funnel import user_columns
 from shoptrail.functions.evaluation import once
 from shoptrail.functions.events import has, step_number, sums
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import FUNNEL_STEPS, PATH
 from shoptrail.sources.stored import KeyedTable, Tally
@@ -18,7 +19,7 @@ _HEAD_SCHEMA = """user_id string, item_id string, steps_before array<int>,
     head array<struct<timestamp: bigint, step: int, message_id: bigint, action: string, category: string>>"""
 
 
-class FunnelUsers:
+class FunnelUsers(MaintainedResult):
     """The distinct users at each step.
 
     Only the head of each path, as many events as there are steps, is kept: an event behind it can
@@ -27,12 +28,17 @@ class FunnelUsers:
     """
 
     def __init__(self, spark: SparkSession, folder: str, steps: Sequence[str] = FUNNEL_STEPS):
+        super().__init__(spark, folder)
         self._steps, self._columns = steps, user_columns(steps)
         self._heads = KeyedTable(spark, f"{folder}/heads", _HEAD_SCHEMA, PATH)
         self._hits = Tally(spark, f"{folder}/hits", ["user_id string"], self._columns)
         self._totals = Tally(spark, f"{folder}/totals", [], self._columns)
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """The counts after the latest delivery, as one row."""
+        return self._totals.read().agg(*sums(*self._columns)).fillna(0)
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Merge the messages into the heads of their paths and pass the differences on to the totals."""
 
         def hit(steps: str, index: int) -> Column:
@@ -47,10 +53,6 @@ class FunnelUsers:
         gained_users = {name: present(name) - present(f"{name}_before") for name in self._columns}
         self._totals.add(users.withColumns(gained_users), delivery)
 
-    def result(self) -> DataFrame:
-        """The counts after the latest delivery, as one row."""
-        return self._totals.read().agg(*sums(*self._columns)).fillna(0)
-
     def _changed_heads(self, messages: DataFrame, delivery: int) -> DataFrame:
         length = len(self._steps)
         events = messages.where(has("user_id")).withColumn("step", step_number(self._steps))

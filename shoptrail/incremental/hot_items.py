@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.items import hot_items, window_clicks
 from shoptrail.functions.clock import HOUR, event_date, period_number
 from shoptrail.functions.events import has, is_action
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.schema import CLICK, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from shoptrail.sources.stored import Journal, KeyedTable, widen
 
@@ -13,7 +14,7 @@ _CLICKS = f"{MESSAGE_SCHEMA}, hour bigint, event_date date"
 _RANKING = "window_start bigint, rank int, item_id string, click_count bigint"
 
 
-class HotItems:
+class HotItems(MaintainedResult):
     """The `n` most clicked items of the hour from each quarter hour.
 
     Counts only rise, so a window's new leaders are among its old ones and the items just clicked. Only
@@ -21,11 +22,16 @@ class HotItems:
     """
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 3):
+        super().__init__(spark, folder)
         self._n = n
         self._clicks = Journal(spark, f"{folder}/clicks", _CLICKS, "event_date")
         self._ranking = KeyedTable(spark, f"{folder}/ranking", _RANKING, ["window_start", "rank"])
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """The ranking of every window with a click."""
+        return self._ranking.read()
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Record the clicks that have not been received before and rank the windows that hold them."""
         clicks = messages.where(is_action(CLICK) & has("item_id", "timestamp")).select(*MESSAGE_COLUMNS)
         placed = clicks.withColumns({"hour": period_number("timestamp", HOUR), "event_date": event_date()})
@@ -42,7 +48,3 @@ class HotItems:
             .agg(F.max("click_count").alias("click_count"))
         )
         self._ranking.upsert(hot_items(contenders, self._n).exceptAll(leaders), delivery)
-
-    def result(self) -> DataFrame:
-        """The ranking of every window with a click."""
-        return self._ranking.read()

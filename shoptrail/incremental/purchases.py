@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.purchases import cart_outcomes, match_clicks_to_buys
 from shoptrail.functions.clock import HOUR, date_of, event_date
 from shoptrail.functions.events import has, is_action
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.schema import BUY, CART, CLICK, PATH
 from shoptrail.sources.stored import Journal, KeyedTable, widen
 
@@ -16,14 +17,19 @@ _MATCHES = "user_id string, item_id string, click_time bigint, buy_time bigint,
 _CARTS = "user_id string, item_id string, cart_time bigint, bought boolean"
 
 
-class ClickMatches:
+class ClickMatches(MaintainedResult):
     """Every pair of a click and the same user's purchase of that item within the following hour."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date")
         self._matches = Journal(spark, f"{folder}/matches", _MATCHES, "buy_date")
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """All pairs so far."""
+        return self._matches.read().drop("buy_date", "delivery")
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Append the pairs that this delivery completes; each pair is completed by exactly one."""
         nearby = _record(self._events, messages, [CLICK, BUY], delivery)
         clicks, buys = (
@@ -35,28 +41,25 @@ class ClickMatches:
         pairs = match_clicks_to_buys(clicks, buys, HOUR).withColumn("buy_date", date_of("buy_time"))
         self._matches.write(pairs.where(F.greatest("click_delivery", "buy_delivery") == delivery), delivery)
 
-    def result(self) -> DataFrame:
-        """All pairs so far."""
-        return self._matches.read().drop("buy_date", "delivery")
-
 
-class AbandonedCarts:
+class AbandonedCarts(MaintainedResult):
     """Carts that no purchase has followed within an hour. The table holds every cart with a flag `bought`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date")
         self._carts = KeyedTable(spark, f"{folder}/carts", _CARTS, [*PATH, "cart_time"])
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """The carts that are still waiting."""
+        return self._carts.read().where(~F.col("bought")).drop("bought")
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Store the delivery's new carts, and the earlier ones that its purchases clear."""
         nearby = _record(self._events, messages, [CART, BUY], delivery)
         before = cart_outcomes(nearby.where(F.col("delivery") < delivery), HOUR)
         self._carts.upsert(cart_outcomes(nearby, HOUR).exceptAll(before), delivery)
 
-    def result(self) -> DataFrame:
-        """The carts that are still waiting."""
-        return self._carts.read().where(~F.col("bought")).drop("bought")
-
 
 def _record(events: Journal, messages: DataFrame, actions: Sequence[str], delivery: int) -> DataFrame:
     """Store the new events of `actions`; return all events of their paths from the day before to the day after."""

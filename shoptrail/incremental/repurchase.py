@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses.repurchase import REPURCHASE_BUYS, item_user_buys, with_repurchase_rate
 from shoptrail.functions.events import has, is_action
-from shoptrail.incremental import HISTORY
+from shoptrail.incremental.deliveries import HISTORY, ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
 from shoptrail.schema import BUY
 from shoptrail.sources.stored import Tally
 
 
-class RepurchaseRates:
+class RepurchaseRates(ResultWithHistory):
     """Purchases per item and user, and each item's buyers and repeat buyers.
 
     An item's figures move only when one of its buyers makes their first or second purchase, so a
@@ -19,23 +19,24 @@ class RepurchaseRates:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._seen = SeenMessages(spark, f"{folder}/messages")
         self._buys = Tally(spark, f"{folder}/buys", ["item_id string", "user_id string"], ["buy_times"])
         self._items = Tally(spark, f"{folder}/items", ["item_id string"], ["total_buy_user", "repurchase_user"])
 
-    def load_history(self, events: DataFrame) -> None:
-        """Store the purchases of past events, repeated rows included, before the first delivery."""
+    def result(self) -> DataFrame:
+        """Every bought item with its buyers, repeat buyers and rate."""
+        return with_repurchase_rate(self._items.read())
+
+    def _take_in_history(self, events: DataFrame) -> None:
+        """Store the purchases of past events."""
         self._count(events, HISTORY)
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Count the purchases among the messages that have not been received before."""
         new_buys, _ = self._seen.admit(messages.where(is_action(BUY)), delivery)
         self._count(new_buys, delivery)
 
-    def result(self) -> DataFrame:
-        """Every bought item with its buyers, repeat buyers and rate."""
-        return with_repurchase_rate(self._items.read())
-
     def _count(self, events: DataFrame, delivery: int) -> None:
         def reached(buys: int) -> Column:
             return (has("user_id") & (F.col("buy_times_before") < buys) & (F.col("buy_times") >= buys)).cast("int")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.retention import retention_of_days, user_active_days, with_retention_rate
 from shoptrail.functions.clock import event_date
 from shoptrail.functions.events import has
-from shoptrail.incremental import HISTORY
+from shoptrail.incremental.deliveries import HISTORY, ResultWithHistory
 from shoptrail.sources.stored import Journal, Tally, widen
 
 
-class Retention:
+class Retention(ResultWithHistory):
     """Each user's active dates, and each date's active and retained users.
 
     A user's new active date adds to that date, and to the next if they were active then. Only that
@@ -18,17 +18,21 @@ class Retention:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         counters = ["current_active_user", "retained_user"]
         self._active = Journal(spark, f"{folder}/active_days", "user_id string, active_date date", "active_date")
         self._dates = Tally(spark, f"{folder}/retention", ["active_date date"], counters)
 
-    def load_history(self, events: DataFrame) -> None:
-        """Store the active days and the retention of past events, once and before the first delivery."""
-        if not self._dates.holds(HISTORY):
-            self._active.write(user_active_days(events), HISTORY)
-            self._dates.add(retention_of_days(self._active.read()), HISTORY)
+    def result(self) -> DataFrame:
+        """Active users, retained users and their rate for every date."""
+        return with_retention_rate(self._dates.read())
+
+    def _take_in_history(self, events: DataFrame) -> None:
+        """Store the active days and the retention of past events."""
+        self._active.write(user_active_days(events), HISTORY)
+        self._dates.add(retention_of_days(self._active.read()), HISTORY)
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Record the delivery's new active days, and restate their dates and the date after each."""
         new, days = self._active.add(messages.select("user_id", event_date().alias("active_date")), delivery)
         nearby = self._active.read(widen(days, back=1, ahead=1), among=new.select("user_id"))
@@ -47,7 +51,3 @@ class Retention:
             )
         )
         self._dates.add(gains, delivery)
-
-    def result(self) -> DataFrame:
-        """Active users, retained users and their rate for every date."""
-        return with_retention_rate(self._dates.read())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.sessions import SESSION_GAP, event_spans, joined_span, number_sessions, period_spans
 from shoptrail.functions.clock import DAY, date_of
 from shoptrail.functions.events import has
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.incremental.messages import SeenMessages
 from shoptrail.sources.stored import KeyedTable, widen
 
@@ -16,7 +17,7 @@ _SCHEMA = """start_date date, user_id string, session_start bigint, session_end
 _BOUNDS = ("session_start", "session_end")
 
 
-class Sessions:
+class Sessions(MaintainedResult):
     """All visits, open ones too. A visit that another replaces is overwritten with null counts and no longer shown.
 
     A visit is filed under the date on which it starts, so that a delivery reads only the dates near
@@ -24,12 +25,17 @@ class Sessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
+        super().__init__(spark, folder)
         keys = ["start_date", "user_id", *_BOUNDS]
         self._gap = gap
         self._seen = SeenMessages(spark, f"{folder}/messages")
         self._sessions = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, keys, date="start_date")
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
+    def result(self) -> DataFrame:
+        """One row per visit."""
+        return self._sessions.read().where(has("event_count")).drop("start_date")
+
+    def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Merge the new events with their users' stored visits that can reach them, and store what changes."""
         events, days = self._seen.admit(messages.where(has("user_id", "timestamp")), delivery)
         reach = math.ceil(self._gap / DAY)
@@ -48,10 +54,6 @@ class Sessions:
         )
         self._sessions.upsert(_replacements(grown), delivery)
 
-    def result(self) -> DataFrame:
-        """One row per visit."""
-        return self._sessions.read().where(has("event_count")).drop("start_date")
-
 
 def _replacements(grown: DataFrame) -> DataFrame:
     """A row for each grown visit, and one with null counts for each stored visit that it has absorbed."""

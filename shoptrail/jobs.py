@@ -5,8 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.incremental import MaintainedResult
 from shoptrail.incremental.counts import DailyCounts, HourlyConversion
+from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.incremental.events import EventTable
 from shoptrail.incremental.funnel import FunnelUsers
 from shoptrail.incremental.hot_items import HotItems

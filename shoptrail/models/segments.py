@@ -25,9 +25,10 @@ def user_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
         return users.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     point = array_to_vector(F.array(*FUNNEL_STEPS))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
+    # Unlike the block solver, the row solver copes with finding fewer centres than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", weightCol="count")
     model = clustering.fit(points.withColumn("features", point))
-    assigned = model.transform(users.withColumn("features", point))
+    assigned = model.transform(users.withColumn("features", point)).withColumnRenamed("prediction", "segment")
     means = assigned.groupBy("segment").agg(*(F.avg(action).alias(f"mean_{action}") for action in FUNNEL_STEPS))
     distance = F.sqrt(sum((F.col(action) - F.col(f"mean_{action}")) ** 2 for action in FUNNEL_STEPS))
     # The means are one row per segment.

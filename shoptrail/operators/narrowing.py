@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are sent to every executor. Each travels as a hash of eight bytes, however long it is.
-BROADCAST_KEYS_SETTING = "spark.shoptrail.broadcastKeys"
-DEFAULT_BROADCAST_KEYS = 1_000_000
+from shoptrail.functions.evaluation import key_hash
+from shoptrail.session import BROADCAST_KEYS
 
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` that agree with a row of `wanted` in all of its columns, null being equal to null.
 
-    `wanted` is counted first, so it should be cheap to read. If it is small, its keys are broadcast and
-    other rows end at their scan. If not, all rows are passed on. This only saves work: what follows
-    must give the same result either way.
+    `wanted` is counted first, so it should be cheap to read. If it is small, hashes of its keys are
+    broadcast and other rows end at their scan. If not, all rows are passed on. This only saves work:
+    what follows must give the same result either way.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    if wanted.count() > limit:
+    if wanted.count() > BROADCAST_KEYS.of(rows.sparkSession):
         return rows
-    key = F.xxhash64(*wanted.columns)
+    key = key_hash(rows.schema, wanted.columns)
     return rows.join(F.broadcast(wanted.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")

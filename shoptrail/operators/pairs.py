@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.skew import SaltedRows
-from shoptrail.session import shuffle_partitions
+from shoptrail.session import WIDE_BASKET_ITEMS, shuffle_partitions
 from shoptrail.workspace import materialize
 
-# A basket with more items than this is wide: it may be set aside, and is otherwise paired in tiles of this size.
-WIDE_BASKET_SETTING = "spark.shoptrail.wideBasketItems"
-DEFAULT_WIDE_BASKET = 1000
-
+# The length of an item's list. Any further wide baskets of the item are paired like ordinary ones.
 _MOST_SET_ASIDE = 32
 
 
@@ -84,7 +81,7 @@ def shared_baskets(met: DataFrame, pairs: DataFrame, scope: Sequence[str] = ())
 
 def _mark_wide_baskets(members: DataFrame, needed: Column, scope: Sequence[str]) -> DataFrame:
     """Add the number of `tiles` of each member's basket, and the baskets that its item has `set_aside`."""
-    tile_size = int(members.sparkSession.conf.get(WIDE_BASKET_SETTING, str(DEFAULT_WIDE_BASKET)))
+    tile_size = WIDE_BASKET_ITEMS.of(members.sparkSession)
     basket, item = [*scope, "basket"], [*scope, "item_id"]
     no_baskets = F.array().cast(f"array<{members.schema['basket'].dataType.simpleString()}>")
     wide = members.groupBy(*basket).agg(F.count("*").alias("width")).where(F.col("width") > tile_size)

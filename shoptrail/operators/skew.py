@@ -6,14 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoptrail.session import shuffle_partitions
+from shoptrail.functions.evaluation import key_hash
+from shoptrail.session import HOT_KEY_PERCENT, HOT_KEY_ROWS, shuffle_partitions
 
-# A key with fewer rows than this is never worth splitting.
-HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# Key sizes are estimated from about this many rows of a key at that limit, which is right to a tenth.
-_PROBE_ROWS = 100
+# Key sizes are estimated from about this many rows of the smallest key that can be hot, which is right to a seventh.
+_PROBE_ROWS = 50
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -30,15 +27,15 @@ def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame,
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of keys that would fill half a task; None if there are none.
+    """A condition that holds for all rows of keys that would fill a task alone; None if there are none.
 
-    There are at most two such keys per task. Their sizes are estimated, which only decides the way
-    that a key's rows take: every row is processed, and either way gives the same result.
+    The number of tasks bounds the number of such keys. Their sizes are estimated, which only decides
+    the way that a key's rows take: every row is processed, and either way gives the same result.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most_keys = 2 * shuffle_partitions(spark)
-    key, fraction, probed = F.xxhash64(*keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
+    least_rows = HOT_KEY_ROWS.of(spark)
+    most_keys = shuffle_partitions(spark) * 100 // HOT_KEY_PERCENT.of(spark)
+    key, fraction, probed = key_hash(rows.schema, keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
     large = sizes.observe(probed, F.sum("count").alias("rows")).where(F.col("count") >= least_rows * fraction)
     largest = large.orderBy(F.desc("count")).take(most_keys)

@@ -36,8 +36,7 @@ class Report:
     def publish(self, events: DataFrame, path: str) -> DataFrame:
         """Write the CSV folder `path`, report the highlights in the log and in `path`.txt, and return the rows."""
         rows = publish_csv(self.compute(events), path, self.order)
-        highlights = self.highlights(rows)
-        text = "".join("\t".join(map(str, values)) + "\n" for values in [highlights.columns, *highlights.collect()])
+        text = _as_text(self.highlights(rows))
         filesystem.write_text(events.sparkSession, f"{path}.txt", text)
         logger.info("published %s\n%s", path, text)
         return rows
@@ -144,6 +143,12 @@ def publish_summary(events: DataFrame, path: str, reports: Mapping[str, Report])
     return figures.select("metric", "subject", "value")
 
 
+def _as_text(highlights: DataFrame) -> str:
+    """At most a row for each hour of the day, tab-separated under the column names."""
+    table = [highlights.columns, *highlights.collect()]
+    return "".join("\t".join("null" if value is None else str(value) for value in row) + "\n" for row in table)
+
+
 def _stack(sections: Sequence[DataFrame]) -> DataFrame:
     numbered = [rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)

@@ -5,6 +5,7 @@ No result depends on the settings here.
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,29 @@ SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size at which the library changes to another plan, and the session setting that overrides it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit's value in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A key is hot if it has this many rows, and this percentage of the rows that one task would get on average.
+HOT_KEY_ROWS = Limit("spark.shoptrail.hotKeyRows", 20_000)
+HOT_KEY_PERCENT = Limit("spark.shoptrail.hotKeyPercentOfTask", 100)
+
+# A basket with more items than this is wide: it may be set aside, and is otherwise paired in tiles of this size.
+WIDE_BASKET_ITEMS = Limit("spark.shoptrail.wideBasketItems", 500)
+
+# The most keys that are sent to every executor. Each travels as a hash of eight bytes, however long it is.
+BROADCAST_KEYS = Limit("spark.shoptrail.broadcastKeys", 1_000_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("shoptrail").config(map={**SETTINGS, **(settings or {})})

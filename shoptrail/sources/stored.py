@@ -105,8 +105,6 @@ class KeyedTable:
         """Insert or replace `rows` unless `delivery` has done so already, and return them as stored."""
         folders = self._folders()
         if delivery not in folders:
-            if delivery < max(folders, default=delivery):
-                raise ValueError(f"delivery {delivery} comes after delivery {max(folders)} in {self._path}")
             folders[delivery] = self._write(rows.withColumn("delivery", F.lit(delivery)).to(self._schema), delivery)
         return self._versions([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
 
@@ -154,10 +152,6 @@ class Tally:
         """The current counters of all keys."""
         return self._table.read().select(*self._keys, *self._counters)
 
-    def holds(self, delivery: int) -> bool:
-        """Whether the amounts of `delivery` have been added."""
-        return self._table.holds(delivery)
-
     def add(
         self, amounts: DataFrame, delivery: int, days: Days | None = None, among: DataFrame | None = None
     ) -> DataFrame:

@@ -10,8 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.incremental import MaintainedResult
-from shoptrail.incremental.deliveries import DELIVERIES, cut_into_deliveries
+from shoptrail.incremental.deliveries import DELIVERIES, MaintainedResult, cut_into_deliveries
 from shoptrail.schema import FEED_SCHEMA
 from shoptrail.sources import filesystem
 from shoptrail.streaming.batches import start_batches

@@ -2,14 +2,16 @@ import os
 
 import pytest
 
-from shoptrail.operators.narrowing import BROADCAST_KEYS_SETTING
-from shoptrail.operators.pairs import WIDE_BASKET_SETTING
-from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
-from shoptrail.session import build_session
+from shoptrail.session import BROADCAST_KEYS, HOT_KEY_PERCENT, HOT_KEY_ROWS, WIDE_BASKET_ITEMS, build_session
 from tests import made_up
 
 # Settings under which small tables take the ways meant for hot keys, wide baskets and large deliveries.
-LOW_THRESHOLDS = {HOT_KEY_ROWS_SETTING: 1, WIDE_BASKET_SETTING: 3, BROADCAST_KEYS_SETTING: 0}
+LOW_THRESHOLDS = {
+    HOT_KEY_ROWS.setting: 1,
+    HOT_KEY_PERCENT.setting: 25,
+    WIDE_BASKET_ITEMS.setting: 3,
+    BROADCAST_KEYS.setting: 0,
+}
 
 
 @pytest.fixture(scope="session")

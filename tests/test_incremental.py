@@ -1,6 +1,8 @@
 """Maintained results under late, repeated and interrupted deliveries."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -43,22 +45,28 @@ class Stopped(Exception):
 
 
 @pytest.fixture
-def stop_after_next_write(monkeypatch):
-    """Calling this makes the job fail once, right after it has next written a table."""
-    pending = []
+def stop_after(monkeypatch):
+    """Calling this with a number makes the job fail once, right after that many more writes of a table."""
+    writes_left = 0
 
     def interrupted(write):
         def write_then_stop(*arguments):
+            nonlocal writes_left
             written = write(*arguments)
-            if pending:
-                raise pending.pop()
+            writes_left -= 1
+            if writes_left == 0:
+                raise Stopped
             return written
 
         return write_then_stop
 
+    def arm(writes):
+        nonlocal writes_left
+        writes_left = writes
+
     monkeypatch.setattr(Journal, "write", interrupted(Journal.write))
     monkeypatch.setattr(KeyedTable, "upsert", interrupted(KeyedTable.upsert))
-    return lambda: pending.append(Stopped())
+    return arm
 
 
 @pytest.fixture
@@ -73,15 +81,19 @@ def messages(spark):
 
 
 @pytest.mark.parametrize("name", MAINTAINED)
-def test_stops_repeats_and_other_cuts_change_nothing(spark, awkward_dir, tmp_path, stop_after_next_write, name):
+def test_stops_repeats_and_other_cuts_change_nothing(spark, awkward_dir, tmp_path, stop_after, name):
     first, second = cut_into_deliveries(behavior_feed(spark, awkward_dir), 2)
     target = MAINTAINED[name](spark, str(tmp_path))
     if hasattr(target, "load_history"):
         target.load_history(user_behavior(spark, awkward_dir))
     target.apply(first, 0)
-    stop_after_next_write()
-    with pytest.raises(Stopped):
-        target.apply(second, 1)
+    for writes in count(1):
+        stop_after(writes)
+        with suppress(Stopped):
+            MAINTAINED[name](spark, str(tmp_path)).apply(second, 1)
+            break
+    assert writes > 1
+    stop_after(0)
 
     restarted = MAINTAINED[name](spark, str(tmp_path))
     restarted.apply(second, 1)
@@ -91,10 +103,8 @@ def test_stops_repeats_and_other_cuts_change_nothing(spark, awkward_dir, tmp_pat
 
 
 @pytest.mark.parametrize("name", ["stream_csv_action_totals", "stream_video_traffic", "stream_hourly_conversion"])
-def test_a_stream_that_fails_after_writing_resumes_without_doubling(
-    spark, awkward_dir, tmp_path, stop_after_next_write, name
-):
-    stop_after_next_write()
+def test_a_stream_that_fails_after_writing_resumes_without_doubling(spark, awkward_dir, tmp_path, stop_after, name):
+    stop_after(1)
     with pytest.raises(StreamingQueryException):
         JOBS[name](spark, awkward_dir, str(tmp_path))
     assert_matches_definition(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
@@ -108,12 +118,12 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     running = totals.action_totals(spark, str(inbox), str(tmp_path))
     stream = running.start("100 milliseconds")
     try:
-        for count in (1, 2):
-            draft = tmp_path / f"{count}.csv"
+        for files in (1, 2):
+            draft = tmp_path / f"{files}.csv"
             draft.write_text("u,i,buy,1,toys\n")
             draft.rename(inbox / draft.name)
             stream.processAllAvailable()
-            assert rows_of(running.result()) == [("buy", count)]
+            assert rows_of(running.result()) == [("buy", files)]
     finally:
         stream.stop()
 
@@ -217,8 +227,14 @@ def test_a_dated_keyed_table_keeps_its_dates_when_it_is_written_anew(spark, tmp_
     assert rows_of(table.read(days={None, 0})) == [(None, 0), (epoch, 3)]
 
 
-def test_a_skipped_delivery_cannot_be_slipped_in_afterwards(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
-    table.upsert(spark.range(1), 5)
-    with pytest.raises(ValueError, match="comes after delivery 5"):
-        table.upsert(spark.range(1), 4)
+def test_nothing_is_applied_out_of_turn(spark, tmp_path, messages, stop_after):
+    retention, clicks = Retention(spark, str(tmp_path)), messages((1, "click", MONDAY))
+    stop_after(1)
+    with pytest.raises(Stopped):
+        retention.apply(clicks, 0)
+    with pytest.raises(ValueError, match="before delivery 0"):
+        retention.apply(clicks, 1)
+    retention.apply(clicks, 0)
+    with pytest.raises(ValueError, match="after the first delivery"):
+        retention.load_history(clicks)
+    assert rows_of(retention.result()) == [(date(2025, 3, 3), 1, 0, 0.0)]

@@ -118,6 +118,11 @@ def test_fewer_distinct_users_than_segments(events):
     assert rows_of(result) == [("u", 0, 0.0), ("v", 0, 0.0)]
 
 
+def test_two_kinds_of_users_fill_two_of_the_segments(events):
+    result = rows_of(segments.user_segments(events(("u", "i", "buy", 1), ("v", "i", "click", 1))))
+    assert sorted(row[1:] for row in result) == [(0, 0.0), (1, 0.0)]
+
+
 def test_the_forecast_beats_last_week_without_seeing_the_next(spark, shop_dir):
     rows = rows_of(predictions.hourly_traffic_forecast(spark, shop_dir))
     hourly = f"SELECT (category, t // 3600 * 3600), count(*) FROM {EVENTS} GROUP BY ALL"

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import graphs, markov, pairs
+from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.running import look_back, look_back_overall
 from shoptrail.operators.skew import SaltedRows, hot_key_condition
+from shoptrail.session import BROADCAST_KEYS
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -36,7 +38,7 @@ def test_only_a_dominant_key_is_hot(spark):
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = lopsided(spark).fillna(0)
-    names = spark.range(2000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    names = spark.range(2000).select(F.col("id").cast("int").alias("key"), F.col("id").cast("string").alias("name"))
     joined = SaltedRows(rows, ["key"]).join(names.hint("merge"), "left")
     assert joined.exceptAll(rows.join(names, "key", "left")).isEmpty()
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -44,6 +46,13 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, configure):
     assert max(per_task) < 0.25 * sum(per_task)
 
 
+def test_narrowing_keeps_null_keys_ignores_their_width_and_gives_way_beyond_its_limit(spark, configure):
+    rows, wanted = lopsided(spark, 6), spark.createDataFrame([(None,), (4,), (4,)], "key int")
+    assert rows_of(narrow(rows, wanted)) == [(0, None), (3, None), (4, 4)]
+    configure(BROADCAST_KEYS.setting, 2)
+    assert narrow(rows, wanted) is rows
+
+
 @pytest.mark.parametrize("slice_width", [None, 1, 25])
 def test_look_back_gives_the_same_however_keys_are_sliced(spark, dice, slice_width):
     rows = [(dice.choice([None, "a", "b"]), time, dice.choice([None, None, 1, 5])) for time in [None, *range(-50, 150)]]
