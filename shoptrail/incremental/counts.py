@@ -37,13 +37,13 @@ class HourlyConversion(MaintainedResult):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys = ["hour_start bigint", "category string"]
+        keys, counters = ["hour_start bigint", "category string"], ["event_count", "clicks", "buys"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._hours = Tally(spark, f"{folder}/hours", keys, ["event_count", "clicks", "buys"])
+        self._hours = Tally(spark, f"{folder}/hours", keys, counters, derive=with_conversion_rate)
 
     def result(self) -> DataFrame:
         """The counts and the conversion of all hours."""
-        return with_conversion_rate(self._hours.read())
+        return self._hours.read()
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Raise the counts of the hours in which the delivery has new messages."""

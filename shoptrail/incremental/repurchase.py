@@ -20,13 +20,14 @@ class RepurchaseRates(ResultWithHistory):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        buyers = ["total_buy_user", "repurchase_user"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
         self._buys = Tally(spark, f"{folder}/buys", ["item_id string", "user_id string"], ["buy_times"])
-        self._items = Tally(spark, f"{folder}/items", ["item_id string"], ["total_buy_user", "repurchase_user"])
+        self._items = Tally(spark, f"{folder}/items", ["item_id string"], buyers, derive=with_repurchase_rate)
 
     def result(self) -> DataFrame:
         """Every bought item with its buyers, repeat buyers and rate."""
-        return with_repurchase_rate(self._items.read())
+        return self._items.read()
 
     def _take_in_history(self, events: DataFrame) -> None:
         """Store the purchases of past events."""

@@ -21,11 +21,11 @@ class Retention(ResultWithHistory):
         super().__init__(spark, folder)
         counters = ["current_active_user", "retained_user"]
         self._active = Journal(spark, f"{folder}/active_days", "user_id string, active_date date", "active_date")
-        self._dates = Tally(spark, f"{folder}/retention", ["active_date date"], counters)
+        self._dates = Tally(spark, f"{folder}/retention", ["active_date date"], counters, derive=with_retention_rate)
 
     def result(self) -> DataFrame:
         """Active users, retained users and their rate for every date."""
-        return with_retention_rate(self._dates.read())
+        return self._dates.read()
 
     def _take_in_history(self, events: DataFrame) -> None:
         """Store the active days and the retention of past events."""

@@ -10,6 +10,7 @@ from shoptrail.functions import csv_fields
 from shoptrail.functions.clock import event_date
 from shoptrail.functions.evaluation import once
 from shoptrail.functions.events import has, is_action
+from shoptrail.operators.skew import SaltedRows
 from shoptrail.schema import BEHAVIOR_COLUMNS, FUNNEL_STEPS
 from shoptrail.workspace import materialize
 
@@ -47,22 +48,23 @@ def align_by_header(lines: DataFrame) -> DataFrame:
     """The events in numbered CSV lines, with their file_name.
 
     A header in a file's first line gives that file's column order. Headers anywhere and blank
-    lines are dropped. Only files with an unusual order take part in the join.
+    lines are dropped. Only files with an unusual order have a row on the other side of the join.
     """
     line, fields = F.col("line"), F.col("fields")
-    split = lines.withColumn("fields", once(csv_fields.split_fields(line)))
-    is_header = csv_fields.is_header(line, fields)
-    layouts = materialize(
-        split.where((F.col("line_no") == 1) & is_header & (fields != F.lit(list(BEHAVIOR_COLUMNS))))
-        .groupBy("file_name")
-        .agg(F.min_by("fields", "line_id").alias("layout"))
+    split, is_header = once(csv_fields.split_fields(line)), csv_fields.is_header(line, fields)
+    first_lines = lines.where(F.col("line_no") == 1).withColumn("fields", split)
+    unusual = first_lines.where(is_header & (fields != F.lit(list(BEHAVIOR_COLUMNS))))
+    layout = F.array(*(F.array_position(fields, name).cast("int") - 1 for name in BEHAVIOR_COLUMNS))
+    layouts = materialize(unusual.groupBy("file_name").agg(F.min_by(layout, "line_id").alias("layout")))
+
+    places = [F.coalesce(F.get("layout", usual), F.lit(usual)) for usual in range(len(BEHAVIOR_COLUMNS))]
+    return (
+        SaltedRows(lines, ["file_name"])
+        .join(layouts, "left")
+        .withColumn("fields", split)
+        .where(~csv_fields.is_blank(line) & ~is_header)
+        .select("file_name", *_event_columns(fields, places))
     )
-    places = [
-        F.coalesce(F.array_position("layout", name).cast("int") - 1, F.lit(usual))
-        for usual, name in enumerate(BEHAVIOR_COLUMNS)
-    ]
-    data = split.where(~csv_fields.is_blank(line) & ~is_header)
-    return data.join(layouts, "file_name", "left").select("file_name", *_event_columns(fields, places))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ the same content. One job writes a table at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,19 +138,29 @@ class KeyedTable:
 
 
 class Tally:
-    """Counters per key that deliveries add to, kept in a `KeyedTable`. `keys` are columns such as 'item_id string'."""
+    """Counters per key that deliveries add to, kept in a `KeyedTable`.
+
+    `keys` are column definitions such as 'item_id string'. `derive` may add columns that follow from
+    a row's counters, such as a rate, which are then stored with them.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], counters: Sequence[str], date: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        counters: Sequence[str],
+        date: str | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._keys, self._counters = [key.split()[0] for key in keys], list(counters)
-        self._numbers = [*counters, *(f"{name}_before" for name in counters)]
-        schema = ", ".join([*keys, *(f"{name} bigint" for name in self._numbers)])
-        self._table = KeyedTable(spark, path, schema, self._keys, date)
+        self._keys, self._counters, self._derive = [key.split()[0] for key in keys], list(counters), derive
+        self._earlier = [f"{name}_before" for name in counters]
+        counted = no_rows(spark, ", ".join([*keys, *(f"{name} bigint" for name in [*counters, *self._earlier])]))
+        self._table = KeyedTable(spark, path, derive(counted).schema.toDDL(), self._keys, date)
 
     def read(self) -> DataFrame:
         """The current counters of all keys."""
-        return self._table.read().select(*self._keys, *self._counters)
+        return self._table.read().drop(*self._earlier)
 
     def add(
         self, amounts: DataFrame, delivery: int, days: Days | None = None, among: DataFrame | None = None
@@ -159,15 +169,15 @@ class Tally:
 
         `days` and `among` limit what is read of a large tally, and must then cover the keys of all amounts.
         """
-        stored = self._table.read(delivery, days, among)
-        earlier = stored.withColumns({f"{name}_before": F.col(name) for name in self._counters})
+        numbers = [*self._counters, *self._earlier]
+        stored = self._table.read(delivery, days, among).select(*self._keys, *self._counters, *self._counters)
         added = amounts.select(*self._keys, *self._counters, F.lit(True).alias("touched"))
         totals = (
-            added.unionByName(earlier, allowMissingColumns=True)
+            added.unionByName(stored.toDF(*self._keys, *numbers), allowMissingColumns=True)
             .groupBy(*self._keys)
-            .agg(*sums(*self._numbers), F.bool_or("touched").alias("touched"))
+            .agg(*sums(*numbers), F.bool_or("touched").alias("touched"))
         )
-        return self._table.upsert(totals.where("touched").fillna(0, self._numbers), delivery)
+        return self._table.upsert(self._derive(totals.where("touched").fillna(0, numbers)), delivery)
 
 
 def _read_folders(

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.running import look_back
+from shoptrail.operators.skew import hot_key_condition
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources import filesystem
 from shoptrail.workspace import materialize, scratch_path
 
-LINES_PER_PART = 250_000
+_LINES_PER_RUN = 1000
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,12 +36,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def restore_files(lines: DataFrame, folder: str | None = None) -> str:
     """Unpack a table of lines into text files in a new `folder`, unless that exists by now, and return the folder.
 
-    Each file_name becomes one file, with its lines in order. A very long one is written in parts,
-    so that no task has to take all of it. Without `folder`, the files are scratch data.
+    Each file_name becomes one file, with its lines in order. One that would fill a task alone is
+    dealt out to several part files in runs of lines. Without `folder`, the files are scratch data.
     """
     spark = lines.sparkSession
     folder = folder or scratch_path(spark)
-    parts = lines.repartition(shuffle_partitions(spark), "file_name", F.floor(F.col("line_no") / LINES_PER_PART))
-    ordered = parts.withColumn("file", F.md5("file_name")).sortWithinPartitions("file", "line_no")
-    filesystem.create_once(spark, folder, ordered.select("file", "line").write.partitionBy("file").text)
+
+    def write(path: str) -> None:
+        is_hot = hot_key_condition(lines, ["file_name"])
+        run = F.lit(0) if is_hot is None else F.when(is_hot, F.floor(F.col("line_no") / _LINES_PER_RUN))
+        parts = lines.repartition(shuffle_partitions(spark), "file_name", run).withColumn("file", F.md5("file_name"))
+        parts.sortWithinPartitions("file", "line_no").select("file", "line").write.partitionBy("file").text(path)
+
+    filesystem.create_once(spark, folder, write)
     return folder

@@ -178,3 +178,23 @@ def test_planted_accounts_stand_out_for_the_right_reason(spark, shop_dir, events
     assert by_user["timeless"].score < ordinary < 5
     assert min(by_user[user].score for user in ("script", "reseller", "u0")) > 5
     assert (by_user["script"].main_reason, by_user["reseller"].main_reason) == ("pace", "mix")
+
+
+@pytest.mark.parametrize(
+    ("job", "dates", "key"),
+    [
+        (predictions.cart_purchase_model, {"as_of": date(2025, 3, 12)}, ["user_id", "item_id", "cart_time"]),
+        (predictions.churn_model, {"as_of": date(2025, 3, 18)}, ["user_id"]),
+        (predictions.item_recommendations, {"as_of": date(2025, 3, 19)}, ["user_id", "item_id"]),
+        (predictions.hourly_traffic_forecast, {"as_of": date(2025, 3, 12)}, ["category", "hour_start"]),
+        (predictions.user_segments, {}, ["user_id"]),
+        (predictions.item_embeddings, {}, ["item_id"]),
+        (predictions.unusual_user_scores, {}, ["user_id"]),
+    ],
+)
+def test_awkward_events_give_one_complete_row_per_key(spark, awkward_dir, low_thresholds, job, dates, key):
+    result = job(spark, awkward_dir, **dates).toPandas()
+    assert len(result) > 0
+    assert not result.duplicated(key).any()
+    assert result.notna().all(axis=None)
+    assert np.isfinite(result.select_dtypes("number")).all(axis=None)

@@ -115,10 +115,11 @@ def test_the_command_line_answers_sql_about_an_export(spark, export, capsys):
     assert [line.strip("| ") for line in capsys.readouterr().out.splitlines() if "|" in line] == ["user_id", "ann"]
 
 
-def test_the_command_line_follows_the_feed_and_resumes(spark, tmp_path, capsys):
-    inbox = str(tmp_path / "inbox")
+def test_the_command_line_follows_the_feed_and_resumes(spark, events, tmp_path, capsys):
+    inbox, history = str(tmp_path / "inbox"), str(tmp_path / "history")
+    events(*[("u", "i", "buy", 0)] * 10).write.parquet(history)
     for message_ids in ([1, 2], [2, 3]):
         feed = made_up.table("behavior_feed", [(number, 0, "u", "i", "buy", 0, "toys") for number in message_ids])
         spark.createDataFrame(feed).write.mode("append").parquet(inbox)
-        assert cli.main(["follow", "daily_counts", inbox, str(tmp_path / "counts")]) == 0
-        assert f"|1970-01-01|toys|buy|{message_ids[-1]}|" in capsys.readouterr().out.replace(" ", "")
+        assert cli.main(["follow", "daily_counts", inbox, str(tmp_path / "counts"), "--history", history]) == 0
+        assert f"|1970-01-01|toys|buy|{10 + message_ids[-1]}|" in capsys.readouterr().out.replace(" ", "")
