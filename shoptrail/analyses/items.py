@@ -9,6 +9,7 @@ from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import highest_first, top_per_group
 from shoptrail.operators.running import look_back_overall
 from shoptrail.schema import BUY, CLICK
+from shoptrail.workspace import materialize_and_measure
 
 
 def top_items_per_category(events: DataFrame, n: int = 10) -> DataFrame:
@@ -70,12 +71,15 @@ def item_sales_concentration(events: DataFrame, a_percent: int = 80, b_percent:
     An item is in class A while the items before it hold less than `a_percent` of all purchases, in
     B while they hold less than `b_percent`, and otherwise in C.
     """
-    sold = events.where(is_action(BUY) & has("item_id")).groupBy("item_id").agg(F.count("*").alias("buy_count"))
+    sold, measured = materialize_and_measure(
+        events.where(is_action(BUY) & has("item_id")).groupBy("item_id").agg(F.count("*").alias("buy_count")),
+        buys=F.sum("buy_count"),
+    )
     ranked = look_back_overall(
         sold, highest_first("buy_count", "item_id"), {"earlier_items": F.lit(1), "earlier_buys": F.col("buy_count")}
     )
-    earlier, total = F.col("earlier_buys"), F.col("total")
-    return ranked.withColumn("total", ranked.agg(F.sum("buy_count")).scalar()).select(
+    earlier, total = F.col("earlier_buys"), F.lit(measured["buys"]).cast("bigint")
+    return ranked.select(
         "item_id",
         "buy_count",
         (F.col("earlier_items") + 1).alias("rank"),

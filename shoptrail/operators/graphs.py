@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.workspace import materialize, materialize_and_measure
 
+# After this many steps the scores are stored and checked for having settled.
 _STEPS_PER_CHECK = 5
+
+# How many hexadecimal digits of its hash go before a node.
 _SCRAMBLE_LENGTH = 8
 
 # A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
@@ -20,49 +23,36 @@ _BATCHES_PER_CHUNK = 100
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """The long-run `score` of each `node` in a walk along stored edges (source, target, weight).
+    """The long-run `score` of each `node` in a walk along edges (source, target, weight). Both should be stored.
 
     The walk follows an edge with probability `damping`, and otherwise, or if none leaves the node,
-    jumps to any node. It ends when the scores together move by less than `tolerance` between checks.
+    jumps to any node. It ends when a step moves all scores together by less than `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    # A loop that is never taken keeps every node in the result of a step, also one that no edge reaches.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("chance"))
-    links = materialize(SaltedRows(edges, ["source"]).join(outflow).select("source", "target", chance).union(loops))
-
     score = F.col("score")
-    scores, measured = materialize_and_measure(nodes.withColumn("score", F.lit(1.0)), size=F.count("*"))
-    size = measured["size"]
+    scores, size, jump = nodes.withColumn("score", F.lit(1.0)), nodes.count(), 1 - damping
     if not size:
         return scores
-    jump, total = 1 - damping, size
-    with SaltedRows(links, ["source"]).cached() as walk:
+    with SaltedRows(materialize(_links(nodes, edges, damping)), ["source"]).cached() as links:
         while True:
             for _ in range(_STEPS_PER_CHECK):
-                flows = walk.join(scores.select(F.col("node").alias("source"), score).hint("merge"))
-                scores = flows.groupBy(F.col("target").alias("node")).agg(
-                    (F.sum(score * F.col("chance")) + jump).alias("score"),
-                    F.max(F.when(F.col("source") == F.col("target"), score)).alias("before"),
-                )
-            scores, measured = materialize_and_measure(
-                scores, total=F.sum(score), before=F.sum("before"), moved=F.sum(F.abs(score - F.col("before")))
+                scores = _step(links, scores, jump)
+            scores, last_step = materialize_and_measure(
+                scores, before=F.sum("before"), after=F.sum(score), moved=F.sum(F.abs(score - F.col("before")))
             )
-            total = measured["total"]
-            if measured["moved"] < tolerance * total:
-                return scores.select("node", (score / total).alias("score"))
-            # Let the jumps hand out exactly what the last step lost, so that the total stays as it is.
-            jump += (measured["before"] - total) / size
+            if last_step["moved"] < tolerance * last_step["after"]:
+                return scores.select("node", (score / last_step["after"]).alias("score"))
+            # Any size of jump leads to the same shares, but soonest if it hands out just what a step loses.
+            jump += (last_step["before"] - last_step["after"]) / size
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected edges (a, b) between texts, the `smallest` node and `size` of its component.
 
     In every pass each task merges the nodes that its share of the edges connects, and the edges
-    between merged nodes are the next pass's graph. A task has at least whole neighbourhoods, which
-    removes a constant share of the nodes whatever the graph's shape: n nodes take at most about log n passes.
+    between merged nodes are the next pass's graph. Edges are dealt out by node, so each node merges at
+    least with its lowest neighbour, and n nodes take about log n passes whatever the graph's shape.
     """
     remaining, labels = materialize(edges.select(*(_scrambled(end) for end in "ab"))), None
     while True:
@@ -83,6 +73,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return SaltedRows(labels, ["label"]).join(components).drop("label")
 
 
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of following each edge, and a loop that is never taken, which keeps each node in every step."""
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    followed = SaltedRows(edges, ["source"]).join(outflow).select("source", "target", chance)
+    return followed.union(nodes.select("node", "node", F.lit(0.0)))
+
+
+def _step(links: SaltedRows, scores: DataFrame, jump: float) -> DataFrame:
+    """Each node's `score` after one more step, and its score `before`."""
+    flows = links.join(scores.select(F.col("node").alias("source"), "score").hint("merge"))
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        (F.sum(F.col("score") * F.col("chance")) + jump).alias("score"),
+        F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
+    )
+
+
 def _scrambled(node: str) -> Column:
     """The node behind a hash of it. In their own order, the nodes of a sorted chain would merge one per pass."""
     return F.concat(F.substring(F.md5(node), 1, _SCRAMBLE_LENGTH), node).alias(node)

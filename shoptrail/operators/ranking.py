@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import period_number
+from shoptrail.workspace import materialize
 
 _VALUES_PER_BAND = 4096
 
@@ -47,7 +48,7 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[st
     and only those bands are ordered, so no group is ever sorted or held as a whole.
     """
     band = F.struct(F.col(key), period_number(value, _VALUES_PER_BAND).alias("number"))
-    counts = rows.groupBy(key, value).count().withColumn("band", band)
+    counts = materialize(rows.groupBy(key, value).count()).withColumn("band", band)
     bands = counts.groupBy("band").agg(
         F.sum("count").alias("band_size"), F.sum(F.col(value).cast("double") * F.col("count")).alias("band_sum")
     )

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,12 +31,26 @@ def widen(days: Days, back: int, ahead: int) -> set[int | None]:
     return {None if day is None else day + shift for day in days for shift in range(-back, ahead + 1)}
 
 
-class Journal:
-    """A set of rows that only grows, partitioned by the column `date` and by the `delivery` that brought each row."""
+class _Table:
+    """Parquet files under `path` whose rows name their `delivery`, in folders that may be partitioned by `date`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: str | None):
         self._spark, self._path, self._date = spark, path, date
-        self._schema = StructType.fromDDL(f"{schema}, delivery bigint")
+        self._schema = StructType.fromDDL(f"{schema}, delivery bigint").toNullable()
+
+    def _scan(self, folders: Sequence[str], days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
+        if days is not None:
+            folders = [f"{folder}/{self._date}={_date_name(day)}" for folder in folders for day in days]
+        found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
+        if not found:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        rows = reader.parquet(*found).select(*self._schema.names)
+        return rows if among is None else narrow(rows, among)
+
+
+class Journal(_Table):
+    """A set of rows that only grows, partitioned by the column `date` and by the `delivery` that brought each row."""
 
     def read(self, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
         """The stored rows with their `delivery`.
@@ -44,10 +58,7 @@ class Journal:
         With `days`, the files of other dates are not even listed. With `among`, the rows that agree
         with none of its rows may be left out, as in `narrow`.
         """
-        partitions = [""] if days is None else [f"{self._date}={_date_name(day)}" for day in days]
-        folders = [f"{self._path}/{partition}" for partition in partitions]
-        found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
-        return _read_folders(self._spark, self._path, found, self._schema, among)
+        return self._scan([self._path], days, among)
 
     def add(self, rows: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
         """Store those of `rows` that no other delivery brought; return them, and the days on which they can lie."""
@@ -65,7 +76,7 @@ class Journal:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
 
-class KeyedTable:
+class KeyedTable(_Table):
     """A table with one row per key, for changes that are scattered over all of it.
 
     An upsert writes only the changed rows, to a new folder that counts once it is complete, and reading
@@ -82,20 +93,15 @@ class KeyedTable:
         date: str | None = None,
         max_folders: int = 32,
     ):
-        self._spark, self._path, self._keys, self._date = spark, path, list(keys), date
-        self._schema = StructType.fromDDL(f"{schema}, delivery bigint").toNullable()
-        self._max_folders = max_folders
+        super().__init__(spark, path, schema, date)
+        self._keys, self._max_folders = list(keys), max_folders
 
     def read(self, before: int | None = None, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were `before` a delivery.
 
-        With `days`, only the partitions of those dates are read. With `among`, whose columns must be
-        keys, the rows that agree with none of its rows may be left out, as in `narrow`.
+        `days` and `among` limit what is read as they do for a `Journal`; the columns of `among` must be keys.
         """
-        versions = self._versions(self._live_folders(before), among)
-        if days is not None:
-            versions = versions.where(_on_days(self._date, days))
-        return self._latest(versions).drop("delivery")
+        return self._latest(self._scan(self._live_folders(before), days, among)).drop("delivery")
 
     def holds(self, delivery: int) -> bool:
         """Whether the rows of `delivery` have been stored."""
@@ -106,12 +112,12 @@ class KeyedTable:
         folders = self._folders()
         if delivery not in folders:
             folders[delivery] = self._write(rows.withColumn("delivery", F.lit(delivery)).to(self._schema), delivery)
-        return self._versions([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
+        return self._scan([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
 
     def _write(self, rows: DataFrame, delivery: int) -> str:
         live, kind = self._live_folders(delivery), "changes"
         if len(live) >= self._max_folders:
-            rows, kind = self._latest(self._versions(live).union(rows)), "whole"
+            rows, kind = self._latest(self._scan(live).union(rows)), "whole"
         folder = f"{self._path}/version={delivery}-{uuid.uuid4().hex}-{kind}"
         writer = rows.hint("rebalance", self._date).write.partitionBy(self._date) if self._date else rows.write
         writer.option(_MARK_SUCCESS, True).parquet(folder)
@@ -128,9 +134,6 @@ class KeyedTable:
         last_whole = max((place for place, folder in enumerate(folders) if folder.endswith("-whole")), default=0)
         return folders[last_whole:]
 
-    def _versions(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        return _read_folders(self._spark, self._path, folders, self._schema, among)
-
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "delivery").alias(name) for name in self._schema.names if name not in self._keys]
         rows = versions.groupBy(*self._keys).agg(*latest)
@@ -180,19 +183,5 @@ class Tally:
         return self._table.upsert(self._derive(totals.where("touched").fillna(0, numbers)), delivery)
 
 
-def _read_folders(
-    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType, among: DataFrame | None
-) -> DataFrame:
-    if not folders:
-        return no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
-    return rows if among is None else narrow(rows, among)
-
-
-def _on_days(date: str, days: Days) -> Column:
-    listed = F.unix_date(date).isin([day for day in days if day is not None])
-    return listed | F.col(date).isNull() if None in days else listed
-
-
 def _date_name(day: int | None) -> str:
     return _NULL_PARTITION if day is None else str(np.datetime64(day, "D"))
