@@ -34,10 +34,12 @@ def forecast_hourly_traffic(
     shop = np.zeros(history_hours)
     for hour, count in history.groupBy("hour").agg(*sums("count")).collect():
         shop[hour] = count
-    shares = _typical_shares(shop.reshape(history_days, 24), days)
+    calm = _without_surges(shop.reshape(history_days, 24))
+    shares = F.posexplode(F.lit(_typical_shares(calm, days))).alias("offset", "share")
 
-    categories = history.groupBy("category").agg(F.sum("count").alias("total")).where(F.col("total") >= min_events)
-    hours = categories.select("category", "total", F.posexplode(F.lit(shares)).alias("offset", "share"))
+    calm_count = F.col("count") * F.lit(calm.ravel() / np.maximum(shop, 1))[F.col("hour")]
+    categories = history.groupBy("category").agg(*sums("count"), F.sum(calm_count).alias("total"))
+    hours = categories.where(F.col("count") >= min_events).select("category", "total", shares)
     compared = hours.withColumn("hour", F.col("offset") + history_hours).join(counts, ["category", "hour"], "left")
     return compared.select(
         "category",
@@ -47,6 +49,11 @@ def forecast_hourly_traffic(
     )
 
 
+def _without_surges(shop: np.ndarray) -> np.ndarray:
+    """Events by day and hour, with a flash sale or a flood of copies taken as twice a busy day's traffic then."""
+    return np.minimum(shop, 2 * np.quantile(shop, 0.9, axis=0, method="higher"))
+
+
 def _typical_shares(shop: np.ndarray, days: int) -> np.ndarray:
     """From events by day and hour, those expected in each hour of the next `days`, as a share of all of them.
 

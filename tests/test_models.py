@@ -1,5 +1,6 @@
 """The models on events they have not seen, and that nothing from the future reaches them."""
 
+import random
 from collections import defaultdict
 from datetime import date
 
@@ -146,6 +147,13 @@ def test_a_weekly_rhythm_continues_after_a_history_of_broken_weeks(events):
     assert rows_of(result.where("forecast > 0")) == [("toys", MONDAY + 18 * DAY + 9 * 3600, 0, 50.0)]
 
 
+def test_one_enormous_hour_hardly_moves_the_forecast(events):
+    steady = [("u", "i", "click", MONDAY + hour * 3600, name) for hour in range(28 * 24) for name in ("tea", "toys")]
+    flood = [("u", "i", "click", MONDAY + 9 * DAY, "toys")] * 5000
+    result = forecast.forecast_hourly_traffic(events(*steady, *flood), date(2025, 3, 3), date(2025, 3, 30))
+    assert [row.forecast for row in result.collect()] == pytest.approx([1] * 2 * 168, rel=0.05)
+
+
 def test_the_nearest_vector_is_mostly_of_the_same_category(spark, shop_dir):
     exact = f"""SELECT item_id, count(*), mode(coalesce(category, '')) FROM {COMPLETE_EVENTS} WHERE action = 'click'
         GROUP BY ALL HAVING count(*) >= 10 ORDER BY ALL"""
@@ -159,6 +167,15 @@ def test_the_nearest_vector_is_mostly_of_the_same_category(spark, shop_dir):
     assert np.mean(categories[nearest] == categories) >= 0.75
 
 
+def test_a_shared_account_does_not_pull_unrelated_items_together(events, both_ways):
+    shelves, dice = [[f"{shelf}{number}" for number in range(5)] for shelf in "ab"], random.Random(1)
+    people = [(f"u{n}", dice.choice(shelves[n % 2]), "click", time) for n in range(200) for time in range(100)]
+    guest = [("guest", dice.choice(dice.choice(shelves)), "click", time) for time in range(40_000)]
+    vectors = np.array([row[2] for row in rows_of(embeddings.item_embeddings(events(*people, *guest)))])
+    assert (vectors[:5] @ vectors[:5].T).min() > 0.9
+    assert (vectors[:5] @ vectors[5:].T).max() < 0.6
+
+
 def test_an_item_that_is_browsed_alone_still_has_a_unit_vector(events):
     ((item, clicks, vector),) = rows_of(embeddings.item_embeddings(events(*[("u", "i", "click", 1)] * 10)))
     assert (item, clicks, np.linalg.norm(vector)) == ("i", 10, pytest.approx(1))
