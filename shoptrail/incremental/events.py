@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import event_date
 from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.schema import FEED_SCHEMA
+from shoptrail.schema import BEHAVIOR_COLUMNS, FEED_SCHEMA
 from shoptrail.sources.stored import Journal
 
 
@@ -31,6 +31,6 @@ class EventTable(MaintainedResult):
         lowest, highest = messages.agg(F.min(message_id), F.max(message_id)).first()
         stored = self._events.read(among=messages.select(message_id))
         known = stored.where((F.col("delivery") != delivery) & message_id.between(lowest, highest))
-        first_copies = top_per_group(messages, ["message_id"], ["received_at"], 1).drop("rank")
+        first_copies = top_per_group(messages, ["message_id"], ["received_at", *BEHAVIOR_COLUMNS], 1).drop("rank")
         new = first_copies.join(known.select(message_id), "message_id", "left_anti")
         self._events.write(new.withColumn("event_date", event_date()), delivery)
