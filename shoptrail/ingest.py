@@ -1,13 +1,16 @@
-"""Loading raw lines into a dated table, with a quarantine for those that cannot be read."""
+"""Loading raw lines into a dated table, with a quarantine for those that cannot be read.
+
+Both are written in one pass, under `ingested` in the chosen folder. `table=accepted` holds typed rows,
+partitioned by date. `table=quarantine` holds all other lines with their text and status. Every row
+keeps its file and line number.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.schema import BEHAVIOR_COLUMNS
-from shoptrail.session import side_by_side
 from shoptrail.sources import access_logs, behavior_csv
 from shoptrail.sources.results import publish_table
 
@@ -23,19 +26,13 @@ def ingest_access_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _ingest(lines: DataFrame, validated: DataFrame, columns: Sequence[str], date: str, folder: str) -> DataFrame:
-    """Replace the tables `accepted` and `quarantine` in `folder`, so a rerun adds nothing, and lose no line."""
-    good = validated.where(F.col("status") == "ok").select("line_id", *columns, date)
-    faulty = validated.where(F.col("status") != "ok").select(*lines.columns, "status")
-    accepted, quarantined, lines_read = side_by_side(
-        lines.sparkSession,
-        [
-            partial(publish_table, good, f"{folder}/accepted", [date]),
-            partial(publish_table, faulty, f"{folder}/quarantine"),
-            lines.count,
-        ],
+    """Replace both tables, so that a rerun adds nothing, and see that no line is lost."""
+    is_ok = F.col("status") == "ok"
+    routed = validated.withColumns(
+        {"table": F.when(is_ok, "accepted").otherwise("quarantine"), "line": F.when(~is_ok, F.col("line"))}
     )
-    stored = accepted.withColumn("status", F.lit("ok")).unionByName(quarantined, allowMissingColumns=True)
-    lines_stored = stored.count()
+    stored = publish_table(routed, f"{folder}/ingested", ["table", date])
+    lines_read, lines_stored = lines.count(), stored.count()
     if lines_read != lines_stored:
         raise RuntimeError(f"read {lines_read} lines, but {folder} holds {lines_stored}")
     return stored.select("line_id", "status", *columns, date)

@@ -1,20 +1,26 @@
-"""Keeping most of a large table out of a shuffle when only a few of its keys matter."""
+"""Keeping most of a large table out of a shuffle when only some of its keys matter."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import key_hash
-from shoptrail.session import BROADCAST_KEYS
+from shoptrail.session import KEY_FILTER_WORDS
 
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` that agree with a row of `wanted` in all of its columns, null being equal to null.
 
-    `wanted` is counted first, so it should be cheap to read. If it is small, hashes of its keys are
-    broadcast and other rows end at their scan. If not, all rows are passed on. This only saves work:
-    what follows must give the same result either way.
+    The wanted keys are folded into a Bloom filter, in which each sets two bits of one 64-bit word. The
+    number of words is fixed, and so bounds what is broadcast however many keys there are. The fuller
+    the filter, the more other rows get through, so what follows must give the same result with them.
     """
-    if wanted.count() > BROADCAST_KEYS.of(rows.sparkSession):
-        return rows
     key = key_hash(rows.schema, wanted.columns)
-    return rows.join(F.broadcast(wanted.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")
+    word = F.pmod(key, F.lit(KEY_FILTER_WORDS.of(rows.sparkSession)))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.shiftrightunsigned(key, shift) % 64).cast("int"))
+        for shift in (52, 58)
+    )
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -33,7 +33,7 @@ SETTINGS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which the library changes to another plan, and the session setting that overrides it."""
+    """A size that shapes the plans but never the results, and the session setting that overrides it."""
 
     setting: str
     default: int
@@ -50,8 +50,9 @@ HOT_KEY_PERCENT = Limit("spark.shoptrail.hotKeyPercentOfTask", 100)
 # A basket with more items than this is wide: it may be set aside, and is otherwise paired in tiles of this size.
 WIDE_BASKET_ITEMS = Limit("spark.shoptrail.wideBasketItems", 500)
 
-# The most keys that are sent to every executor. Each travels as a hash of eight bytes, however long it is.
-BROADCAST_KEYS = Limit("spark.shoptrail.broadcastKeys", 1_000_000)
+# The most rows, of two numbers each, in a broadcast filter of keys. It still stops nine in ten other keys when it
+# holds ten keys for each row.
+KEY_FILTER_WORDS = Limit("spark.shoptrail.keyFilterWords", 1_000_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from shoptrail.session import BROADCAST_KEYS, HOT_KEY_PERCENT, HOT_KEY_ROWS, WIDE_BASKET_ITEMS, build_session
+from shoptrail.session import HOT_KEY_PERCENT, HOT_KEY_ROWS, KEY_FILTER_WORDS, WIDE_BASKET_ITEMS, build_session
 from tests import made_up
 
 # Settings under which small tables take the ways meant for hot keys, wide baskets and large deliveries.
@@ -10,7 +10,7 @@ LOW_THRESHOLDS = {
     HOT_KEY_ROWS.setting: 1,
     HOT_KEY_PERCENT.setting: 25,
     WIDE_BASKET_ITEMS.setting: 3,
-    BROADCAST_KEYS.setting: 0,
+    KEY_FILTER_WORDS.setting: 2,
 }
 
 

@@ -15,7 +15,7 @@ from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.running import look_back, look_back_overall
 from shoptrail.operators.skew import SaltedRows, hot_key_condition
-from shoptrail.session import BROADCAST_KEYS
+from shoptrail.session import KEY_FILTER_WORDS
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -46,11 +46,17 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, configure):
     assert max(per_task) < 0.25 * sum(per_task)
 
 
-def test_narrowing_keeps_null_keys_ignores_their_width_and_gives_way_beyond_its_limit(spark, configure):
+def test_narrowing_keeps_null_keys_and_ignores_their_width(spark):
     rows, wanted = lopsided(spark, 6), spark.createDataFrame([(None,), (4,), (4,)], "key int")
     assert rows_of(narrow(rows, wanted)) == [(0, None), (3, None), (4, 4)]
-    configure(BROADCAST_KEYS.setting, 2)
-    assert narrow(rows, wanted) is rows
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1, 19_000), (100, 1900), (10_000, 19)])
+def test_a_fuller_filter_lets_more_through_but_never_loses_a_wanted_row(spark, configure, words, most_others):
+    configure(KEY_FILTER_WORDS.setting, words)
+    kept = rows_of(narrow(spark.range(20_000), spark.range(1000)))
+    assert kept[:1000] == [(number,) for number in range(1000)]
+    assert len(kept) - 1000 <= most_others
 
 
 @pytest.mark.parametrize("slice_width", [None, 1, 25])

@@ -98,7 +98,8 @@ def test_the_command_line_reports_and_ingests_log_files(spark, tmp_path):
     assert cli.main(["videos", str(log), str(tmp_path)]) == 0
     assert lines_of(tmp_path / "popular_videos")[1:] == ["2,2,1,10", "1,1,1,5"]
     assert cli.main(["ingest", "access", str(log), str(tmp_path)]) == 0
-    assert [row[2:] for row in rows_of(spark.read.parquet(str(tmp_path / "quarantine")))] == [(4, "?", "malformed")]
+    quarantine = spark.read.parquet(f"{tmp_path}/ingested/table=quarantine")
+    assert rows_of(quarantine.select("line_no", "line", "status")) == [(4, "?", "malformed")]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
