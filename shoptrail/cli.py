@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -77,10 +78,16 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = JOBS[options.job]
-    writes_files = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, options.output) if writes_files else job(spark, options.data_dir)
-    if options.output and not writes_files:
-        result = publish_table(result, f"{options.output}/{options.job}")
+    parameters = inspect.signature(job).parameters
+    dates = {name: day for name in ("first_day", "as_of") if (day := getattr(options, name))}
+    if unknown := dates.keys() - parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{min(unknown).replace('_', '-')}")
+    if "output_dir" in parameters:
+        result = job(spark, options.data_dir, options.output, **dates)
+    else:
+        result = job(spark, options.data_dir, **dates)
+        if options.output:
+            result = publish_table(result, f"{options.output}/{options.job}")
     result.show(truncate=60)
     return 0
 
@@ -135,5 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder of tables")
     run.add_argument("--output", help="the folder for the result")
+    run.add_argument("--first-day", type=date.fromisoformat, help="for a model, the first date to learn from")
+    run.add_argument("--as-of", type=date.fromisoformat, help="for a model, the first date to predict")
     run.set_defaults(command=_run)
     return parser

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ _PRIOR_WEIGHT = 0.01
 _RESOLUTION = 1 / 8
 
 
-def fit(examples: DataFrame, features: Sequence[Column], outcome: Column, penalty: float) -> LogisticRegressionModel:
-    """Learn the chance of the boolean `outcome` from `features`, with an L2 `penalty`.
+def fit(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, penalty: float, rising: bool = False
+) -> LogisticRegressionModel:
+    """Learn the chance of the boolean `outcome` from `features`, with an L2 `penalty`. If `rising`, none may lower it.
 
     Every example counts, but those that are alike become one weighted row. The examples are thus read
     once, and the optimizer's many passes run over a table that hardly grows with them.
@@ -30,7 +33,10 @@ def fit(examples: DataFrame, features: Sequence[Column], outcome: Column, penalt
     rows = examples.select(*rounded, outcome, F.lit(1.0)).union(prior).toDF(*names, "label", "weight")
     cells = materialize(rows.groupBy(*names, "label").agg(*sums("weight")))
     training = cells.withColumns({"features": array_to_vector(F.array(*names)), "label": F.col("label").cast("double")})
-    return LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5).fit(training)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
+    if rising:
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(names), [0.0] * len(names)))
+    return learner.fit(training)
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:

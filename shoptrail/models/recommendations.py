@@ -1,11 +1,14 @@
 """Items that each user is likely to buy next.
 
-Users are never scored against the whole catalogue. Their candidates are the items they have looked
-at, the leaders of their favourite categories and the shop's best sellers, and a ranker orders these.
-The ranker learns on an earlier state of the history, from the purchases that followed it.
+A ranker scores an item by the user's interest in it, their taste for its category and its popularity.
+It learns on an earlier state of the history, from the purchases that followed it.
+
+None of these can lower a score. An item that a user has not looked at is therefore behind every more
+popular one of its category and, if they never visited that category, behind every more popular one of
+the shop. So scoring what they have looked at and the heads of those lists finds the same best items
+as scoring the whole catalogue.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,13 +16,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, dated_between, day_number
+from shoptrail.functions.clock import DAY, dated_between, day_number, period_number
 from shoptrail.functions.events import has, is_action, step_number, sums
 from shoptrail.models import classifier
 from shoptrail.operators.ranking import highest_first, top_per_group
-from shoptrail.operators.running import look_back_overall, repeat_rows
+from shoptrail.operators.running import look_back, look_back_overall, repeat_rows
 from shoptrail.operators.skew import SaltedRows
-from shoptrail.schema import BUY, CART, FUNNEL_STEPS
+from shoptrail.schema import BUY, CART, FUNNEL_STEPS, PATH
 from shoptrail.session import side_by_side
 from shoptrail.workspace import materialize
 
@@ -29,10 +32,13 @@ _STEP_WEIGHTS = [1.0, 2.0, 3.0, 5.0]
 # In an item's popularity every user who looked counts once, and a buyer this many times more.
 _BUYER_WORTH = 20
 
-_FAVOURITE_CATEGORIES = 3
 _INTEREST_DECAY = 3 * DAY
 _PENALTY = 1e-6
 
+# The number of the list of all items, beside the lists that have their shelf's number.
+_WHOLE_SHOP = 0
+_PLACES_PER_SLICE = 10_000
+
 _ITEM = ("item_id", "shelf", "popularity", "shelf_share")
 
 
@@ -41,61 +47,63 @@ def recommend(events: DataFrame, first_day: date, last_day: date, n: int = 10, h
 
     A user gets fewer only if there are no more. `score` is the chance of a purchase within `horizon_days`.
     """
-    steps = events.where(is_action(*FUNNEL_STEPS) & has("user_id", "item_id"))
+    history = (events, first_day, last_day, n)
+    ranker, offers = side_by_side(
+        events.sparkSession, [partial(train, *history, horizon_days), partial(candidates, *history)]
+    )
+    return best_offers(offers, ranker, n)
+
+
+def train(events: DataFrame, first_day: date, last_day: date, n: int, horizon_days: int) -> LogisticRegressionModel:
+    """Learn which of the candidates as of `horizon_days` before `last_day` were bought by then."""
     split_day = last_day - timedelta(horizon_days)
-    later_buys = steps.where(is_action(BUY) & dated_between(split_day + timedelta(1), last_day))
-    hits = later_buys.select("user_id", "item_id", F.lit(True).alias("hit")).distinct()
+    later_buys = events.where(is_action(BUY) & dated_between(split_day + timedelta(1), last_day))
+    hits = later_buys.select(*PATH, F.lit(True).alias("hit")).distinct()
+    examples = candidates(events, first_day, split_day, n).join(hits, list(PATH), "left")
+    return classifier.fit(examples, _features(), has("hit"), _PENALTY, rising=True)
+
+
+def candidates(events: DataFrame, first_day: date, last_day: date, n: int) -> DataFrame:
+    """The unbought items among which each user's best `n` must be, with what the ranker needs to know."""
+    touches = materialize(_touches(events, first_day, last_day))
+    catalogue, tastes = materialize(_catalogue(touches)), materialize(_tastes(touches))
+    seen = SaltedRows(touches.drop("shelf"), ["item_id"]).join(catalogue)
+    return (
+        seen.unionByName(_heads_of_lists(tastes, catalogue, n), allowMissingColumns=True)
+        .repartition("user_id", "shelf")
+        .groupBy("user_id", *_ITEM)
+        .agg(*(F.max(name).alias(name) for name in ("interest", "carted", "bought", "freshness")))
+        .join(tastes.drop("bought"), ["user_id", "shelf"], "left")
+        .fillna(0)
+        .where(F.col("bought") == 0)
+    )
 
-    def train() -> LogisticRegressionModel:
-        examples = _candidates(steps, first_day, split_day, n).join(hits, ["user_id", "item_id"], "left")
-        return classifier.fit(examples, _features(), has("hit"), _PENALTY)
 
-    ranker, candidates = side_by_side(events.sparkSession, [train, partial(_candidates, steps, first_day, last_day, n)])
-    scored = candidates.withColumn("score", classifier.probability(ranker, _features()))
+def best_offers(offers: DataFrame, ranker: LogisticRegressionModel, n: int) -> DataFrame:
+    """From `candidates`, each user's `n` highest scores; ties go to the more popular item."""
+    scored = offers.withColumn("score", classifier.probability(ranker, _features()))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), *highest_first("popularity", "item_id")], n)
     return best.select("user_id", "rank", "item_id", "score")
 
 
 def _features() -> list[Column]:
+    # The last one is the percentage of the user's attention that the item can expect, on a log scale.
     return [
         F.log1p("interest"),
         F.col("carted"),
         F.col("freshness"),
         F.log("popularity"),
-        F.log("shelf_share"),
         F.sqrt("taste"),
+        F.log1p(100 * F.col("taste") * F.col("shelf_share")),
     ]
 
 
-def _candidates(steps: DataFrame, first_day: date, last_day: date, n: int) -> DataFrame:
-    """Each user's unbought candidates, at least `n` if the history has that many, with what the ranker needs."""
-    touches = materialize(_touches(steps, first_day, last_day))
-    catalogue = materialize(_catalogue(touches))
-    tastes = materialize(_tastes(touches))
-    by_popularity = highest_first("popularity", "item_id")
-
-    seen = SaltedRows(touches.drop("shelf"), ["item_id"]).join(catalogue)
-    favourites = tastes.where(F.col("preference") <= _FAVOURITE_CATEGORIES).select("user_id", "shelf")
-    leaders = SaltedRows(favourites, ["shelf"]).join(top_per_group(catalogue, ["shelf"], by_popularity, n).drop("rank"))
-    users = tastes.where(F.col("preference") == 1)
-    offers = leaders.unionByName(_best_sellers(users, catalogue, by_popularity, n))
-    return (
-        seen.unionByName(offers, allowMissingColumns=True)
-        .repartition("user_id", "shelf")
-        .groupBy("user_id", *_ITEM)
-        .agg(*(F.max(name).alias(name) for name in ("interest", "carted", "bought", "freshness")))
-        .join(tastes.select("user_id", "shelf", "taste"), ["user_id", "shelf"], "left")
-        .fillna(0)
-        .where(F.col("bought") == 0)
-    )
-
-
-def _touches(steps: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _touches(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One row per user and item. The `shelf` stands for the category, as a number that is never null."""
     end = (day_number(last_day) + 1) * DAY
     return (
-        steps.where(dated_between(first_day, last_day))
-        .groupBy("user_id", "item_id")
+        events.where(is_action(*FUNNEL_STEPS) & has(*PATH) & dated_between(first_day, last_day))
+        .groupBy(*PATH)
         .agg(
             F.max(F.xxhash64("category")).alias("shelf"),
             F.sum(F.element_at(F.lit(_STEP_WEIGHTS), step_number())).alias("interest"),
@@ -107,32 +115,36 @@ def _touches(steps: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def _catalogue(touches: DataFrame) -> DataFrame:
-    """Every item on its main shelf, with its popularity and its share of the shelf's."""
+    """Every item on its main shelf: its popularity, its share of the shelf's, and its places in shop and shelf."""
     worth = F.sum(1 + _BUYER_WORTH * F.col("bought")).alias("popularity")
     placements = touches.groupBy("item_id", "shelf").agg(worth)
     main_shelf = F.max(F.struct("popularity", "shelf"))["shelf"]
     items = placements.groupBy("item_id").agg(main_shelf.alias("shelf"), *sums("popularity"))
-    shelves = touches.groupBy("shelf").agg(worth.alias("shelf_popularity"))
-    shared = SaltedRows(materialize(items), ["shelf"]).join(shelves)
-    return shared.withColumn("shelf_share", F.col("popularity") / F.col("shelf_popularity")).select(*_ITEM)
+    ranked = materialize(look_back_overall(items, highest_first("popularity", "item_id"), {"place": F.lit(1)}))
+    shelves = ranked.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
+    return look_back(
+        SaltedRows(ranked, ["shelf"]).join(shelves),
+        ["shelf"],
+        ["place"],
+        sums={"shelf_place": F.lit(1)},
+        slice_by=period_number("place", _PLACES_PER_SLICE),
+    ).withColumn("shelf_share", F.col("popularity") / F.col("shelf_popularity"))
 
 
 def _tastes(touches: DataFrame) -> DataFrame:
-    """Per user and shelf, its share of the user's interest, its place among their shelves, and their bought items."""
-    user = Window.partitionBy("user_id")
+    """Per user and shelf, its share of the user's interest and the number of its items that they `bought`."""
     shelves = touches.groupBy("user_id", "shelf").agg(*sums("interest", "bought"))
-    return shelves.select(
-        "user_id",
-        "shelf",
-        (F.col("interest") / F.sum("interest").over(user)).alias("taste"),
-        F.row_number().over(user.orderBy(*highest_first("interest", "shelf"))).alias("preference"),
-        F.sum("bought").over(user).alias("bought_items"),
+    taste = F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id"))
+    return shelves.select("user_id", "shelf", taste.alias("taste"), "bought")
+
+
+def _heads_of_lists(tastes: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+    """The most popular items of the shop and of each of a user's shelves: `n` more than the user bought there."""
+    shelf_lists = catalogue.select(F.col("shelf").alias("list"), F.col("shelf_place").alias("place"), *_ITEM)
+    lists = shelf_lists.union(catalogue.select(F.lit(_WHOLE_SHOP), "place", *_ITEM))
+    lengths = (
+        tastes.withColumn("list", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+        .groupBy("user_id", "list")
+        .agg((F.sum("bought") + n).alias("length"))
     )
-
-
-def _best_sellers(users: DataFrame, catalogue: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """Offer each user as many of the most popular items as they have bought in all, plus `n`."""
-    ranked = look_back_overall(catalogue, order, {"place": F.lit(1)})
-    wanted = users.select("user_id", (F.col("bought_items") + n).alias("offers"))
-    places = repeat_rows(wanted, "offers", "place").drop("offers")
-    return SaltedRows(places, ["place"]).join(ranked).drop("place")
+    return SaltedRows(repeat_rows(lengths, "length", "place"), ["list", "place"]).join(lists)

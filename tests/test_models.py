@@ -89,6 +89,14 @@ def test_recommendations_are_allowed_and_hit_more_often_than_best_sellers(spark,
     assert len(offered & purchases) > 1.1 * len(baseline & purchases)
 
 
+def test_the_candidates_hold_the_same_best_items_as_the_whole_catalogue(spark, shop_dir):
+    history = (user_behavior(spark, shop_dir), date(2025, 3, 3), date(2025, 3, 23))
+    ranker = recommendations.train(*history, n=10, horizon_days=7)
+    few, everything = (recommendations.candidates(*history, n=n) for n in (10, 1000))
+    assert few.count() * 5 < everything.count()
+    assert_same_rows(*(recommendations.best_offers(offers, ranker, 10).collect() for offers in (few, everything)))
+
+
 def test_someone_who_bought_almost_everything_is_offered_what_is_left(events, both_ways):
     items = [f"i{number:02}" for number in range(60)]
     bought = {"all": items, "most": items[:57], "many": items[:45]}

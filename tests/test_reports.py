@@ -111,6 +111,15 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert len(lines_of(tmp_path / "top_buyers")) == 4
 
 
+def test_the_command_line_hands_dates_to_the_models_alone(spark, awkward_dir, tmp_path):
+    options = [awkward_dir, "--output", str(tmp_path), "--as-of", "2025-03-12"]
+    assert cli.main(["run", "hourly_traffic_forecast", *options]) == 0
+    hours = spark.read.parquet(str(tmp_path / "hourly_traffic_forecast"))
+    assert rows_of(hours.agg(F.min("hour_start"))) == [(made_up.MONDAY + 9 * made_up.DAY,)]
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        cli.main(["run", "top_buyers", *options])
+
+
 def test_the_command_line_answers_sql_about_an_export(spark, export, capsys):
     assert cli.main(["sql", export, "SELECT user_id FROM item_user_buys WHERE buy_times > 1"]) == 0
     assert [line.strip("| ") for line in capsys.readouterr().out.splitlines() if "|" in line] == ["user_id", "ann"]
