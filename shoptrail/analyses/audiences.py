@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, is_action
 from shoptrail.operators.pairs import meetings
+from shoptrail.operators.skew import SaltedRows
 from shoptrail.schema import CLICK
 from shoptrail.workspace import materialize
 
@@ -35,7 +36,8 @@ def similar_items(events: DataFrame, min_jaccard: float = 0.5, min_audience: int
     )
     shared = F.count("*")
     return (
-        candidates.join(audiences.withColumnRenamed("item_id", "item_a"), "item_a")
+        SaltedRows(audiences.withColumnRenamed("item_id", "item_a"), ["item_a"])
+        .join(candidates)
         .join(audiences.withColumnRenamed("item_id", "item_b"), ["item_b", "user_id"], "left_semi")
         .groupBy("item_a", "item_b")
         .agg((shared / (F.max("sizes") - shared)).alias("jaccard"))

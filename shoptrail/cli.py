@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shoptrail import ingest, reports, views
+from shoptrail.analyses.counts import PEAK_THRESHOLD
 from shoptrail.functions.clock import UTC
 from shoptrail.incremental.deliveries import ResultWithHistory
 from shoptrail.jobs import JOBS, MAINTAINED_RESULTS
@@ -42,6 +43,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         columns=options.columns,
         drop_headers=options.drop_headers,
         time_zone=options.time_zone,
+        peak_events=options.peak_events,
     )
     outcome.show(truncate=False)
     return 0 if outcome.where("row_count IS NULL").isEmpty() else 1
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", parents=[exports], help="publish the seven core reports from CSV files")
     report.add_argument("output", help="the folder for the reports")
+    report.add_argument("--peak-events", type=int, default=PEAK_THRESHOLD, help="the events that make an hour a peak")
     report.set_defaults(command=_report)
 
     sql = commands.add_parser("sql", parents=[exports], help="query the events and core analyses of CSV files in SQL")

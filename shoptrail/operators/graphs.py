@@ -65,7 +65,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges if labels is None else materialize(_relabel(labels, "label", merges))
         if not measured["disputed"]:
             break
-        merged = _relabel(_relabel(remaining, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
+        half_merged = materialize(_relabel(remaining, "a", merges))
+        merged = _relabel(half_merged, "b", merges).where(F.col("a") != F.col("b"))
         remaining = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     labels = labels.withColumn("node", F.substr("node", F.lit(_SCRAMBLE_LENGTH + 1)))
@@ -115,5 +116,5 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moved = rows.join(merges.toDF(column, "new_label"), column, "left")
+    moved = SaltedRows(rows, [column]).join(merges.toDF(column, "new_label"), "left")
     return moved.withColumn(column, F.coalesce("new_label", column)).drop("new_label")

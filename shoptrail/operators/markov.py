@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import sums
 from shoptrail.workspace import materialize_and_measure
 
-# Up to this many states the chain is a matrix of at most 8 MB, and is inverted directly.
-DENSE_STATES = 1000
+# Up to this many states and transitions the chain is a matrix of at most 72 MB, and is inverted directly.
+DENSE_STATES = 3000
+_DENSE_TRANSITIONS = 1_000_000
 
 
 def absorption(chain: DataFrame, dense_states: int = DENSE_STATES, tolerance: float = 1e-9) -> DataFrame:
     """For a walk that starts in each `state`: its `goal_chance` and its expected `visits` to that state."""
     chain, measured = materialize_and_measure(chain, transitions=F.count("*"))
     states = chain.select(F.explode(F.array("source", "target")).alias("state")).dropna().distinct()
-    if measured["transitions"] <= dense_states * (dense_states + 1):
+    if measured["transitions"] <= _DENSE_TRANSITIONS:
         names = [row.state for row in states.limit(dense_states + 1).collect()]
         if len(names) <= dense_states:
             return _invert(chain, names)

@@ -42,8 +42,8 @@ class Report:
         return rows
 
 
-def core_reports(time_zone: str = UTC) -> dict[str, Report]:
-    """The seven reports by name, with hours and dates as in `time_zone`."""
+def core_reports(time_zone: str = UTC, peak_events: int = counts.PEAK_THRESHOLD) -> dict[str, Report]:
+    """The seven reports by name, with hours and dates as in `time_zone`. An hour with `peak_events` is a peak."""
     return {
         "action_totals": Report(
             counts.action_totals,
@@ -60,7 +60,7 @@ def core_reports(time_zone: str = UTC) -> dict[str, Report]:
         "hourly_activity": Report(
             partial(counts.hourly_activity, time_zone=time_zone),
             ["hour"],
-            lambda hours: counts.peak_hours(hours).orderBy(*highest_first("total_behavior_count", "hour")),
+            lambda hours: counts.peak_hours(hours, peak_events).orderBy(*highest_first("total_behavior_count", "hour")),
             summary.hour_figures,
         ),
         "top_buyers": Report(
@@ -98,13 +98,14 @@ def run_full_report(
     columns: Sequence[str] = BEHAVIOR_COLUMNS,
     drop_headers: bool = False,
     time_zone: str = UTC,
+    peak_events: int = counts.PEAK_THRESHOLD,
 ) -> DataFrame:
     """Publish the core reports of the behaviour CSV files under `input_path`, as `publish_reports` does.
 
     The text is parsed once, into a columnar copy of which each report reads only its own columns.
     """
     events = materialize(read_behavior_csv(spark, input_path, columns, drop_headers))
-    return publish_reports(events, output_dir, core_reports(time_zone))
+    return publish_reports(events, output_dir, core_reports(time_zone, peak_events))
 
 
 def run_video_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

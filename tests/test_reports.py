@@ -65,7 +65,8 @@ def test_the_full_report_writes_sorted_folders_highlights_and_a_summary(spark, e
     assert cli.main(["report", export, str(output), "--drop-headers", "--time-zone", "Asia/Shanghai"]) == 0
     assert lines_of(output / "hourly_activity") == ["hour,total_behavior_count", "08,4", "09,4"]
 
-    assert cli.main(["report", export, str(output)]) == 0
+    assert cli.main(["report", export, str(output), "--peak-events", "1"]) == 0
+    assert (output / "hourly_activity.txt").read_text().splitlines()[1:] == ["00\t4", "01\t4", "null\t1"]
     assert lines_of(output / "hourly_activity") == ["hour,total_behavior_count", ",1", "00,4", "01,4"]
     assert lines_of(output / "action_totals")[1:] == ["buy,3", "click,3", "action,1", "cart,1", "collect,1"]
     assert lines_of(output / "category_clicks")[1:] == ["玩具,2", '"maps, prints",1']
