@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shoptrail.analyses import browsing, journeys
+from shoptrail.operators import graphs
 from shoptrail.plans import catalogue, conversion
 from shoptrail.plans.sql import definition
 from tests.comparison import assert_same_rows, query, rows_of
@@ -30,6 +31,24 @@ def test_pagerank_with_dead_ends_and_items_that_nothing_reaches(events):
     assert_same_rows(browsing.item_pagerank(clicks).collect(), expected, tolerance=1e-6)
 
 
+def test_pagerank_survives_losing_all_that_executors_hold(spark, events, monkeypatch):
+    store, services, losses = graphs.materialize_and_measure, spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def store_then_lose(rows, **measures):
+        stored = store(rows, **measures)
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            services.blockManager().master().removeRdd(cached, True)
+            losses.append(cached)
+        return stored
+
+    clicks = events(*(("u", item, "click", time) for time, item in enumerate("abcacbad")))
+    undisturbed = browsing.item_pagerank(clicks).collect()
+    monkeypatch.setattr(graphs, "materialize_and_measure", store_then_lose)
+    assert_same_rows(browsing.item_pagerank(clicks).collect(), undisturbed)
+    assert len(losses) > 1
+
+
 def test_removal_effects_equal_solving_the_chain_without_each_category(spark, data_dir):
     steps = query(
         data_dir,
