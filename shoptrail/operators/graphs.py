@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SaltedRows
-from shoptrail.workspace import materialize, materialize_and_measure
+from shoptrail.workspace import materialize, materialize_and_measure, ship_library
 
 # After this many steps the scores are stored and checked for having settled.
 _STEPS_PER_CHECK = 5
@@ -74,6 +74,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return SaltedRows(labels, ["label"]).join(components).drop("label")
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of the nodes `a[i]` and `b[i]` in `root`, which holds the lowest node of each node's group."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The `chance` of following each edge, and a loop that is never taken, which keeps each node in every step."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
@@ -105,12 +114,10 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
             nodes = pc.unique(ends).sort()
             a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
             root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            unite(root, a, b)
             yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
 
+    ship_library(edges.sparkSession)
     both_ways = edges.union(edges.select("b", "a"))
     return both_ways.hint("rebalance", "a").mapInArrow(merge, "node string, label string")
 

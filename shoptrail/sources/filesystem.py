@@ -39,9 +39,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file, over an earlier file of that name."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, over an earlier file of that name."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

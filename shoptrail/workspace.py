@@ -1,7 +1,11 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +13,8 @@ from shoptrail.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_contexts_with_library: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -49,3 +55,21 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed there.
+
+    A library that runs from an archive came through `--py-files`, and has reached them already.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_path(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    filesystem.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _contexts_with_library.add(spark.sparkContext)
