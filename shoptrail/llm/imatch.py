@@ -139,7 +139,8 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str]
     """`add_fingerprints` by a join of the distinct texts' terms with the lexicon."""
     texts = docs.select(F.explode(F.array(*map(readable, columns.values()))).alias("text")).distinct()
     term = F.explode(map_texts(docs.sparkSession, term_ids, "text", "array<bigint>"))
-    occurrences = materialize(texts.select(sha256(F.col("text")).alias("digest"), term.alias("term")))
+    # Beside the generator, the digest would be computed again for every term.
+    occurrences = materialize(texts.withColumn("digest", sha256(F.col("text"))).select("digest", term.alias("term")))
     kept = SaltedRows(occurrences, ["term"]).join(lexicon.select("term"), "left_semi")
     lists = kept.groupBy("digest").agg(F.sort_array(F.collect_list("term")).alias("terms"))
     signed = materialize(lists.select("digest", F.arrow_udf(_sign_lists, _SIGNATURES)("terms").alias("signatures")))
