@@ -14,6 +14,9 @@ _PLACES = BITS + 1
 # Probes descend in batches, which together can stand at no more than this many nodes.
 _MOST_VISITS = 1 << 21
 
+# The first batch is small, as no subtree can be passed over before some groups are known.
+_FIRST_PROBES = 32
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -54,8 +57,7 @@ class Forest:
         group = np.arange(len(distinct))
         root_keys = self.keys[self.edges < 0]
         with_tree, batch = np.flatnonzero(np.isin(keys, root_keys)), max(_MOST_VISITS // len(self.values), 1)
-        for start in range(0, len(with_tree), batch):
-            probes = with_tree[start : start + batch]
+        for probes in np.split(with_tree, range(_FIRST_PROBES, len(with_tree), batch)):
             nodes, mixed = np.searchsorted(root_keys, keys[probes]), self._mixed(group[of_node])
             while len(probes):
                 distance = hamming(values[probes], self.values[nodes])
