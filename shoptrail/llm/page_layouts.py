@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.html_blocks import REGION_WORDS
 from shoptrail.llm.texts import map_texts
 
-PAGES = 600
+PAGES = 1000
 
 # The elements that HTML has for regions.
 _REGION_TAGS = {"menu": "nav", "sidebar": "aside"} | {tag: tag for tag in ("header", "footer", "article", "main")}
@@ -52,8 +52,11 @@ class _Layout:
         if self.chance(0.4):
             middle = self.region("main", self.some([self.menu, self.advert, self.notice], 0.2) + middle)
         columns = [sidebar, middle] if left else [middle, sidebar]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self.chance(0.1) else "".join(columns)
-        body = top + middle + self.some([self.footer], 0.9) + self.some([self.notice], 0.2)
+        if self.chance(0.12):
+            middle = f"<table><tr><td>{self.links(2)}<td>{'<td>'.join(columns)}<tr><td>{self.blurb('footer')}</table>"
+        else:
+            middle = "".join(columns) + self.some([self.footer], 0.9)
+        body = top + middle + self.some([self.notice], 0.2)
         wrapper = self.dice.choice(["{}"] * 12 + ["<div>{}</div>"] * 7 + ["<form>{}</form>"])
         return ("<html><body>{}</body></html>" if self.chance(0.9) else "{}").format(wrapper.format(body))
 
