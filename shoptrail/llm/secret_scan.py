@@ -41,8 +41,8 @@ _SYMBOL_OF_BYTE = np.array([_ALPHABET.find(chr(byte)) % _SYMBOLS for byte in ran
 # Marks each byte that can be part of a secret with a 1, so that long runs are found by a plain search.
 _MARK_KEY_BYTES = bytes(chr(byte) in _ALPHABET for byte in range(256))
 
-# A context lends this many made-up observations to the next longer one.
-_BACKOFF = 10.0
+# A context borrows this many observations from the next shorter one, and this many more for each of its own.
+_BORROWED, _BORROWED_EACH = 10.0, 0.3
 
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in FORMATS.items()}
 
@@ -172,7 +172,7 @@ def _random_key(seed: Column) -> Column:
     hexadecimal = F.sha2(seed.cast("string"), 384)
     base64 = F.base64(F.unhex(hexadecimal))
     base62, url_safe = F.translate(base64, "+/", ""), F.translate(base64, "+/", "-_")
-    encodings = F.array(hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62), F.lower(base62))
+    encodings = F.array(hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62))
     return F.left(_one_of(encodings, seed, "encoding"), _one_of(F.lit([16, 20, 32, 40]), seed, "length"))
 
 
@@ -185,7 +185,9 @@ def _transition_chances(trigrams: np.ndarray) -> np.ndarray:
     """The chance of each symbol after each two, smoothed towards that after one, and so on down to equal chances."""
     chances = 1 / _SYMBOLS
     for counts in (trigrams.sum(axis=(0, 1)), trigrams.sum(axis=0), trigrams):
-        chances = (counts + _BACKOFF * chances) / (counts.sum(axis=-1, keepdims=True) + _BACKOFF)
+        observed = counts.sum(axis=-1, keepdims=True)
+        borrowed = _BORROWED + _BORROWED_EACH * observed
+        chances = (counts + borrowed * chances) / (observed + borrowed)
     return chances
 
 
