@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SaltedRows
-from shoptrail.workspace import materialize, materialize_and_measure, ship_library
+from shoptrail.workspace import materialize, materialize_and_measure, release, ship_library
 
 # After this many steps the scores are stored and checked for having settled.
 _STEPS_PER_CHECK = 5
@@ -36,11 +36,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         return scores
     with SaltedRows(materialize(_links(nodes, edges, damping)), ["source"]).cached() as links:
         while True:
+            earlier = scores
             for _ in range(_STEPS_PER_CHECK):
                 scores = _step(links, scores, jump)
             scores, last_step = materialize_and_measure(
                 scores, before=F.sum("before"), after=F.sum(score), moved=F.sum(F.abs(score - F.col("before")))
             )
+            release(earlier)
             if last_step["moved"] < tolerance * last_step["after"]:
                 return scores.select("node", (score / last_step["after"]).alias("score"))
             # Any size of jump leads to the same shares, but soonest if it hands out just what a step loses.

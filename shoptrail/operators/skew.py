@@ -1,5 +1,6 @@
 """Per-key analyses that stay parallel when a single key, such as a guest account, holds most rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,69 +9,81 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import key_hash
 from shoptrail.session import HOT_KEY_PERCENT, HOT_KEY_ROWS, shuffle_partitions
+from shoptrail.workspace import materialize
 
 # Key sizes are estimated from about this many rows of the smallest key that can be hot, which is right to a seventh.
 _PROBE_ROWS = 50
 
+# A hot key is cut into this many pieces for each task that it would fill, since pieces may meet in one.
+_SALTS_PER_TASK = 4
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Apply `analyse(rows, hot)` to the ordinary and to the hot keys, and unite both results.
 
     The rows of ordinary keys arrive partitioned by `keys`, so all groupings and windows of the
-    analysis share that one shuffle. The rows of hot keys arrive as they are, with `hot` set, and the
-    analysis must cut their groups finer. One pass over the key columns runs at once to find them.
+    analysis share that one shuffle. The rows of hot keys arrive stored, with `hot` set, and the analysis
+    must cut their groups finer. A pass over the key columns finds them, and one more stores them.
     """
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
         return analyse(rows.repartition(*keys), False)
-    return analyse(rows.where(~is_hot).repartition(*keys), False).unionByName(analyse(rows.where(is_hot), True))
+    ordinary, hot = rows.where(~is_hot).repartition(*keys), materialize(rows.where(is_hot))
+    return analyse(ordinary, False).unionByName(analyse(hot, True))
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of keys that would fill a task alone; None if there are none.
-
-    The number of tasks bounds the number of such keys. Their sizes are estimated, which only decides
-    the way that a key's rows take: every row is processed, and either way gives the same result.
-    """
-    spark = rows.sparkSession
-    least_rows = HOT_KEY_ROWS.of(spark)
-    most_keys = shuffle_partitions(spark) * 100 // HOT_KEY_PERCENT.of(spark)
-    key, fraction, probed = key_hash(rows.schema, keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
-    large = sizes.observe(probed, F.sum("count").alias("rows")).where(F.col("count") >= least_rows * fraction)
-    largest = large.orderBy(F.desc("count")).take(most_keys)
-    hot = [value for value, count in largest if count * most_keys > probed.get["rows"]]
-    return key.isin(hot) if hot else None
+    """A condition that holds for all rows of keys that would fill a task alone; None if there are none."""
+    shares = _hot_shares(rows, keys)
+    return key_hash(rows.schema, keys).isin(*shares) if shares else None
 
 
 class SaltedRows:
     """Rows with possibly hot keys, ready to be joined with tables that have few rows per key.
 
-    The rows of a hot key get a salt that spreads them over all tasks, and the other table's rows of
-    that key are repeated for every salt. Without hot keys this is a plain join.
+    The rows of a hot key get a salt that spreads them over as many tasks as their share calls for, and
+    the other table's rows of that key are repeated for every salt. Without hot keys this is a plain join.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._is_hot = hot_key_condition(rows, keys)
-        self._salts = shuffle_partitions(rows.sparkSession)
-        self._rows, self._on = rows, list(keys)
-        if self._is_hot is not None:
-            salt = F.when(self._is_hot, F.pmod(F.hash(*rows.columns), F.lit(self._salts))).otherwise(0)
-            self._rows, self._on = rows.withColumn("_salt", salt), [*keys, "_salt"]
+        self._tasks, shares = shuffle_partitions(rows.sparkSession), _hot_shares(rows, keys)
+        self._rows, self._on, self._salts = rows, list(keys), None
+        if shares:
+            # As powers of two, the numbers of salts make a few sets of keys to look a row up in.
+            powers = {key: math.ceil(math.log2(share * self._tasks * _SALTS_PER_TASK)) for key, share in shares.items()}
+            groups = {power: [key for key in powers if powers[key] == power] for power in set(powers.values())}
+            salts = (F.when(key_hash(rows.schema, keys).isin(hot), 2 ** max(power, 1)) for power, hot in groups.items())
+            self._salts, self._on = F.coalesce(*salts, F.lit(1)), [*keys, "_salt"]
+            self._rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join `other` on the keys; `how` is 'inner' or one of the left joins."""
-        if self._is_hot is not None:
-            last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-            other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        if self._salts is not None:
+            other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return self._rows.join(other, self._on, how).drop("_salt")
 
     @contextmanager
     def cached(self) -> Iterator["SaltedRows"]:
         """Keep the rows partitioned and sorted by key, so that repeated joins move only the other table."""
-        self._rows = self._rows.repartition(self._salts, *self._on).sortWithinPartitions(*self._on).persist()
+        self._rows = self._rows.repartition(self._tasks, *self._on).sortWithinPartitions(*self._on).persist()
         try:
             self._rows.count()
             yield self
         finally:
             self._rows.unpersist()
+
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The `key_hash` of each hot key, with its share of the rows.
+
+    The number of tasks bounds the number of such keys. Their sizes are estimated, which only decides
+    the way that a key's rows take: every row is processed, and either way gives the same result.
+    """
+    spark = rows.sparkSession
+    least_rows = HOT_KEY_ROWS.of(spark)
+    most_keys = shuffle_partitions(spark) * 100 // HOT_KEY_PERCENT.of(spark)
+    key, fraction, probed = key_hash(rows.schema, keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    large = sizes.observe(probed, F.sum("count").alias("rows")).where(F.col("count") >= least_rows * fraction)
+    largest = large.orderBy(F.desc("count")).take(most_keys)
+    return {value: count / probed.get["rows"] for value, count in largest if count * most_keys > probed.get["rows"]}

@@ -47,13 +47,17 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.shoptrail.hotKeyRows", 20_000)
 HOT_KEY_PERCENT = Limit("spark.shoptrail.hotKeyPercentOfTask", 100)
 
-# A basket with more items than this is wide: it may be set aside, and is otherwise paired in tiles of this size.
+# A basket with more items than this is paired in tiles of this size.
 WIDE_BASKET_ITEMS = Limit("spark.shoptrail.wideBasketItems", 500)
 
 # The most rows, of two numbers each, in a broadcast filter of keys. It still stops nine in ten other keys when it
 # holds ten keys for each row.
 KEY_FILTER_WORDS = Limit("spark.shoptrail.keyFilterWords", 1_000_000)
 
+# The files of one batch of a stream hold at most this many bytes, unless a single one is larger. That is about ten
+# million messages, so a batch's keys never fill the filter above.
+BATCH_BYTES = Limit("spark.shoptrail.batchBytes", 128 << 20)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same once they are spelt out in full."""
+    first, second = (system.makeQualified(location) for system, location in (_locate(spark, p) for p in (path, other)))
+    return first.equals(second)
+
+
 def create_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Unless `folder` exists, have `write` fill a hidden one beside it and then give that its name.
 
@@ -37,6 +44,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths for 0, 1, 2 and so on exist, given that there are no gaps. It takes log n lookups."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not is_missing(beyond - 1):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2, beyond - 1, key=is_missing)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 file that appears whole or not at all, unless there is one of that name."""
+    create_once(spark, path, lambda draft: write_text(spark, draft, text))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file, over an earlier file of that name."""
     write_bytes(spark, path, text.encode())
@@ -58,10 +95,11 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed, with its content, when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that is removed, with its content, when the application ends or the result is called."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True)

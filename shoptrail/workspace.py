@@ -4,8 +4,9 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,7 @@ from shoptrail.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _contexts_with_library: WeakSet = WeakSet()
+_scratch_removers: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +37,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for intermediate data, which lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/shoptrail-scratch-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/data"
+    return _scratch(spark)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,9 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the real size.
     """
-    path = scratch_path(rows.sparkSession)
+    path, remove = _scratch(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free the space of those `tables` that came from `materialize`. Nothing may read them afterwards."""
+    for table in tables:
+        if table in _scratch_removers:
+            _scratch_removers.pop(table)()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -73,3 +82,8 @@ def ship_library(spark: SparkSession) -> None:
     filesystem.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _contexts_with_library.add(spark.sparkContext)
+
+
+def _scratch(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    folder = f"{shared_folder(spark)}/shoptrail-scratch-{uuid.uuid4().hex}"
+    return f"{folder}/data", filesystem.make_temporary_folder(spark, folder)
