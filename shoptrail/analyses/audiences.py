@@ -1,72 +1,22 @@
 """Items that are clicked by largely the same users."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, is_action
-from shoptrail.operators.pairs import meetings
-from shoptrail.operators.skew import SaltedRows
+from shoptrail.operators.overlap import overlapping_pairs
+from shoptrail.operators.pairs import with_support
 from shoptrail.schema import CLICK
 from shoptrail.workspace import materialize
 
-# With 32 bands of three MinHash values, 98 in 100 pairs of similarity 0.5 meet in some band.
-_BANDS = 32
-_HASHES_PER_BAND = 3
-
-# The low bits of a MinHash value tell which user it came from.
-_USER_BITS = 0xFFFF
-
 
-def similar_items(events: DataFrame, min_jaccard: float = 0.5, min_audience: int = 5) -> DataFrame:
+def similar_items(events: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_audience: int = 5) -> DataFrame:
     """Pairs of items whose audiences, of `min_audience` users or more, have at least `min_jaccard` in common.
 
-    MinHash bands propose the pairs and their audiences are then compared exactly, so every reported
-    similarity is true, and a few pairs near the threshold may be missing; more below one of 0.5.
+    Items meet only through their choosiest users, never through guests or crawlers, yet no pair is missed.
     """
-    if min_audience < _HASHES_PER_BAND:
-        raise ValueError(f"min_audience must be at least {_HASHES_PER_BAND}")
     clicks = events.where(is_action(CLICK) & has("user_id", "item_id"))
-    audiences = materialize(clicks.select("item_id", "user_id").distinct())
-    size_a, size_b = F.col("support_a"), F.col("support_b")
-    candidates = materialize(
-        meetings(materialize(_band_members(audiences, min_audience)), needed=F.lit(1))
-        .where(F.least(size_a, size_b) >= min_jaccard * F.greatest(size_a, size_b))
-        .select("item_a", "item_b", (size_a + size_b).alias("sizes"))
-        .distinct()
-    )
-    shared = F.count("*")
-    return (
-        SaltedRows(audiences.withColumnRenamed("item_id", "item_a"), ["item_a"])
-        .join(candidates)
-        .join(audiences.withColumnRenamed("item_id", "item_b"), ["item_b", "user_id"], "left_semi")
-        .groupBy("item_a", "item_b")
-        .agg((shared / (F.max("sizes") - shared)).alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-    )
-
-
-def _band_members(audiences: DataFrame, min_audience: int) -> DataFrame:
-    """Each item with the size of its audience and, as its baskets, the buckets of its MinHash bands.
-
-    A band whose values all come from one user says only that this user clicked the item. It gets no
-    bucket, since that would gather everything a guest account or a crawler has seen.
-    """
-    bands = [[f"hash_{band}_{row}" for row in range(_HASHES_PER_BAND)] for band in range(_BANDS)]
-    minima = [
-        F.expr(f"min(xxhash64(user ^ {seed}) & ~{_USER_BITS} | user & {_USER_BITS}) AS {name}")
-        for seed, name in enumerate(name for band in bands for name in band)
-    ]
-    signatures = (
-        audiences.select("item_id", F.xxhash64("user_id").alias("user"))
-        .groupBy("item_id")
-        .agg(F.count("*").alias("support"), *minima)
-        .where(F.col("support") >= min_audience)
-    )
-
-    def bucket(band: list[str]) -> str:
-        first, *others = (f"{name} & {_USER_BITS}" for name in band)
-        one_user = " AND ".join(f"{first} = {other}" for other in others)
-        return f"IF({one_user}, NULL, xxhash64({', '.join(band)}))"
-
-    buckets = F.explode(F.array(*(F.expr(bucket(band)) for band in bands)))
-    return signatures.select("item_id", "support", buckets.alias("basket")).where(has("basket"))
+    audiences = materialize(clicks.select(F.col("user_id").alias("basket"), "item_id").distinct())
+    return overlapping_pairs(with_support(audiences, min_audience), min_jaccard)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import event_day
 from shoptrail.functions.events import has, is_action
 from shoptrail.operators.graphs import connected_components
+from shoptrail.operators.overlap import overlapping_pairs
 from shoptrail.operators.pairs import count_shared, meetings, shared_baskets, with_support
 from shoptrail.schema import BUY
-from shoptrail.workspace import materialize, materialize_and_measure
+from shoptrail.workspace import materialize, materialize_and_measure, release
 
 
 def items_bought_together(events: DataFrame, min_buyers: int = 3) -> DataFrame:
     """The pairs of items with at least `min_buyers` buyers in common, with confidence and lift."""
     purchases = _purchases(events, F.col("user_id"))
-    pairs = count_shared(meetings(with_support(purchases, min_buyers), F.lit(min_buyers)))
+    pairs = count_shared(meetings(with_support(purchases, min_buyers), min_buyers))
     shared, buyers_a, buyers_b = F.col("shared"), F.col("support_a"), F.col("support_b")
     return pairs.where(shared >= min_buyers).select(
         "item_a",
@@ -36,15 +37,7 @@ def co_purchase_groups(events: DataFrame, min_buyers: int = 2, min_overlap: Frac
     those who bought either. A family is all items that chains of links connect.
     """
     purchases = _purchases(events, F.col("user_id"))
-    shared, buyers_a, buyers_b = F.col("shared"), F.col("support_a"), F.col("support_b")
-
-    def overlaps(part: Column, whole: Column) -> Column:
-        return part * min_overlap.denominator >= whole * min_overlap.numerator
-
-    needed = F.greatest(F.lit(min_buyers), F.ceil(F.col("support") * min_overlap.numerator / min_overlap.denominator))
-    comparable = overlaps(F.least(buyers_a, buyers_b), F.greatest(buyers_a, buyers_b))
-    pairs = count_shared(meetings(with_support(purchases, min_buyers), needed).where(comparable))
-    links = pairs.where((shared >= min_buyers) & overlaps(shared, buyers_a + buyers_b - shared))
+    links = overlapping_pairs(with_support(purchases, min_buyers), min_overlap, min_buyers)
     families = connected_components(links.select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     return (
         purchases.select("item_id")
@@ -68,7 +61,8 @@ def frequent_baskets(events: DataFrame, min_baskets: int = 3, max_items: int = 4
     members = with_support(purchases, min_baskets).withColumn("prefix", F.array().cast("array<string>"))
     levels = []
     for size in range(2, max_items + 1):
-        met = meetings(members, F.lit(min_baskets), ["prefix"])
+        met = meetings(members, min_baskets, ["prefix"])
+        met = met if size == max_items else materialize(met)
         frequent, measured = materialize_and_measure(
             count_shared(met, ["prefix"]).where(F.col("shared") >= min_baskets), sets=F.count("*")
         )
@@ -83,6 +77,7 @@ def frequent_baskets(events: DataFrame, min_baskets: int = 3, max_items: int = 4
                 F.col("shared").alias("support"),
             )
         )
+        release(met)
     return reduce(DataFrame.unionByName, levels).select(
         F.concat("prefix", F.array("item_a", "item_b")).alias("item_ids"),
         F.col("shared").alias("basket_count"),

@@ -3,56 +3,28 @@
 What a state's chances leave short of 1 is its chance of ending without reaching the goal.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import sums
-from shoptrail.workspace import materialize_and_measure
+from shoptrail.workspace import materialize, materialize_and_measure, release
 
-# Up to this many states and transitions the chain is a matrix of at most 72 MB, and is inverted directly.
-DENSE_STATES = 3000
-_DENSE_TRANSITIONS = 1_000_000
+# The walks through one state are joined in this many tiles each way, so that a hub's are spread over its square.
+_TILES = 8
 
 
-def absorption(chain: DataFrame, dense_states: int = DENSE_STATES, tolerance: float = 1e-9) -> DataFrame:
-    """For a walk that starts in each `state`: its `goal_chance` and its expected `visits` to that state."""
-    chain, measured = materialize_and_measure(chain, transitions=F.count("*"))
-    states = chain.select(F.explode(F.array("source", "target")).alias("state")).dropna().distinct()
-    if measured["transitions"] <= _DENSE_TRANSITIONS:
-        names = [row.state for row in states.limit(dense_states + 1).collect()]
-        if len(names) <= dense_states:
-            return _invert(chain, names)
-    return _square_repeatedly(chain, states, tolerance)
+def absorption(chain: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """For a walk that starts in each `state`: its `goal_chance` and its expected `visits` to that state.
 
-
-def _invert(chain: DataFrame, states: list[str]) -> DataFrame:
-    size = len(states)
-    places = {state: place for place, state in enumerate([*states, None])}
-    chances = np.zeros((size, size + 1))
-    for source, target, chance in chain.select("source", "target", "chance").collect():
-        chances[places[source], places[target]] = chance
-    visits = np.linalg.inv(np.eye(size) - chances[:, :size])
-    outcomes = {"goal_chance": visits @ chances[:, size], "visits": visits.diagonal()}
-    return chain.sparkSession.createDataFrame(pa.table({"state": pa.array(states, pa.string())} | outcomes))
-
-
-def _square_repeatedly(chain: DataFrame, states: DataFrame, tolerance: float) -> DataFrame:
-    """Sum the chain's powers with joins; each pass doubles the number of steps that are covered.
-
-    `chance` is that of standing at the target after exactly that many steps, `arrivals` the expected
-    number of arrivals there within them.
+    The chain's powers are summed by joins over the pairs of states that walks connect. Each pass doubles
+    the number of steps that are covered, until the chances of all longer walks add up to `tolerance`.
     """
-    walks, unfinished = chain.withColumn("arrivals", F.col("chance")), 1.0
+    walks, unfinished = materialize(chain.withColumn("arrivals", F.col("chance"))), 1.0
+    states = materialize(walks.select(F.explode(F.array("source", "target")).alias("state")).dropna().distinct())
     while unfinished > tolerance:
-        first_half = walks.select("source", F.col("target").alias("via"), F.col("chance").alias("weight"))
-        longer = first_half.join(walks.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", *((F.col("weight") * F.col(name)).alias(name) for name in ("chance", "arrivals"))
-        )
-        doubled = longer.unionByName(walks.withColumn("chance", F.lit(0.0))).groupBy("source", "target")
-        walks, measured = materialize_and_measure(doubled.agg(*sums("chance", "arrivals")), left=F.sum("chance"))
-        unfinished = measured["left"]
+        longer, measured = materialize_and_measure(_doubled(walks), left=F.sum("chance"))
+        release(walks)
+        walks, unfinished = longer, measured["left"] or 0.0
 
     def arrivals_at(target):
         return F.sum(F.when(F.col("target").eqNullSafe(target), F.col("arrivals")).otherwise(0.0))
@@ -61,3 +33,19 @@ def _square_repeatedly(chain: DataFrame, states: DataFrame, tolerance: float) ->
         arrivals_at(None).alias("goal_chance"), (arrivals_at(F.col("source")) + 1).alias("visits")
     )
     return states.join(outcomes, "state", "left").fillna({"goal_chance": 0.0, "visits": 1.0})
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """`chance` is that of standing at the target after exactly so many steps, `arrivals` those expected within them."""
+
+    def tiled(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(end), F.lit(_TILES)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1))))
+
+    under_way = walks.where(F.col("chance") > 0)
+    first = under_way.select("source", F.col("target").alias("via"), F.col("chance").alias("weight"))
+    second = tiled(walks.withColumnRenamed("source", "via"), "target", "column", "row")
+    longer = tiled(first, "source", "row", "column").join(second, ["via", "row", "column"])
+    weighted = [(F.col("weight") * F.col(name)).alias(name) for name in ("chance", "arrivals")]
+    both = longer.select("source", "target", *weighted).unionByName(walks.withColumn("chance", F.lit(0.0)))
+    return both.groupBy("source", "target").agg(*sums("chance", "arrivals"))

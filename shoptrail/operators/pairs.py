@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.session import WIDE_BASKET_ITEMS, shuffle_partitions
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, release
 
 # The length of an item's list. Any further wide baskets of the item are paired like ordinary ones.
-_MOST_SET_ASIDE = 32
+MOST_SET_ASIDE = 32
 
 
 def with_support(memberships: DataFrame, at_least: int) -> DataFrame:
@@ -30,41 +30,45 @@ def with_support(memberships: DataFrame, at_least: int) -> DataFrame:
     return materialize(SaltedRows(memberships, ["item_id"]).join(supports.where(F.col("support") >= at_least)))
 
 
-def meetings(members: DataFrame, needed: Column, scope: Sequence[str] = ()) -> DataFrame:
+def meetings(members: DataFrame, needed: int, scope: Sequence[str] = ()) -> DataFrame:
     """Rows (basket, item_a < item_b) that cover every pair with `needed` shared baskets.
 
-    `needed` may depend on an item's support. `set_aside` lists the pair's shared baskets that have
-    no row of their own.
+    `set_aside` lists the pair's shared baskets that have no row of their own.
     """
-    basket = [*scope, "basket"]
-    marked = _mark_wide_baskets(members, needed, scope)
-    is_aside = F.array_contains("set_aside", F.col("basket"))
-    item = F.struct("item_id", "support", "set_aside", is_aside.alias("is_aside"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    own_tile = F.pmod(F.xxhash64("item_id"), F.col("tiles"))
-    seekers = marked.where(~is_aside).select(*basket, item.alias("one"), every_tile.alias("tile"))
-    partners = marked.select(*basket, item.alias("other"), own_tile.alias("tile"))
+    marked = with_widest_baskets(members, scope, min(needed - 1, MOST_SET_ASIDE))
+    is_aside = F.array_contains("widest", F.col("basket"))
+    items = marked.withColumn("item", F.struct("item_id", "support", "widest", is_aside.alias("is_aside")))
     in_order = F.col("one.item_id") < F.col("other.item_id")
 
     def side(field: str, is_one: Column) -> Column:
         return F.when(is_one, F.col("one")[field]).otherwise(F.col("other")[field])
 
-    # The output is far larger than the input, so the tasks must not be merged by their input size.
     return (
-        seekers.repartition(shuffle_partitions(members.sparkSession), *basket, "tile")
-        .join(partners, [*basket, "tile"])
+        pair_in_tiles(items.where(~is_aside), items, scope)
         .where(in_order | F.col("other.is_aside"))
         .select(
-            *basket,
+            *scope,
+            "basket",
             side("item_id", in_order).alias("item_a"),
             side("item_id", ~in_order).alias("item_b"),
             side("support", in_order).alias("support_a"),
             side("support", ~in_order).alias("support_b"),
-            F.array_intersect("one.set_aside", "other.set_aside").alias("set_aside"),
+            F.array_intersect("one.widest", "other.widest").alias("set_aside"),
         )
     )
 
 
+def pair_in_tiles(seekers: DataFrame, partners: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each `item` of `seekers` as `one` with each of `partners` in its basket as `other`, tile by tile."""
+    basket = [*scope, "basket"]
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    own_tile = F.pmod(F.xxhash64("item.item_id"), F.col("tiles"))
+    ones = seekers.select(*basket, F.col("item").alias("one"), every_tile.alias("tile"))
+    others = partners.select(*basket, F.col("item").alias("other"), own_tile.alias("tile"))
+    # The output is far larger than the input, so the tasks must not be merged by their input size.
+    return ones.repartition(shuffle_partitions(seekers.sparkSession), *basket, "tile").join(others, [*basket, "tile"])
+
+
 def count_shared(met: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """From `meetings`, one row per pair with both supports and its exact number of `shared` baskets."""
     pairs = met.groupBy(*scope, "item_a", "item_b", "support_a", "support_b")
@@ -79,20 +83,15 @@ def shared_baskets(met: DataFrame, pairs: DataFrame, scope: Sequence[str] = ())
     return wanted.select(*pair, "shared", "basket").union(set_aside)
 
 
-def _mark_wide_baskets(members: DataFrame, needed: Column, scope: Sequence[str]) -> DataFrame:
-    """Add the number of `tiles` of each member's basket, and the baskets that its item has `set_aside`."""
-    tile_size = WIDE_BASKET_ITEMS.of(members.sparkSession)
+def with_widest_baskets(members: DataFrame, scope: Sequence[str] = (), most: int = MOST_SET_ASIDE) -> DataFrame:
+    """Add the number of `tiles` of each member's basket, and its item's `most` `widest` baskets, widest first."""
     basket, item = [*scope, "basket"], [*scope, "item_id"]
-    no_baskets = F.array().cast(f"array<{members.schema['basket'].dataType.simpleString()}>")
-    wide = members.groupBy(*basket).agg(F.count("*").alias("width")).where(F.col("width") > tile_size)
-    if wide.isEmpty():
-        return members.withColumns({"tiles": F.lit(1), "set_aside": no_baskets})
-
-    sized = materialize(SaltedRows(members, basket).join(wide, "left"))
-    widest = top_per_group(sized.where(F.col("width").isNotNull()), item, [F.desc("width"), "basket"], _MOST_SET_ASIDE)
-    lists = widest.where(F.col("rank") < needed).groupBy(*item).agg(F.collect_list("basket").alias("set_aside"))
-    marks = {
-        "tiles": F.coalesce(F.ceil(F.col("width") / tile_size), F.lit(1)),
-        "set_aside": F.coalesce("set_aside", no_baskets),
-    }
-    return materialize(SaltedRows(sized, item).join(lists, "left").withColumns(marks).drop("width"))
+    widths = members.groupBy(*basket).agg(F.count("*").alias("width"))
+    sized = materialize(SaltedRows(members, basket).join(widths))
+    widest = top_per_group(sized, item, [F.desc("width"), "basket"], max(most, 1))
+    in_order = F.slice(F.sort_array(F.collect_list(F.struct("rank", "basket")))["basket"], 1, most)
+    listed = SaltedRows(sized, item).join(widest.groupBy(*item).agg(in_order.alias("widest")))
+    tiles = F.ceil(F.col("width") / WIDE_BASKET_ITEMS.of(members.sparkSession))
+    marked = materialize(listed.withColumn("tiles", tiles).drop("width"))
+    release(sized)
+    return marked

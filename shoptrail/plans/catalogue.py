@@ -77,5 +77,5 @@ def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of items that share at least half of their audience, by MinHash."""
+    """Find the pairs of items that share at least half of their audience, without comparing all pairs."""
     return audiences.similar_items(user_behavior(spark, data_dir))

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import graphs, markov, pairs
+from shoptrail.operators import graphs, markov, overlap, pairs
 from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
@@ -110,7 +111,7 @@ def test_pairs_keep_every_shared_basket(spark, dice, both_ways, needed):
     for basket, items in baskets.items():
         for first, second in combinations(sorted(items), 2):
             holders[f"i{first:03}", f"i{second:03}"].append(basket)
-    met = pairs.meetings(members_of(spark, baskets, needed), F.lit(needed))
+    met = pairs.meetings(members_of(spark, baskets, needed), needed)
     frequent = pairs.count_shared(met).where(F.col("shared") >= needed)
     expected = [(*pair, len(held), basket) for pair, held in holders.items() if len(held) >= needed for basket in held]
     assert_same_rows(pairs.shared_baskets(met, frequent).collect(), expected)
@@ -118,7 +119,7 @@ def test_pairs_keep_every_shared_basket(spark, dice, both_ways, needed):
 
 def test_baskets_that_hold_everything_are_counted_but_never_paired_off(spark):
     baskets = {"guest": range(5000), "reseller": range(5000), "person": [1, 2]}
-    met = pairs.meetings(members_of(spark, baskets, 1), F.lit(3))
+    met = pairs.meetings(members_of(spark, baskets, 1), 3)
     assert met.count() == 1
     assert rows_of(pairs.count_shared(met)) == [("i001", "i002", 3, 3, 3)]
 
@@ -136,9 +137,32 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, dice, configure, bo
     assert_same_rows(result.collect(), [(node, min(nodes), len(nodes)) for nodes in components for node in nodes])
 
 
-@pytest.mark.parametrize("dense_states", [1000, 1])
-def test_absorption_is_the_same_with_and_without_a_matrix(spark, dense_states):
+def test_absorption_of_a_chain_with_a_loop_and_a_dead_end(spark):
     rows = [("a", "a", 0.5), ("a", "b", 0.25), ("a", "dead end", 0.25), ("b", "a", 0.5), ("b", None, 0.5)]
     chain = spark.createDataFrame(rows, "source string, target string, chance double")
     expected = [("a", 1 / 3, 8 / 3), ("b", 2 / 3, 4 / 3), ("dead end", 0.0, 1.0)]
-    assert_same_rows(markov.absorption(chain, dense_states).collect(), expected, tolerance=1e-7)
+    assert_same_rows(markov.absorption(chain).collect(), expected, tolerance=1e-7)
+
+
+def test_absorption_of_a_sparse_chain_with_a_hub_is_that_of_the_inverted_matrix(spark, dice):
+    chances = np.zeros((40, 41))
+    for source in range(40):
+        targets = {0, *dice.sample(range(41), 3 if source else 41)}
+        chances[source, list(targets)] = 0.8 / len(targets)
+    rows = [(str(a), None if b == 40 else str(b), float(chances[a, b])) for a, b in zip(*chances.nonzero())]
+    visits = np.linalg.inv(np.eye(40) - chances[:, :40])
+    expected = zip(map(str, range(40)), (visits @ chances[:, 40]).tolist(), visits.diagonal().tolist())
+    chain = spark.createDataFrame(rows, "source string, target string, chance double")
+    assert_same_rows(markov.absorption(chain).collect(), expected, tolerance=1e-7)
+
+
+@pytest.mark.parametrize(("min_jaccard", "min_shared"), [(Fraction(1, 2), 1), (Fraction(1, 5), 2)])
+def test_twice_the_items_give_twice_the_candidates_though_three_accounts_touch_all(spark, min_jaccard, min_shared):
+    def candidates(items):
+        place, item = F.col("id") % 15, F.floor(F.col("id") / 15)
+        user = F.when(place < 3, -1 - place).otherwise(15 * F.pmod(F.hash("id"), F.lit(items // 8)) + place)
+        members = spark.range(15 * items).select(user, item, F.lit(15)).toDF("basket", "item_id", "support")
+        marked = pairs.with_widest_baskets(members)
+        return pairs.pair_in_tiles(*overlap.prefixes(marked, min_jaccard, min_shared)).count()
+
+    assert candidates(4000) == pytest.approx(2 * candidates(2000), rel=0.1)
