@@ -73,9 +73,29 @@ def favourite_conversion(events: DataFrame, within: int = WEEK) -> DataFrame:
 
 
 def item_refund_rates(events: DataFrame, within: int = 2 * WEEK) -> DataFrame:
-    """Per item, its distinct purchases and the share that a refund to the buyer follows `within` seconds."""
-    bought = follow_ups(events, BUY, REFUND, within)
-    return _followed_per_item(bought).toDF("item_id", "purchases", "refunded", "refund_rate")
+    """Per item, its distinct purchases and the share that are refunded `within` seconds.
+
+    Each distinct refund settles one purchase at most: the buyer's latest of that item that is still
+    unsettled. Purchases and refunds thus pair like brackets, each refund with the last event at its depth.
+    """
+
+    def settle(rows: DataFrame, hot: bool) -> DataFrame:
+        order, is_refund, time = ["timestamp", "is_refund"], F.col("is_refund"), F.col("timestamp")
+        change = {"depth": F.when(is_refund, -1).otherwise(1)}
+        nested = look_back(rows.distinct(), PATH, order, sums=change, slice_by=time_slice(hot))
+        nested = nested.withColumn("depth", F.col("depth") - is_refund.cast("int"))
+        purchase = {"bought_at": F.when(~is_refund, time)}
+        paired = look_back(nested, [*PATH, "depth"], order, lasts=purchase, slice_by=time_slice(hot))
+        return paired.select("item_id", is_refund, (is_refund & (time - F.col("bought_at") <= within)).alias("settles"))
+
+    taken = events.where(is_action(BUY, REFUND) & has(*PATH, "timestamp"))
+    return (
+        per_key(taken.select(*PATH, "timestamp", is_action(REFUND).alias("is_refund")), PATH, settle)
+        .groupBy("item_id")
+        .agg(F.count_if(~F.col("is_refund")).alias("purchases"), F.count_if("settles").alias("refunded"))
+        .where(F.col("purchases") > 0)
+        .withColumn("refund_rate", percent("refunded", "purchases"))
+    )
 
 
 def last_click_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
