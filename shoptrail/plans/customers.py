@@ -18,6 +18,11 @@ def daily_visit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.daily_visit_quality(user_behavior(spark, data_dir))
 
 
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each hour's peak and mean number of visits in progress, to schedule customer service."""
+    return sessions.concurrent_visits(user_behavior(spark, data_dir))
+
+
 def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one profile per user with activity, loyalty, purchases and favourite category."""
     profiles = users.user_profiles(user_behavior(spark, data_dir))
