@@ -2,37 +2,49 @@
 
 Both are written in one pass, under `ingested` in the chosen folder. `table=accepted` holds typed rows,
 partitioned by date. `table=quarantine` holds all other lines with their text and status. Every row
-keeps its file and line number.
+keeps its file, its line number and a hash of its text, by which a later load knows it: loads add up,
+and no line is stored twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.schema import BEHAVIOR_COLUMNS
-from shoptrail.sources import access_logs, behavior_csv
-from shoptrail.sources.results import publish_table
+from shoptrail.sources import access_logs, behavior_csv, filesystem
+from shoptrail.sources.text_files import LINE_IDENTITY, of_same_files, unseen_lines, with_line_hash
 
 
-def ingest_behavior_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store the valid CSV lines as events by event_date; return every line's id, status and stored columns."""
-    return _ingest(lines, behavior_csv.validate_lines(lines), BEHAVIOR_COLUMNS, "event_date", folder)
+def ingest_behavior_lines(lines: DataFrame, folder: str, columns: Sequence[str] = BEHAVIOR_COLUMNS) -> DataFrame:
+    """Store the valid CSV lines, whose fields are `columns`, by event_date; return each line's id, status and event."""
+    validate = partial(behavior_csv.validate_lines, layout=behavior_csv.layout_of(columns))
+    return _ingest(lines, validate, BEHAVIOR_COLUMNS, "event_date", folder)
 
 
 def ingest_access_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store the valid log lines as requests by request_date; return every line's id, status and stored columns."""
-    return _ingest(lines, access_logs.validate_lines(lines), access_logs.REQUEST_COLUMNS, "request_date", folder)
+    return _ingest(lines, access_logs.validate_lines, access_logs.REQUEST_COLUMNS, "request_date", folder)
 
 
-def _ingest(lines: DataFrame, validated: DataFrame, columns: Sequence[str], date: str, folder: str) -> DataFrame:
-    """Replace both tables, so that a rerun adds nothing, and see that no line is lost."""
-    is_ok = F.col("status") == "ok"
-    routed = validated.withColumns(
-        {"table": F.when(is_ok, "accepted").otherwise("quarantine"), "line": F.when(~is_ok, F.col("line"))}
-    )
-    stored = publish_table(routed, f"{folder}/ingested", ["table", date])
+def _ingest(
+    lines: DataFrame, validate: Callable[[DataFrame], DataFrame], columns: Sequence[str], date: str, folder: str
+) -> DataFrame:
+    """Add the lines that neither table holds yet, and see that no line is lost."""
+    spark, path, is_ok = lines.sparkSession, f"{folder}/ingested", F.col("status") == "ok"
+    lines, is_first_load = with_line_hash(lines), not filesystem.exists(spark, path)
+    routes = {"table": F.when(is_ok, "accepted").otherwise("quarantine"), "line": F.when(~is_ok, F.col("line"))}
+    reader = spark.read.schema(validate(lines).withColumns(routes).schema)
+
+    new = lines if is_first_load else unseen_lines(lines, reader.parquet(path))
+    routed = validate(new).withColumns(routes).hint("rebalance", "table", date)
+    routed.write.mode("append").partitionBy("table", date).parquet(path)
+
+    stored = reader.parquet(path)
+    if not is_first_load:
+        stored = of_same_files(stored, lines).drop("line_id").join(lines.drop("line"), LINE_IDENTITY)
     lines_read, lines_stored = lines.count(), stored.count()
     if lines_read != lines_stored:
-        raise RuntimeError(f"read {lines_read} lines, but {folder} holds {lines_stored}")
+        raise RuntimeError(f"read {lines_read} lines, but {folder} holds {lines_stored} of them")
     return stored.select("line_id", "status", *columns, date)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import log_fields
 from shoptrail.functions.clock import DAY
 from shoptrail.functions.evaluation import once
+from shoptrail.sources.inbox import arriving_files
 
 FIELD_COUNT = 5
 REQUEST_COLUMNS = ("request_time", "url", "traffic", "ip", "video_id")
@@ -18,8 +19,7 @@ def read_access_logs(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_access_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The requests of `read_access_logs` as a stream of the files that land under `path`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return parse_requests(reader.schema("line string").option("recursiveFileLookup", True).text(path))
+    return parse_requests(arriving_files(spark, files_per_batch).schema("line string").text(path))
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.functions import csv_fields
 from shoptrail.functions.clock import event_date
@@ -12,6 +11,7 @@ from shoptrail.functions.evaluation import once
 from shoptrail.functions.events import has, is_action
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.schema import BEHAVIOR_COLUMNS, FUNNEL_STEPS
+from shoptrail.sources.inbox import arriving_files
 from shoptrail.workspace import materialize
 
 
@@ -23,25 +23,28 @@ def read_behavior_csv(
     No line stops the load: blank lines are skipped, extra fields ignored, and empty, missing or
     unreadable values become null. Header lines are data unless `drop_headers` is set.
     """
-    return _load(spark.read, path, columns, drop_headers)
+    return _parse(spark.read.schema("line string").text(path, recursiveFileLookup=True), columns, drop_headers)
 
 
-def stream_behavior_csv(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_behavior_csv(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, columns: Sequence[str] = BEHAVIOR_COLUMNS
+) -> DataFrame:
     """The events of `read_behavior_csv` as a stream of the files that land under `path`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _load(reader, path, BEHAVIOR_COLUMNS, drop_headers=False)
+    return _parse(arriving_files(spark, files_per_batch).schema("line string").text(path), columns, drop_headers=False)
 
 
-def _load(
-    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str], drop_headers: bool
-) -> DataFrame:
+def layout_of(columns: Sequence[str] = BEHAVIOR_COLUMNS) -> Column:
+    """A layout: for each of the event's columns, its place among fields that stand in the order of `columns`."""
     if sorted(columns) != sorted(BEHAVIOR_COLUMNS):
         raise ValueError(f"columns must be {', '.join(BEHAVIOR_COLUMNS)} in some order, not {', '.join(columns)}")
-    schema = ", ".join(f"{name} string" for name in columns)
-    rows = reader.schema(schema).options(recursiveFileLookup=True, **csv_fields.EXPORT_DIALECT).csv(path)
-    if drop_headers:
-        rows = rows.where(~F.sort_array(F.array(*columns)).eqNullSafe(F.lit(sorted(columns))))
-    return rows.withColumn("timestamp", csv_fields.parse_integer(F.col("timestamp"))).select(*BEHAVIOR_COLUMNS)
+    return F.lit([columns.index(name) for name in BEHAVIOR_COLUMNS])
+
+
+def header_layout(line: Column) -> Column:
+    """The layout that `line` gives if it is a header, and otherwise null."""
+    fields = F.split(F.replace(line, F.lit('"')), ",")
+    layout = F.array(*(F.array_position(fields, name).cast("int") - 1 for name in BEHAVIOR_COLUMNS))
+    return F.when(csv_fields.is_header(line, fields), layout)
 
 
 def align_by_header(lines: DataFrame) -> DataFrame:
@@ -51,24 +54,20 @@ def align_by_header(lines: DataFrame) -> DataFrame:
     lines are dropped. Only files with an unusual order have a row on the other side of the join.
     """
     line, fields = F.col("line"), F.col("fields")
-    split, is_header = once(csv_fields.split_fields(line)), csv_fields.is_header(line, fields)
-    first_lines = lines.where(F.col("line_no") == 1).withColumn("fields", split)
-    unusual = first_lines.where(is_header & (fields != F.lit(list(BEHAVIOR_COLUMNS))))
-    layout = F.array(*(F.array_position(fields, name).cast("int") - 1 for name in BEHAVIOR_COLUMNS))
-    layouts = materialize(unusual.groupBy("file_name").agg(F.min_by(layout, "line_id").alias("layout")))
-
-    places = [F.coalesce(F.get("layout", usual), F.lit(usual)) for usual in range(len(BEHAVIOR_COLUMNS))]
+    first_lines = lines.where(F.col("line_no") == 1).withColumn("layout", header_layout(line))
+    unusual = first_lines.where(F.col("layout") != layout_of())
+    layouts = materialize(unusual.groupBy("file_name").agg(F.min_by("layout", "line_id").alias("layout")))
     return (
         SaltedRows(lines, ["file_name"])
         .join(layouts, "left")
-        .withColumn("fields", split)
-        .where(~csv_fields.is_blank(line) & ~is_header)
-        .select("file_name", *_event_columns(fields, places))
+        .withColumn("fields", once(csv_fields.split_fields(line)))
+        .where(~csv_fields.is_blank(line) & ~csv_fields.is_header(line, fields))
+        .select("file_name", *_event_columns(fields, F.coalesce("layout", layout_of())))
     )
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Numbered CSV lines with their event's columns, a status and, where that is 'ok', an event_date.
+def validate_lines(lines: DataFrame, layout: Column) -> DataFrame:
+    """CSV lines with their event's columns by `layout`, a status and, where that is 'ok', an event_date.
 
     The status is the first fault of: blank, malformed, header, missing_id, bad_action, bad_timestamp.
     """
@@ -84,14 +83,23 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("fields", once(csv_fields.split_fields(line)))
-        .select("*", *_event_columns(fields, range(len(BEHAVIOR_COLUMNS))))
+        .select("*", *_event_columns(fields, layout))
         .withColumn("status", once(status))
         .withColumn("event_date", F.when(F.col("status") == "ok", event_date()))
         .drop("fields")
     )
 
 
-def _event_columns(fields: Column, places: Sequence[Column | int]) -> list[Column]:
-    values = {name: csv_fields.field_at(fields, place) for name, place in zip(BEHAVIOR_COLUMNS, places)}
+def _parse(lines: DataFrame, columns: Sequence[str], drop_headers: bool) -> DataFrame:
+    """Lines are parsed here because Spark's CSV reader would also skip those made of control characters."""
+    line, fields = F.col("line"), F.col("fields")
+    rows = lines.where(~csv_fields.is_blank(line)).withColumn("fields", once(csv_fields.split_fields(line)))
+    if drop_headers:
+        rows = rows.where(~csv_fields.is_header(line, fields))
+    return rows.select(*_event_columns(fields, layout_of(columns)))
+
+
+def _event_columns(fields: Column, layout: Column) -> list[Column]:
+    values = {name: csv_fields.field_at(fields, layout[usual]) for usual, name in enumerate(BEHAVIOR_COLUMNS)}
     values["timestamp"] = csv_fields.parse_integer(values["timestamp"])
     return [value.alias(name) for name, value in values.items()]

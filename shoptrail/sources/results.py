@@ -14,6 +14,8 @@ _RESULT_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is NUL, which would be swallowed before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,15 +1,26 @@
 """From text files to a table of numbered lines, and back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.running import look_back
-from shoptrail.operators.skew import hot_key_condition
+from shoptrail.operators.skew import SaltedRows, hot_key_condition
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources import filesystem
+from shoptrail.sources.inbox import arriving_files
 from shoptrail.workspace import materialize, scratch_path
 
+# What makes two lines the same line.
+LINE_IDENTITY = ["file_name", "line_no", "line_hash"]
+
 _LINES_PER_RUN = 1000
+_BYTE_ORDER_MARK = "﻿"
+
+# Beside the files of each landing lies a table of its lines, under a name that readers of the files pass over.
+_INDEX, _INDEX_SCHEMA = "_index/lines", "file_name string, line_no bigint, line_hash bigint, first_line string"
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,35 +29,96 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel blocks; a line's number is its place in its block plus the
     lines of the blocks before.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    lines = materialize(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = materialize(_with_line_id(_located(spark.read.option("recursiveFileLookup", True).text(path))))
     blocks = lines.groupBy("file_name", "block").agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
     blocks = look_back(blocks, ["file_name"], ["block"], sums={"lines_before": F.col("size")})
     line_no = F.col("lines_before") + F.col("line_id") - F.col("first_id") + 1
     return lines.join(blocks, ["file_name", "block"]).select("line_id", "file_name", line_no.alias("line_no"), "line")
 
 
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every `line` of the text files that land under `path`, with its file_name and the start of its `block`."""
+    return _located(arriving_files(spark, files_per_batch).schema("value string").text(path))
+
+
+def with_header(lines: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    """Add to a batch of `stream_lines`, as `header`, what `read` makes of the first line of each line's file."""
+    openings = _with_line_id(lines.where(F.col("block") == 0)).groupBy("file_name")
+    headers = openings.agg(read(F.min_by("line", "line_id")).alias("header"))
+    return SaltedRows(lines, ["file_name"]).join(headers, "left")
+
+
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Complete the `LINE_IDENTITY` of numbered lines."""
+    return lines.withColumn("line_hash", F.xxhash64("line"))
+
+
+def unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The `lines` whose `LINE_IDENTITY` is not among those `seen`."""
+    return lines.join(of_same_files(seen, lines).select(LINE_IDENTITY), LINE_IDENTITY, "left_anti")
+
+
+def of_same_files(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """At least the `stored` rows that come from one of the files of `lines`. The scan skips by the range of names."""
+    lowest, highest = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    return narrow(stored.where(F.col("file_name").between(lowest, highest)), lines.select("file_name"))
+
+
 def restore_files(lines: DataFrame, folder: str | None = None) -> str:
-    """Unpack a table of lines into text files in a new `folder`, unless that exists by now, and return the folder.
+    """Unpack a table of lines into text files in a new `folder`, by default of scratch data, and return the folder.
 
-    Each file_name becomes one file, with its lines in order. One that would fill a task alone is
-    dealt out to several part files in runs of lines. Without `folder`, the files are scratch data.
+    Each file_name becomes one file, with its lines in order. One that would fill a task alone is dealt
+    out to several part files in runs of lines. A run that does not open its file, or opens it with U+FEFF,
+    gets a blank line before it, so that readers neither take its first line for a header nor strip that mark.
     """
-    spark = lines.sparkSession
-    folder = folder or scratch_path(spark)
+    spark, line = lines.sparkSession, F.col("line")
+    folder, is_hot = folder or scratch_path(spark), hot_key_condition(lines, ["file_name"])
+    run = F.lit(0) if is_hot is None else F.when(is_hot, F.floor(F.col("line_no") / _LINES_PER_RUN))
+    runs = lines.withColumns({"file": F.md5("file_name"), "run": run})
+    runs = runs.repartition(shuffle_partitions(spark), "file", "run")
+    opens_run = F.row_number().over(Window.partitionBy("file", "run").orderBy("line_no")) == 1
+    needs_blank = opens_run & ((F.col("line_no") != 1) | line.startswith(_BYTE_ORDER_MARK))
+    guarded = runs.withColumn("line", F.when(needs_blank, F.concat(F.lit("\n"), line)).otherwise(line))
+    guarded.sortWithinPartitions("file", "run", "line_no").select("file", "line").write.partitionBy("file").text(folder)
+    return folder
 
-    def write(path: str) -> None:
-        is_hot = hot_key_condition(lines, ["file_name"])
-        run = F.lit(0) if is_hot is None else F.when(is_hot, F.floor(F.col("line_no") / _LINES_PER_RUN))
-        parts = lines.repartition(shuffle_partitions(spark), "file_name", run).withColumn("file", F.md5("file_name"))
-        parts.sortWithinPartitions("file", "line_no").select("file", "line").write.partitionBy("file").text(path)
 
-    filesystem.create_once(spark, folder, write)
-    return folder
+def land_files(lines: DataFrame, inbox: str) -> int:
+    """Unpack the lines that have not landed before into a further folder of `inbox`; return from how many files."""
+    spark, lines = lines.sparkSession, with_line_hash(lines)
+    landings = _landings(spark, inbox)
+    new = materialize(unseen_lines(lines, _index(spark, inbox))) if landings else lines
+    files = new.select("file_name").distinct().count()
+
+    def write(folder: str) -> None:
+        restore_files(new, folder)
+        first_line = F.when(F.col("line_no") == 1, F.col("line")).alias("first_line")
+        new.select(*LINE_IDENTITY, first_line).write.parquet(f"{folder}/{_INDEX}")
+
+    if files or not landings:
+        filesystem.create_once(spark, f"{inbox}/{landings}", write)
+    return files
+
+
+def as_archived(lines: DataFrame, read: Callable[[Column], Column], inbox: str) -> DataFrame:
+    """`with_header` for files that `land_files` put in `inbox`. They get back the names that they had before."""
+    files = _index(lines.sparkSession, inbox).groupBy("file_name").agg(read(F.max("first_line")).alias("header"))
+    unpacked = lines.select(F.regexp_extract("file_name", r"/file=(\w+)/[^/]+$", 1).alias("file"), "line")
+    return SaltedRows(unpacked, ["file"]).join(files.withColumn("file", F.md5("file_name"))).drop("file")
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file_name", "block", "line")
+
+
+def _with_line_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _landings(spark: SparkSession, inbox: str) -> int:
+    return filesystem.count_numbered(spark, lambda number: f"{inbox}/{number}")
+
+
+def _index(spark: SparkSession, inbox: str) -> DataFrame:
+    tables = [f"{inbox}/{number}/{_INDEX}" for number in range(_landings(spark, inbox))]
+    return spark.read.schema(_INDEX_SCHEMA).parquet(*tables)
