@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import event_date
+from shoptrail.functions.clock import DAY, HOUR, LAST_SECOND, clock_seconds, event_date, period_start
 from shoptrail.functions.events import has, is_action
 from shoptrail.schema import BEHAVIOR_COLUMNS, FUNNEL_STEPS
 
@@ -38,3 +38,17 @@ def item_category_conflicts(events: DataFrame) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("stray_events"),
     )
     return items.where(F.col("categories") > 1)
+
+
+def hourly_arrivals(feed: DataFrame) -> DataFrame:
+    """Per hour of arrival, the rows received and how many have no valid time or are over an hour or a day old."""
+    received = F.col("received_at")
+    delay = received - clock_seconds()
+    hours = feed.where(received.between(0, LAST_SECOND)).groupBy(period_start(received, HOUR).alias("hour_start"))
+    return hours.agg(
+        F.count("*").alias("received"),
+        F.count_if(delay.isNull()).alias("untimed"),
+        F.count_if(delay > HOUR).alias("over_an_hour_late"),
+        F.count_if(delay > DAY).alias("over_a_day_late"),
+        F.max(delay).alias("longest_delay"),
+    )

@@ -63,6 +63,11 @@ def event_date(time_zone: str = UTC) -> Column:
     return date_of(clock_seconds(time_zone))
 
 
+def dates_around(column: str, back: int, ahead: int) -> Column:
+    """A row for the date in `column`, and for each of the `back` days before and the `ahead` days after it."""
+    return F.explode(F.array(*(F.date_add(column, shift) for shift in range(-back, ahead + 1))))
+
+
 def hour_of_day(seconds: Column) -> Column:
     """The hour, 0 to 23, of a wall-clock time."""
     return F.pmod(period_number(seconds, HOUR), F.lit(24))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analyses.counts import daily_counts, hourly_counts, with_conversion_rate
+from shoptrail.functions.clock import date_of
 from shoptrail.functions.events import has
-from shoptrail.incremental.deliveries import HISTORY, MaintainedResult, ResultWithHistory
+from shoptrail.incremental.deliveries import MaintainedResult, ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
 from shoptrail.sources.stored import Tally
 
@@ -22,14 +23,14 @@ class DailyCounts(ResultWithHistory):
         """The counts of all dates."""
         return self._counts.read()
 
-    def _take_in_history(self, events: DataFrame) -> None:
+    def _take_in_history(self, events: DataFrame, delivery: int) -> None:
         """Store the counts of past events."""
-        self._counts.add(daily_counts(events), HISTORY)
+        self._seen.admit_none(delivery)
+        self._counts.add(daily_counts(events), delivery)
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Raise the counts of the dates on which the delivery has new messages."""
-        new, days = self._seen.admit(messages, delivery)
-        self._counts.add(daily_counts(new), delivery, days)
+        self._counts.add(daily_counts(self._seen.admit(messages, delivery)), delivery)
 
 
 class HourlyConversion(MaintainedResult):
@@ -37,15 +38,15 @@ class HourlyConversion(MaintainedResult):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys, counters = ["hour_start bigint", "category string"], ["event_count", "clicks", "buys"]
+        keys, counters = ["event_date date", "hour_start bigint", "category string"], ["event_count", "clicks", "buys"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._hours = Tally(spark, f"{folder}/hours", keys, counters, derive=with_conversion_rate)
+        self._hours = Tally(spark, f"{folder}/hours", keys, counters, date="event_date", derive=with_conversion_rate)
 
     def result(self) -> DataFrame:
         """The counts and the conversion of all hours."""
-        return self._hours.read()
+        return self._hours.read().drop("event_date")
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Raise the counts of the hours in which the delivery has new messages."""
-        new, _ = self._seen.admit(messages.where(has("timestamp")), delivery)
-        self._hours.add(hourly_counts(new), delivery)
+        new = self._seen.admit(messages.where(has("timestamp")), delivery)
+        self._hours.add(hourly_counts(new).withColumn("event_date", date_of("hour_start")), delivery)

@@ -1,34 +1,43 @@
-"""Deliveries: numbered parts of the feed, which a stored result takes in one after the other and each once."""
+"""Deliveries: parts of the input, which a stored result takes in one after the other."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.schema import FEED_SCHEMA
 from shoptrail.sources import filesystem
 
-# The number under which past events are loaded. The feed's deliveries count up from 0.
-HISTORY = -1
-
-# Into how many deliveries a recorded feed is cut by default.
+# Into how many deliveries the new part of a recorded feed is cut by default.
 DELIVERIES = 3
 
 
 class MaintainedResult(ABC):
-    """A result in a folder of its own that takes in feed messages."""
+    """A result in a `folder` of its own, with a record of the deliveries that it has begun and finished."""
+
+    # Whether rows that an earlier delivery brought are recognised, so that any input may be delivered again.
+    recognises_repeats = True
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._applied = spark, f"{folder}/applied"
+        self._spark, self.folder = spark, folder
+
+    def apply(self, rows: DataFrame, *, name: str | None = None) -> None:
+        """Take in `rows` as the next delivery, unless they are the latest one and that is finished.
 
-    def apply(self, messages: DataFrame, delivery: int) -> None:
-        """Take in a delivery unless that has been done. One that stopped midway must be repeated before the next."""
-        if self._has(delivery):
-            return
-        if delivery != 0 and not self._has(delivery - 1):
-            raise ValueError(f"delivery {delivery} cannot be applied before delivery {delivery - 1}")
-        self._take_in(messages, delivery)
-        self._mark(delivery)
+        `name` must stand for exactly these rows; by default it is their checksum. A delivery that
+        stopped midway must be repeated before any other is accepted.
+        """
+        name = name or f"rows {rows.agg(_checksum(F.hash(*rows.columns))).first()[0]}"
+        if (number := self._begin(name)) is not None:
+            self._take_in(rows, number)
+            self._finish(number)
+
+    def latest_delivery(self) -> str | None:
+        """The name of the delivery that was begun last, if any."""
+        count = filesystem.count_numbered(self._spark, self._entry)
+        return filesystem.read_text(self._spark, self._entry(count - 1)) if count else None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,44 +45,93 @@ class MaintainedResult(ABC):
 
     @abstractmethod
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
-        """Update the tables, in a way that can be repeated after a stop at any point."""
+        """Write to each of the tables once, in a way that can be repeated after a stop at any point."""
+
+    def _begin(self, name: str) -> int | None:
+        """Record the delivery and return its number; None if it is finished."""
+        count, latest = filesystem.count_numbered(self._spark, self._entry), self.latest_delivery()
+        is_open = count > 0 and not self._is_finished(count - 1)
+        if name == latest:
+            return count - 1 if is_open else None
+        if is_open:
+            raise ValueError(f"the delivery '{latest}' stopped midway and must be repeated before '{name}'")
+        filesystem.write_text_once(self._spark, self._entry(count), name)
+        return count
 
-    def _has(self, delivery: int) -> bool:
-        return filesystem.exists(self._spark, f"{self._applied}/{delivery}")
+    def _finish(self, number: int) -> None:
+        filesystem.write_text(self._spark, f"{self._entry(number)}.finished", "")
 
-    def _mark(self, delivery: int) -> None:
-        filesystem.write_text(self._spark, f"{self._applied}/{delivery}", "")
+    def _is_finished(self, number: int) -> bool:
+        return filesystem.exists(self._spark, f"{self._entry(number)}.finished")
+
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/deliveries/{number}"
 
 
 class ResultWithHistory(MaintainedResult):
     """A maintained result that can start from the events that came before the feed."""
 
     def load_history(self, events: DataFrame) -> None:
-        """Take in past events, repeated rows included, unless that has been done. They go before all deliveries."""
-        if self._has(HISTORY):
-            return
-        if self._has(0):
-            raise ValueError("the history cannot be loaded after the first delivery")
-        self._take_in_history(events)
-        self._mark(HISTORY)
+        """Take in past events, repeated rows included, as the first delivery, unless that has been done.
+
+        They are only counted then, not read again. A history of another size is refused, since its
+        rows have no ids by which the new ones could be told.
+        """
+        name = f"history of {events.count()} events"
+        if self._is_finished(0):
+            if (first := filesystem.read_text(self._spark, self._entry(0))) != name:
+                raise ValueError(f"a {name} cannot be loaded after the first delivery, '{first}'; use a new folder")
+        else:
+            self._take_in_history(events, self._begin(name))
+            self._finish(0)
 
     @abstractmethod
-    def _take_in_history(self, events: DataFrame) -> None:
-        """Fill the tables under the number `HISTORY`, in a way that can be repeated after a stop at any point."""
+    def _take_in_history(self, events: DataFrame, delivery: int) -> None:
+        """Fill the tables, as `_take_in` does."""
+
+
+def apply_feed(target: MaintainedResult, feed: DataFrame, count: int = DELIVERIES) -> DataFrame:
+    """Apply what is new in a recorded feed to `target` in `count` deliveries and return the stored result."""
+    inbox = f"{target.folder}/inbox"
+    for number in land_deliveries(feed, inbox, count):
+        target.apply(feed.sparkSession.read.schema(FEED_SCHEMA).parquet(f"{inbox}/{number}"), name=f"inbox {number}")
+    return target.result()
+
+
+def land_deliveries(feed: DataFrame, inbox: str, count: int = DELIVERIES) -> Iterator[int]:
+    """Put the rows of a recorded feed that `inbox` lacks into `count` further numbered folders, one at a time.
+
+    Each number is given once its folder has landed. The last one of an earlier run is given first, as
+    that run may have stopped before it was taken in.
+    """
+    spark = feed.sparkSession
+    landed = filesystem.count_numbered(spark, lambda number: f"{inbox}/{number}")
+    if landed:
+        yield landed - 1
+        feed = _not_among(feed, spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(inbox))
+    for number, messages in enumerate(cut_into_deliveries(feed, count), start=landed):
+        filesystem.create_once(spark, f"{inbox}/{number}", messages.write.parquet)
+        yield number
 
 
 def cut_into_deliveries(feed: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """The feed in `count` parts, by equal spans of received_at, earliest first."""
+    """The feed in `count` parts, by equal spans of received_at, earliest first; none if it is empty."""
     received = F.col("received_at")
     first, last = feed.agg(F.min(received), F.max(received)).first()
     if first is None:
-        return [feed]
+        return []
     cuts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
     return [feed.where(received.between(start, end - 1)) for start, end in pairwise(cuts)]
 
 
-def apply_feed(target: MaintainedResult, feed: DataFrame, count: int = DELIVERIES) -> DataFrame:
-    """Apply a recorded feed to `target` in `count` deliveries and return the stored result."""
-    for number, messages in enumerate(cut_into_deliveries(feed, count)):
-        target.apply(messages, number)
-    return target.result()
+def _not_among(feed: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that have not landed. Whole rows are compared only if the feed has changed before its old end."""
+    received, identity = F.col("received_at"), _checksum(F.hash("message_id", "received_at"))
+    end, known = landed.agg(F.max(received), identity).first()
+    if end is not None and feed.where(received <= end).agg(identity).first()[0] == known:
+        return feed.where(received > end)
+    return feed.select(*landed.columns).exceptAll(landed)
+
+
+def _checksum(hashed: Column) -> Column:
+    return F.concat_ws(" ", F.count("*"), F.sum(hashed))

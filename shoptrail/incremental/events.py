@@ -5,32 +5,41 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import event_date
 from shoptrail.incremental.deliveries import MaintainedResult
+from shoptrail.incremental.messages import id_block
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import BEHAVIOR_COLUMNS, FEED_SCHEMA
-from shoptrail.sources.stored import Journal
+from shoptrail.sources.stored import DatedTable, Journal
+from shoptrail.workspace import materialize, release
+
+_COPY = "message_id bigint, received_at bigint"
 
 
 class EventTable(MaintainedResult):
-    """The first received copy of every message, by event_date. Deliveries must come in order of received_at."""
+    """The first received copy of every message, by event_date.
+
+    If deliveries come out of order of received_at, a stored copy may turn out not to be the first. It is
+    then listed as overtaken and left out of the result.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Journal(spark, f"{folder}/events", f"{FEED_SCHEMA}, event_date date", "event_date")
+        self._events = DatedTable(spark, f"{folder}/events", f"{FEED_SCHEMA}, event_date date", "event_date")
+        self._stored = Journal(spark, f"{folder}/stored", _COPY, slot=id_block())
+        self._overtaken = Journal(spark, f"{folder}/overtaken", _COPY)
 
     def result(self) -> DataFrame:
         """All stored events."""
-        return self._events.read().drop("delivery")
+        events = self._events.read().drop("delivery")
+        return events.join(self._overtaken.read(), ["message_id", "received_at"], "left_anti")
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
-        """Store the messages whose id is new.
-
-        A resent message may name another time, so ids are looked up on all dates. The range of the
-        delivery's ids lets the scan skip the files of older messages.
-        """
-        message_id = F.col("message_id")
-        lowest, highest = messages.agg(F.min(message_id), F.max(message_id)).first()
-        stored = self._events.read(among=messages.select(message_id))
-        known = stored.where((F.col("delivery") != delivery) & message_id.between(lowest, highest))
-        first_copies = top_per_group(messages, ["message_id"], ["received_at", *BEHAVIOR_COLUMNS], 1).drop("rank")
-        new = first_copies.join(known.select(message_id), "message_id", "left_anti")
+        """Store the copies that are the earliest of their id. A resent message may name another time than before."""
+        stored = self._stored.read(delivery, near=messages, on=["message_id"])
+        known = stored.groupBy("message_id").agg(F.min("received_at").alias("known_at"))
+        first_copies = top_per_group(messages, ["message_id"], ["received_at", *BEHAVIOR_COLUMNS], 1)
+        is_earliest = F.coalesce(F.col("received_at") < F.col("known_at"), F.lit(True))
+        new = materialize(first_copies.join(known, "message_id", "left").where(is_earliest))
         self._events.write(new.withColumn("event_date", event_date()), delivery)
+        self._stored.write(new, delivery)
+        self._overtaken.write(new.select("message_id", F.col("known_at").alias("received_at")).dropna(), delivery)
+        release(new)

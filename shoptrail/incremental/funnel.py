@@ -11,7 +11,7 @@ from shoptrail.functions.events import has, step_number, sums
 from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import FUNNEL_STEPS, PATH
-from shoptrail.sources.stored import KeyedTable, Tally
+from shoptrail.sources.stored import KeyedTable, Tally, hash_slot
 
 # The first two fields put a path in order; all five together tell a copy from another message.
 _EVENT_FIELDS = ("timestamp", "step", "message_id", "action", "category")
@@ -30,8 +30,8 @@ class FunnelUsers(MaintainedResult):
     def __init__(self, spark: SparkSession, folder: str, steps: Sequence[str] = FUNNEL_STEPS):
         super().__init__(spark, folder)
         self._steps, self._columns = steps, user_columns(steps)
-        self._heads = KeyedTable(spark, f"{folder}/heads", _HEAD_SCHEMA, PATH)
-        self._hits = Tally(spark, f"{folder}/hits", ["user_id string"], self._columns)
+        self._heads = KeyedTable(spark, f"{folder}/heads", _HEAD_SCHEMA, PATH, slot=hash_slot(*PATH))
+        self._hits = Tally(spark, f"{folder}/hits", ["user_id string"], self._columns, hashed=["user_id"])
         self._totals = Tally(spark, f"{folder}/totals", [], self._columns)
 
     def result(self) -> DataFrame:
@@ -47,9 +47,9 @@ class FunnelUsers(MaintainedResult):
         def present(hits: str) -> Column:
             return (F.col(hits) > 0).cast("int")
 
-        heads = self._heads.upsert(self._changed_heads(messages, delivery), delivery)
+        heads = self._heads.write(self._changed_heads(messages, delivery), delivery)
         gained_hits = {name: hit("head.step", n) - hit("steps_before", n) for n, name in enumerate(self._columns)}
-        users = self._hits.add(heads.withColumns(gained_hits), delivery, among=heads.select("user_id"))
+        users = self._hits.add(heads.withColumns(gained_hits), delivery)
         gained_users = {name: present(name) - present(f"{name}_before") for name in self._columns}
         self._totals.add(users.withColumns(gained_users), delivery)
 
@@ -61,7 +61,7 @@ class FunnelUsers(MaintainedResult):
             .groupBy(*PATH)
             .agg(F.collect_list(F.struct(*_EVENT_FIELDS)).alias("arrived"))
         )
-        stored = self._heads.read(before=delivery, among=events.select(*PATH)).select(*PATH, "head")
+        stored = self._heads.read(delivery, near=events, on=PATH).select(*PATH, "head")
         both = (
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*PATH)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.items import hot_items, window_clicks
-from shoptrail.functions.clock import HOUR, event_date, period_number
+from shoptrail.functions.clock import HOUR, date_of, event_date, period_number
 from shoptrail.functions.events import has, is_action
 from shoptrail.incremental.deliveries import MaintainedResult
+from shoptrail.incremental.messages import event_hour, hours_around
 from shoptrail.schema import CLICK, MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from shoptrail.sources.stored import Journal, KeyedTable, widen
+from shoptrail.sources.stored import Journal, KeyedTable
 
 _CLICKS = f"{MESSAGE_SCHEMA}, hour bigint, event_date date"
-_RANKING = "window_start bigint, rank int, item_id string, click_count bigint"
+_RANKING = "start_date date, window_start bigint, rank int, item_id string, click_count bigint"
 
 
 class HotItems(MaintainedResult):
@@ -24,27 +25,27 @@ class HotItems(MaintainedResult):
     def __init__(self, spark: SparkSession, folder: str, n: int = 3):
         super().__init__(spark, folder)
         self._n = n
-        self._clicks = Journal(spark, f"{folder}/clicks", _CLICKS, "event_date")
-        self._ranking = KeyedTable(spark, f"{folder}/ranking", _RANKING, ["window_start", "rank"])
+        self._clicks = Journal(spark, f"{folder}/clicks", _CLICKS, "event_date", F.col("hour"))
+        keys, start_hour = ["start_date", "window_start", "rank"], period_number("window_start", HOUR)
+        self._ranking = KeyedTable(spark, f"{folder}/ranking", _RANKING, keys, "start_date", start_hour)
 
     def result(self) -> DataFrame:
         """The ranking of every window with a click."""
-        return self._ranking.read()
+        return self._ranking.read().drop("start_date")
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Record the clicks that have not been received before and rank the windows that hold them."""
         clicks = messages.where(is_action(CLICK) & has("item_id", "timestamp")).select(*MESSAGE_COLUMNS)
-        placed = clicks.withColumns({"hour": period_number("timestamp", HOUR), "event_date": event_date()})
-        new, days = self._clicks.add(placed, delivery)
+        new = self._clicks.add(clicks.withColumns({"hour": event_hour(), "event_date": event_date()}), delivery)
 
-        hours_around = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")
-        nearby = self._clicks.read(widen(days, back=1, ahead=1), among=new.select("item_id", hours_around))
-        leaders = self._ranking.read(before=delivery)
-        # A window without a new click may be counted in part only, and then its stored leaders prevail.
+        nearby = self._clicks.read(near=hours_around(new).withColumn("hour", event_hour()), on=["item_id", "hour"])
+        windows = window_clicks(new).select("window_start", date_of("window_start").alias("start_date")).distinct()
+        leaders = self._ranking.read(delivery, near=windows).drop("start_date")
+        # An item without a new click in a window may be counted in part only, and then its stored count prevails.
         contenders = (
             window_clicks(nearby)
             .unionByName(leaders.drop("rank"))
             .groupBy("window_start", "item_id")
             .agg(F.max("click_count").alias("click_count"))
         )
-        self._ranking.upsert(hot_items(contenders, self._n).exceptAll(leaders), delivery)
+        self._ranking.write(hot_items(contenders, self._n).join(windows, "window_start"), delivery)

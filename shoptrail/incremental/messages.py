@@ -1,19 +1,49 @@
-"""Telling new messages from further copies."""
+"""Telling new messages from further copies, and finding the stored events close to them in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import event_date
+from shoptrail.functions.clock import HOUR, clock_seconds, event_date, period_number
+from shoptrail.functions.events import has
 from shoptrail.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from shoptrail.sources.stored import Days, Journal
+from shoptrail.session import no_rows
+from shoptrail.sources.stored import Journal
+
+# Message ids are looked up in blocks of 2 to this power. Ids rise with time, so old blocks are left alone.
+_ID_BLOCK_BITS = 12
 
 
 class SeenMessages:
-    """The messages received so far. A copy is recognised however late it comes, by reading its own date alone."""
+    """The messages received so far. A copy is recognised however late it comes, by reading its own hour alone.
+
+    Messages without a valid time are looked up by their id instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, path, f"{MESSAGE_SCHEMA}, event_date date", "event_date")
+        self._spark, slot = spark, F.coalesce(event_hour(), id_block())
+        self._journal = Journal(spark, path, f"{MESSAGE_SCHEMA}, event_date date", "event_date", slot)
 
-    def admit(self, messages: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
-        """Record the messages; return those that no other delivery brought, and the days on which they can lie."""
+    def admit(self, messages: DataFrame, delivery: int) -> DataFrame:
+        """Record the messages, and return those that no earlier delivery brought."""
         # Without received_at, copies are equal rows.
         return self._journal.add(messages.select(*MESSAGE_COLUMNS, event_date().alias("event_date")), delivery)
+
+    def admit_none(self, delivery: int) -> None:
+        """Record a delivery that holds no messages, such as the history."""
+        self.admit(no_rows(self._spark, MESSAGE_SCHEMA), delivery)
+
+
+def event_hour() -> Column:
+    """The number of the event's hour since 1970; null if its time is invalid."""
+    return period_number(clock_seconds(), HOUR)
+
+
+def id_block() -> Column:
+    """The number of the block that holds the message's id."""
+    return F.shiftright("message_id", _ID_BLOCK_BITS)
+
+
+def hours_around(events: DataFrame) -> DataFrame:
+    """Each event also an hour earlier and an hour later, with the event_date of each."""
+    shifted = events.withColumn("timestamp", F.explode(F.array(*(F.col("timestamp") + n * HOUR for n in (-1, 0, 1)))))
+    return shifted.where(has("timestamp")).withColumn("event_date", event_date())

@@ -9,12 +9,13 @@ from shoptrail.analyses.purchases import cart_outcomes, match_clicks_to_buys
 from shoptrail.functions.clock import HOUR, date_of, event_date
 from shoptrail.functions.events import has, is_action
 from shoptrail.incremental.deliveries import MaintainedResult
+from shoptrail.incremental.messages import event_hour, hours_around
 from shoptrail.schema import BUY, CART, CLICK, PATH
-from shoptrail.sources.stored import Journal, KeyedTable, widen
+from shoptrail.sources.stored import DatedTable, Journal, KeyedTable
 
 _EVENTS = "user_id string, item_id string, action string, timestamp bigint, event_date date"
 _MATCHES = "user_id string, item_id string, click_time bigint, buy_time bigint, delay_seconds bigint, buy_date date"
-_CARTS = "user_id string, item_id string, cart_time bigint, bought boolean"
+_CARTS = "cart_date date, user_id string, item_id string, cart_time bigint, bought boolean"
 
 
 class ClickMatches(MaintainedResult):
@@ -22,8 +23,8 @@ class ClickMatches(MaintainedResult):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date")
-        self._matches = Journal(spark, f"{folder}/matches", _MATCHES, "buy_date")
+        self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date", event_hour())
+        self._matches = DatedTable(spark, f"{folder}/matches", _MATCHES, "buy_date")
 
     def result(self) -> DataFrame:
         """All pairs so far."""
@@ -47,22 +48,23 @@ class AbandonedCarts(MaintainedResult):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date")
-        self._carts = KeyedTable(spark, f"{folder}/carts", _CARTS, [*PATH, "cart_time"])
+        self._events = Journal(spark, f"{folder}/events", _EVENTS, "event_date", event_hour())
+        self._carts = KeyedTable(spark, f"{folder}/carts", _CARTS, ["cart_date", *PATH, "cart_time"], "cart_date")
 
     def result(self) -> DataFrame:
         """The carts that are still waiting."""
-        return self._carts.read().where(~F.col("bought")).drop("bought")
+        return self._carts.read().where(~F.col("bought")).drop("cart_date", "bought")
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Store the delivery's new carts, and the earlier ones that its purchases clear."""
         nearby = _record(self._events, messages, [CART, BUY], delivery)
         before = cart_outcomes(nearby.where(F.col("delivery") < delivery), HOUR)
-        self._carts.upsert(cart_outcomes(nearby, HOUR).exceptAll(before), delivery)
+        changed = cart_outcomes(nearby, HOUR).exceptAll(before)
+        self._carts.write(changed.withColumn("cart_date", date_of("cart_time")), delivery)
 
 
 def _record(events: Journal, messages: DataFrame, actions: Sequence[str], delivery: int) -> DataFrame:
-    """Store the new events of `actions`; return all events of their paths from the day before to the day after."""
+    """Store the new events of `actions`; return all events of their paths from the hour before to the hour after."""
     taken = messages.where(is_action(*actions) & has(*PATH, "timestamp"))
-    new, days = events.add(taken.select(*PATH, "action", "timestamp", event_date().alias("event_date")), delivery)
-    return events.read(widen(days, back=1, ahead=1), among=new.select(*PATH))
+    new = events.add(taken.select(*PATH, "action", "timestamp", event_date().alias("event_date")), delivery)
+    return events.read(near=hours_around(new), on=PATH)

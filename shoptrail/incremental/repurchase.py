@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analyses.repurchase import REPURCHASE_BUYS, item_user_buys, with_repurchase_rate
 from shoptrail.functions.events import has, is_action
-from shoptrail.incremental.deliveries import HISTORY, ResultWithHistory
+from shoptrail.incremental.deliveries import ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
 from shoptrail.schema import BUY
 from shoptrail.sources.stored import Tally
@@ -20,28 +20,28 @@ class RepurchaseRates(ResultWithHistory):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        buyers = ["total_buy_user", "repurchase_user"]
+        pair, buyers = ["item_id string", "user_id string"], ["total_buy_user", "repurchase_user"]
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._buys = Tally(spark, f"{folder}/buys", ["item_id string", "user_id string"], ["buy_times"])
-        self._items = Tally(spark, f"{folder}/items", ["item_id string"], buyers, derive=with_repurchase_rate)
+        self._buys = Tally(spark, f"{folder}/buys", pair, ["buy_times"], hashed=["item_id", "user_id"])
+        self._items = Tally(spark, f"{folder}/items", pair[:1], buyers, hashed=["item_id"], derive=with_repurchase_rate)
 
     def result(self) -> DataFrame:
         """Every bought item with its buyers, repeat buyers and rate."""
         return self._items.read()
 
-    def _take_in_history(self, events: DataFrame) -> None:
+    def _take_in_history(self, events: DataFrame, delivery: int) -> None:
         """Store the purchases of past events."""
-        self._count(events, HISTORY)
+        self._seen.admit_none(delivery)
+        self._count(events, delivery)
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Count the purchases among the messages that have not been received before."""
-        new_buys, _ = self._seen.admit(messages.where(is_action(BUY)), delivery)
-        self._count(new_buys, delivery)
+        self._count(self._seen.admit(messages.where(is_action(BUY)), delivery), delivery)
 
     def _count(self, events: DataFrame, delivery: int) -> None:
         def reached(buys: int) -> Column:
             return (has("user_id") & (F.col("buy_times_before") < buys) & (F.col("buy_times") >= buys)).cast("int")
 
-        touched = self._buys.add(item_user_buys(events), delivery, among=events.select("item_id", "user_id"))
+        touched = self._buys.add(item_user_buys(events), delivery)
         gains = touched.withColumns({"total_buy_user": reached(1), "repurchase_user": reached(REPURCHASE_BUYS)})
-        self._items.add(gains, delivery, among=touched.select("item_id"))
+        self._items.add(gains, delivery)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.retention import retention_of_days, user_active_days, with_retention_rate
-from shoptrail.functions.clock import event_date
+from shoptrail.functions.clock import dates_around, event_date
 from shoptrail.functions.events import has
-from shoptrail.incremental.deliveries import HISTORY, ResultWithHistory
-from shoptrail.sources.stored import Journal, Tally, widen
+from shoptrail.incremental.deliveries import ResultWithHistory
+from shoptrail.sources.stored import Journal, Tally, hash_slot
 
 
 class Retention(ResultWithHistory):
@@ -19,23 +19,23 @@ class Retention(ResultWithHistory):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counters = ["current_active_user", "retained_user"]
-        self._active = Journal(spark, f"{folder}/active_days", "user_id string, active_date date", "active_date")
+        days, counters = "user_id string, active_date date", ["current_active_user", "retained_user"]
+        self._active = Journal(spark, f"{folder}/active_days", days, "active_date", hash_slot("user_id"))
         self._dates = Tally(spark, f"{folder}/retention", ["active_date date"], counters, derive=with_retention_rate)
 
     def result(self) -> DataFrame:
         """Active users, retained users and their rate for every date."""
         return self._dates.read()
 
-    def _take_in_history(self, events: DataFrame) -> None:
+    def _take_in_history(self, events: DataFrame, delivery: int) -> None:
         """Store the active days and the retention of past events."""
-        self._active.write(user_active_days(events), HISTORY)
-        self._dates.add(retention_of_days(self._active.read()), HISTORY)
+        self._dates.add(retention_of_days(self._active.write(user_active_days(events), delivery)), delivery)
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Record the delivery's new active days, and restate their dates and the date after each."""
-        new, days = self._active.add(messages.select("user_id", event_date().alias("active_date")), delivery)
-        nearby = self._active.read(widen(days, back=1, ahead=1), among=new.select("user_id"))
+        new = self._active.add(messages.select("user_id", event_date().alias("active_date")), delivery)
+        neighbours = new.withColumn("active_date", dates_around("active_date", back=1, ahead=1))
+        nearby = self._active.read(near=neighbours, on=["user_id"])
 
         # Of two consecutive days, the one that arrives last makes the user a retained one.
         timeline = Window.partitionBy("user_id").orderBy("active_date")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analyses.sessions import SESSION_GAP, event_spans, joined_span, number_sessions, period_spans
-from shoptrail.functions.clock import DAY, date_of
+from shoptrail.functions.clock import DAY, date_of, dates_around
 from shoptrail.functions.events import has
 from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.incremental.messages import SeenMessages
-from shoptrail.sources.stored import KeyedTable, widen
+from shoptrail.sources.stored import KeyedTable, hash_slot
 
 _SCHEMA = """start_date date, user_id string, session_start bigint, session_end bigint,
     event_count bigint, buy_count bigint"""
@@ -29,7 +29,7 @@ class Sessions(MaintainedResult):
         keys = ["start_date", "user_id", *_BOUNDS]
         self._gap = gap
         self._seen = SeenMessages(spark, f"{folder}/messages")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, keys, date="start_date")
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SCHEMA, keys, "start_date", hash_slot("user_id"))
 
     def result(self) -> DataFrame:
         """One row per visit."""
@@ -37,10 +37,11 @@ class Sessions(MaintainedResult):
 
     def _take_in(self, messages: DataFrame, delivery: int) -> None:
         """Merge the new events with their users' stored visits that can reach them, and store what changes."""
-        events, days = self._seen.admit(messages.where(has("user_id", "timestamp")), delivery)
+        events = self._seen.admit(messages.where(has("user_id", "timestamp")), delivery)
         reach = math.ceil(self._gap / DAY)
-        near_days = widen(days, back=reach + 1, ahead=reach) | {None}
-        stored = self._sessions.read(delivery, near_days, among=events.select("user_id")).where(has("event_count"))
+        starts = events.select("user_id", dates_around("event_date", back=reach + 1, ahead=reach).alias("start_date"))
+        near = starts.unionByName(events.select("user_id"), allowMissingColumns=True)
+        stored = self._sessions.read(delivery, near, on=["user_id"]).where(has("event_count"))
         pieces = period_spans(event_spans(events), self._gap)
         grown = (
             number_sessions(pieces.unionByName(stored, allowMissingColumns=True), self._gap)
@@ -52,7 +53,7 @@ class Sessions(MaintainedResult):
             )
             .where(F.col("new_pieces") > 0)
         )
-        self._sessions.upsert(_replacements(grown), delivery)
+        self._sessions.write(_replacements(grown), delivery)
 
 
 def _replacements(grown: DataFrame) -> DataFrame:

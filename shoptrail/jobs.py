@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.incremental.categories import CategoryHistory
 from shoptrail.incremental.counts import DailyCounts, HourlyConversion
 from shoptrail.incremental.deliveries import MaintainedResult
 from shoptrail.incremental.events import EventTable
@@ -14,6 +15,7 @@ from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
 from shoptrail.incremental.repurchase import RepurchaseRates
 from shoptrail.incremental.retention import Retention
 from shoptrail.incremental.sessions import Sessions
+from shoptrail.incremental.totals import FeedHealth
 from shoptrail.plans import catalogue, conversion, core, customers, loading, predictions, updates, web
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -34,4 +36,6 @@ MAINTAINED_RESULTS: dict[str, Callable[[SparkSession, str], MaintainedResult]] =
     "repurchase": RepurchaseRates,
     "retention": Retention,
     "sessions": Sessions,
+    "category_history": CategoryHistory,
+    "feed_health": FeedHealth,
 }

@@ -1,24 +1,32 @@
 """Stored results built up from the recorded feed and the archived files, as batch deliveries or as streams.
 
-A job that is run again on the same `output_dir` continues where it stopped and doubles nothing.
+A job that is run again on the same `output_dir` finishes what it left undone, takes in the feed rows or
+lines that have come since, and doubles nothing. The click stream that a result starts from must not change.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.incremental.categories import CategoryHistory
 from shoptrail.incremental.counts import DailyCounts, HourlyConversion
-from shoptrail.incremental.deliveries import MaintainedResult, apply_feed
+from shoptrail.incremental.deliveries import MaintainedResult, ResultWithHistory, apply_feed
 from shoptrail.incremental.events import EventTable
 from shoptrail.incremental.funnel import FunnelUsers
 from shoptrail.incremental.hot_items import HotItems
+from shoptrail.incremental.ingest import IngestedEvents
 from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
 from shoptrail.incremental.repurchase import RepurchaseRates
 from shoptrail.incremental.retention import Retention
 from shoptrail.incremental.sessions import Sessions
+from shoptrail.incremental.totals import ActionTotals, FeedHealth, VideoTraffic
+from shoptrail.sources.access_logs import stream_access_logs
+from shoptrail.sources.behavior_csv import stream_behavior_csv
 from shoptrail.sources.tables import access_lines, behavior_feed, behavior_lines, user_behavior
-from shoptrail.streaming import health, totals
+from shoptrail.sources.text_files import as_archived, stream_lines
 from shoptrail.streaming.feed import replay_feed
+from shoptrail.streaming.files import replay_files
 from shoptrail.workspace import output_folder
 
 
@@ -29,33 +37,46 @@ def feed_merge_once(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def daily_counts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's counts per date, category and action, and update the dates that each delivery touches."""
-    daily_counts = DailyCounts(spark, output_folder(spark, output_dir))
-    daily_counts.load_history(user_behavior(spark, data_dir))
-    return apply_feed(daily_counts, behavior_feed(spark, data_dir))
+    return _continue_history(DailyCounts, spark, data_dir, output_dir)
 
 
 def retention_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's day-2 retention, and restate the dates that each delivery can change."""
-    retention = Retention(spark, output_folder(spark, output_dir))
-    retention.load_history(user_behavior(spark, data_dir))
-    return apply_feed(retention, behavior_feed(spark, data_dir))
+    return _continue_history(Retention, spark, data_dir, output_dir)
 
 
 def repurchase_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's purchases per item and user, and update the rates of the items in each delivery."""
-    rates = RepurchaseRates(spark, output_folder(spark, output_dir))
-    rates.load_history(user_behavior(spark, data_dir))
-    return apply_feed(rates, behavior_feed(spark, data_dir))
+    return _continue_history(RepurchaseRates, spark, data_dir, output_dir)
+
+
+def item_category_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store which category each item had from when to when, and restate the items in each delivery."""
+    return _continue_history(CategoryHistory, spark, data_dir, output_dir)
+
+
+def stream_behavior_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, orders: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Grow one validated, dated event table and its quarantine while the CSV exports are read as a stream of files.
+
+    `orders` gives, by the name of a source's folder, the column order of its files that have no header.
+    """
+    folder = output_folder(spark, output_dir)
+    events = IngestedEvents(spark, folder, orders, partial(as_archived, inbox=f"{folder}/inbox"))
+    return replay_files(behavior_lines(spark, data_dir), stream_lines, events)
 
 
 def stream_csv_action_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the events per action current while the CSV exports are read as a stream of files."""
-    return totals.replay_files(behavior_lines(spark, data_dir), totals.action_totals, output_folder(spark, output_dir))
+    totals = ActionTotals(spark, output_folder(spark, output_dir))
+    return replay_files(behavior_lines(spark, data_dir), stream_behavior_csv, totals)
 
 
 def stream_video_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep requests and traffic per date and video current while the access logs are read as a stream of files."""
-    return totals.replay_files(access_lines(spark, data_dir), totals.video_traffic, output_folder(spark, output_dir))
+    totals = VideoTraffic(spark, output_folder(spark, output_dir))
+    return replay_files(access_lines(spark, data_dir), stream_access_logs, totals)
 
 
 def stream_hourly_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,11 +116,18 @@ def stream_day2_retention(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each hour's received and late messages current, to see how long reports go on changing."""
-    return health.replay_health(behavior_feed(spark, data_dir), output_folder(spark, output_dir))
+    return _stream(FeedHealth, spark, data_dir, output_dir)
+
+
+def _continue_history(
+    result: Callable[[SparkSession, str], ResultWithHistory], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    target = result(spark, output_folder(spark, output_dir))
+    target.load_history(user_behavior(spark, data_dir))
+    return apply_feed(target, behavior_feed(spark, data_dir))
 
 
 def _stream(
     result: Callable[[SparkSession, str], MaintainedResult], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    folder = output_folder(spark, output_dir)
-    return replay_feed(behavior_feed(spark, data_dir), result(spark, folder), folder)
+    return replay_feed(behavior_feed(spark, data_dir), result(spark, output_folder(spark, output_dir)))

@@ -1,16 +1,15 @@
 """Parquet tables that jobs update delivery by delivery.
 
-Deliveries are numbered in the order in which they are applied, and each writes only to folders of its
-own. Applying a delivery a second time under its number, also after a stop midway, therefore leads to
-the same content. One job writes a table at a time.
+Deliveries are numbered from 0 without gaps, and each writes only to folders of its own. Applying a
+delivery a second time under its number, also after a stop midway, therefore leads to the same content.
+One job writes a table at a time.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,70 +18,152 @@ from shoptrail.operators.narrowing import narrow
 from shoptrail.session import no_rows
 from shoptrail.sources import filesystem
 
-# Dates as days since 1970-01-01; None is the date of rows without a valid time.
-Days = Collection[int | None]
+# This many folders of one date and generation are merged into one of the next. After n deliveries a row has
+# thus been rewritten log n times, and a date has a few times log n folders.
+MERGED_AT_ONCE = 8
+
+_HASH_SLOTS = 1024
+
+# A scan is told up to this many slots one by one, and beyond that their range.
+_LISTED_SLOTS = 1000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def widen(days: Days, back: int, ahead: int) -> set[int | None]:
-    """`days` together with the `back` days before and the `ahead` days after each."""
-    return {None if day is None else day + shift for day in days for shift in range(-back, ahead + 1)}
+def hash_slot(*keys: str) -> Column:
+    """The `slot` for a table whose rows are looked up by `keys`."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS))
 
 
-class _Table:
-    """Parquet files under `path` whose rows name their `delivery`, in folders that may be partitioned by `date`."""
+class DatedTable:
+    """An output that only grows. Any Parquet reader can read it: it is partitioned by `date`, then by delivery."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date: str | None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: str):
         self._spark, self._path, self._date = spark, path, date
         self._schema = StructType.fromDDL(f"{schema}, delivery bigint").toNullable()
 
-    def _scan(self, folders: Sequence[str], days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
-        if days is not None:
-            folders = [f"{folder}/{self._date}={_date_name(day)}" for folder in folders for day in days]
-        found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
-        if not found:
+    def read(self) -> DataFrame:
+        """All rows with their `delivery`."""
+        if not filesystem.exists(self._spark, self._path):
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
+
+    def write(self, rows: DataFrame, delivery: int) -> None:
+        """Store `rows` as all that `delivery` brought."""
+        stamped = rows.withColumn("delivery", F.lit(delivery)).select(*self._schema.names)
+        writer = stamped.hint("rebalance", self._date).write.partitionBy(self._date, "delivery")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+
+
+class StateTable:
+    """What a job remembers, laid out so that a delivery reads only the part near its own rows.
+
+    Folders are partitioned by the column `date`, and files are sorted by the number `slot`, such as the
+    hour or a hash of the key, so that scans skip by Parquet's statistics. Every delivery ends its write
+    with a list of the folders that count from then on; nothing else is ever listed or read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, date: str | None = None, slot: Column | None = None
+    ):
+        self._spark, self._path, self._date, self._slot = spark, path, date, slot
+        self._schema = StructType.fromDDL(f"{schema}, delivery bigint, slot bigint").toNullable()
+
+    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Store `rows` unless `delivery` has done so already, and return them as stored."""
+        if not filesystem.exists(self._spark, self._version(delivery)):
+            slot = F.lit(0) if self._slot is None else self._slot
+            written = self._write(rows.withColumns({"delivery": F.lit(delivery), "slot": slot}), delivery)
+            version = {"written": list(written.values()), "live": self._merge_into(written, delivery)}
+            filesystem.write_text_once(self._spark, self._version(delivery), json.dumps(version))
+        return self._load(self._read_version(delivery)["written"]).drop("delivery", "slot")
+
+    def _scan(self, before: int | None, near: DataFrame | None, on: Sequence[str]) -> DataFrame:
+        live, is_wanted = self._live(before), F.lit(True)
+        if live and near is not None and (self._date or self._slot is not None):
+            partitions, is_wanted = self._reach(near)
+            live = {partition: live[partition] for partition in partitions if partition in live}
+        rows = self._load([folder for folders in live.values() for folder, _ in folders]).where(is_wanted)
+        return narrow(rows, near.select(*on)) if live and on else rows
+
+    def _reach(self, near: DataFrame) -> tuple[list[str], Column]:
+        """The partitions of the rows `near`, which the calendar bounds, and a condition that covers their slots."""
+        partition, slot = F.lit(""), F.lit(0) if self._slot is None else self._slot
+        if self._date:
+            name = F.coalesce(F.col(self._date).cast("string"), F.lit(_NULL_PARTITION))
+            partition = F.concat(F.lit(f"{self._date}="), name)
+        some_slots = F.slice(F.collect_set(slot), 1, _LISTED_SLOTS + 1)
+        partitions, slots, low, high = near.agg(F.collect_set(partition), some_slots, F.min(slot), F.max(slot)).first()
+        if not 0 < len(slots) <= _LISTED_SLOTS:
+            return partitions, F.col("slot").between(low, high)
+        return partitions, F.expr(f"slot IN ({', '.join(f'{value}L' for value in slots)})")
+
+    def _merge_into(self, written: dict[str, str], delivery: int) -> dict[str, list]:
+        """The live folders once those `written` join them. Only partitions that were written to are merged."""
+        live, generations, merging = self._live(delivery), dict.fromkeys(written, 0), []
+        for partition, folder in written.items():
+            folders, others = live.setdefault(partition, []), MERGED_AT_ONCE - 1
+            while [generation for _, generation in folders[-others:]] == [generations[partition]] * others:
+                merging += [folders.pop()[0] for _ in range(others)]
+                generations[partition] += 1
+            merging += [folder] * bool(generations[partition])
+        merged = self._write(self._current(self._load(merging)), delivery) if merging else {}
+        for partition, folder in (written | merged).items():
+            live[partition].append((folder, generations[partition]))
+        return live
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, delivery: int) -> dict[str, str]:
+        """Write to a new folder, and return for each partition where its rows lie."""
+        folder, rows = f"version={delivery}-{uuid.uuid4().hex}", rows.to(self._schema)
+        if not self._date:
+            rows.sortWithinPartitions("slot").write.parquet(f"{self._path}/{folder}")
+            return {"": folder}
+        arranged = rows.hint("rebalance", self._date).sortWithinPartitions(self._date, "slot")
+        arranged.write.partitionBy(self._date).parquet(f"{self._path}/{folder}")
+        names = filesystem.names_in(self._spark, f"{self._path}/{folder}")
+        return {name: f"{folder}/{name}" for name in names if name.startswith(f"{self._date}=")}
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        rows = reader.parquet(*found).select(*self._schema.names)
-        return rows if among is None else narrow(rows, among)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders)).select(*self._schema.names)
 
+    def _live(self, before: int | None) -> dict[str, list]:
+        """Each partition's folders with their generation, oldest first."""
+        count = filesystem.count_numbered(self._spark, self._version) if before is None else before
+        return self._read_version(count - 1)["live"] if count else {}
 
-class Journal(_Table):
-    """A set of rows that only grows, partitioned by the column `date` and by the `delivery` that brought each row."""
+    def _read_version(self, delivery: int) -> dict:
+        return json.loads(filesystem.read_text(self._spark, self._version(delivery)))
 
-    def read(self, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The stored rows with their `delivery`.
+    def _version(self, delivery: int) -> str:
+        return f"{self._path}/_versions/{delivery}.json"
 
-        With `days`, the files of other dates are not even listed. With `among`, the rows that agree
-        with none of its rows may be left out, as in `narrow`.
-        """
-        return self._scan([self._path], days, among)
 
-    def add(self, rows: DataFrame, delivery: int) -> tuple[DataFrame, Days]:
-        """Store those of `rows` that no other delivery brought; return them, and the days on which they can lie."""
-        # The calendar bounds the number of days.
-        days = {day for (day,) in rows.select(F.unix_date(self._date)).distinct().collect()}
-        known = self.read(days, among=rows).where(F.col("delivery") != delivery)
-        both = rows.unionByName(known, allowMissingColumns=True).groupBy(*rows.columns)
-        self.write(both.agg(F.count("delivery").alias("known")).where(F.col("known") == 0), delivery)
-        return self.read(days).where(F.col("delivery") == delivery).drop("delivery"), days
+class Journal(StateTable):
+    """A set of rows that only grows. Each names the `delivery` that brought it."""
 
-    def write(self, rows: DataFrame, delivery: int) -> None:
-        """Store `rows`, which the caller knows to be new, as all that `delivery` brought."""
-        stamped = rows.withColumn("delivery", F.lit(delivery)).select(*self._schema.names)
-        writer = stamped.hint("rebalance", self._date).write.partitionBy(self._date, "delivery")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+    def read(self, before: int | None = None, near: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """The rows with their `delivery`, or those that were there `before` one.
 
+        With `near`, a row may be left out unless some row of that has its date and its slot and agrees
+        with it in the columns `on`.
+        """
+        return self._scan(before, near, on).drop("slot")
+
+    def add(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Store and return those of `rows` that no earlier delivery brought."""
+        known = self.read(delivery, near=rows, on=rows.columns)
+        both = rows.unionByName(known, allowMissingColumns=True).groupBy(*rows.columns)
+        return self.write(both.agg(F.count("delivery").alias("known")).where(F.col("known") == 0), delivery)
 
-class KeyedTable(_Table):
-    """A table with one row per key, for changes that are scattered over all of it.
 
-    An upsert writes only the changed rows, to a new folder that counts once it is complete, and reading
-    picks each key's latest row. After `max_folders` folders the whole table is written anew and older
-    ones are no longer read. If `date` names one of the keys, every folder is partitioned by it.
-    """
+class KeyedTable(StateTable):
+    """A table with one row per key, which `write` inserts or replaces. `date` and `slot` must follow from the keys."""
 
     def __init__(
         self,
@@ -91,60 +172,26 @@ class KeyedTable(_Table):
         schema: str,
         keys: Sequence[str],
         date: str | None = None,
-        max_folders: int = 32,
+        slot: Column | None = None,
     ):
-        super().__init__(spark, path, schema, date)
-        self._keys, self._max_folders = list(keys), max_folders
+        super().__init__(spark, path, schema, date, slot)
+        self._keys = list(keys)
 
-    def read(self, before: int | None = None, days: Days | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were `before` a delivery.
+    def read(self, before: int | None = None, near: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """Each key's latest row. The arguments are those of `Journal.read`; the columns `on` must be keys."""
+        return self._current(self._scan(before, near, on)).drop("delivery", "slot")
 
-        `days` and `among` limit what is read as they do for a `Journal`; the columns of `among` must be keys.
-        """
-        return self._latest(self._scan(self._live_folders(before), days, among)).drop("delivery")
-
-    def holds(self, delivery: int) -> bool:
-        """Whether the rows of `delivery` have been stored."""
-        return delivery in self._folders()
-
-    def upsert(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Insert or replace `rows` unless `delivery` has done so already, and return them as stored."""
-        folders = self._folders()
-        if delivery not in folders:
-            folders[delivery] = self._write(rows.withColumn("delivery", F.lit(delivery)).to(self._schema), delivery)
-        return self._scan([folders[delivery]]).where(F.col("delivery") == delivery).drop("delivery")
-
-    def _write(self, rows: DataFrame, delivery: int) -> str:
-        live, kind = self._live_folders(delivery), "changes"
-        if len(live) >= self._max_folders:
-            rows, kind = self._latest(self._scan(live).union(rows)), "whole"
-        folder = f"{self._path}/version={delivery}-{uuid.uuid4().hex}-{kind}"
-        writer = rows.hint("rebalance", self._date).write.partitionBy(self._date) if self._date else rows.write
-        writer.option(_MARK_SUCCESS, True).parquet(folder)
-        return folder
-
-    def _folders(self) -> dict[int, str]:
-        """The completely written folders, by delivery."""
-        markers = filesystem.glob(self._spark, f"{self._path}/*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/version=(-?\d+)-\w+-(?:changes|whole))/_SUCCESS", marker) for marker in markers)
-        return dict(sorted((int(match[2]), match[1]) for match in matches if match))
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        folders = [folder for delivery, folder in self._folders().items() if before is None or delivery < before]
-        last_whole = max((place for place, folder in enumerate(folders) if folder.endswith("-whole")), default=0)
-        return folders[last_whole:]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "delivery").alias(name) for name in self._schema.names if name not in self._keys]
-        rows = versions.groupBy(*self._keys).agg(*latest)
-        return rows.where(F.col("delivery").isNotNull()).select(*self._schema.names)
+        return rows.groupBy(*self._keys).agg(*latest).where(F.col("delivery").isNotNull()).select(*self._schema.names)
 
 
 class Tally:
-    """Counters per key that deliveries add to, kept in a `KeyedTable`.
+    """Counters per key that deliveries add to, and `maxima` that they raise, kept in a `KeyedTable`.
 
-    `keys` are column definitions such as 'item_id string'. `derive` may add columns that follow from
-    a row's counters, such as a rate, which are then stored with them.
+    `keys` are column definitions such as 'item_id string'. A large tally has a `date` among them, or is
+    looked up by a hash of those in `hashed`. `derive` may add columns that follow from a row's counters,
+    such as a rate, which are then stored with them.
     """
 
     def __init__(
@@ -153,35 +200,31 @@ class Tally:
         path: str,
         keys: Sequence[str],
         counters: Sequence[str],
+        *,
+        maxima: Sequence[str] = (),
         date: str | None = None,
+        hashed: Sequence[str] = (),
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._keys, self._counters, self._derive = [key.split()[0] for key in keys], list(counters), derive
-        self._earlier = [f"{name}_before" for name in counters]
-        counted = no_rows(spark, ", ".join([*keys, *(f"{name} bigint" for name in [*counters, *self._earlier])]))
-        self._table = KeyedTable(spark, path, derive(counted).schema.toDDL(), self._keys, date)
-
-    def read(self) -> DataFrame:
-        """The current counters of all keys."""
-        return self._table.read().drop(*self._earlier)
-
-    def add(
-        self, amounts: DataFrame, delivery: int, days: Days | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
-        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`.
-
-        `days` and `among` limit what is read of a large tally, and must then cover the keys of all amounts.
-        """
-        numbers = [*self._counters, *self._earlier]
-        stored = self._table.read(delivery, days, among).select(*self._keys, *self._counters, *self._counters)
-        added = amounts.select(*self._keys, *self._counters, F.lit(True).alias("touched"))
+        self._keys, self._hashed, self._derive = [key.split()[0] for key in keys], hashed, derive
+        self._counters, self._maxima, self._earlier = counters, maxima, [f"{name}_before" for name in counters]
+        numbers = (f"{name} bigint" for name in [*counters, *maxima, *self._earlier])
+        schema = derive(no_rows(spark, ", ".join([*keys, *numbers]))).schema.toDDL()
+        self._table = KeyedTable(spark, path, schema, self._keys, date, hash_slot(*hashed) if hashed else None)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current counters of all keys, or at least of those with the date and hashed keys of a row `near`."""
+        return self._table.read(near=near, on=() if near is None else self._hashed).drop(*self._earlier)
+
+    def add(self, amounts: DataFrame, delivery: int) -> DataFrame:
+        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`."""
+        summed = [*self._counters, *self._earlier]
+        stored = self._table.read(delivery, amounts, self._hashed)
+        stored = stored.withColumns({earlier: F.col(name) for name, earlier in zip(self._counters, self._earlier)})
+        added = amounts.select(*self._keys, *self._counters, *self._maxima, F.lit(True).alias("touched"))
         totals = (
-            added.unionByName(stored.toDF(*self._keys, *numbers), allowMissingColumns=True)
+            added.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self._keys)
-            .agg(*sums(*numbers), F.bool_or("touched").alias("touched"))
+            .agg(*sums(*summed), *(F.max(name).alias(name) for name in [*self._maxima, "touched"]))
         )
-        return self._table.upsert(self._derive(totals.where("touched").fillna(0, numbers)), delivery)
-
-
-def _date_name(day: int | None) -> str:
-    return _NULL_PARTITION if day is None else str(np.datetime64(day, "D"))
+        return self._table.write(self._derive(totals.where("touched").fillna(0, summed)), delivery)

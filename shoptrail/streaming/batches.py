@@ -1,19 +1,33 @@
-"""Handing a stream's batches to a stored table."""
+"""Handing a stream's batches to a stored result."""
 
-from collections.abc import Callable
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.incremental.deliveries import MaintainedResult
+from shoptrail.sources import filesystem
 
-def start_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None = None
+
+def follow(
+    stream: DataFrame, target: MaintainedResult, interval: str | None = None, checkpoint: str | None = None
 ) -> StreamingQuery:
-    """Call `store(changed rows, batch number)` for every batch.
+    """Apply every batch to `target` as a delivery. The checkpoint lies in the target's folder unless one is named.
 
     With an `interval` such as '10 minutes' the query keeps running; without one it takes what has
-    arrived and ends. After a stop, Spark repeats the unfinished batch under the same number, so a
-    `store` that is safe to repeat loses and doubles nothing.
+    arrived and ends. After a stop, Spark repeats the unfinished batch, and the target knows it by its
+    stream and number. A checkpoint that would make the target miss or double rows is an error.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    checkpoint = checkpoint or f"{target.folder}/checkpoint"
+
+    def deliver(rows: DataFrame, batch: int) -> None:
+        source = f"stream {json.loads(filesystem.read_text(rows.sparkSession, f'{checkpoint}/metadata'))['id']}"
+        latest = target.latest_delivery()
+        if latest is None and batch > 0:
+            raise ValueError(f"{checkpoint} has passed over files that {target.folder} never got")
+        if latest is not None and not latest.startswith(source) and not target.recognises_repeats:
+            raise ValueError(f"{target.folder} was filled without {checkpoint}, and would count the same files again")
+        target.apply(rows, name=f"{source} batch {batch}")
+
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -1,50 +1,30 @@
 """The live feed as a stream of Parquet files.
 
-Events count however late they come, so no watermark on their own time could ever release Spark's
-state. The streams here have none: what they must remember lies in the tables of
-`shoptrail.incremental`, of which a batch reads the dates or keys that it touches.
+Rows count however late they come, so no watermark could ever release Spark's state. The streams here
+have none: what they must remember lies in the tables of `shoptrail.incremental`, of which a batch reads
+the hours or keys that it touches.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.incremental.deliveries import DELIVERIES, MaintainedResult, cut_into_deliveries
+from shoptrail.incremental.deliveries import DELIVERIES, MaintainedResult, land_deliveries
 from shoptrail.schema import FEED_SCHEMA
-from shoptrail.sources import filesystem
-from shoptrail.streaming.batches import start_batches
+from shoptrail.sources.inbox import arriving_files
+from shoptrail.streaming.batches import follow
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """The messages of the feed files that land under `inbox`, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(inbox)
-
-
-def follow_feed(
-    spark: SparkSession, inbox: str, target: MaintainedResult, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Apply the feed files that land under `inbox` to `target`, one delivery per batch.
-
-    `checkpoint` numbers the deliveries, so it belongs to `target` and must be kept as long as that is.
-    """
-    return start_batches(read_feed(spark, inbox), target.apply, checkpoint, interval)
-
-
-def land_deliveries(feed: DataFrame, inbox: str, count: int = DELIVERIES) -> Iterator[int]:
-    """Put a recorded feed under `inbox` in `count` deliveries, giving each one's number once it has landed."""
-    for number, messages in enumerate(cut_into_deliveries(feed, count)):
-        filesystem.create_once(feed.sparkSession, f"{inbox}/{number}", messages.write.parquet)
-        yield number
+    return arriving_files(spark).schema(FEED_SCHEMA).parquet(inbox)
 
 
-def replay_feed(feed: DataFrame, target: MaintainedResult, folder: str, count: int = DELIVERIES) -> DataFrame:
-    """Stream a recorded feed into `target` and return the stored result.
+def replay_feed(feed: DataFrame, target: MaintainedResult, count: int = DELIVERIES) -> DataFrame:
+    """Stream what is new in a recorded feed into `target` and return the stored result.
 
-    The feed lands in an inbox under `folder` in `count` deliveries. For each, the stream resumes from
-    its checkpoint and stops again, as a scheduled job does.
+    The rows land in an inbox in the target's folder in `count` deliveries. For each, the stream resumes
+    from its checkpoint and stops again, as a scheduled job does.
     """
-    inbox = f"{folder}/inbox"
+    inbox = f"{target.folder}/inbox"
     for _ in land_deliveries(feed, inbox, count):
-        follow_feed(feed.sparkSession, inbox, target, f"{folder}/checkpoint").awaitTermination()
+        follow(read_feed(feed.sparkSession, inbox), target).awaitTermination()
     return target.result()

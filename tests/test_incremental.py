@@ -1,36 +1,50 @@
 """Maintained results under late, repeated and interrupted deliveries."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from shoptrail.incremental.categories import CategoryHistory
 from shoptrail.incremental.counts import DailyCounts, HourlyConversion
 from shoptrail.incremental.deliveries import cut_into_deliveries
 from shoptrail.incremental.events import EventTable
 from shoptrail.incremental.funnel import FunnelUsers
 from shoptrail.incremental.hot_items import HotItems
+from shoptrail.incremental.messages import SeenMessages
 from shoptrail.incremental.purchases import AbandonedCarts, ClickMatches
 from shoptrail.incremental.repurchase import RepurchaseRates
 from shoptrail.incremental.retention import Retention
 from shoptrail.incremental.sessions import Sessions
+from shoptrail.incremental.totals import ActionTotals, FeedHealth
 from shoptrail.jobs import JOBS
-from shoptrail.sources.stored import Journal, KeyedTable
+from shoptrail.plans import updates
+from shoptrail.sources import stored
+from shoptrail.sources.behavior_csv import stream_behavior_csv
+from shoptrail.sources.stored import DatedTable, Journal, KeyedTable, StateTable, hash_slot
 from shoptrail.sources.tables import behavior_feed, user_behavior
-from shoptrail.streaming import health, totals
-from shoptrail.streaming.feed import follow_feed
+from shoptrail.streaming.batches import follow
+from shoptrail.streaming.feed import read_feed
 from tests import made_up
-from tests.comparison import assert_matches_definition, rows_of
+from tests.comparison import assert_matches_definition, plan_of, rows_of
 from tests.made_up import DAY, MONDAY
 
+UPDATES = [name for name, job in JOBS.items() if job.__module__ == updates.__name__]
+
 MAINTAINED = {
     "feed_merge_once": EventTable,
     "daily_counts_upsert": DailyCounts,
     "retention_incremental": Retention,
     "repurchase_incremental": RepurchaseRates,
+    "item_category_history": CategoryHistory,
     "stream_hourly_conversion": HourlyConversion,
     "stream_hot_items": HotItems,
     "stream_abandoned_carts": AbandonedCarts,
@@ -64,8 +78,8 @@ def stop_after(monkeypatch):
         nonlocal writes_left
         writes_left = writes
 
-    monkeypatch.setattr(Journal, "write", interrupted(Journal.write))
-    monkeypatch.setattr(KeyedTable, "upsert", interrupted(KeyedTable.upsert))
+    for table in (StateTable, DatedTable):
+        monkeypatch.setattr(table, "write", interrupted(table.write))
     return arm
 
 
@@ -86,22 +100,68 @@ def test_stops_repeats_and_other_cuts_change_nothing(spark, awkward_dir, tmp_pat
     target = MAINTAINED[name](spark, str(tmp_path))
     if hasattr(target, "load_history"):
         target.load_history(user_behavior(spark, awkward_dir))
-    target.apply(first, 0)
+    target.apply(first)
     for writes in count(1):
         stop_after(writes)
         with suppress(Stopped):
-            MAINTAINED[name](spark, str(tmp_path)).apply(second, 1)
+            MAINTAINED[name](spark, str(tmp_path)).apply(second)
             break
     assert writes > 1
     stop_after(0)
 
     restarted = MAINTAINED[name](spark, str(tmp_path))
-    restarted.apply(second, 1)
-    restarted.apply(first, 0)
-    restarted.apply(second, 2)
+    restarted.apply(second)
+    restarted.apply(first)
+    restarted.apply(second)
     assert_matches_definition(restarted.result(), name, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def partial_dirs(awkward_dir, tmp_path_factory):
+    """The awkward tables with the first lines of each file, and the "earlier" or a "scattered" half of the feed."""
+    halves = {"earlier": pc.field("received_at") < 45_000, "scattered": pc.field("message_id") < 700}
+    folders = {name: shutil.copytree(awkward_dir, tmp_path_factory.mktemp(name) / "tables") for name in halves}
+    for name, folder in folders.items():
+        parts = dict.fromkeys(["behavior_lines", "access_lines"], pc.field("line_no") < 40)
+        for table, part in (parts | {"behavior_feed": halves[name]}).items():
+            pq.write_table(pq.read_table(f"{awkward_dir}/{table}.parquet").filter(part), folder / f"{table}.parquet")
+    return {name: str(folder) for name, folder in folders.items()}
+
+
+def test_every_job_takes_in_what_came_since_its_last_run(spark, awkward_dir, partial_dirs, tmp_path):
+    def check(name):
+        JOBS[name](spark, partial_dirs["scattered"], str(tmp_path / name))
+        assert_matches_definition(JOBS[name](spark, awkward_dir, str(tmp_path / name)), name, awkward_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        assert len(list(pool.map(check, UPDATES))) == 16
+
+
+@pytest.mark.parametrize("name", ["feed_merge_once", "stream_feed_health", "stream_behavior_ingest"])
+def test_the_input_may_grow_after_a_stop_midway(spark, awkward_dir, partial_dirs, tmp_path, stop_after, name):
+    stop_after(1)
+    with pytest.raises((Stopped, StreamingQueryException)):
+        JOBS[name](spark, partial_dirs["earlier"], str(tmp_path))
+    assert_matches_definition(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+
+
+def test_a_stream_after_batches_or_with_another_checkpoint_loses_nothing_or_fails(spark, tmp_path, messages):
+    inbox = str(tmp_path / "inbox")
+    counts, health = DailyCounts(spark, f"{tmp_path}/counts"), FeedHealth(spark, f"{tmp_path}/health")
+    counts.apply(messages((1, "click", MONDAY)))
+    messages((2, "click", MONDAY)).write.parquet(inbox)
+    for checkpoint in ("first", "second"):
+        follow(read_feed(spark, inbox), counts, checkpoint=f"{tmp_path}/{checkpoint}").awaitTermination()
+        assert [row.total_count for row in counts.result().collect()] == [2]
+
+    messages((3, "click", MONDAY)).write.mode("append").parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="never got"):
+        follow(read_feed(spark, inbox), health, checkpoint=f"{tmp_path}/first").awaitTermination()
+    health.apply(messages((2, "click", MONDAY)))
+    with pytest.raises(StreamingQueryException, match="same files again"):
+        follow(read_feed(spark, inbox), health).awaitTermination()
+
+
 @pytest.mark.parametrize("name", ["stream_csv_action_totals", "stream_video_traffic", "stream_hourly_conversion"])
 def test_a_stream_that_fails_after_writing_resumes_without_doubling(spark, awkward_dir, tmp_path, stop_after, name):
     stop_after(1)
@@ -115,8 +175,8 @@ def test_a_stream_that_fails_after_writing_resumes_without_doubling(spark, awkwa
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    running = totals.action_totals(spark, str(inbox), str(tmp_path))
-    stream = running.start("100 milliseconds")
+    running = ActionTotals(spark, str(tmp_path))
+    stream = follow(stream_behavior_csv(spark, str(inbox)), running, "100 milliseconds")
     try:
         for files in (1, 2):
             draft = tmp_path / f"{files}.csv"
@@ -132,15 +192,15 @@ def test_a_late_purchase_clears_the_only_cart_of_a_date(spark, tmp_path, message
     carts, inbox = AbandonedCarts(spark, str(tmp_path)), str(tmp_path / "inbox")
     for message, expected in [((1, "cart", MONDAY - 1), [("u", "i", MONDAY - 1)]), ((2, "buy", MONDAY + 3599), [])]:
         messages(message).write.mode("append").parquet(inbox)
-        follow_feed(spark, inbox, carts, str(tmp_path / "checkpoint")).awaitTermination()
+        follow(read_feed(spark, inbox), carts).awaitTermination()
         assert rows_of(carts.result()) == expected
 
 
 def test_a_late_event_restates_only_its_date_and_the_next(spark, tmp_path, messages):
     retention = Retention(spark, str(tmp_path))
-    retention.apply(messages(*((day, "click", MONDAY + day * DAY) for day in (0, 2, 3))), 0)
+    retention.apply(messages(*((day, "click", MONDAY + day * DAY) for day in (0, 2, 3))))
     before = set((tmp_path / "retention").rglob("*.parquet"))
-    retention.apply(messages((9, "click", MONDAY + DAY)), 1)
+    retention.apply(messages((9, "click", MONDAY + DAY)))
     written = spark.read.parquet(*map(str, set((tmp_path / "retention").rglob("*.parquet")) - before))
     assert rows_of(written.select("active_date")) == [(date(2025, 3, 4),), (date(2025, 3, 5),)]
     assert rows_of(retention.result())[2] == (date(2025, 3, 5), 1, 1, 100.0)
@@ -148,26 +208,26 @@ def test_a_late_event_restates_only_its_date_and_the_next(spark, tmp_path, messa
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, messages):
     visits = Sessions(spark, str(tmp_path))
-    visits.apply(messages((1, "click", MONDAY - 1800), (2, "buy", MONDAY + 1800)), 0)
+    visits.apply(messages((1, "click", MONDAY - 1800), (2, "buy", MONDAY + 1800)))
     assert len(rows_of(visits.result())) == 2
-    visits.apply(messages((3, "click", MONDAY), (2, "buy", MONDAY + 1800)), 1)
+    visits.apply(messages((3, "click", MONDAY), (2, "buy", MONDAY + 1800)))
     assert rows_of(visits.result()) == [("u", MONDAY - 1800, MONDAY + 1800, 3, 1)]
 
 
 def test_a_visit_of_many_days_still_grows_at_its_end(spark, tmp_path, messages):
     visits, times = Sessions(spark, str(tmp_path)), range(MONDAY, MONDAY + 5 * DAY, 1800)
-    visits.apply(messages(*((time, "click", time) for time in times)), 0)
-    visits.apply(messages((0, "buy", MONDAY + 5 * DAY)), 1)
+    visits.apply(messages(*((time, "click", time) for time in times)))
+    visits.apply(messages((0, "buy", MONDAY + 5 * DAY)))
     assert rows_of(visits.result()) == [("u", MONDAY, MONDAY + 5 * DAY, len(times) + 1, 1)]
 
 
 def test_a_delivery_neither_reads_nor_writes_the_counts_of_other_dates(spark, tmp_path, messages):
     counts = DailyCounts(spark, str(tmp_path))
-    counts.apply(messages((1, "click", MONDAY), (2, "click", MONDAY + DAY)), 0)
+    counts.apply(messages((1, "click", MONDAY), (2, "click", MONDAY + DAY)))
     monday = {file: file.read_bytes() for file in tmp_path.rglob("event_date=2025-03-03/**/*.parquet")}
     for file in monday:
         file.write_text("deliberately broken for the test")
-    counts.apply(messages((2, "click", MONDAY + DAY), (3, "click", MONDAY + DAY)), 1)
+    counts.apply(messages((2, "click", MONDAY + DAY), (3, "click", MONDAY + DAY)))
     for file, content in monday.items():
         file.write_bytes(content)
     assert len(monday) == len(list(tmp_path.rglob("event_date=2025-03-03/**/*.parquet"))) == 2
@@ -178,63 +238,108 @@ def test_an_item_outside_the_ranking_keeps_its_clicks_and_can_overtake(spark, tm
     hottest = HotItems(spark, str(tmp_path), n=1)
     for delivery, (clicked, leader) in enumerate([("aab", ("a", 2)), ("c", ("a", 2)), ("bb", ("b", 3))]):
         feed = [(10 * delivery + n, 0, "u", item, "click", MONDAY, "toys") for n, item in enumerate(clicked)]
-        hottest.apply(spark.createDataFrame(made_up.table("behavior_feed", feed)), delivery)
+        hottest.apply(spark.createDataFrame(made_up.table("behavior_feed", feed)))
         assert rows_of(hottest.result()) == [(start, 1, *leader) for start in range(MONDAY - 2700, MONDAY + 1, 900)]
 
 
-def test_feed_health_keeps_every_hour_in_its_table_but_only_recent_ones_in_its_state(spark, tmp_path):
-    inbox, arrivals = str(tmp_path / "inbox"), range(MONDAY, MONDAY + 5 * DAY, 2 * DAY)
-    for received in arrivals:
+def test_feed_health_counts_a_file_that_lands_three_days_late(spark, tmp_path):
+    inbox, health = str(tmp_path / "inbox"), FeedHealth(spark, str(tmp_path))
+    for received in (MONDAY + 9, MONDAY + 3 * DAY, MONDAY + 5):
         feed = made_up.table("behavior_feed", [(1, received, "u", "i", "click", MONDAY, "toys")])
         spark.createDataFrame(feed).write.mode("append").parquet(inbox)
-        running = health.feed_health(spark, inbox, str(tmp_path))
-        stream = running.start()
-        stream.awaitTermination()
-        assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert [(row[0], row[-1]) for row in rows_of(running.result())] == [(hour, hour - MONDAY) for hour in arrivals]
+        follow(read_feed(spark, inbox), health).awaitTermination()
+    assert rows_of(health.result()) == [(MONDAY, 2, 0, 0, 0, 9), (MONDAY + 3 * DAY, 1, 0, 1, 1, 3 * DAY)]
+
+
+def test_a_late_event_splits_a_period_and_two_more_join_it_again(spark, tmp_path):
+    def deliver(*rows):
+        feed = [(number, 0, "u", "i", "click", MONDAY + day * DAY, category) for number, day, category in rows]
+        history.apply(spark.createDataFrame(made_up.table("behavior_feed", feed)))
+        return [(row[2], row[3].day, row[4] and row[4].day) for row in rows_of(history.result())]
+
+    history = CategoryHistory(spark, str(tmp_path))
+    assert deliver((1, 0, "toys"), (2, 4, "toys"), (3, 2, "toys"), (4, 2, None)) == [("toys", 3, None)]
+    assert deliver((5, 2, "games")) == [("toys", 3, 5), ("games", 5, 7), ("toys", 7, None)]
+    assert deliver((5, 2, "games"), (6, 2, "toys")) == [("toys", 3, None)]
+
+
+def test_what_a_delivery_reads_levels_off_while_the_history_grows(spark, tmp_path, messages, monkeypatch):
+    def measured(journal, *arguments, **options):
+        rows = read(journal, *arguments, **options | {"on": ()})
+        costs.append((len(rows.inputFiles()), rows.count()))
+        return rows
+
+    costs, read, seen = [], Journal.read, SeenMessages(spark, str(tmp_path))
+    monkeypatch.setattr(Journal, "read", measured)
+    for delivery in range(40):
+        now, first_id = MONDAY + delivery * DAY // 4, delivery * 10_000
+        times = [now, now + 1, now - DAY // 4, now - 2 * DAY, None]
+        seen.admit(messages(*((first_id + number, "click", time) for number, time in enumerate(times))), delivery)
+    (early_files, early_rows), (late_files, late_rows) = (map(max, zip(*part)) for part in (costs[:20], costs[20:]))
+    assert late_rows == early_rows == 5
+    assert late_files <= early_files + 3
+
+
+def test_state_by_key_is_skipped_by_its_hash_and_filtered_before_any_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], slot=hash_slot("id"))
+    table.write(spark.range(50_000).withColumn("value", F.lit(1)), 0)
+    found = table.read(near=spark.range(7, 9), on=["id"])
+    steps = plan_of(found).partition("\n\n")[2]
+    assert rows_of(found) == [(7, 1), (8, 1)]
+    assert "PushedFilters: [In(slot, " in steps
+    assert steps.index("BroadcastHashJoin") < steps.index("hashpartitioning(id#")
 
 
 def test_a_late_event_can_lower_the_funnel(spark, tmp_path, messages):
     funnel = FunnelUsers(spark, str(tmp_path))
-    funnel.apply(messages((1, "click", 10), (2, "collect", 20)), 0)
+    funnel.apply(messages((1, "click", 10), (2, "collect", 20)))
     assert rows_of(funnel.result()) == [(1, 1, 0, 0)]
-    funnel.apply(messages((3, "click", 5)), 1)
+    funnel.apply(messages((3, "click", 5)))
     assert rows_of(funnel.result()) == [(1, 0, 0, 0)]
 
 
-def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spark, tmp_path):
+def test_a_keyed_table_ignores_unfinished_folders_and_reads_a_bounded_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_AT_ONCE", 2)
     schema = "key string, value long"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_folders=2)
-    table.upsert(spark.createDataFrame([("lost", 0)], schema), 0)
-    next(tmp_path.glob("version=0-*/_SUCCESS")).unlink()
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table.write(spark.createDataFrame([("lost", 0)], schema), 0)
+    shutil.rmtree(tmp_path / "_versions")
     assert rows_of(table.read()) == []
 
-    for delivery in range(4):
+    for delivery in range(5):
         changes = [(None, delivery), (f"k{delivery}", delivery)]
-        assert rows_of(table.upsert(spark.createDataFrame(changes, schema), delivery)) == changes
-    assert rows_of(table.read()) == [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
+        assert rows_of(table.write(spark.createDataFrame(changes, schema), delivery)) == changes
+    assert rows_of(table.read()) == [(None, 4), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
     assert rows_of(table.read(before=2)) == [(None, 1), ("k0", 0), ("k1", 1)]
-    folders = {tuple(Path(file).parent.name.split("-")[::2]) for file in table.read().inputFiles()}
-    assert folders == {("version=2", "whole"), ("version=3", "changes")}
+    assert {Path(file).parent.name.split("-")[0] for file in table.read().inputFiles()} == {"version=3", "version=4"}
 
 
-def test_a_dated_keyed_table_keeps_its_dates_when_it_is_written_anew(spark, tmp_path):
+def test_a_dated_keyed_table_merges_only_the_dates_that_a_delivery_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_AT_ONCE", 2)
     schema, epoch = "day date, value long", date(1970, 1, 1)
-    table = KeyedTable(spark, str(tmp_path), schema, ["day"], date="day", max_folders=1)
+    table = KeyedTable(spark, str(tmp_path), schema, ["day"], date="day")
     for delivery, day in enumerate([None, epoch, date(9999, 12, 31), epoch]):
-        table.upsert(spark.createDataFrame([(day, delivery)], schema), delivery)
+        table.write(spark.createDataFrame([(day, delivery)], schema), delivery)
     assert rows_of(table.read()) == [(None, 0), (epoch, 3), (date(9999, 12, 31), 2)]
-    assert rows_of(table.read(days={None, 0})) == [(None, 0), (epoch, 3)]
+    assert rows_of(table.read(near=spark.createDataFrame([(None,), (epoch,)], "day date"))) == [(None, 0), (epoch, 3)]
+    assert [folder.name for folder in tmp_path.glob("version=3-*/day=*")] == ["day=1970-01-01"] * 2
 
 
 def test_nothing_is_applied_out_of_turn(spark, tmp_path, messages, stop_after):
     retention, clicks = Retention(spark, str(tmp_path)), messages((1, "click", MONDAY))
     stop_after(1)
     with pytest.raises(Stopped):
-        retention.apply(clicks, 0)
-    with pytest.raises(ValueError, match="before delivery 0"):
-        retention.apply(clicks, 1)
-    retention.apply(clicks, 0)
+        retention.apply(clicks)
+    with pytest.raises(ValueError, match="stopped midway"):
+        retention.apply(messages((2, "click", MONDAY)))
+    retention.apply(clicks)
     with pytest.raises(ValueError, match="after the first delivery"):
         retention.load_history(clicks)
     assert rows_of(retention.result()) == [(date(2025, 3, 3), 1, 0, 0.0)]
+
+
+def test_a_history_that_has_changed_is_refused(spark, tmp_path, events):
+    counts, click = DailyCounts(spark, str(tmp_path)), ("u", "i", "click", MONDAY)
+    counts.load_history(events(click))
+    with pytest.raises(ValueError, match="use a new folder"):
+        counts.load_history(events(click, click))
