@@ -8,9 +8,11 @@ from shoptrail.analyses.purchases import cart_outcomes
 from shoptrail.functions.clock import MINUTE
 from shoptrail.functions.events import action_counts, has, is_action
 from shoptrail.models import classifier
+from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.running import look_back, time_slice
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import FUNNEL_STEPS
+from shoptrail.schema import CART, FUNNEL_STEPS, MESSAGE_COLUMNS, PATH
+from shoptrail.workspace import materialize
 
 _PENALTY = 1e-3
 _RECENT = 30 * MINUTE
@@ -48,6 +50,15 @@ def score(model: LogisticRegressionModel, carts: DataFrame) -> DataFrame:
     return carts.select("user_id", "item_id", "cart_time", "bought", probability)
 
 
+def score_feed(model_path: str, history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Score the feed's carts from the events of both tables, with the model stored at `model_path`."""
+    messages = materialize(feed.select(*MESSAGE_COLUMNS).distinct().drop("message_id"))
+    carts = messages.where(is_action(CART)).select(*PATH, F.col("timestamp").alias("cart_time"))
+    events = narrow(history, carts.select("user_id")).unionByName(messages)
+    described = describe_carts(events).join(carts.distinct(), carts.columns, "left_semi")
+    return score(LogisticRegressionModel.load(model_path), described)
+
+
 def _features() -> list[Column]:
     # On a log scale, any ratio between the counts, such as purchases per cart, is a weighted sum.
     experience = [F.log1p(f"earlier_{action}s") for action in FUNNEL_STEPS]

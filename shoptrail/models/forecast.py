@@ -12,13 +12,16 @@ from shoptrail.workspace import materialize
 
 
 def forecast_hourly_traffic(
-    events: DataFrame, first_day: date, last_day: date, days: int = 7, min_events: int = 100
+    events: DataFrame, first_day: date, last_day: date, days: int = 7, min_events: int = 100, surge: float | None = 2.0
 ) -> DataFrame:
     """The `forecast` events of each category in every hour of the `days` after `last_day`, beside the actual ones.
 
     Only categories with `min_events` in the history from `first_day` to `last_day` are forecast. One
     category's hour is too noisy to learn from, so the forecast is the category's share of the
     history times the whole shop's typical traffic for that weekday and hour.
+
+    Days before the first with traffic do not count. An hour with over `surge` times the traffic of a busy
+    day at that time, such as a flood of copies, counts as that much; None takes every hour as it was.
     """
     history_days = (last_day - first_day).days + 1
     if history_days < 7:
@@ -34,7 +37,7 @@ def forecast_hourly_traffic(
     shop = np.zeros(history_hours)
     for hour, count in history.groupBy("hour").agg(*sums("count")).collect():
         shop[hour] = count
-    calm = _without_surges(shop.reshape(history_days, 24))
+    calm = _without_surges(shop.reshape(history_days, 24), surge)
     shares = F.posexplode(F.lit(_typical_shares(calm, days))).alias("offset", "share")
 
     calm_count = F.col("count") * F.lit(calm.ravel() / np.maximum(shop, 1))[F.col("hour")]
@@ -49,17 +52,26 @@ def forecast_hourly_traffic(
     )
 
 
-def _without_surges(shop: np.ndarray) -> np.ndarray:
-    """Events by day and hour, with a flash sale or a flood of copies taken as twice a busy day's traffic then."""
-    return np.minimum(shop, 2 * np.quantile(shop, 0.9, axis=0, method="higher"))
+def _without_surges(shop: np.ndarray, surge: float | None) -> np.ndarray:
+    """Events by day and hour, limited to `surge` times the 90th percentile of the days with any at that hour."""
+    if surge is None:
+        return shop
+    busy = [np.quantile(hour[hour > 0], 0.9, method="higher") if hour.any() else 0 for hour in shop.T]
+    return np.minimum(shop, surge * np.array(busy))
 
 
 def _typical_shares(shop: np.ndarray, days: int) -> np.ndarray:
     """From events by day and hour, those expected in each hour of the next `days`, as a share of all of them.
 
-    A weekday's volume is its median, which sale days do not move.
+    A weekday's volume is the median of its days with traffic, which sale days do not move, times the
+    share of such days. A weekday that a young shop has not yet seen is taken to be like all its days.
     """
     shares = shop / max(shop.sum(), 1)
-    daily = shares.sum(axis=1)
-    typical_days = [np.median(daily[(len(shop) + ahead) % 7 :: 7]) for ahead in range(days)]
-    return np.outer(typical_days, shares.sum(axis=0)).ravel()
+    daily = np.trim_zeros(shares.sum(axis=1), "f")
+
+    def typical(ahead: int) -> float:
+        weekdays = daily[(len(daily) + ahead) % 7 :: 7]
+        alike = weekdays if len(weekdays) else daily
+        return np.median(alike[alike > 0]) * np.mean(alike > 0) if alike.any() else 0.0
+
+    return np.outer([typical(ahead) for ahead in range(days)], shares.sum(axis=0)).ravel()

@@ -47,25 +47,46 @@ def recommend(events: DataFrame, first_day: date, last_day: date, n: int = 10, h
 
     A user gets fewer only if there are no more. `score` is the chance of a purchase within `horizon_days`.
     """
-    history = (events, first_day, last_day, n)
-    ranker, offers = side_by_side(
-        events.sparkSession, [partial(train, *history, horizon_days), partial(candidates, *history)]
-    )
+    touches = touches_until(events, first_day, last_day, last_day - timedelta(horizon_days))
+    ranker, offers = side_by_side(events.sparkSession, [partial(train, touches, n), partial(candidates, touches, n)])
     return best_offers(offers, ranker, n)
 
 
-def train(events: DataFrame, first_day: date, last_day: date, n: int, horizon_days: int) -> LogisticRegressionModel:
-    """Learn which of the candidates as of `horizon_days` before `last_day` were bought by then."""
-    split_day = last_day - timedelta(horizon_days)
-    later_buys = events.where(is_action(BUY) & dated_between(split_day + timedelta(1), last_day))
-    hits = later_buys.select(*PATH, F.lit(True).alias("hit")).distinct()
-    examples = candidates(events, first_day, split_day, n).join(hits, list(PATH), "left")
+def touches_until(events: DataFrame, first_day: date, last_day: date, split_day: date) -> DataFrame:
+    """From one scan, a stored row per user and item with their state `now`, and `earlier` at the end of `split_day`.
+
+    The `shelf` stands for the category, as a number. A `hit` was bought after `split_day`.
+    """
+
+    def state(day: date) -> Column:
+        end = (day_number(day) + 1) * DAY
+
+        def so_far(value: Column) -> Column:
+            return F.when(F.col("timestamp") < end, value)
+
+        return F.struct(
+            F.max(so_far(F.xxhash64("category"))).alias("shelf"),
+            F.sum(so_far(F.element_at(F.lit(_STEP_WEIGHTS), step_number()))).alias("interest"),
+            F.max(so_far(is_action(CART).cast("int"))).alias("carted"),
+            F.max(so_far(is_action(BUY).cast("int"))).alias("bought"),
+            F.exp((F.max(so_far(F.col("timestamp"))) - end) / _INTEREST_DECAY).alias("freshness"),
+        )
+
+    hit = F.bool_or(is_action(BUY) & dated_between(split_day + timedelta(1), last_day))
+    paths = events.where(is_action(*FUNNEL_STEPS) & has(*PATH) & dated_between(first_day, last_day)).groupBy(*PATH)
+    return materialize(paths.agg(state(last_day).alias("now"), state(split_day).alias("earlier"), hit.alias("hit")))
+
+
+def train(touches: DataFrame, n: int) -> LogisticRegressionModel:
+    """Learn which of the candidates of the earlier state were bought since."""
+    hits = touches.where("hit").select(*PATH, "hit")
+    examples = candidates(touches, n, "earlier").join(hits, list(PATH), "left")
     return classifier.fit(examples, _features(), has("hit"), _PENALTY, rising=True)
 
 
-def candidates(events: DataFrame, first_day: date, last_day: date, n: int) -> DataFrame:
+def candidates(touches: DataFrame, n: int, state: str = "now") -> DataFrame:
     """The unbought items among which each user's best `n` must be, with what the ranker needs to know."""
-    touches = materialize(_touches(events, first_day, last_day))
+    touches = touches.select(*PATH, f"{state}.*").where(has("shelf"))
     catalogue, tastes = materialize(_catalogue(touches)), materialize(_tastes(touches))
     seen = SaltedRows(touches.drop("shelf"), ["item_id"]).join(catalogue)
     return (
@@ -98,22 +119,6 @@ def _features() -> list[Column]:
     ]
 
 
-def _touches(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per user and item. The `shelf` stands for the category, as a number that is never null."""
-    end = (day_number(last_day) + 1) * DAY
-    return (
-        events.where(is_action(*FUNNEL_STEPS) & has(*PATH) & dated_between(first_day, last_day))
-        .groupBy(*PATH)
-        .agg(
-            F.max(F.xxhash64("category")).alias("shelf"),
-            F.sum(F.element_at(F.lit(_STEP_WEIGHTS), step_number())).alias("interest"),
-            F.max(is_action(CART).cast("int")).alias("carted"),
-            F.max(is_action(BUY).cast("int")).alias("bought"),
-            F.exp((F.max("timestamp") - end) / _INTEREST_DECAY).alias("freshness"),
-        )
-    )
-
-
 def _catalogue(touches: DataFrame) -> DataFrame:
     """Every item on its main shelf: its popularity, its share of the shelf's, and its places in shop and shelf."""
     worth = F.sum(1 + _BUYER_WORTH * F.col("bought")).alias("popularity")

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from shoptrail import cli
 from shoptrail.models import cart_purchase, churn, embeddings, forecast, outliers, recommendations, segments
 from shoptrail.plans import predictions
 from shoptrail.plans.sql import definition
@@ -91,8 +92,9 @@ def test_recommendations_are_allowed_and_hit_more_often_than_best_sellers(spark,
 
 def test_the_candidates_hold_the_same_best_items_as_the_whole_catalogue(spark, shop_dir):
     history = (user_behavior(spark, shop_dir), date(2025, 3, 3), date(2025, 3, 23))
-    ranker = recommendations.train(*history, n=10, horizon_days=7)
-    few, everything = (recommendations.candidates(*history, n=n) for n in (10, 1000))
+    touches = recommendations.touches_until(*history, history[-1] - timedelta(7))
+    ranker = recommendations.train(touches, n=10)
+    few, everything = (recommendations.candidates(touches, n) for n in (10, 1000))
     assert few.count() * 5 < everything.count()
     assert_same_rows(*(recommendations.best_offers(offers, ranker, 10).collect() for offers in (few, everything)))
 
@@ -155,6 +157,36 @@ def test_a_weekly_rhythm_continues_after_a_history_of_broken_weeks(events):
     assert rows_of(result.where("forecast > 0")) == [("toys", MONDAY + 18 * DAY + 9 * 3600, 0, 50.0)]
 
 
+def test_a_young_shop_gets_a_forecast_for_every_weekday(events):
+    mornings = [("u", "i", "click", MONDAY + day * DAY + 9 * 3600) for day in range(45, 49) for _ in range(30)]
+    result = forecast.forecast_hourly_traffic(events(*mornings), date(2025, 3, 3), date(2025, 4, 20))
+    assert [row.forecast for row in result.where("forecast > 0").collect()] == pytest.approx([30] * 7)
+
+
+def test_the_late_moves_of_a_busy_account_weigh_as_much_as_its_early_ones(events):
+    clicks = [("guest", f"i{number}", "click", MONDAY + number) for number in range(400)]
+    clicks += [("person", item, "click", MONDAY + number) for number, item in enumerate("ab")]
+    weights = embeddings.weighted_moves(events(*clicks), personal_pace=20).groupBy("moves").count()
+    assert rows_of(weights) == [(0.05, 399), (1.0, 1)]
+
+
+def test_the_feed_is_scored_by_the_stored_cart_model_without_training_again(spark, shop_dir, tmp_path, monkeypatch):
+    predictions.cart_purchase_model(spark, shop_dir, str(tmp_path))
+    monkeypatch.delattr(cart_purchase, "train")
+    assert cli.main(["run", "cart_model_scoring", shop_dir, "--output", str(tmp_path)]) == 0
+    scores = spark.read.parquet(str(tmp_path / "cart_scores")).toPandas()
+    carts = """SELECT DISTINCT user_id, item_id, "timestamp", EXISTS (
+            FROM (FROM user_behavior UNION ALL BY NAME FROM behavior_feed) AS buy
+            WHERE buy.action = 'buy' AND buy.user_id = cart.user_id AND buy.item_id = cart.item_id
+                AND buy."timestamp" BETWEEN cart."timestamp" AND cart."timestamp" + 86400)
+        FROM behavior_feed AS cart
+        WHERE action = 'cart' AND user_id NOT NULL AND item_id NOT NULL AND "timestamp" BETWEEN 0 AND 253402300799"""
+    assert_same_rows(scores.iloc[:, :4].values.tolist(), query(shop_dir, carts))
+    bought, ranks = scores["bought"], scores["probability"].rank()
+    assert (ranks[bought].mean() - (bought.sum() + 1) / 2) / (~bought).sum() > 0.65
+    assert scores["probability"].mean() == pytest.approx(bought.mean(), abs=0.08)
+
+
 def test_one_enormous_hour_hardly_moves_the_forecast(events):
     steady = [("u", "i", "click", MONDAY + hour * 3600, name) for hour in range(28 * 24) for name in ("tea", "toys")]
     flood = [("u", "i", "click", MONDAY + 9 * DAY, "toys")] * 5000
