@@ -11,6 +11,7 @@ from shoptrail.functions.events import action_counts, has, is_action, sums
 from shoptrail.functions.ratios import percent
 from shoptrail.operators.ranking import highest_first, top_n
 from shoptrail.schema import BUY, CLICK, FUNNEL_STEPS
+from shoptrail.workspace import materialize
 
 PEAK_THRESHOLD = 8000
 MARKET_TIME_ZONES = (UTC, "Asia/Shanghai", "Europe/Berlin")
@@ -43,6 +44,12 @@ def hourly_activity(events: DataFrame, time_zone: str = UTC) -> DataFrame:
     return hours.agg(F.count("*").alias("total_behavior_count")).withColumn("hour", clock.hour_label(F.col("hour")))
 
 
+def busy_hours(hours: DataFrame, threshold: int = PEAK_THRESHOLD) -> DataFrame:
+    """Of the rows of `hourly_activity`, those that reach `threshold`, busiest first."""
+    count = "total_behavior_count"
+    return hours.where(F.col(count) >= threshold).orderBy(*highest_first(count, "hour"))
+
+
 def peak_hours(hours: DataFrame, threshold: int = PEAK_THRESHOLD) -> DataFrame:
     """Of the at most 25 rows of `hourly_activity`, those that reach `threshold`, or else the busiest."""
     count = F.col("total_behavior_count")
@@ -50,9 +57,25 @@ def peak_hours(hours: DataFrame, threshold: int = PEAK_THRESHOLD) -> DataFrame:
     return compared.where(count >= F.least("highest", F.lit(threshold))).drop("highest")
 
 
+def distributions(events: DataFrame, time_zone: str = UTC) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`action_totals`, `category_clicks` and `hourly_activity` from a single scan, which runs at once."""
+    hour = clock.hour_of_day(clock.clock_seconds(time_zone)).alias("hour")
+    cells, total = materialize(events.groupBy("action", "category", hour).count()), F.sum("count")
+    return (
+        cells.groupBy("action").agg(total.alias("total_count")),
+        cells.where(is_action(CLICK)).groupBy("category").agg(total.alias("click_count")),
+        cells.groupBy(clock.hour_label(F.col("hour")).alias("hour")).agg(total.alias("total_behavior_count")),
+    )
+
+
 def top_buyers(events: DataFrame, n: int = 3) -> DataFrame:
     """The `n` users with the most purchases; purchases without a user compete as one user."""
-    buyers = events.where(is_action(BUY)).groupBy("user_id").agg(F.count("*").alias("buy_count"))
+    return top_buyers_of(events.where(is_action(BUY)).withColumn("buy_times", F.lit(1)), n)
+
+
+def top_buyers_of(buys: DataFrame, n: int = 3) -> DataFrame:
+    """`top_buyers` from rows of user_id and `buy_times`."""
+    buyers = buys.groupBy("user_id").agg(F.sum("buy_times").alias("buy_count"))
     return buyers.orderBy(*highest_first("buy_count", "user_id")).limit(n)
 
 

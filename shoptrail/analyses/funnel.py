@@ -21,8 +21,11 @@ from shoptrail.operators.skew import per_key
 from shoptrail.schema import FUNNEL_STEPS, PATH
 
 
-def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Every event with its position in its path, `action_order`, from 1."""
+def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, lazy: bool = False) -> DataFrame:
+    """Every event with its position in its path, `action_order`, from 1.
+
+    If `lazy`, the events are not searched for long paths first. All are then treated as long, which costs more.
+    """
     columns = [*PATH, "action", "timestamp"]
     order = ["timestamp", step_number(steps), F.asc_nulls_last("action")]
 
@@ -36,7 +39,7 @@ def behavior_path(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Dat
         position = (F.col("earlier") + F.col("copy") + 1).cast("int")
         return repeat_rows(placed, "count", "copy").select(*columns, position.alias("action_order"))
 
-    return per_key(events.select(*columns), PATH, number)
+    return number(events, hot=True) if lazy else per_key(events.select(*columns), PATH, number)
 
 
 def funnel_flags(paths: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:

@@ -20,9 +20,13 @@ def item_user_buys(events: DataFrame) -> DataFrame:
 
 def item_repurchase(events: DataFrame, min_buys: int = REPURCHASE_BUYS) -> DataFrame:
     """Per bought item, its known buyers and the share of them who bought it at least `min_buys` times."""
-    buyers = item_user_buys(events).groupBy("item_id")
+    return repurchase_of(item_user_buys(events), min_buys)
+
+
+def repurchase_of(buys: DataFrame, min_buys: int = REPURCHASE_BUYS) -> DataFrame:
+    """`item_repurchase` from `item_user_buys`."""
     return with_repurchase_rate(
-        buyers.agg(
+        buys.groupBy("item_id").agg(
             F.count("user_id").alias("total_buy_user"),
             F.count_if(has("user_id") & (F.col("buy_times") >= min_buys)).alias("repurchase_user"),
         )

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from shoptrail.analyses.counts import conversion_rate
 from shoptrail.analyses.repurchase import top_repurchased_items
 from shoptrail.analyses.retention import latest_retention
+from shoptrail.analyses.web_traffic import top_videos
 from shoptrail.schema import FUNNEL_STEPS
 
 
 def conversion_figures(totals: DataFrame) -> DataFrame:
     """Purchases in percent of clicks."""
     rate = "purchase_conversion_rate"
-    return _figures(conversion_rate(totals), "conversion", F.lit(None), rate, F.lit(0), "buys over clicks: %s%%", rate)
+    line = ("buys over clicks: %s", _percent(rate))
+    return _figures(conversion_rate(totals), "conversion", F.lit(None), rate, F.lit(0), *line)
 
 
 def category_figures(clicks: DataFrame) -> DataFrame:
@@ -48,30 +50,41 @@ def funnel_figures(conversion: DataFrame) -> DataFrame:
         for place, (step, name) in enumerate(columns.items())
     ]
     rows = conversion.select(F.inline(F.array(*rates))).toDF("place", "step", "name", "rate")
-    return _figures(rows, "funnel", F.col("step"), "rate", F.col("place"), "%s: %s%%", "name", "rate")
+    return _figures(rows, "funnel", F.col("step"), "rate", F.col("place"), "%s: %s", "name", _percent("rate"))
 
 
 def repurchase_figures(items: DataFrame) -> DataFrame:
     """The ten highest repurchase rates, with the buyers behind them."""
     rate = "repurchase_rate"
-    line = ("%s: %s%% (%s of %s buyers)", "item_id", rate, "repurchase_user", "total_buy_user")
+    line = ("%s: %s (%s of %s buyers)", "item_id", _percent(rate), "repurchase_user", "total_buy_user")
     return _figures(top_repurchased_items(items), "repurchase", F.col("item_id"), rate, F.col("rank"), *line)
 
 
 def retention_figures(dates: DataFrame) -> DataFrame:
     """The retention of the ten latest dates, with the users behind it."""
     date, rate = "active_date", "day2_retention_rate"
-    line = ("%s: %s%% (%s of %s active users)", date, rate, "retained_user", "current_active_user")
+    line = ("%s: %s (%s of %s active users)", date, _percent(rate), "retained_user", "current_active_user")
     return _figures(latest_retention(dates), "retention", F.col(date), rate, -F.unix_date(date), *line)
 
 
+def video_figures(videos: DataFrame) -> DataFrame:
+    """The requests of the ten most requested videos."""
+    line = ("%s: %s requests", "video_id", "request_count")
+    return _figures(top_videos(videos), "top_video", F.col("video_id"), "request_count", F.col("rank"), *line)
+
+
+def _percent(rate: str) -> Column:
+    return F.coalesce(F.concat(F.col(rate).cast("string"), F.lit("%")), F.lit("n/a"))
+
+
 def _figures(
-    rows: DataFrame, metric: str, subject: Column, value: str, place: Column, template: str, *shown: str
+    rows: DataFrame, metric: str, subject: Column, value: str, place: Column, template: str, *shown: Column | str
 ) -> DataFrame:
+    parts = (F.col(part).cast("string") if isinstance(part, str) else part for part in shown)
     return rows.select(
         F.lit(metric).alias("metric"),
         subject.cast("string").alias("subject"),
         F.col(value).cast("double").alias("value"),
         place.cast("bigint").alias("place"),
-        F.format_string(f"  {template}", *(F.col(name).cast("string") for name in shown)).alias("line"),
+        F.format_string(f"  {template}", *parts).alias("line"),
     )

@@ -7,7 +7,11 @@ from shoptrail.analyses.browsing import count_moves
 from shoptrail.functions.clock import DAY, MINUTE, period_start
 from shoptrail.functions.events import has, sums
 from shoptrail.functions.log_fields import site_section
-from shoptrail.operators.ranking import highest_first, top_with_share
+from shoptrail.operators.ranking import highest_first, top_n, top_with_share
+from shoptrail.workspace import materialize
+
+# The result of `popular_videos`.
+VIDEOS_SCHEMA = "video_id string, request_count bigint, visitors bigint, total_traffic bigint"
 
 
 def popular_videos(requests: DataFrame) -> DataFrame:
@@ -15,6 +19,11 @@ def popular_videos(requests: DataFrame) -> DataFrame:
     return _usage(requests.where(has("video_id")), "video_id")
 
 
+def top_videos(videos: DataFrame, n: int = 10) -> DataFrame:
+    """From `popular_videos`, the `n` most requested with their rank."""
+    return top_n(videos, highest_first("request_count", "video_id"), n)
+
+
 def site_section_traffic(requests: DataFrame) -> DataFrame:
     """Requests, distinct addresses and traffic per first segment of the URL's path."""
     return _usage(requests.withColumn("section", site_section(F.col("url"))), "section")
@@ -33,7 +42,8 @@ def daily_top_videos(requests: DataFrame, n: int = 3) -> DataFrame:
 def videos_watched_next(requests: DataFrame, n: int = 3) -> DataFrame:
     """For each video, the `n` videos that the same address most often requests next, within half an hour."""
     columns = ("ip", "request_time", "video_id")
-    moves = count_moves(requests.where(has(*columns)).select(*columns).toDF("user_id", "timestamp", "item_id"))
+    views = materialize(requests.where(has(*columns)).select(*columns))
+    moves = count_moves(views.toDF("user_id", "timestamp", "item_id"))
     return top_with_share(moves.toDF("video_id", "next_video_id", "moves"), "video_id", "next_video_id", "moves", n)
 
 

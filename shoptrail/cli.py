@@ -12,15 +12,17 @@ from shoptrail import ingest, reports, views
 from shoptrail.analyses.counts import PEAK_THRESHOLD
 from shoptrail.functions.clock import UTC
 from shoptrail.incremental.deliveries import ResultWithHistory
+from shoptrail.incremental.ingest import ANY_SOURCE, IngestedEvents
+from shoptrail.incremental.totals import ActionTotals, VideoTraffic
 from shoptrail.jobs import JOBS, MAINTAINED_RESULTS
 from shoptrail.schema import BEHAVIOR_COLUMNS, BEHAVIOR_SCHEMA
 from shoptrail.session import build_session
-from shoptrail.sources.behavior_csv import read_behavior_csv
+from shoptrail.sources.access_logs import stream_access_logs
+from shoptrail.sources.behavior_csv import read_behavior_csv, stream_behavior_csv
 from shoptrail.sources.results import publish_table
-from shoptrail.sources.text_files import read_numbered_lines
-from shoptrail.streaming.feed import follow_feed
-
-_INGESTERS = {"behavior": ingest.ingest_behavior_lines, "access": ingest.ingest_access_lines}
+from shoptrail.sources.text_files import read_numbered_lines, stream_lines
+from shoptrail.streaming.batches import follow
+from shoptrail.streaming.feed import read_feed
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,6 +42,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         spark,
         options.input,
         options.output,
+        log_path=options.logs,
         columns=options.columns,
         drop_headers=options.drop_headers,
         time_zone=options.time_zone,
@@ -51,8 +54,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     events = read_behavior_csv(spark, options.input, options.columns, options.drop_headers)
-    views.register_analyses(events, options.time_zone)
-    spark.sql(options.statement).show(options.rows, truncate=False)
+    if options.output:
+        result = views.export_statement(events, options.statement, f"{options.output}/sql_result", options.time_zone)
+    else:
+        views.register_analyses(events, options.time_zone)
+        result = spark.sql(options.statement)
+    result.show(options.rows, truncate=False)
     return 0
 
 
@@ -62,18 +69,36 @@ def _videos(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    stored = _INGESTERS[options.kind](read_numbered_lines(spark, options.input), options.output)
+    lines = read_numbered_lines(spark, options.input)
+    if options.kind == "behavior":
+        stored = ingest.ingest_behavior_lines(lines, options.output, options.columns)
+    else:
+        stored = ingest.ingest_access_lines(lines, options.output)
     stored.groupBy("status").count().orderBy("status").show()
     return 0
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.result == "events":
+        orders = dict(options.source) | {ANY_SOURCE: options.columns}
+        stream, target = stream_lines(spark, options.inbox), IngestedEvents(spark, options.output, orders)
+    elif options.result == "action_totals":
+        stream = stream_behavior_csv(spark, options.inbox, columns=options.columns)
+        target = ActionTotals(spark, options.output)
+    else:
+        stream, target = stream_access_logs(spark, options.inbox), VideoTraffic(spark, options.output)
+    follow(stream, target, options.every).awaitTermination()
+    target.result().show(truncate=60)
+    return 0
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     target = MAINTAINED_RESULTS[options.result](spark, options.output)
     if options.history:
         if not isinstance(target, ResultWithHistory):
             raise SystemExit(f"{options.result} follows the feed alone and takes no --history")
         target.load_history(spark.read.schema(BEHAVIOR_SCHEMA).parquet(options.history))
-    follow_feed(spark, options.inbox, target, f"{options.output}/checkpoint", options.every).awaitTermination()
+    follow(read_feed(spark, options.inbox), target, options.every).awaitTermination()
     target.result().show(truncate=60)
     return 0
 
@@ -94,6 +119,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _source(text: str) -> tuple[str, list[str]]:
+    folder, columns = text.rsplit("=", 1)
+    return folder, columns.split(",")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description="Click-stream and access-log analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, such as local[8]; leave it out under spark-submit")
@@ -101,25 +131,28 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="show all jobs").set_defaults(command=None)
 
-    exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("input", help="a behaviour CSV file or a folder of them")
-    exports.add_argument(
+    fields = argparse.ArgumentParser(add_help=False)
+    fields.add_argument(
         "--columns",
         type=lambda names: names.split(","),
         default=",".join(BEHAVIOR_COLUMNS),
         help="the field order (default: %(default)s)",
     )
+    exports = argparse.ArgumentParser(add_help=False, parents=[fields])
+    exports.add_argument("input", help="a behaviour CSV file or a folder of them")
     exports.add_argument("--drop-headers", action="store_true", help="leave header lines out instead of counting them")
     exports.add_argument("--time-zone", default=UTC, help="the zone of hours and dates (default: %(default)s)")
 
     report = commands.add_parser("report", parents=[exports], help="publish the seven core reports from CSV files")
     report.add_argument("output", help="the folder for the reports")
+    report.add_argument("--logs", help="an access-log file or a folder of them, for an eighth report on videos")
     report.add_argument("--peak-events", type=int, default=PEAK_THRESHOLD, help="the events that make an hour a peak")
     report.set_defaults(command=_report)
 
     sql = commands.add_parser("sql", parents=[exports], help="query the events and core analyses of CSV files in SQL")
     sql.add_argument("statement", help="a Spark SQL statement; SHOW VIEWS lists what it can read")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
+    sql.add_argument("--output", help="a folder in which to save the whole result, as the CSV folder sql_result")
     sql.set_defaults(command=_sql)
 
     videos = commands.add_parser("videos", help="publish the popular videos from access-log files")
@@ -127,19 +160,35 @@ def _parser() -> argparse.ArgumentParser:
     videos.add_argument("output", help="the folder for the report")
     videos.set_defaults(command=_videos)
 
-    loader = commands.add_parser("ingest", help="validate text files into a dated table and a quarantine")
-    loader.add_argument("kind", choices=_INGESTERS, help="behaviour CSV exports or access logs")
+    loader = commands.add_parser("ingest", parents=[fields], help="add text files to a dated table and a quarantine")
+    loader.add_argument("kind", choices=["behavior", "access"], help="behaviour CSV exports or access logs")
     loader.add_argument("input", help="a text file or a folder of them")
     loader.add_argument("output", help="the folder for both tables")
     loader.set_defaults(command=_ingest)
 
-    follow = commands.add_parser("follow", help="keep a stored result current from the feed files in a folder")
-    follow.add_argument("result", choices=MAINTAINED_RESULTS, help="the result to keep")
-    follow.add_argument("inbox", help="the folder in which Parquet files of feed messages land")
-    follow.add_argument("output", help="the folder for the result and the stream's checkpoint")
-    follow.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of ending when done")
-    follow.add_argument("--history", help="a Parquet table of earlier events to start from")
-    follow.set_defaults(command=_follow)
+    every = "keep running at an interval such as '10 minutes', instead of ending when done"
+    files = commands.add_parser("watch", parents=[fields], help="keep a stored result current from arriving text files")
+    files.add_argument("result", choices=["events", "action_totals", "video_traffic"], help="the result to keep")
+    files.add_argument("inbox", help="the folder in which CSV exports, or for video_traffic access logs, land")
+    files.add_argument("output", help="the folder for the result and the stream's checkpoint")
+    files.add_argument("--every", help=every)
+    files.add_argument(
+        "--source",
+        type=_source,
+        action="append",
+        default=[],
+        metavar="FOLDER=COLUMNS",
+        help="for events, the field order of the files without a header in a folder of the inbox",
+    )
+    files.set_defaults(command=_watch)
+
+    feed = commands.add_parser("follow", help="keep a stored result current from the feed files in a folder")
+    feed.add_argument("result", choices=MAINTAINED_RESULTS, help="the result to keep")
+    feed.add_argument("inbox", help="the folder in which Parquet files of feed messages land")
+    feed.add_argument("output", help="the folder for the result and the stream's checkpoint")
+    feed.add_argument("--every", help=every)
+    feed.add_argument("--history", help="a Parquet table of earlier events to start from")
+    feed.set_defaults(command=_follow)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")

@@ -1,10 +1,12 @@
 """The seven core reports, the steps behind them and their summary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import reports
-from shoptrail.analyses import counts, funnel, repurchase, retention
-from shoptrail.sources.tables import behavior_lines, user_behavior
+from shoptrail.analyses import counts, funnel, repurchase, retention, web_traffic
+from shoptrail.sources.results import read_result_csv
+from shoptrail.sources.tables import access_lines, behavior_lines, user_behavior
 from shoptrail.sources.text_files import restore_files
 from shoptrail.workspace import output_folder
 
@@ -15,10 +17,21 @@ def full_report_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reports.run_full_report(spark, exports, output_folder(spark, output_dir))
 
 
+def full_report_with_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the seven reports and the video statistics in one run; give each one's rows and the top ten videos."""
+    folder, exports = output_folder(spark, output_dir), restore_files(behavior_lines(spark, data_dir))
+    outcome = reports.run_full_report(spark, exports, folder, log_path=restore_files(access_lines(spark, data_dir)))
+    listed = outcome.select(F.lit("report"), "*", F.lit(None).cast("int")).toDF("kind", "name", "value", "rank")
+    if dict(outcome.collect())["popular_videos"] is None:
+        return listed
+    top = web_traffic.top_videos(read_result_csv(spark, f"{folder}/popular_videos", web_traffic.VIDEOS_SCHEMA))
+    return listed.union(top.select(F.lit("top_video"), "video_id", "request_count", "rank"))
+
+
 def metrics_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather the headline figures of all seven reports in one long table and in summary.txt."""
     path = f"{output_folder(spark, output_dir)}/summary.txt"
-    return reports.publish_summary(user_behavior(spark, data_dir), path, reports.core_reports())
+    return reports.publish_summary(user_behavior(spark, data_dir), path)
 
 
 def action_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

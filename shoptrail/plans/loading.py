@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import ingest, views
-from shoptrail.analyses import counts, quality
+from shoptrail.analyses import cleanup, counts, quality
+from shoptrail.sources import filesystem
 from shoptrail.sources.behavior_csv import align_by_header, read_behavior_csv
 from shoptrail.sources.results import publish_csv, publish_table
 from shoptrail.sources.tables import behavior_lines, user_behavior
 from shoptrail.sources.text_files import restore_files
 from shoptrail.workspace import output_folder
 
+# How users' active days relate to their purchases, over the views of `views.register_analyses`.
+PURCHASES_BY_ACTIVE_DAYS = """
+WITH activity AS (
+    SELECT user_id, count(active_date) AS active_days FROM user_active_days WHERE user_id IS NOT NULL GROUP BY user_id
+),
+purchases AS (SELECT user_id, sum(buy_times) AS buys, max(buy_times) AS most FROM item_user_buys GROUP BY user_id)
+SELECT active_days, count(*) AS users, count(buys) AS buyers, count_if(most >= 2) AS repeat_buyers,
+    coalesce(sum(buys), 0) AS buys
+FROM activity LEFT JOIN purchases USING (user_id)
+GROUP BY active_days
+ORDER BY active_days
+"""
+
 
 def behavior_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports as they are, faulty values as nulls, and offer them as the view behavior_events."""
@@ -34,6 +48,26 @@ def result_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_csv(totals, f"{output_folder(spark, output_dir)}/item_action_counts")
 
 
+def sql_result_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str = PURCHASES_BY_ACTIVE_DAYS
+) -> DataFrame:
+    """Export the result of a SQL statement over the events and analyses as CSV, in place of the last one."""
+    path = f"{output_folder(spark, output_dir)}/sql_result"
+    return views.export_statement(user_behavior(spark, data_dir), statement, path)
+
+
+def behavior_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the click stream with spellings and times repaired and repeats merged, and quarantine incomplete rows.
+
+    The output folder can then serve as the data folder of all jobs that read only the click stream.
+    """
+    events, folder = user_behavior(spark, data_dir), output_folder(spark, output_dir)
+    if filesystem.is_same_place(spark, folder, data_dir):
+        raise ValueError("the clean table would replace the raw one; choose another output folder")
+    publish_table(cleanup.beyond_repair(events), f"{folder}/quarantine")
+    return publish_table(cleanup.clean_events(events), f"{folder}/user_behavior.parquet")
+
+
 def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each date's incomplete, unknown and repeated events."""
     return quality.daily_data_quality(user_behavior(spark, data_dir))

@@ -17,7 +17,7 @@ from shoptrail.sources import filesystem
 from shoptrail.sources.access_logs import read_access_logs
 from shoptrail.sources.behavior_csv import read_behavior_csv
 from shoptrail.sources.results import publish_csv, publish_text
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +34,16 @@ class Report:
     figures: Step
 
     def publish(self, events: DataFrame, path: str) -> DataFrame:
-        """Write the CSV folder `path`, report the highlights in the log and in `path`.txt, and return the rows."""
-        rows = publish_csv(self.compute(events), path, self.order)
-        text = _as_text(self.highlights(rows))
+        """Write the CSV folder `path`, report the highlights in the log and in `path`.txt, and return the rows.
+
+        If that fails, the error takes the place of any earlier highlights.
+        """
+        try:
+            rows = publish_csv(self.compute(events), path, self.order)
+            text = _as_text(self.highlights(rows))
+        except Exception as error:
+            filesystem.write_text(events.sparkSession, f"{path}.txt", f"{_as_error_line(error)}\n")
+            raise
         filesystem.write_text(events.sparkSession, f"{path}.txt", text)
         logger.info("published %s\n%s", path, text)
         return rows
@@ -60,7 +67,7 @@ def core_reports(time_zone: str = UTC, peak_events: int = counts.PEAK_THRESHOLD)
         "hourly_activity": Report(
             partial(counts.hourly_activity, time_zone=time_zone),
             ["hour"],
-            lambda hours: counts.peak_hours(hours, peak_events).orderBy(*highest_first("total_behavior_count", "hour")),
+            partial(counts.busy_hours, threshold=peak_events),
             summary.hour_figures,
         ),
         "top_buyers": Report(
@@ -90,11 +97,22 @@ def core_reports(time_zone: str = UTC, peak_events: int = counts.PEAK_THRESHOLD)
     }
 
 
+def video_report(log_path: str) -> Report:
+    """Requests, visitors and traffic per video. It reads the access logs under `log_path` in place of the events."""
+    return Report(
+        lambda events: web_traffic.popular_videos(read_access_logs(events.sparkSession, log_path)),
+        highest_first("request_count", "video_id"),
+        web_traffic.top_videos,
+        summary.video_figures,
+    )
+
+
 def run_full_report(
     spark: SparkSession,
     input_path: str,
     output_dir: str,
     *,
+    log_path: str | None = None,
     columns: Sequence[str] = BEHAVIOR_COLUMNS,
     drop_headers: bool = False,
     time_zone: str = UTC,
@@ -102,10 +120,14 @@ def run_full_report(
 ) -> DataFrame:
     """Publish the core reports of the behaviour CSV files under `input_path`, as `publish_reports` does.
 
-    The text is parsed once, into a columnar copy of which each report reads only its own columns.
+    With `log_path`, the `video_report` is an eighth. The CSV text is parsed once, into a columnar copy
+    of which each report reads only its own columns.
     """
     events = materialize(read_behavior_csv(spark, input_path, columns, drop_headers))
-    return publish_reports(events, output_dir, core_reports(time_zone, peak_events))
+    videos = {"popular_videos": video_report(log_path)} if log_path else {}
+    outcome = publish_reports(events, output_dir, core_reports(time_zone, peak_events) | videos)
+    release(events)
+    return outcome
 
 
 def run_video_report(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -128,8 +150,7 @@ def publish_reports(events: DataFrame, output_dir: str, reports: Mapping[str, Re
             return rows.count(), reports[name].figures(rows)
         except Exception as error:
             logger.exception("report %s failed", name)
-            reason = str(error).strip().partition("\n")[0]
-            return None, spark.range(1).select(F.lit(f"  ERROR {type(error).__name__}: {reason}").alias("line"))
+            return None, spark.range(1).select(F.lit(f"  {_as_error_line(error)}").alias("line"))
 
     row_counts, sections = zip(*side_by_side(spark, [partial(attempt, name) for name in reports]))
     _write_summary(_stack(sections), list(reports), f"{output_dir}/summary.txt")
@@ -137,13 +158,30 @@ def publish_reports(events: DataFrame, output_dir: str, reports: Mapping[str, Re
     return spark.tvf.inline(F.array(*outcomes)).toDF("report", "row_count")
 
 
-def publish_summary(events: DataFrame, path: str, reports: Mapping[str, Report]) -> DataFrame:
-    """Write only the text summary of `reports` to `path`, and return its figures: metric, subject, value."""
-    figures = materialize(_stack([report.figures(report.compute(events)) for report in reports.values()]))
+def publish_summary(events: DataFrame, path: str, time_zone: str = UTC) -> DataFrame:
+    """Write only the text summary of the core reports to `path`, and return its figures: metric, subject, value.
+
+    The events are scanned four times: for all counts, for all about purchases, for the funnel and for retention.
+    """
+    reports = core_reports(time_zone)
+    scans = [
+        partial(counts.distributions, events, time_zone),
+        partial(materialize, repurchase.item_user_buys(events)),
+        partial(materialize, reports["funnel_conversion"].compute(events)),
+        partial(materialize, reports["day2_retention"].compute(events)),
+    ]
+    distributions, buys, conversion, dates = side_by_side(events.sparkSession, scans)
+    results = [*distributions, counts.top_buyers_of(buys), conversion, repurchase.repurchase_of(buys), dates]
+    figures = materialize(_stack([report.figures(rows) for report, rows in zip(reports.values(), results)]))
     _write_summary(figures, list(reports), path)
     return figures.select("metric", "subject", "value")
 
 
+def _as_error_line(error: Exception) -> str:
+    reason = str(error).strip().partition("\n")[0]
+    return f"ERROR {type(error).__name__}: {reason}"
+
+
 def _as_text(highlights: DataFrame) -> str:
     """At most a row for each hour of the day, tab-separated under the column names."""
     table = [highlights.columns, *highlights.collect()]

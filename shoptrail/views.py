@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analyses import counts, funnel, repurchase, retention
 from shoptrail.functions.clock import UTC
+from shoptrail.sources.results import publish_csv
 
 EVENTS_VIEW = "behavior_events"
 
@@ -15,8 +16,8 @@ def register_events(events: DataFrame, name: str = EVENTS_VIEW) -> DataFrame:
 
 
 def register_analyses(events: DataFrame, time_zone: str = UTC) -> list[str]:
-    """Offer the events, the core analyses and their intermediate steps as views, and return the names."""
-    paths, funnel_users = funnel.behavior_path(events), funnel.funnel_users(events)
+    """Offer the events, the core analyses and their intermediate steps as views, reading nothing yet."""
+    paths, funnel_users = funnel.behavior_path(events, lazy=True), funnel.funnel_users(events)
     views = {
         EVENTS_VIEW: events,
         "action_totals": counts.action_totals(events),
@@ -36,3 +37,9 @@ def register_analyses(events: DataFrame, time_zone: str = UTC) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def export_statement(events: DataFrame, statement: str, path: str, time_zone: str = UTC) -> DataFrame:
+    """Publish the whole result of `statement` over those views, in its order, as the CSV folder `path`."""
+    register_analyses(events, time_zone)
+    return publish_csv(events.sparkSession.sql(statement), path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import cli, reports, views
+from shoptrail.incremental.totals import ActionTotals
 from shoptrail.jobs import JOBS
 from tests import made_up
 from tests.comparison import rows_of
@@ -64,6 +65,7 @@ def test_the_full_report_writes_sorted_folders_highlights_and_a_summary(spark, e
     output = tmp_path / "reports"
     assert cli.main(["report", export, str(output), "--drop-headers", "--time-zone", "Asia/Shanghai"]) == 0
     assert lines_of(output / "hourly_activity") == ["hour,total_behavior_count", "08,4", "09,4"]
+    assert (output / "hourly_activity.txt").read_text() == "hour\ttotal_behavior_count\n"
 
     assert cli.main(["report", export, str(output), "--peak-events", "1"]) == 0
     assert (output / "hourly_activity.txt").read_text().splitlines()[1:] == ["00\t4", "01\t4", "null\t1"]
@@ -79,10 +81,22 @@ def test_the_full_report_writes_sorted_folders_highlights_and_a_summary(spark, e
 def test_a_failed_report_is_recorded_and_the_later_ones_still_run(events, tmp_path):
     working = reports.core_reports()["top_buyers"]
     broken = replace(working, compute=lambda rows: working.compute(rows.where(F.raise_error("user_id").isNull())))
+    working.publish(events(("earlier", "i", "buy", 1)), str(tmp_path / "broken"))
     outcome = reports.publish_reports(events(("u", "i", "buy", 1)), str(tmp_path), {"broken": broken, "later": working})
     heading, error, *rest = (tmp_path / "summary.txt").read_text().splitlines()
     assert rows_of(outcome) == [("broken", None), ("later", 1)]
     assert (heading, error.split()[0], rest) == ("broken", "ERROR", ["later", "  u: 1"])
+    assert (tmp_path / "broken.txt").read_text() == f"{error.strip()}\n"
+
+
+def test_the_report_takes_logs_for_the_top_videos_and_shows_missing_rates_plainly(spark, tmp_path):
+    export, log, output = tmp_path / "export.csv", tmp_path / "access.log", tmp_path / "reports"
+    export.write_text("ann,kite,buy,1740960003,toys\n")
+    log.write_text("".join(f"2025-04-14 10:00:00 /video/{n} 5 192.0.2.1\n" for n in (9, 10, 2, 2)))
+    assert cli.main(["report", str(export), str(output), "--logs", str(log)]) == 0
+    summary = (output / "summary.txt").read_text().splitlines()
+    assert summary[1] == "  buys over clicks: n/a"
+    assert summary[-4:] == ["popular_videos", "  2: 2 requests", "  10: 1 requests", "  9: 1 requests"]
 
 
 def test_views_can_be_registered_again_and_asked_in_sql(spark, events):
@@ -126,6 +140,28 @@ def test_the_command_line_answers_sql_about_an_export(spark, export, capsys):
     assert [line.strip("| ") for line in capsys.readouterr().out.splitlines() if "|" in line] == ["user_id", "ann"]
 
 
+def test_the_command_line_saves_a_sql_result_in_its_order_in_place_of_the_last(spark, export, tmp_path):
+    for statement in ("SELECT * FROM behavior_events", "SELECT action_order FROM behavior_path ORDER BY 1 DESC"):
+        assert cli.main(["sql", export, statement, "--output", str(tmp_path), "--drop-headers"]) == 0
+    assert lines_of(tmp_path / "sql_result") == ["action_order", *"54322111"]
+
+
+def test_the_command_line_ingests_and_watches_files_of_other_column_orders(spark, tmp_path):
+    order, inbox = "action,user_id,item_id,timestamp,category", tmp_path / "inbox"
+    (inbox / "till").mkdir(parents=True)
+    (inbox / "till" / "a.csv").write_text("buy,ann,kite,1,toys\n")
+    (inbox / "b.csv").write_text("timestamp,user_id,item_id,action,category\n2,bob,kite,buy,\n\n")
+    (inbox / "c.csv").write_text("cy,kite,buy,3,toys\n")
+    assert cli.main(["ingest", "behavior", f"{inbox}/till", str(tmp_path), "--columns", order]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ingested").select("user_id", "status")) == [("ann", "ok")]
+    assert cli.main(["watch", "action_totals", f"{inbox}/till", f"{tmp_path}/totals", "--columns", order]) == 0
+    assert rows_of(ActionTotals(spark, f"{tmp_path}/totals").result()) == [("buy", 1)]
+    assert cli.main(["watch", "events", str(inbox), f"{tmp_path}/events", "--source", f"till={order}"]) == 0
+    accepted, quarantine = (spark.read.parquet(f"{tmp_path}/events/{name}") for name in ("accepted", "quarantine"))
+    assert rows_of(accepted.select("user_id", "timestamp")) == [("ann", 1), ("bob", 2), ("cy", 3)]
+    assert rows_of(quarantine.select("status")) == [("header",)]
+
+
 def test_the_command_line_follows_the_feed_and_resumes(spark, events, tmp_path, capsys):
     inbox, history = str(tmp_path / "inbox"), str(tmp_path / "history")
     events(*[("u", "i", "buy", 0)] * 10).write.parquet(history)
