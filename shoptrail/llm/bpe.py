@@ -1,17 +1,17 @@
 """Byte-pair encoding and decoding with a published vocabulary, in the JSON format of the `tokenizers` library.
 
-Each word's symbols form a doubly linked list. A priority queue holds the merges that neighbours allow,
-lowest rank first and then leftmost, and an entry whose symbols have changed since is skipped. A word
-of n bytes thus takes n log n steps, however long it is.
+The symbols of a batch's distinct words form doubly linked lists. A priority queue holds the merges that
+neighbours allow, lowest rank first and then leftmost, and an entry whose symbols have changed since is
+skipped. All entries of one rank are taken from the queue together, as an array.
 """
 
 import heapq
 import json
 import os
+import re
 import unicodedata
-from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,17 +28,73 @@ from shoptrail.workspace import ship_library
 # How byte-level vocabularies cut a text into words unless they bring a pattern of their own.
 BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# They spell the visible bytes of Latin-1 as themselves, and the others in order from U+0100.
+# The pattern of those that mark the ends of words and drop all white space.
+SPACELESS_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+
+# Vocabularies spell the visible bytes of Latin-1 as themselves, and the others in order from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _SPELLING = [chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)]
 
-# Each Python worker remembers the ids of this many words, of up to this many characters.
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_LENGTH = 64
-
+# Texts are encoded in groups of about this many bytes, and decoded in groups of this many rows.
+_BYTES_AT_ONCE = 8 << 20
 _ROWS_DECODED_AT_ONCE = 256
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+# A symbol that has merged into its left neighbour, and the one that stands beyond both ends of every word.
+_NO_SYMBOL = -1
+
+
+class Merges:
+    """The merges (left id, right id, merged id) in order of rank. Each must come after those that make its parts."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]]):
+        made_by = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
+        if not merges or any(made_by.get(part, -1) >= rank for rank, merge in enumerate(merges) for part in merge[:2]):
+            raise ValueError("merges that are missing or out of order are not supported")
+        self._by_rank = np.array(merges)
+        pairs = _pair_codes(self._by_rank[:, 0], self._by_rank[:, 1])
+        self._pairs, self._ranks = np.sort(pairs), np.argsort(pairs).astype(np.min_scalar_type(len(pairs)))
+
+    def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Merge within each word `symbols[offsets[i]:offsets[i + 1]]` until no neighbours fit; return the words."""
+        symbols = np.append(symbols, _NO_SYMBOL).astype(np.int32)
+        before, after = (np.arange(step, len(symbols) + step, dtype=np.int32) for step in (-1, 1))
+        before[offsets[:-1]] = after[offsets[1:] - 1] = len(symbols) - 1
+        queue: list[int] = []
+        entries: dict[int, list[np.ndarray]] = {}
+
+        def push(lefts: np.ndarray) -> None:
+            for rank, group in self._fitting(lefts, _pair_codes(symbols[lefts], symbols[after[lefts]])):
+                if rank not in entries:
+                    heapq.heappush(queue, rank)
+                entries.setdefault(rank, []).append(group)
+
+        push(np.arange(len(symbols) - 1))
+        while queue:
+            rank = heapq.heappop(queue)
+            first, second, merged = self._by_rank[rank].tolist()
+            lefts = np.concatenate(entries.pop(rank))
+            lefts = lefts[symbols[lefts] == first]
+            lefts = lefts[symbols[after[lefts]] == second]
+            if first == second:
+                lefts = _without_overlaps(np.unique(lefts), after)
+            if len(lefts):
+                rights = after[lefts]
+                symbols[lefts], symbols[rights] = merged, _NO_SYMBOL
+                after[lefts], before[after[rights]] = after[rights], lefts
+                previous = before[lefts]
+                push(np.concatenate([previous[previous < len(symbols) - 1], lefts]))
+        remaining = np.flatnonzero(symbols != _NO_SYMBOL)
+        return pa.ListArray.from_arrays(np.searchsorted(remaining, offsets), symbols[remaining])
+
+    def _fitting(self, lefts: np.ndarray, pairs: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The ranks of the merges that fit any of `pairs`, each with the `lefts` of those pairs."""
+        places = np.searchsorted(self._pairs, pairs)
+        fits = self._pairs.take(places, mode="clip") == pairs
+        ranks = self._ranks[places[fits]]
+        order = np.argsort(ranks, kind="stable")
+        ranks, lefts = ranks[order], lefts[fits][order]
+        cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        return [(ranks.item(start), lefts[start:end]) for start, end in pairwise(cuts) if start < end]
 
 
 class Tokenizer:
@@ -54,13 +110,15 @@ class Tokenizer:
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges: Merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._inner_ids, self._final_ids = ([ids[letter + end] for letter in _SPELLING] for end in ("", suffix))
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._inner_ids, self._final_ids = np.array([[ids[byte + end] for byte in _SPELLING] for end in ("", suffix)])
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._normalizers = [_normalizer(step) for step in _steps(definition["normalizer"], "normalizers")]
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word = regex.compile(_word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers")))
+        self._drops_space = self._word.pattern == SPACELESS_WORD and not re.search(r"\s", "".join(longest_first))
+        normalizers = map(_normalizer, _steps(definition["normalizer"], "normalizers"))
+        self._normalizers = [step for step in normalizers if not (step is _collapse_space and self._drops_space)]
 
         # Without a decoder, tokens are shown as the vocabulary spells them, with spaces between them.
         to_bytes = {ord(letter): byte for byte, letter in enumerate(_SPELLING)}
@@ -76,13 +134,15 @@ class Tokenizer:
         """Read the file `name` from a local `folder`, by default the one that TOKENIZER_DIR names."""
         return cls(json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()))
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered"}
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each text."""
-        ids = [np.frombuffer(b"".join(self._encode_parts(text.as_py())), np.int32) for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ends = pc.binary_length(texts).to_numpy().cumsum()
+        cuts = [0, *(np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+        groups = (texts[start:end] for start, end in pairwise(cuts))
+        if not self._drops_space:
+            return pa.concat_arrays([self._encode_each(group) for group in groups])
+        # No token then depends on anything beyond the next white space, so each distinct stretch is split once.
+        return pa.concat_arrays([_substitute(pc.ascii_split_whitespace(group), self._encode_each) for group in groups])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """For each list of ids, the bytes of its tokens' strings in a row. Unknown and null ids are passed over."""
@@ -96,29 +156,27 @@ class Tokenizer:
         offsets = np.searchsorted(np.flatnonzero(known), np.append(0, ends))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._strings.take(ids[known])), self._separator)
 
-    def _encode_parts(self, text: str) -> Iterator[bytes]:
-        for part in self._special.split(text):
-            if part in self._special_ids:
-                yield array("i", [self._special_ids[part]]).tobytes()
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            words = self._word.findall(part)
-            if max(map(len, words), default=0) <= _REMEMBERED_LENGTH:
-                yield b"".join(map(self._remembered, words))
-            else:
-                for word in words:
-                    yield self._remembered(word) if len(word) <= _REMEMBERED_LENGTH else self._encode_word(word)
-
-    @cached_property
-    def _remembered(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
-        content = word.encode()
-        symbols = [self._inner_ids[byte] for byte in content]
-        symbols[-1] = self._final_ids[content[-1]]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        words, offsets = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            for part in self._special.split(text):
+                if part in self._special_ids:
+                    words.append(part)
+                    continue
+                for normalize in self._normalizers:
+                    part = normalize(part)
+                words += [part] if self._drops_space and part.isalpha() else self._word.findall(part)
+            offsets.append(len(words))
+        return _substitute(pa.ListArray.from_arrays(offsets, pa.array(words, pa.string())), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        content = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
+        ends = pc.binary_length(words).to_numpy().cumsum()
+        symbols = self._inner_ids[content]
+        symbols[ends - 1] = self._final_ids[content[ends - 1]]
+        special = pc.index_in(words, pa.array(self._special_ids, pa.string()))
+        special_ids = pa.array([[number] for number in self._special_ids.values()], pa.list_(pa.int32()))
+        return pc.coalesce(special_ids.take(special), self._merges.apply(symbols, np.append(0, ends)))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", output: str = "token_ids") -> DataFrame:
@@ -150,26 +208,22 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids",
     return docs.withColumn(output, readable(F.arrow_udf(decode_ids, "binary")(ids_column).cast("string")))
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply `merges`, which give a pair of ids its rank and merged id, until none fits any neighbours."""
-    queue = [(merge, left) for left, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
-    heapq.heapify(queue)
-    # The extra place at the end stands for what is beyond either side of the word. It merges with nothing.
-    symbols = [*symbols, None]
-    before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-    while queue:
-        merge, left = heapq.heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) is not merge:
-            continue
-        symbols[left], symbols[right] = merge[1], None
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if merge := merges.get((symbols[previous], symbols[left])):
-            heapq.heappush(queue, (merge, previous))
-        if merge := merges.get((symbols[left], symbols[following])):
-            heapq.heappush(queue, (merge, left))
-    return [symbol for symbol in symbols if symbol is not None]
+def _pair_codes(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """One number for each pair of ids, which is negative if either is `_NO_SYMBOL`."""
+    return lefts.astype(np.int64) << 32 | rights
+
+
+def _without_overlaps(lefts: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """In a run of equal symbols every pair overlaps the next, so the first, third and so on merge."""
+    places, continues = np.arange(len(lefts)), np.isin(lefts, after[lefts])
+    return lefts[(places - np.maximum.accumulate(np.where(continues, 0, places))) % 2 == 0]
+
+
+def _substitute(lists: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Put the list that `convert` gives for each value in its place. Each distinct value is converted once."""
+    coded = lists.values.dictionary_encode()
+    converted = convert(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(converted.offsets.take(lists.offsets), converted.values)
 
 
 def _refuse(settings: dict, *options: str) -> None:
@@ -187,11 +241,15 @@ def _normalizer(step: dict) -> Callable[[str], str]:
             return partial(unicodedata.normalize, form)
         case {"type": "Lowercase"}:
             return _lower_each_letter
-        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.sub, pattern, content.replace("\\", r"\\"))
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return _collapse_space
     raise ValueError(f"the normalizer {step} is not supported")
 
 
+def _collapse_space(text: str) -> str:
+    return regex.sub(r"\s+", " ", text)
+
+
 def _lower_each_letter(text: str) -> str:
     """Unlike `str.lower`, this gives a sigma no form of its own at the end of a word."""
     return text.replace("Σ", "σ").lower()
