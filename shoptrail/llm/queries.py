@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bpe, exact_dedup, language, mixing, secret_scan, sharding, simhash, tables, toxicity
+from shoptrail.llm import bpe, exact_dedup, imatch, language, mixing, secret_scan, sharding, simhash, tables, toxicity
 from shoptrail.llm.main_text import extract_main_text, train_extractor
 from shoptrail.llm.page_layouts import labelled_pages
 from shoptrail.llm.texts import sha256
@@ -103,6 +103,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return coded.select("doc_id", "n_tokens", sha256(ids).alias("ids_sha256"), "decoded_sha256")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its I-Match signatures over the lexicon of the whole corpus."""
+    docs = tables.documents(spark, data_dir)
+    return imatch.add_fingerprints(docs, imatch.build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
     """The chain for the two judgements in `labels`: first `junk`, which is quality 0, and then `toxic`."""
     judged = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
