@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-ads" say something about an element, but not what it is.
+_REMARK = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to read a number of thousands of digits, and any reference this long is beyond Unicode.
@@ -134,9 +136,9 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, bool]:
     """The region that a start tag opens, if any, and whether it hides its content."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     hides = tag in _UNSEEN_TAGS or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    # The names on html and body describe the page, as in "has-sidebar", not a part of it.
+    # The names on html and body describe the page, not a part of it.
     named = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    return _region(frozenset([tag, *map(str.lower, _NAME_WORD.findall(named))])), hides
+    return _region(frozenset([tag, *map(str.lower, _NAME_WORD.findall(_REMARK.sub("", named)))])), hides
 
 
 @lru_cache(maxsize=4096)
@@ -146,6 +148,9 @@ def _region(words: frozenset[str]) -> str:
 
 @lru_cache(maxsize=4096)
 def _enter(place: Place, tag: str, region: str, hides: bool) -> Place:
+    if tag == "main":
+        # No other region may hold this element, so what was taken for one is a mere wrapper.
+        place = place._replace(regions=frozenset())
     if tag in _BLOCK_TAGS:
         place = place._replace(tag=tag, parent=place.tag, tags=place.tags | {tag})
     if region:

@@ -34,6 +34,9 @@ PAGES = {
     "bare": f"""<div class="a1">{LINKS}</div><div class="a2">{BODY}</div>
         <div class="a3"><h3>2 Comments</h3><div><p>{CHATTER}</div></div><div>© The Gazette</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
+    "misleading names": f"""<div class="sidebar-layout"><main><article class="post tag-ads has-comments">{BODY}
+        </article></main><aside>{CHATTER}</aside></div>""",
+    "headline apart": f"<nav>{LINKS}</nav><article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
     "nothing else": BODY,
 }
 
