@@ -124,7 +124,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     """The pieces as one block, which stands where the longest of them does; none if they are blank."""
-    decoded = (unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text for text, _ in pieces)
+    decoded = (unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text for text, _ in pieces)
     if not (text := " ".join("".join(decoded).split())):
         return []
     _, (_, place, path) = max(pieces, key=lambda piece: len(piece[0].strip()))

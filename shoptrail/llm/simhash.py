@@ -164,7 +164,8 @@ def _forests(prints: DataFrame, count: int, radius: int) -> DataFrame:
     else:
         entries = entries.withColumn("pieces", F.lit(1).cast("bigint"))
     pieces = entries.groupBy("shard", F.pmod(F.xxhash64(value), "pieces").alias("piece"), "pieces")
-    members = pieces.agg(F.collect_list("key").alias("keys"), F.collect_list(value).alias("values"))
+    listed = F.collect_list(F.struct("key", value))
+    members = pieces.agg(listed["key"].alias("keys"), listed["fingerprint"].alias("values"))
     return members.mapInArrow(_build, members.withColumn("edges", F.col("keys")).schema)
 
 

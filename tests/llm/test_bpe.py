@@ -21,7 +21,7 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 
 PIECES = [
     *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| the ing aaa 's 'LL 2024 ... ΟΔΟΣ İ ß é 世界 \U0001f600 ½".split(),
-    *" \n\t\x00\x1c\x85\xa0\xad᠎​ ﻿",
+    *" \n\t\x00\x1c\x85\xa0\xad\u180e\u200b \ufeff",
 ]
 
 examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -75,7 +75,7 @@ def test_odd_rows_all_come_back_coded(both, odd_docs):
 def test_unknown_ids_and_broken_characters_decode_without_an_error(spark, no_docs):
     own = bpe.Tokenizer.load("byte_bpe_50k.json")
     lists = spark.createDataFrame([(None,), ([],), ([64, None, -1, 10**6, 65],), ([127],)], "token_ids array<bigint>")
-    assert [row.decoded for row in bpe.decode(lists, own).collect()] == ["", "", "ab", "�"]
+    assert [row.decoded for row in bpe.decode(lists, own).collect()] == ["", "", "ab", "\ufffd"]
     assert bpe.decode(bpe.encode(no_docs, own), own).collect() == []
 
 

@@ -56,7 +56,7 @@ def model(spark):
         ('<p hidden>x<p style="display: none">x</p><svg/><noscript><p>x</noscript><select><option>x</select>a', ["a"]),
         ("</div></p>a<script>never closed <p>x", ["a"]),
         ('a<p class="never closed>x', ["a"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=["blocks", "references", "raw text", "attributes", "unseen", "open script", "open quote", "long number"],
 )
