@@ -17,7 +17,7 @@ from shoptrail.workspace import materialize, scratch_path
 LINE_IDENTITY = ["file_name", "line_no", "line_hash"]
 
 _LINES_PER_RUN = 1000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Beside the files of each landing lies a table of its lines, under a name that readers of the files pass over.
 _INDEX, _INDEX_SCHEMA = "_index/lines", "file_name string, line_no bigint, line_hash bigint, first_line string"
