@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import readable
-from shoptrail.workspace import ship_library
+from shoptrail.llm.rows import unused_name
+from shoptrail.llm.texts import map_slices, readable
 
 # How byte-level vocabularies cut a text into words unless they bring a pattern of their own.
 BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,9 +35,8 @@ SPACELESS_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _SPELLING = [chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)]
 
-# Texts are encoded in groups of about this many bytes, and decoded in groups of this many rows.
-_BYTES_AT_ONCE = 8 << 20
-_ROWS_DECODED_AT_ONCE = 256
+# The more text is encoded at once, the more of its words are repeats; this much takes about 100 MB.
+_BYTES_AT_ONCE = 10 << 20
 
 # A symbol that has merged into its left neighbour, and the one that stands beyond both ends of every word.
 _NO_SYMBOL = -1
@@ -136,20 +135,13 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each text."""
-        ends = pc.binary_length(texts).to_numpy().cumsum()
-        cuts = [0, *(np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
-        groups = (texts[start:end] for start, end in pairwise(cuts))
-        if not self._drops_space:
-            return pa.concat_arrays([self._encode_each(group) for group in groups])
-        # No token then depends on anything beyond the next white space, so each distinct stretch is split once.
-        return pa.concat_arrays([_substitute(pc.ascii_split_whitespace(group), self._encode_each) for group in groups])
+        # If no token depends on anything beyond the next white space, each distinct stretch is split only once.
+        if self._drops_space:
+            return _substitute(pc.ascii_split_whitespace(texts), self._encode_each)
+        return self._encode_each(texts)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """For each list of ids, the bytes of its tokens' strings in a row. Unknown and null ids are passed over."""
-        starts = range(0, max(len(lists), 1), _ROWS_DECODED_AT_ONCE)
-        return pa.concat_arrays([self._concatenate(lists.slice(start, _ROWS_DECODED_AT_ONCE)) for start in starts])
-
-    def _concatenate(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(self._strings))
         ends = lists.value_lengths().fill_null(0).to_numpy().cumsum()
@@ -185,13 +177,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", out
     Null and empty texts have no ids. No special token is added, but one that is spelt out in a text gets
     its id. Every row comes back, repeated ones too, with its other columns; an empty table gives no rows.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
-
-    return docs.withColumn(output, F.arrow_udf(encode_texts, "array<int>")(readable(text_column)))
+    return docs.withColumn(output, _code(docs, tokenizer, Tokenizer.encode, readable(text_column), "array<int>"))
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -199,13 +185,28 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids",
 
     Null and empty lists give the empty text, unknown ids are passed over, and a broken character is U+FFFD.
     """
-    ship_library(docs.sparkSession)
+    decoded = _code(docs, tokenizer, Tokenizer.decode, F.col(ids_column), "binary")
+    return docs.withColumn(output, readable(decoded.cast("string")))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python worker instead of two."""
+    name, kind = unused_name(docs, "_coded"), "struct<ids: array<int>, decoded: binary>"
+    coded = docs.withColumn(name, _code(docs, tokenizer, _there_and_back, readable(text_column), kind))
+    decoded = readable(F.col(name)["decoded"].cast("string"))
+    return coded.withColumns({"token_ids": F.col(name)["ids"], "decoded": decoded}).drop(name)
+
+
+def _code(
+    docs: DataFrame, tokenizer: Tokenizer, step: Callable[[Tokenizer, pa.Array], pa.Array], column: Column, kind: str
+) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    return map_slices(docs.sparkSession, lambda values: step(shared.value, values), column, kind, _BYTES_AT_ONCE)
 
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        return shared.value.decode(lists)
 
-    return docs.withColumn(output, readable(F.arrow_udf(decode_ids, "binary")(ids_column).cast("string")))
+def _there_and_back(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids = tokenizer.encode(texts)
+    return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
 
 
 def _pair_codes(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:

@@ -124,6 +124,6 @@ def mix_by_standard_weights(docs: DataFrame) -> mixing.Mix:
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's doc_id, `token_ids`, `n_tokens`, and the digest of what the ids decode to."""
     tokenizer = bpe.Tokenizer.load(TOKENIZER_FILE, tokenizer_dir)
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    coded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer)
     n_tokens, digest = F.size("token_ids").cast("bigint"), sha256(F.col("decoded"))
     return coded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))

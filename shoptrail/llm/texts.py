@@ -1,7 +1,7 @@
 """What the operators mean by a text, a word and a term, and how they run Python over a column of texts."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -18,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The seed of Spark's xxhash64, so that a string has the same hash in Python and in SQL.
 HASH_SEED = 42
 
+_SLICE_BYTES = 1 << 20
+
 _WIDE_SEPARATORS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]")
 _BLANK_SEPARATORS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -56,11 +58,40 @@ def readable(text: Column | str) -> Column:
 
 
 def map_texts(spark: SparkSession, function: Callable[[str], object], text: Column | str, result_type: str) -> Column:
-    """`function` of each `readable` text. Texts travel in Arrow batches and are decoded one at a time."""
-    ship_library(spark)
+    """`function` of each `readable` text."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+        return pa.array([function(text) for text in texts.to_pylist()], arrow_type)
+
+    return map_slices(spark, apply, readable(text), result_type)
+
+
+def map_slices(
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    column: Column | str,
+    result_type: str,
+    most_bytes: int = _SLICE_BYTES,
+) -> Column:
+    """`function` of the column's values, in Arrow arrays of at most `most_bytes` or of a single value.
+
+    Each result goes back to Spark at once, so a worker's memory does not follow the size of Spark's batches.
+    """
+    ship_library(spark)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, _slices(batch, most_bytes))
+        # The worker lives on after its task.
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(apply, result_type)(column)
+
 
-    return F.arrow_udf(apply, result_type)(readable(text))
+def _slices(values: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    if values.nbytes <= most_bytes or len(values) == 1:
+        yield values
+    else:
+        for half in (values[: len(values) // 2], values[len(values) // 2 :]):
+            yield from _slices(half, most_bytes)
