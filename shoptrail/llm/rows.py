@@ -31,7 +31,8 @@ def pick_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
     Of the rows that share a key any one stands for all, and each task sends on no more than one.
     """
     name, added = unused_name(docs, "_key"), chosen.columns[1:]
-    distinct = docs.withColumn(name, key).drop(*added).dropDuplicates([name])
+    # With the very same type on both sides, down to which fields may be null, the join needs no second shuffle.
+    distinct = docs.withColumn(name, key.cast(chosen.schema[0].dataType)).drop(*added).dropDuplicates([name])
     return distinct.join(chosen.toDF(name, *added), name).drop(name)
 
 

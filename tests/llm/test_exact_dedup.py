@@ -1,5 +1,6 @@
 """Exact duplicates against SQL and against grouping in Python."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
 from shoptrail.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from tests.comparison import assert_same_rows, query, rows_of
+from tests.comparison import assert_same_rows, plan_of, query, rows_of
 from tests.llm.made_up import ODD_ROWS, assert_passes_columns_on
 
 
@@ -35,9 +36,11 @@ def test_different_texts_with_one_digest_stay_apart(odd_docs):
     assert_same_rows(found.drop("digest").collect(), [row[:4] for row in grouped(ODD_ROWS)])
 
 
-def test_exactly_one_row_of_each_text_stays_with_all_its_columns(odd_docs):
+def test_exactly_one_row_of_each_text_stays_with_all_its_columns_after_one_shuffle(odd_docs, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
+    assert len(re.findall(r"\) Exchange\nInput .*(?:text|first)#", plan_of(kept))) == 1
     assert_same_rows(kept.select("doc_id").collect(), {row[4]: row[1:2] for row in grouped(ODD_ROWS)}.values())
     assert_passes_columns_on(kept)
 
