@@ -21,12 +21,16 @@ def sigmoid(margin):
 
 
 def fit_lasso(
-    columns: Sequence[SparseColumn], positive: np.ndarray, learns: np.ndarray, penalty: float
+    columns: Sequence[SparseColumn], positive: np.ndarray, learns: np.ndarray, penalty: float | Sequence[float]
 ) -> tuple[float, list[float], np.ndarray]:
-    """Fit the rows marked in `learns` by coordinate descent. Returns the bias, the weights and all rows' log odds."""
+    """Fit the rows marked in `learns` by coordinate descent. Returns the bias, the weights and all rows' log odds.
+
+    `penalty` is one number for all columns, or one for each. The bias has none.
+    """
     found = int((positive & learns).sum())
     if not found:
         return -inf, [0.0] * len(columns), np.full(len(positive), -inf)
+    penalties = [0.0, *np.broadcast_to(penalty, len(columns))]
     columns = [(np.arange(len(positive)), np.ones(len(positive))), *columns]
     weights = [log(found / (learns.sum() - found + 1))] + [0.0] * (len(columns) - 1)
     margins = np.full(len(positive), weights[0])
@@ -38,7 +42,7 @@ def fit_lasso(
             chance, inputs = sigmoid(margins[rows]), values * learns[rows]
             slope, curve = inputs @ (chance - positive[rows]), inputs**2 @ (chance * (1 - chance)) + 1e-9
             free = weights[place] - slope / curve
-            shrunk = copysign(max(abs(free) - penalty / curve, 0.0), free) if place else free
+            shrunk = copysign(max(abs(free) - penalties[place] / curve, 0.0), free)
             # Newton's step overshoots where the probabilities are near 0 or 1.
             step = float(min(max(shrunk - weights[place], -1.0), 1.0))
             weights[place] += step

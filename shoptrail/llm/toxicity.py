@@ -5,9 +5,10 @@ before it. In training those probabilities are out of fold: they come from model
 included, that never saw the row, so a later model trusts them only as far as they hold on new text.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import fsum
 from string import ascii_uppercase, punctuation
 
@@ -28,6 +29,10 @@ THRESHOLD = 0.5
 # Beginnings of terms, in bytes, that count as cues, so that one cue covers a word's inflections.
 _STEM_LENGTHS = (4, 5, 6, 7)
 
+# A text dwells on a stem that it uses at least twice and more than once in this many terms. That is a cue of its own,
+# since any long text has some harmless word that begins like an offensive one.
+_TERMS_PER_USE = 200
+
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
 _LEAST_EVIDENCE = 6.63
 
@@ -50,9 +55,13 @@ class Chain:
 
     links: tuple[Link, ...]
 
+    @cached_property
+    def _beginnings(self) -> frozenset[bytes]:
+        return beginnings_of(cue for link in self.links for cue in link.cues)
+
     def predict(self, text: str) -> dict[str, float]:
         """The probability of each category, which is 0 for a text without any term."""
-        present, found = cues(text), {}
+        present, found = cues(text, self._beginnings), {}
         for link in self.links:
             own = fsum(link.cues[cue] for cue in link.cues.keys() & present)
             handed_on = fsum(weight * chance for weight, chance in zip(link.earlier, found.values()))
@@ -69,12 +78,13 @@ def train_chain(
     max_examples: int = MAX_EXAMPLES,
     max_cues: int = MAX_CUES,
     folds: int = FOLDS,
-    penalty: float = 0.1,
+    penalty: float = 1.0,
 ) -> Chain:
     """Learn `categories`, in this order, from the columns of those names in `labels`, which hold 0 or 1.
 
     At most `max_examples` labelled ids are used, chosen by hash. Spark counts their cues and picks up to
     `max_cues` for each model; only which example has which of those is collected for the fit.
+    `penalty` is the L1 penalty of a cue that was only just picked; one with ten times the evidence has a tenth.
 
     A null label leaves the row out of that category, and a null id out of all. A repeated id is one
     example, with its greatest text and labels. A category without a positive example, as in an empty
@@ -91,13 +101,14 @@ def train_chain(
 
     links, out_of_fold = [], np.zeros(truth.shape)
     for place, fold in sorted(models):
-        names, learns = chosen[place, fold], (fold_of != fold) & ~np.isnan(truth[:, place])
+        evidence, learns = chosen[place, fold], (fold_of != fold) & ~np.isnan(truth[:, place])
         columns = [(np.arange(len(truth)), earlier) for earlier in out_of_fold[:, :place].T]
-        columns += [(rows_of[cue], np.ones(len(rows_of[cue]))) for cue in names]
-        bias, weights, margins = fit_lasso(columns, truth[:, place] == 1, learns, penalty)
+        columns += [(rows_of[cue], np.ones(len(rows_of[cue]))) for cue in evidence]
+        penalties = [penalty] * place + [penalty * _LEAST_EVIDENCE / strength for strength in evidence.values()]
+        bias, weights, margins = fit_lasso(columns, truth[:, place] == 1, learns, penalties)
         out_of_fold[fold_of == fold, place] = sigmoid(margins[fold_of == fold])
         if fold == folds:
-            used = {cue: weight for cue, weight in zip(names, weights[place:]) if weight}
+            used = {cue: weight for cue, weight in zip(evidence, weights[place:]) if weight}
             links.append(Link(categories[place], bias, used, tuple(weights[:place])))
     return Chain(tuple(links))
 
@@ -118,15 +129,32 @@ def drop_toxic(
     return docs.where(_probabilities(docs, chain, text_column)[category] < threshold)
 
 
-def cues(text: str) -> set[bytes]:
-    """A text's terms, their stems, and its classes of length, shouting, punctuation and variety."""
-    words, content = terms(text), text.encode()
-    distinct = set(words)
-    if not distinct:
-        return distinct
-    found = {word[:length] for length in _STEM_LENGTHS for word in distinct if len(word) >= length}
-    found.update([word + b"$" for word in distinct])
-    found.update([b"#length%d" % len(words).bit_length(), b"#variety%d" % (10 * len(distinct) // len(words))])
+def cues(text: str, beginnings: frozenset[bytes] | None = None) -> set[bytes]:
+    """A text's terms, their stems, the stems it dwells on, and the classes of its shape.
+
+    With the `beginnings_of` the cues that matter, terms that cannot give one of them are passed over.
+    """
+    words = terms(text)
+    if not words:
+        return set()
+    found, by_chance = _shape(text.encode(), words), max(len(words) // _TERMS_PER_USE, 1)
+    if beginnings is not None:
+        shortest = min(_STEM_LENGTHS)
+        words = [word for word in words if word[:shortest] in beginnings]
+    stems = Counter([word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length])
+    found.update(stems, [word + b"$" for word in set(words)])
+    found.update([stem + b"+" for stem, uses in stems.items() if uses > by_chance])
+    return found
+
+
+def beginnings_of(names: Iterable[bytes]) -> frozenset[bytes]:
+    """How the terms begin that can give one of the cues `names`."""
+    return frozenset(name.rstrip(b"$+")[: min(_STEM_LENGTHS)] for name in names)
+
+
+def _shape(content: bytes, words: list[bytes]) -> set[bytes]:
+    """The text's classes of length, variety, shouting and punctuation."""
+    found = {b"#length%d" % len(words).bit_length(), b"#variety%d" % (10 * len(set(words)) // len(words))}
     for name, kind in ((b"#upper%d", _UPPER_CASE), (b"#punctuation%d", _PUNCTUATION)):
         found.add(name % (10 * (len(content) - len(content.translate(None, kind))) // len(content)))
     return found
@@ -150,8 +178,10 @@ def _examples(
     return materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds))))
 
 
-def _choose_cues(examples: DataFrame, models: list[tuple[int, int]], most: int) -> dict[tuple[int, int], list[bytes]]:
-    """For each model, the `most` cues that speak most strongly for its category in its own rows, strongest first."""
+def _choose_cues(
+    examples: DataFrame, models: list[tuple[int, int]], most: int
+) -> dict[tuple[int, int], dict[bytes, float]]:
+    """For each model, the `most` cues with the strongest evidence for its category in its own rows, strongest first."""
     tallies = [
         F.count_if((F.col("fold") != fold) & (F.col("labels")[place] == label)).alias(f"model{number}_{label}")
         for number, (place, fold) in enumerate(models)
@@ -164,10 +194,10 @@ def _choose_cues(examples: DataFrame, models: list[tuple[int, int]], most: int)
     evidence = F.array(*(_evidence(F.col(yes), F.col(no), totals[yes], totals[no]) for yes, no in names))
     rated = counts.select("cue", F.posexplode(evidence).alias("model", "evidence"))
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), F.length("cue"), "cue"))
-    best = rated.where(F.col("evidence") > _LEAST_EVIDENCE).select("model", rank.alias("rank"), "cue")
-    chosen = defaultdict(list)
-    for number, _, name in sorted(best.where(F.col("rank") <= most).collect()):
-        chosen[models[number]].append(bytes(name))
+    best = rated.where(F.col("evidence") > _LEAST_EVIDENCE).select("model", rank.alias("rank"), "cue", "evidence")
+    chosen = defaultdict(dict)
+    for number, _, name, strength in sorted(best.where(F.col("rank") <= most).collect()):
+        chosen[models[number]][bytes(name)] = strength
     return chosen
 
 

@@ -34,6 +34,28 @@ def test_an_insult_at_the_very_end_of_a_long_text_counts(chain):
     assert chain.predict(LONG_TEXT)["toxic"] < 0.5 < chain.predict(LONG_TEXT + " you buffoon")["toxic"]
 
 
+def test_a_stem_is_dwelt_on_if_it_is_repeated_and_not_rare_in_the_text():
+    assert b"buff+" in toxicity.cues("buffoon buffoons" + " so" * 397)
+    assert b"buff+" not in toxicity.cues("buffoon buffoons" + " so" * 398)
+    assert b"buff+" not in toxicity.cues("buffoon")
+
+
+def test_a_harmless_word_that_begins_like_an_insult_is_let_through(spark):
+    """No insult comes twice, so only their stem can be learnt, and one clean text in four has that too."""
+    insults = {n: f" buff{prose(n, 1)}{n} buff{prose(-n, 1)}{n}" for n in range(0, 400, 5)}
+    rows = [(n, prose(n) + insults.get(n, f" buff{prose(n, 1)}" * (n % 5 == 1))) for n in range(400)]
+    labels = spark.createDataFrame([(n, 0, 0, int(n in insults)) for n in range(400)], LABELS)
+    learnt = toxicity.train_chain(documents(spark, rows), labels, ["toxic"])
+    assert learnt.predict(prose("new") + " buffet")["toxic"] < 0.1
+    assert learnt.predict(prose("new") + " buffoonish buffoons")["toxic"] > 0.9
+
+
+def test_passing_over_terms_loses_no_cue_that_matters():
+    text = f"{prose(1, 100)} Ñandú ñandúes a I x1 Überraschung überraschend"
+    for cue in toxicity.cues(text):
+        assert cue in toxicity.cues(text, toxicity.beginnings_of([cue])) <= toxicity.cues(text)
+
+
 def test_a_later_model_reads_the_probabilities_of_the_earlier_ones(chain):
     assert [len(link.earlier) for link in chain.links] == [0, 1, 2]
     links = toxicity.Link("insult", -4.0, {b"oaf$": 8.0}, ()), toxicity.Link("toxic", -3.0, {}, (6.0,))
@@ -56,8 +78,8 @@ def test_held_out_documents_of_the_corpus_are_judged_as_labelled(spark):
     learnt = queries.learn_toxicity(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs.join(labels.where(held_out), "doc_id"), learnt)
     rejected = dict(scored.groupBy("toxic").agg(F.avg((F.col("toxicity.toxic") >= 0.5).cast("int"))).collect())
-    assert rejected[1] > 0.8
-    assert rejected[0] < 0.01
+    assert rejected[1] > 0.87
+    assert rejected[0] < 0.005
 
 
 def test_odd_rows_all_come_back_and_blank_ones_are_clean(chain, odd_docs):
@@ -76,6 +98,12 @@ def test_without_examples_nothing_is_rejected(spark, no_docs):
     assert toxicity.drop_toxic(no_docs, untaught).collect() == []
 
 
+def test_of_two_equal_columns_the_one_with_the_lower_penalty_gets_the_weight():
+    positive, column = np.arange(200) < 40, (np.arange(5, 45), np.ones(40))
+    _, (dear, cheap), _ = fit_lasso([column, column], positive, np.ones(200, bool), penalty=[4.0, 1.0])
+    assert dear == 0 < cheap
+
+
 def test_the_fit_is_optimal_and_ignores_the_rows_that_are_held_out():
     dice = np.random.default_rng(0)
     inputs = (dice.random((600, 5)) < 0.2).astype(float)
