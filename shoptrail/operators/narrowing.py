@@ -1,11 +1,14 @@
 """Keeping most of a large table out of a shuffle when only some of its keys matter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import key_hash
 from shoptrail.session import KEY_FILTER_WORDS
 
+# With this many keys for each of its words, a filter still stops nine in ten other keys.
+_KEYS_PER_WORD = 10
+
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those `rows` that agree with a row of `wanted` in all of its columns, null being equal to null.
@@ -14,6 +17,20 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     number of words is fixed, and so bounds what is broadcast however many keys there are. The fuller
     the filter, the more other rows get through, so what follows must give the same result with them.
     """
+    return _sift(rows, wanted, "left_semi")
+
+
+def divide(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow` keeps, and all the others, of which none agrees with a row of `wanted`."""
+    return _sift(rows, wanted, "left_semi"), _sift(rows, wanted, "left_anti")
+
+
+def filter_capacity(spark: SparkSession) -> int:
+    """The number of wanted keys up to which narrowing stops most other rows."""
+    return _KEYS_PER_WORD * KEY_FILTER_WORDS.of(spark)
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     key = key_hash(rows.schema, wanted.columns)
     word = F.pmod(key, F.lit(KEY_FILTER_WORDS.of(rows.sparkSession)))
     first, second = (
@@ -22,5 +39,5 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     bits = first.bitwiseOR(second)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    is_set = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, how)

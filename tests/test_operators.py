@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import graphs, markov, overlap, pairs
-from shoptrail.operators.narrowing import narrow
+from shoptrail.operators.narrowing import divide, narrow
 from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.running import look_back, look_back_overall
@@ -60,6 +60,15 @@ def test_a_fuller_filter_lets_more_through_but_never_loses_a_wanted_row(spark, c
     assert len(kept) - 1000 <= most_others
 
 
+@pytest.mark.parametrize("words", [1, 10, 10_000])
+def test_dividing_puts_every_row_on_one_side_and_all_wanted_ones_on_the_first(spark, configure, words):
+    configure(KEY_FILTER_WORDS.setting, words)
+    rows, wanted = lopsided(spark, 900), [None, *range(100)]
+    near, others = map(rows_of, divide(rows, spark.createDataFrame([(key,) for key in wanted], "key int")))
+    assert sorted(near + others) == rows_of(rows)
+    assert not {key for _, key in others} & set(wanted)
+
+
 @pytest.mark.parametrize("slice_width", [None, 1, 25])
 def test_look_back_gives_the_same_however_keys_are_sliced(spark, dice, slice_width):
     rows = [(dice.choice([None, "a", "b"]), time, dice.choice([None, None, 1, 5])) for time in [None, *range(-50, 150)]]
