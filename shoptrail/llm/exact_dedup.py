@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import once
-from shoptrail.llm.rows import document_key, pick_documents
+from shoptrail.llm.rows import document_key, keep_documents
 from shoptrail.llm.texts import ascii_lower, or_empty, sha256
 from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.skew import SaltedRows
@@ -39,7 +39,7 @@ def find_exact_duplicates(
     `group_size` and each come back; those that tie for the largest id are all marked as kept. An empty
     table gives no rows, and other columns are not read.
     """
-    groups = _groups(docs, id_column, text_column, normalize, digest, salts)
+    _, groups = _groups(docs, id_column, text_column, normalize, digest, salts)
     return groups.select(F.col("key.id").alias(id_column), "keep_id", "group_size", "kept", "digest")
 
 
@@ -51,14 +51,15 @@ def drop_exact_duplicates(
     salts: int = SALTS,
 ) -> DataFrame:
     """The rows that `find_exact_duplicates` keeps, with all columns. Of rows that tie, exactly one stays."""
-    kept = _groups(docs, id_column, text_column, normalize, sha256, salts).where("kept")
-    chosen = kept.groupBy("digest", "keep_id").agg(F.max("key").alias("key")).select("key")
-    return pick_documents(docs, document_key(id_column, text_column), chosen)
+    keys, groups = _groups(docs, id_column, text_column, normalize, sha256, salts)
+    chosen = groups.where("kept").groupBy("digest", "keep_id").agg(F.max("key").alias("key")).select("key")
+    return keep_documents(docs, document_key(id_column, text_column), keys, chosen)
 
 
 def _groups(
     docs: DataFrame, id_column: str, text_column: str, normalize: TextFunction, digest: TextFunction, salts: int
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The stored key of every row, and the same keys with what is known of their groups."""
     key, content = document_key(id_column, text_column), normalize(or_empty(text_column))
     texts = docs.select(key.alias("key"), content.alias("content")).withColumn("digest", once(digest(F.col("content"))))
     members = materialize(texts.drop("content"))
@@ -74,7 +75,7 @@ def _groups(
     else:
         joined = SaltedRows(texts, ["digest", "content"]).join(winners, "left")
     keep_id = F.coalesce("keep_id", "key.id")
-    return joined.select(
+    return members.select("key"), joined.select(
         "key",
         "digest",
         keep_id.alias("keep_id"),

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.rows import document_key, pick_documents, uniform
+from shoptrail.llm.rows import document_key, pick_documents, uniform, unused_name
 from shoptrail.llm.texts import or_empty, word_count
 from shoptrail.operators.running import look_back, look_back_overall
 from shoptrail.session import shuffle_partitions
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, materialize_and_measure
 
 MAX_EPOCHS = 3
 
@@ -34,11 +34,17 @@ Source = str | None
 
 @dataclass(frozen=True)
 class Mix:
-    """The outcome of `mix_sources`. `queue` has a row for each document and epoch, of which some are `chosen`."""
+    """The outcome of `mix_sources`. `queue` has a row for each document and epoch, of which some are `chosen`.
+
+    `key`, `source` and `size` compute the queue's columns of those names from a row of `docs`.
+    """
 
     docs: DataFrame
-    key: Column
     id_column: str
+    key: Column
+    source: Column
+    size: Column
+    seed: int
     queue: DataFrame
 
     def report(self) -> DataFrame:
@@ -52,10 +58,33 @@ class Mix:
     def documents(self, position_column: str | None = None) -> DataFrame:
         """The input rows with all columns, each as often as the mix takes it.
 
-        `position_column` adds, or replaces, a column with each copy's place in the mix, from 0.
+        A row's number of copies follows from where the budget cuts its source's queue, so texts are repeated
+        where they are read. Only repeated rows that a cut parts from each other are shuffled.
+
+        `position_column` adds, or replaces, a column with each copy's place in the mix, from 0. That shuffles all.
         """
-        position = [F.col("position").alias(position_column)] if position_column else []
-        return pick_documents(self.docs, self.key, self.queue.where("chosen").select("key", *position))
+        taken = self.queue.where("chosen")
+        if position_column:
+            return pick_documents(self.docs, self.key, taken.select("key", F.col("position").alias(position_column)))
+        cuts, counted = materialize_and_measure(self._cuts(), parting=F.count_if("parts_repeats"))
+        name = unused_name(self.docs, "_cut")
+        cut, place = F.col(name), _place(self.key, self.seed)
+        named = F.broadcast(cuts.select(F.struct("*").alias(name)))
+        served = self.docs.where(self.size > 0).join(named, self.source.eqNullSafe(cut["source"]))
+        is_parted = cut["parts_repeats"] & (place == cut["place"])
+        copies = F.array_repeat(F.lit(0), cut["epoch"] + (place <= cut["place"]).cast("int"))
+        mixed = served.where(~is_parted).withColumn(name, F.explode(copies)).drop(name)
+        if not counted["parting"]:
+            return mixed
+        return mixed.union(pick_documents(served.where(is_parted).drop(name), self.key, taken.select("key")))
+
+    def _cuts(self) -> DataFrame:
+        """The `epoch` and `place` of each source's last chosen row, and whether a repeat of it is left out."""
+        turn = F.struct("epoch", _place(F.col("key"), self.seed).alias("place"))
+        last, following = F.max(F.when(F.col("chosen"), turn)), F.min(F.when(~F.col("chosen"), turn))
+        sources = self.queue.where(F.col("size") > 0).groupBy("source")
+        cuts = sources.agg(last.alias("last"), last.eqNullSafe(following).alias("parts_repeats"))
+        return cuts.where(F.col("last").isNotNull()).select("source", "last.*", "parts_repeats")
 
 
 def mix_sources(
@@ -82,14 +111,9 @@ def mix_sources(
     if max_epochs < 1 or min(weights.values(), default=0) < 0 or (budget or 0) < 0:
         raise ValueError("max_epochs must be at least 1, and neither a weight nor the budget may be negative")
     spark, key = docs.sparkSession, document_key(id_column, text_column, source_column)
-    sized = materialize(
-        docs.select(
-            key.alias("key"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col(source_column).cast("string").alias("source"),
-            size(or_empty(text_column)).cast("bigint").alias("size"),
-        )
-    )
+    origin, tokens = F.col(source_column).cast("string"), size(or_empty(text_column)).cast("bigint")
+    row = F.monotonically_increasing_id()
+    sized = materialize(docs.select(key.alias("key"), row.alias("row"), origin.alias("source"), tokens.alias("size")))
     sizes = dict(_per_source(sized.groupBy("source").agg(F.sum("size"))))
     targets = source_targets(sizes, weights, sum(sizes.values()) if budget is None else budget, max_epochs)
     sources = pa.table(
@@ -107,7 +131,7 @@ def mix_sources(
         {"spent": F.col("size"), "position": F.lit(1)},
     )
     chosen = (F.col("finish") < inf) & (F.col("spent") + F.col("size") <= floor(sum(targets.values())))
-    return Mix(docs, key, id_column, queue.withColumn("chosen", chosen))
+    return Mix(docs, id_column, key, origin, tokens, seed, queue.withColumn("chosen", chosen))
 
 
 def source_targets(
@@ -134,9 +158,14 @@ def _per_source(rows: DataFrame) -> list[tuple]:
     return found
 
 
+def _place(key: Column, seed: int) -> Column:
+    """What a source's queue is shuffled by: a random `draw` from 0 to 1, and then the `key`."""
+    return F.struct(uniform(F.xxhash64(F.lit(seed), key)).alias("draw"), key.alias("key"))
+
+
 def _finish_times(docs: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """Each document's `finish` in each `epoch`, infinite if it is never served. All epochs have the same order."""
-    shuffled = docs.withColumn("draw", uniform(F.xxhash64(F.lit(seed), "key")))
+    shuffled = docs.withColumn("draw", _place(F.col("key"), seed)["draw"])
     slices = F.floor(F.col("draw") * (_SLICES_PER_TASK * shuffle_partitions(docs.sparkSession)))
     queued = look_back(shuffled, ["turn"], ["draw", "key", "row"], sums={"before": F.col("size")}, slice_by=slices)
     epochs = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))

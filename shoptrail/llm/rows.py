@@ -1,12 +1,14 @@
 """Telling documents apart and picking them out, in tables whose ids may be null or repeated.
 
-Operators decide on narrow tables of keys, and move the texts at most once, at the end.
+Operators decide on narrow tables of keys, and move the texts at most once, at the end, if at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.texts import or_empty
+from shoptrail.operators.narrowing import divide, filter_capacity, narrow
+from shoptrail.workspace import materialize_and_measure
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -36,6 +38,26 @@ def pick_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
     return distinct.join(chosen.toDF(name, *added), name).drop(name)
 
 
+def keep_documents(docs: DataFrame, key: Column, members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of `docs` for each of the distinct keys `chosen`. `members` holds the `key` of every row.
+
+    A Bloom filter of the keys that lose a row clears most other rows where they are read. Only chosen rows
+    that it cannot clear are shuffled. If more keys lose a row than the filter can hold, all rows are.
+    """
+    name = unused_name(docs, "_key")
+    marked = members.toDF(name).withColumn("wanted", F.lit(False)).union(chosen.withColumn("wanted", F.lit(True)))
+    loses = F.count_if(~F.col("wanted")) > F.count_if("wanted")
+    fates, counted = materialize_and_measure(
+        marked.groupBy(name).agg(F.bool_or("wanted").alias("stays"), loses.alias("loses")), losing=F.count_if("loses")
+    )
+    staying, losing = (fates.where(fate).select(name) for fate in ("stays", "loses"))
+    if counted["losing"] > filter_capacity(docs.sparkSession):
+        return pick_documents(docs, key, staying)
+    doubtful, cleared = divide(docs.withColumn(name, key.cast(fates.schema[name].dataType)), losing)
+    rescued = narrow(staying, losing)
+    return cleared.drop(name).union(pick_documents(narrow(doubtful, rescued).drop(name), key, rescued))
+
+
 def uniform(hashed: Column) -> Column:
     """A 64-bit hash as a number from 0 to below 1."""
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shoptrail.llm.bk_trees import BITS, Forest
-from shoptrail.llm.rows import document_key, pick_documents
+from shoptrail.llm.rows import document_key, keep_documents
 from shoptrail.llm.texts import HASH_SEED, map_texts
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import SaltedRows
@@ -67,8 +67,9 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Of each component of `find_near_duplicates`, exactly one row with the smallest id, with all its columns."""
-    leaders = _leaders(_fingerprints(docs, id_column, text_column, shingle_words), max_distance)
-    return pick_documents(docs, document_key(id_column, text_column), leaders.where("leads").select("leader"))
+    prints = _fingerprints(docs, id_column, text_column, shingle_words)
+    leaders = _leaders(prints, max_distance).where("leads").select("leader")
+    return keep_documents(docs, document_key(id_column, text_column), prints.select("key"), leaders)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:

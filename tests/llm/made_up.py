@@ -11,7 +11,7 @@ COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "sour
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = """_key __key _salt _slice _slot _prints _digest key id row hash content digest keep_id group_size kept
     fingerprint component_id leader size position target label labels rank draw fold toxic Toxicity language secrets
-    Slot shard token_ids decoded term""".split()
+    Slot shard token_ids decoded term _word _bits _cut wanted stays loses epoch""".split()
 
 
 def prose(seed: object, words: int = 60) -> str:

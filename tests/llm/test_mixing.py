@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import mixing, queries
 from shoptrail.llm.rows import document_key, uniform
-from tests.comparison import assert_same_rows, query, rows_of
+from tests.comparison import assert_same_rows, plan_of, query, rows_of
 from tests.llm.made_up import ODD_ROWS, assert_passes_columns_on, documents, prose
 
 
@@ -68,6 +68,20 @@ def test_odd_rows_are_all_reported_and_come_as_often_as_the_report_says(odd_docs
     assert_passes_columns_on(mixed)
 
 
+@pytest.mark.parametrize("budget", [0, 700, 4000])
+def test_without_positions_the_same_rows_come_and_no_text_is_shuffled(spark, budget):
+    rows = [(n if n % 9 else None, prose(n, n % 17), "en", ["a", "b", None, "unweighted"][n % 4]) for n in range(300)]
+    mix = mixing.mix_sources(documents(spark, rows), {"a": 1, "b": 5, None: 2}, budget, seed=7)
+    assert rows_of(mix.documents()) == rows_of(mix.documents("place").drop("place"))
+    assert ") Exchange" not in plan_of(mix.documents())
+
+
+def test_a_cut_among_repeated_rows_takes_just_those_before_it(spark):
+    docs = documents(spark, [(1, "x y", "en", "a")] * 5 + [(2, "x y z u v w t", "en", "b"), (3, None, "en", "a")])
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 1}, budget=28).documents()
+    assert rows_of(mixed.groupBy("doc_id").count()) == [(1, 7), (2, 2)]
+
+
 def test_equal_finish_times_go_to_the_first_source(spark):
     docs = documents(spark, [(1, "x y", "en", None), (2, "x y", "en", "b"), (3, "x y", "en", "a")])
     mixed = mixing.mix_sources(docs, {"a": 1, "b": 1, None: 1}, budget=4).documents("place")
@@ -75,7 +89,8 @@ def test_equal_finish_times_go_to_the_first_source(spark):
 
 
 def test_no_rows_give_an_empty_mix(no_docs):
-    assert queries.mix_by_standard_weights(no_docs).report().collect() == []
+    mix = queries.mix_by_standard_weights(no_docs)
+    assert mix.report().collect() == mix.documents().collect() == []
 
 
 def test_too_many_sources_are_refused_rather_than_cut_off(odd_docs, monkeypatch):
