@@ -35,8 +35,8 @@ SPACELESS_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _SPELLING = [chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)]
 
-# The more text is encoded at once, the more of its words are repeats; this much takes about 100 MB.
-_BYTES_AT_ONCE = 10 << 20
+# The more text is encoded at once, the more of its words are repeats; this much takes a worker under 200 MB.
+_BYTES_AT_ONCE = 3 << 20
 
 # A symbol that has merged into its left neighbour, and the one that stands beyond both ends of every word.
 _NO_SYMBOL = -1

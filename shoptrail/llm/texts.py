@@ -82,9 +82,10 @@ def map_slices(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, _slices(batch, most_bytes))
-        # The worker lives on after its task.
-        pa.default_memory_pool().release_unused()
+            for values in _slices(batch, most_bytes):
+                yield function(values)
+                # Arrow keeps what it has freed, where neither numpy nor the worker's next task can use it.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)
 
