@@ -5,54 +5,64 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analyses.repurchase import REPURCHASE_BUYS, item_user_buys
+from shoptrail.analyses.repurchase import REPURCHASE_BUYS
 from shoptrail.functions.clock import MINUTE, day_to_date, event_day, period_number
-from shoptrail.functions.events import action_counts, has, is_action, sums
+from shoptrail.functions.events import has, is_action
 from shoptrail.operators.narrowing import narrow
-from shoptrail.operators.periods import active_periods
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.operators.skew import per_key
-from shoptrail.schema import BUY, FUNNEL_STEPS
+from shoptrail.schema import BUY, CLICK, FUNNEL_STEPS
 from shoptrail.workspace import materialize
 
 _SPANS_PER_PERIOD = 10
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """One row per known user: action counts, repurchased items, active days and favourite category."""
-    known = events.where(has("user_id"))
-    per_category = known.groupBy("user_id", "category").agg(*action_counts(*FUNNEL_STEPS))
-    preference = F.when(has("category") & (F.col("clicks") > 0), F.struct(-F.col("clicks"), "category"))
-    counts = per_category.columns[2:]
-    actions = per_category.groupBy("user_id").agg(*sums(*counts), F.min(preference)["category"].alias("top_category"))
-    loyalty = (
-        item_user_buys(known.where(has("item_id")))
-        .where(F.col("buy_times") >= REPURCHASE_BUYS)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("repurchased_items"))
-    )
-    presence = _presence(known)
-    profiles = actions.join(loyalty, "user_id", "left").join(presence, "user_id", "left").fillna(0)
-    return profiles.select("user_id", *counts, "repurchased_items", *presence.columns[1:], "top_category")
-
-
-def _presence(events: DataFrame) -> DataFrame:
-    days = active_periods(events.where(has("timestamp")), ["user_id"], event_day(), "day")
-    # Along consecutive days, the day and its row number rise together.
-    streak = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    streaks = (
-        days.withColumn("streak", streak)
-        .groupBy("user_id", "streak")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"))
+    """One row per known user: action counts, repurchased items, active days and favourite category.
+
+    The events are read once. A user's facets are summed up in many tasks, and only their dates are ever listed.
+    """
+    counts = {f"{step}s": F.sum(F.when(is_action(step), F.col("events")).otherwise(0)) for step in FUNNEL_STEPS}
+    preference = F.when(has("category"), F.struct(-F.col("events"), "category"))
+    profiles = _facets(events.where(has("user_id"))).groupBy("user_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.count_if(has("item_id") & (F.col("events") >= REPURCHASE_BUYS)).alias("repurchased_items"),
+        F.sort_array(F.collect_list("day")).alias("days"),
+        F.min(preference)["category"].alias("top_category"),
     )
-    return streaks.groupBy("user_id").agg(
-        day_to_date(F.min("first_day")).alias("first_date"),
-        day_to_date(F.max("last_day")).alias("last_date"),
-        F.sum("days").alias("active_days"),
-        F.max("days").alias("longest_streak"),
+    return profiles.select(
+        "user_id",
+        *counts,
+        "repurchased_items",
+        day_to_date(F.array_min("days")).alias("first_date"),
+        day_to_date(F.array_max("days")).alias("last_date"),
+        F.size("days").cast("bigint").alias("active_days"),
+        _longest_streak(F.col("days")).alias("longest_streak"),
+        "top_category",
     )
 
 
+def _facets(events: DataFrame) -> DataFrame:
+    """Each user's number of `events` per `day`, and in other rows per action, clicked category and bought item."""
+    when = {"day": event_day().cast("int")}
+    what = {
+        "action": F.col("action"),
+        "category": F.when(is_action(CLICK), F.col("category")),
+        "item_id": F.when(is_action(BUY), F.col("item_id")),
+    }
+    facets = (F.struct(*(facet.get(name, F.lit(None)).alias(name) for name in when | what)) for facet in (when, what))
+    rows = events.select("user_id", F.inline(F.array(*facets)))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("events"))
+
+
+def _longest_streak(days: Column) -> Column:
+    """The length of the longest run of consecutive numbers in a sorted array of distinct `days`."""
+    places = F.sequence(F.lit(0), F.size(days))
+    breaks = F.filter(places, lambda place: ~(F.get(days, place) - F.get(days, place - 1)).eqNullSafe(1))
+    lengths = F.zip_with(F.array_prepend(breaks, 0), breaks, lambda start, end: end - start)
+    return F.array_max(lengths).cast("bigint")
+
+
 def buyer_value_scores(events: DataFrame, levels: int = 5) -> DataFrame:
     """Score each buyer from 1 to `levels` by the share of buyers with an older last purchase, and with fewer purchases.
 
