@@ -38,6 +38,10 @@ _SPELLING = [chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else
 # The more text is encoded at once, the more of its words are repeats; this much takes a worker under 200 MB.
 _BYTES_AT_ONCE = 3 << 20
 
+# A worker keeps the ids of this many frequent words, of at most so many bytes each; for prose that is about 12 MB.
+_MEMO_WORDS = 1 << 18
+_MEMO_WORD_BYTES = 32
+
 # A symbol that has merged into its left neighbour, and the one that stands beyond both ends of every word.
 _NO_SYMBOL = -1
 
@@ -96,6 +100,29 @@ class Merges:
         return [(ranks.item(start), lefts[start:end]) for start, end in pairwise(cuts) if start < end]
 
 
+class Memo:
+    """The ids of the `most` short words that were used most often, so that later batches need not encode them again."""
+
+    def __init__(self, most: int = _MEMO_WORDS):
+        self._most = most
+        self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())), np.zeros(0, np.int64)
+
+    def substitute(self, lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Put the ids of each word in its place. `encode` is asked once for each word that is not remembered."""
+        words, ids, earlier_uses = self._known
+        # A dictionary lists values as they first appear, so the known words keep their numbers.
+        coded = pa.concat_arrays([words, lists.values.cast(pa.string())]).dictionary_encode()
+        numbers, new_words = coded.indices[len(words) :], coded.dictionary[len(words) :]
+        ids = pa.concat_arrays([ids, encode(new_words)])
+        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
+        uses[: len(words)] += earlier_uses
+        short = np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() <= _MEMO_WORD_BYTES)
+        # Of words that were used equally often, the newest stay.
+        kept = short[np.argsort(uses[short], kind="stable")[max(len(short) - self._most, 0) :]]
+        self._known = coded.dictionary.take(kept), ids.take(kept), uses[kept]
+        return _joined(lists, ids.take(numbers))
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary with its rules for normalising and splitting text. Others are refused."""
 
@@ -127,6 +154,7 @@ class Tokenizer:
         strings |= {n: token.encode() for token, n in self._special_ids.items()}
         self._strings = pa.array([strings[n] for n in range(len(strings))], pa.binary())
         self._separator = b"" if decoder else b" "
+        self._memo = Memo()
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Tokenizer":
@@ -137,8 +165,8 @@ class Tokenizer:
         """The list of ids for each text."""
         # If no token depends on anything beyond the next white space, each distinct stretch is split only once.
         if self._drops_space:
-            return _substitute(pc.ascii_split_whitespace(texts), self._encode_each)
-        return self._encode_each(texts)
+            return self._memo.substitute(pc.ascii_split_whitespace(texts), self._encode_stretches)
+        return self._memo.substitute(self._split(texts), self._encode_words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """For each list of ids, the bytes of its tokens' strings in a row. Unknown and null ids are passed over."""
@@ -148,7 +176,13 @@ class Tokenizer:
         offsets = np.searchsorted(np.flatnonzero(known), np.append(0, ends))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._strings.take(ids[known])), self._separator)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        words = self._split(stretches)
+        coded = words.values.dictionary_encode()
+        return _joined(words, self._encode_words(coded.dictionary).take(coded.indices))
+
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """The list of normalised words and special tokens for each text."""
         words, offsets = [], [0]
         for text in texts.to_numpy(zero_copy_only=False):
             for part in self._special.split(text):
@@ -159,7 +193,7 @@ class Tokenizer:
                     part = normalize(part)
                 words += [part] if self._drops_space and part.isalpha() else self._word.findall(part)
             offsets.append(len(words))
-        return _substitute(pa.ListArray.from_arrays(offsets, pa.array(words, pa.string())), self._encode_words)
+        return pa.ListArray.from_arrays(offsets, pa.array(words, pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         content = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
@@ -220,11 +254,9 @@ def _without_overlaps(lefts: np.ndarray, after: np.ndarray) -> np.ndarray:
     return lefts[(places - np.maximum.accumulate(np.where(continues, 0, places))) % 2 == 0]
 
 
-def _substitute(lists: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Put the list that `convert` gives for each value in its place. Each distinct value is converted once."""
-    coded = lists.values.dictionary_encode()
-    converted = convert(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(converted.offsets.take(lists.offsets), converted.values)
+def _joined(words: pa.Array, ids: pa.Array) -> pa.Array:
+    """One list of ids for each list of `words`, from the `ids` of all those words in a row."""
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
 def _refuse(settings: dict, *options: str) -> None:

@@ -37,6 +37,10 @@ def coded_by(library, text):
     return ids, library.decode(ids, skip_special_tokens=False)
 
 
+def code_points(words):
+    return pa.array([[ord(letter) for letter in word] for word in words.to_pylist()], pa.list_(pa.int32()))
+
+
 @examples
 @given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
 def test_any_text_is_coded_as_by_the_library(both, text):
@@ -58,6 +62,23 @@ def test_the_queue_merges_as_a_search_for_the_best_pair_does(symbols):
     assert queue.apply(np.array(symbols * 2), np.arange(3) * len(symbols)).to_pylist() == [expected, expected]
 
 
+@examples
+@given(st.integers(0, 4), st.lists(st.lists(st.lists(st.text("ab", max_size=3), max_size=4), max_size=3), max_size=5))
+def test_a_memo_of_any_size_changes_no_ids(most, batches):
+    memo = bpe.Memo(most)
+    for batch in batches:
+        ids = memo.substitute(pa.array(batch, pa.list_(pa.string())), code_points)
+        assert ids.to_pylist() == [[ord(letter) for letter in "".join(words)] for words in batch]
+
+
+def test_only_the_most_frequent_short_words_are_remembered():
+    memo, long_word, asked = bpe.Memo(2), "x" * 1000, []
+    words = pa.array([["a", "rare", "b", "a", "b", *[long_word] * 5]])
+    for _ in range(2):
+        memo.substitute(words, lambda new: asked.append(new.to_pylist()) or code_points(new))
+    assert asked == [["a", "rare", "b", long_word], ["rare", long_word]]
+
+
 def test_a_single_word_of_great_length_is_encoded_whole(both):
     own, library = both
     text = "theremin" * 25_000 + " end"
