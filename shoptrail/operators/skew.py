@@ -43,9 +43,10 @@ class SaltedRows:
 
     The rows of a hot key get a salt that spreads them over as many tasks as their share calls for, and
     the other table's rows of that key are repeated for every salt. Without hot keys this is a plain join.
+    The salt comes from the integer `spread`, by default a hash of the whole row.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: Column | None = None):
         self._tasks, shares = shuffle_partitions(rows.sparkSession), _hot_shares(rows, keys)
         self._rows, self._on, self._salts = rows, list(keys), None
         if shares:
@@ -54,7 +55,8 @@ class SaltedRows:
             groups = {power: [key for key in powers if powers[key] == power] for power in set(powers.values())}
             salts = (F.when(key_hash(rows.schema, keys).isin(hot), 2 ** max(power, 1)) for power, hot in groups.items())
             self._salts, self._on = F.coalesce(*salts, F.lit(1)), [*keys, "_salt"]
-            self._rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts))
+            spread = F.hash(*rows.columns) if spread is None else spread
+            self._rows = rows.withColumn("_salt", F.pmod(spread, self._salts))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join `other` on the keys; `how` is 'inner' or one of the left joins."""
