@@ -146,8 +146,11 @@ def _add_by_join(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str]
     signed = materialize(lists.select("digest", F.arrow_udf(_sign_lists, _SIGNATURES)("terms").alias("signatures")))
 
     names = {output: unused_name(docs, f"_print{place}") for place, output in enumerate(columns)}
-    digest, blank = unused_name(docs, "_digest"), F.array_repeat(F.lit(NO_TERMS).cast("bigint"), SUBSETS)
-    for output, text in columns.items():
-        keyed = docs.withColumn(digest, sha256(readable(text)))
-        docs = keyed.join(signed.toDF(digest, names[output]), digest, "left").drop(digest)
-    return docs.withColumns({output: F.coalesce(name, blank) for output, name in names.items()}).drop(*names.values())
+    digests = {f"digest{place}": sha256(readable(text)) for place, text in enumerate(columns.values())}
+    rows = docs.select(F.struct("*").alias("row"), *(value.alias(digest) for digest, value in digests.items()))
+    for digest, name in zip(digests, names.values()):
+        # A large group of copies is spread by the task that read them, since the rows themselves may all be equal.
+        rows = SaltedRows(rows, [digest], F.spark_partition_id()).join(signed.toDF(digest, name), "left")
+    blank = F.array_repeat(F.lit(NO_TERMS).cast("bigint"), SUBSETS)
+    prints = {output: F.coalesce(name, blank) for output, name in names.items()}
+    return rows.select("row.*", *names.values()).withColumns(prints).drop(*names.values())

@@ -35,7 +35,7 @@ def test_the_lexicon_holds_just_the_terms_in_the_band(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("broadcast_terms", [10**6, 0], ids=["broadcast", "joined"])
-def test_odd_rows_get_the_signatures_of_their_sorted_lexicon_terms(odd_docs, configure, broadcast_terms):
+def test_odd_rows_get_the_signatures_of_their_sorted_lexicon_terms(odd_docs, configure, both_ways, broadcast_terms):
     configure(imatch.BROADCAST_TERMS.setting, broadcast_terms)
     lexicon, expected = plain_lexicon([row[1] for row in ODD_ROWS], imatch.MIN_IDF, imatch.MAX_IDF), []
     for doc_id, text, *_ in ODD_ROWS:
@@ -47,6 +47,18 @@ def test_odd_rows_get_the_signatures_of_their_sorted_lexicon_terms(odd_docs, con
     assert_passes_columns_on(found, "fingerprint")
 
 
+def test_copies_that_are_a_third_of_all_rows_are_joined_in_several_tasks(spark, configure, low_thresholds):
+    configure(imatch.BROADCAST_TERMS.setting, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.col("id").cast("string"))
+    docs = spark.range(0, 3000, numPartitions=16).select(text.alias("text"))
+    found = imatch.add_fingerprints(docs, imatch.build_lexicon(docs, min_idf=0.0))
+    copies = found.withColumn("task", F.spark_partition_id()).where("text = 'copy'").collect()
+    assert [row.fingerprint for row in copies] == imatch.signatures([imatch.term_ids("copy")]).tolist() * 1000
+    assert max(Counter(row.task for row in copies).values()) < 500
+
+
 def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark):
     lexicon = imatch.build_lexicon(documents(spark, [(n, f"everywhere {prose(n)}") for n in range(20)]))
     reworded = " ".join(reversed(prose(0).upper().split() * 2)) + ", everywhere unheardof"
