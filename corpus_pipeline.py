@@ -8,7 +8,7 @@ text, other nulls are values like any other, texts are read whole, and no rows g
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm import exact_dedup, queries, simhash, tables, toxicity
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read from there."""
+    """Apply all stages to the folder's documents.
+
+    Each result is stored in the shared folder and read from there. Its space is freed once the next is complete.
+    """
     docs = tables.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(consumed)
     return docs
