@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoptrail.llm import tables
+from shoptrail.sources import filesystem
 from shoptrail.workspace import materialize
 from tests.llm.made_up import assert_passes_columns_on, documents
 
@@ -55,6 +56,14 @@ def test_odd_rows_and_extra_columns_pass_all_stages(spark, odd_docs, unlabelled_
     assert ids_of(results["tokenize"].where("n_tokens > 0")) == ids_of(results["mix_sources"])
 
 
+def test_only_the_input_and_the_last_result_are_left_after_a_run(spark, corpus_dir, monkeypatch):
+    files = []
+    stage = "copy", lambda spark, docs, data_dir: files.append(docs.inputFiles()[0]) or docs
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage] * 3)
+    assert ids_of(corpus_pipeline.run(spark, corpus_dir)) == ids_of(tables.documents(spark, corpus_dir))
+    assert [filesystem.exists(spark, file) for file in files] == [True, False, False]
+
+
 def test_no_documents_give_no_tokens(spark, unlabelled_dir):
     tokens = corpus_pipeline.run(spark, unlabelled_dir)
     assert (tokens.columns, tokens.collect()) == (["doc_id", "token_ids", "n_tokens", "decoded_sha256"], [])
