@@ -18,11 +18,12 @@ from xxhash import xxh64_intdigest
 
 from shoptrail.llm.rows import unused_name
 from shoptrail.llm.texts import HASH_SEED, map_texts, readable, sha256, terms
+from shoptrail.operators.narrowing import divide
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.session import Limit
-from shoptrail.workspace import materialize, ship_library
+from shoptrail.workspace import materialize, release, ship_library
 
-# The default band: terms found in at most a fifth of the documents, and in at least one of ten thousand.
+# The default band: terms found in at most a fifth of the distinct texts, and in at least one of ten thousand.
 MIN_IDF, MAX_IDF = log(5), log(10_000)
 
 # Subset k holds each term with the chance THINNING ** k, so the last has about one term in 6,500.
@@ -45,15 +46,23 @@ _SIGNATURES = "array<bigint>"
 def build_lexicon(
     docs: DataFrame, text_column: str = "text", min_idf: float = MIN_IDF, max_idf: float = MAX_IDF
 ) -> DataFrame:
-    """The stored `term` ids whose `idf`, ln(rows / rows with the term), lies in the band, its ends included.
+    """The stored `term` ids whose `idf`, ln(texts / texts with the term), lies in the band, its ends included.
 
-    All rows count, repeated ones and those with a null text too. An empty table gives an empty lexicon.
+    Every distinct text counts once, so that copies cannot push their own terms out of the band. A null
+    text is the empty text. An empty table gives an empty lexicon.
     `max_idf` bounds its size: at most e^max_idf times the distinct terms of an average document.
     """
     ship_library(docs.sparkSession)
-    counted = docs.select(readable(text_column)).mapInArrow(_count_terms, "term bigint, documents bigint")
-    rated = counted.groupBy("term").agg(F.log(docs.count() / F.sum("documents")).alias("idf"))
-    return materialize(rated.where(F.col("idf").between(min_idf, max_idf)))
+    texts = docs.select(readable(text_column).alias("text")).withColumn("digest", F.unhex(sha256(F.col("text"))))
+    groups = materialize(texts.groupBy("digest").count())
+    # Only texts that may have a copy are shuffled. All others are counted where they are read.
+    doubtful, single = divide(texts, groups.where(F.col("count") > 1).select("digest"))
+    distinct = single.select("text").union(doubtful.select("text").distinct())
+    counted = distinct.mapInArrow(_count_terms, "term bigint, documents bigint")
+    rated = counted.groupBy("term").agg(F.log(groups.count() / F.sum("documents")).alias("idf"))
+    lexicon = materialize(rated.where(F.col("idf").between(min_idf, max_idf)))
+    release(groups)
+    return lexicon
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:

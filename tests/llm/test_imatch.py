@@ -24,6 +24,7 @@ def ids_of(text):
 
 
 def plain_lexicon(texts, low, high):
+    texts = {text or "" for text in texts}
     counts = Counter(term for text in texts for term in ids_of(text))
     return {term: idf for term, count in counts.items() if low <= (idf := math.log(len(texts) / count)) <= high}
 
@@ -53,12 +54,25 @@ def test_copies_that_are_a_third_of_all_rows_are_joined_in_several_tasks(spark,
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.col("id").cast("string"))
     docs = spark.range(0, 3000, numPartitions=16).select(text.alias("text"))
-    found = imatch.add_fingerprints(docs, imatch.build_lexicon(docs, min_idf=0.0))
+    found = imatch.add_fingerprints(docs, imatch.build_lexicon(docs))
     copies = found.withColumn("task", F.spark_partition_id()).where("text = 'copy'").collect()
     assert [row.fingerprint for row in copies] == imatch.signatures([imatch.term_ids("copy")]).tolist() * 1000
     assert max(Counter(row.task for row in copies).values()) < 500
 
 
+@pytest.mark.parametrize("broadcast_terms", [10**6, 0], ids=["broadcast", "joined"])
+def test_copies_that_are_a_third_of_all_rows_keep_their_terms_and_their_near_copy(spark, configure, broadcast_terms):
+    configure(imatch.BROADCAST_TERMS.setting, broadcast_terms)
+    copied, near = prose("copied"), prose("copied") + " postscript"
+    texts = [copied] * 100 + [near] + [prose(n) for n in range(199)]
+    lexicon = imatch.build_lexicon(documents(spark, list(enumerate(texts))).repartition(3))
+    pairs = spark.createDataFrame([(0, copied, near), (1, copied, prose(0)), (2, copied, "")], ["id", "a", "b"])
+    found = imatch.add_fingerprints(pairs, lexicon, {"a": "a", "b": "b"}).select("id", imatch.likeness("a", "b"))
+    to_near, to_unrelated, to_empty = (value for _, value in sorted(found.collect()))
+    assert to_near > 0.9 and to_unrelated < 0.25 and to_empty == 0
+    assert_same_rows(lexicon.collect(), plain_lexicon(texts, imatch.MIN_IDF, imatch.MAX_IDF).items())
+
+
 def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark):
     lexicon = imatch.build_lexicon(documents(spark, [(n, f"everywhere {prose(n)}") for n in range(20)]))
     reworded = " ".join(reversed(prose(0).upper().split() * 2)) + ", everywhere unheardof"
