@@ -68,9 +68,10 @@ def build_lexicon(
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Add, or replace, an array of `SUBSETS` signatures for each entry of `columns`, by default fingerprint: text.
 
-    Texts are read whole, however long, and equal texts get equal fingerprints. A null text is the empty
-    text; it, and any other without a term of the lexicon, has `NO_TERMS` throughout. Every row comes
-    back, repeated ones too, with its other columns; an empty table gives no rows.
+    Texts are read whole, however long, and equal texts get equal fingerprints. A text without a term of
+    the lexicon is signed over all its own terms, and one without any term, such as "?!", as a whole. Only
+    the empty text, and so a null one, has `NO_TERMS` throughout. Every row comes back, repeated ones
+    too, with its other columns; an empty table gives no rows.
     """
     spark, columns = docs.sparkSession, columns or {"fingerprint": "text"}
     ship_library(spark)
@@ -87,7 +88,7 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str,
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """An estimate of the share of their lexicon terms that two fingerprints have in common; 1 if they are equal.
+    """An estimate of the share of their signed terms that two fingerprints have in common; 1 if they are equal.
 
     If that share is J, about log(1 - J) / log(THINNING) signatures agree.
     """
@@ -107,7 +108,7 @@ def term_ids(text: str) -> np.ndarray:
 
 
 def signatures(texts: list[np.ndarray]) -> np.ndarray:
-    """A row of signatures for each of at least one text, given as its ascending term ids of the lexicon."""
+    """A row of signatures for each of at least one text, given as the ascending term ids to be signed."""
     ids, ends = np.concatenate(texts).view(np.uint64), np.cumsum([0, *map(len, texts)])
     result = np.empty((len(texts), SUBSETS), np.uint64)
     for subset in range(SUBSETS):
@@ -124,17 +125,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": ids, "documents": counts})
 
 
+def _own_ids(text: str) -> np.ndarray:
+    """The `term_ids`, where a text that has characters but no term is its own single term."""
+    ids = term_ids(text)
+    if len(ids) or not text:
+        return ids
+    return np.array([xxh64_intdigest(text.encode(), HASH_SEED)], np.uint64).view(np.int64)
+
+
 def _fingerprint_columns(columns: tuple[pa.Array, ...], lexicon: np.ndarray) -> list[pa.Array]:
     """The fingerprints of each column. A text that several columns or nearby rows share is worked out once."""
 
-    def in_lexicon(ids: np.ndarray) -> np.ndarray:
-        return ids[lexicon.take(np.searchsorted(lexicon, ids), mode="clip") == ids] if len(lexicon) else ids[:0]
+    def to_sign(ids: np.ndarray) -> np.ndarray:
+        known = ids[lexicon.take(np.searchsorted(lexicon, ids), mode="clip") == ids] if len(lexicon) else ids[:0]
+        return known if len(known) else ids
 
     results = [[] for _ in columns]
     for start in range(0, len(columns[0]), _TEXTS_AT_ONCE):
         texts = [column.slice(start, _TEXTS_AT_ONCE).to_pylist() for column in columns]
         distinct = list(set().union(*texts))
-        found = dict(zip(distinct, signatures([in_lexicon(term_ids(text)) for text in distinct])))
+        found = dict(zip(distinct, signatures([to_sign(_own_ids(text)) for text in distinct])))
         for result, column in zip(results, texts):
             result += [found[text] for text in column]
     return [pa.array(result, pa.list_(pa.int64())) for result in results]
@@ -147,11 +157,13 @@ def _sign_lists(lists: pa.Array) -> pa.Array:
 def _add_by_join(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """`add_fingerprints` by a join of the distinct texts' terms with the lexicon."""
     texts = docs.select(F.explode(F.array(*map(readable, columns.values()))).alias("text")).distinct()
-    term = F.explode(map_texts(docs.sparkSession, term_ids, "text", "array<bigint>"))
+    term = F.explode(map_texts(docs.sparkSession, _own_ids, "text", "array<bigint>"))
     # Beside the generator, the digest would be computed again for every term.
     occurrences = materialize(texts.withColumn("digest", sha256(F.col("text"))).select("digest", term.alias("term")))
-    kept = SaltedRows(occurrences, ["term"]).join(lexicon.select("term"), "left_semi")
-    lists = kept.groupBy("digest").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    marked = SaltedRows(occurrences, ["term"]).join(lexicon.select("term", F.lit(True).alias("known")), "left")
+    known = F.collect_set(F.when(F.col("known"), F.col("term")))
+    to_sign = F.when(F.size(known) > 0, known).otherwise(F.collect_list("term"))
+    lists = marked.groupBy("digest").agg(F.sort_array(to_sign).alias("terms"))
     signed = materialize(lists.select("digest", F.arrow_udf(_sign_lists, _SIGNATURES)("terms").alias("signatures")))
 
     names = {output: unused_name(docs, f"_print{place}") for place, output in enumerate(columns)}

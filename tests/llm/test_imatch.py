@@ -40,7 +40,8 @@ def test_odd_rows_get_the_signatures_of_their_sorted_lexicon_terms(odd_docs, con
     configure(imatch.BROADCAST_TERMS.setting, broadcast_terms)
     lexicon, expected = plain_lexicon([row[1] for row in ODD_ROWS], imatch.MIN_IDF, imatch.MAX_IDF), []
     for doc_id, text, *_ in ODD_ROWS:
-        kept = np.array(sorted(ids_of(text) & lexicon.keys()), np.int64)
+        whole = {signed(xxh64_intdigest(text.encode(), 42))} if text else set()
+        kept = np.array(sorted(ids_of(text) & lexicon.keys() or ids_of(text) or whole), np.int64)
         expected.append((doc_id, imatch.signatures([kept])[0].tolist()))
         assert expected[-1][1][0] == (signed(xxh64_intdigest(kept.tobytes())) if len(kept) else imatch.NO_TERMS)
     found = imatch.add_fingerprints(odd_docs, imatch.build_lexicon(odd_docs))
@@ -81,6 +82,23 @@ def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark):
     assert [row[0] for row in found] == [1, pytest.approx(0, abs=0.25), 1, 0]
 
 
+@pytest.mark.parametrize("broadcast_terms", [10**6, 0], ids=["broadcast", "joined"])
+def test_texts_without_lexicon_terms_match_only_if_they_are_alike(spark, configure, broadcast_terms):
+    configure(imatch.BROADCAST_TERMS.setting, broadcast_terms)
+    lexicon = spark.range(1).select(F.xxhash64(F.lit("elsewhere")).alias("term"))
+    expected = [
+        ("one two", "three four", 0),
+        ("one two", "", 0),
+        ("?!", "\U0001f600", 0),
+        ("?!", "?!", 1),
+        ("one two", "Two, one", 1),
+        (prose(0), prose(0) + " postscript", pytest.approx(0.98, abs=0.1)),
+    ]
+    pairs = spark.createDataFrame([row[:2] for row in expected], ["a", "b"])
+    found = imatch.add_fingerprints(pairs, lexicon, {"x": "a", "y": "b"}).select("a", "b", imatch.likeness("x", "y"))
+    assert {(a, b): value for a, b, value in found.collect()} == {(a, b): value for a, b, value in expected}
+
+
 def test_likeness_follows_the_share_of_common_terms_for_short_and_long_texts(spark):
     dice, rows = np.random.default_rng(0), []
     for size, share in [(40, 0.0), (40, 0.5), (40, 0.9), (1000, 0.0), (1000, 0.5), (1000, 0.9)] * 40:
@@ -94,4 +112,6 @@ def test_likeness_follows_the_share_of_common_terms_for_short_and_long_texts(spa
 def test_no_rows_give_no_rows_and_an_empty_lexicon(spark, no_docs):
     lexicon = imatch.build_lexicon(no_docs)
     assert imatch.add_fingerprints(no_docs, lexicon).collect() == []
-    assert set(imatch.add_fingerprints(documents(spark, [(1, "text")]), lexicon).first().fingerprint) == {0}
+    found = imatch.add_fingerprints(documents(spark, [(1, "text"), (2, "")]), lexicon).orderBy("doc_id").collect()
+    assert found[0].fingerprint == imatch.signatures([imatch.term_ids("text")])[0].tolist()
+    assert set(found[1].fingerprint) == {0}
