@@ -1,7 +1,7 @@
 """Secrets in text: known formats by pattern, and all others by how random they look.
 
 Two character Markov models, of random strings and of ordinary identifiers, are learnt from labelled
-samples. A long run of key characters is a secret if it is much likelier under the first.
+samples. A long run of key characters, or a stretch of one, is a secret if it is much likelier under the first.
 """
 
 import re
@@ -41,6 +41,9 @@ _SYMBOL_OF_BYTE = np.array([_ALPHABET.find(chr(byte)) % _SYMBOLS for byte in ran
 # Marks each byte that can be part of a secret with a 1, so that long runs are found by a plain search.
 _MARK_KEY_BYTES = bytes(chr(byte) in _ALPHABET for byte in range(256))
 
+# The same for letters and digits, of which the parts of a path or a name are made.
+_MARK_PART_BYTES = bytes(bytes([byte]).isalnum() for byte in range(256))
+
 # A context borrows this many observations from the next shorter one, and this many more for each of its own.
 _BORROWED, _BORROWED_EACH = 10.0, 0.3
 
@@ -69,6 +72,27 @@ class RandomnessModel:
         """The log-likelihood ratio of the whole string; above 0 it looks random."""
         return float(self.log_ratios[_trigrams(candidate)].sum(dtype=float))
 
+    def stretches(self, run: str, min_length: int, min_evidence: float) -> Iterator[tuple[int, int, float]]:
+        """The start, end and evidence of the best stretches of at least `min_length` with more than `min_evidence`.
+
+        Each is a maximum subarray of the log ratios. It is closed once what follows has `min_evidence`
+        against it, so that all keys of a run are found, in linear time.
+        """
+        sums, done = [0.0, *np.cumsum(self.log_ratios[_trigrams(run)], dtype=float).tolist()], 0
+        while True:
+            start, best, most = done, None, min_evidence
+            for end in range(done + min_length, len(sums)):
+                if best and sums[end] < sums[best[1]] - min_evidence:
+                    break
+                if sums[end - min_length] < sums[start]:
+                    start = end - min_length
+                if sums[end] - sums[start] > most:
+                    best, most = (start, end), sums[end] - sums[start]
+            if not best:
+                return
+            yield *best, most
+            done = best[1]
+
 
 def train_randomness_model(
     samples: DataFrame, text_column: str = "text", label_column: str = "is_random"
@@ -99,8 +123,10 @@ def scan_secrets(
     """Add, or replace, the column `output` with each text's spans: `kind`, `start`, `end` and the model's `evidence`.
 
     Places are code points from 0, the end exclusive. All matches of `FORMATS` are listed. A run of at
-    least `min_length` key characters with more than `min_evidence` is added as `random`, unless it lies
-    within one of them. Spans are in order of start, ties in the order of `FORMATS` with `random` last.
+    least `min_length` key characters with more than `min_evidence` is added as `random`. In any other run
+    each such stretch is, like a key in a path; its span begins and ends with a whole group of letters and digits.
+    A `random` span within an earlier span is left out. Spans are in order of start, ties in the order of
+    `FORMATS` with `random` last.
 
     Texts are scanned whole, however long; null and empty ones have no spans. Every row comes back,
     repeated ones too, with its other columns; an empty table gives no rows. Nothing is shuffled.
@@ -123,12 +149,15 @@ def find_secrets(
     runs = list(_key_runs(text, min(min_length, FORMATS["access"][1], FORMATS["hex"][1])))
     spans = list(_matches("assign", text, 0, len(text))) if ":" in text or "=" in text else []
     spans += [span for kind in ("access", "hex") for run in runs for span in _matches(kind, text, *run)]
-    spans += [(RANDOM, start, end) for start, end in runs if end - start >= min_length]
+    scored = [(kind, start, end, model.evidence(text[start:end])) for kind, start, end in spans]
+    for start, end in runs:
+        if end - start >= min_length:
+            parts = _random_parts(text[start:end], model, min_length, min_evidence)
+            scored += [(RANDOM, start + first, start + last, evidence) for first, last, evidence in parts]
 
     found, covered = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        evidence = model.evidence(text[start:end])
-        if kind != RANDOM or end > covered and evidence > min_evidence:
+    for kind, start, end, evidence in sorted(scored, key=lambda span: span[1]):
+        if kind != RANDOM or end > covered:
             found.append((kind, start, end, evidence))
             covered = max(covered, end)
     return found
@@ -172,7 +201,7 @@ def _random_key(seed: Column) -> Column:
     hexadecimal = F.sha2(seed.cast("string"), 384)
     base64 = F.base64(F.unhex(hexadecimal))
     base62, url_safe = F.translate(base64, "+/", ""), F.translate(base64, "+/", "-_")
-    encodings = F.array(hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62))
+    encodings = F.array(hexadecimal, F.upper(hexadecimal), base64, url_safe, base62, F.upper(base62), F.lower(base62))
     return F.left(_one_of(encodings, seed, "encoding"), _one_of(F.lit([16, 20, 32, 40]), seed, "length"))
 
 
@@ -198,6 +227,24 @@ def _key_runs(text: str, min_length: int) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _random_parts(
+    run: str, model: RandomnessModel, min_length: int, min_evidence: float
+) -> list[tuple[int, int, float]]:
+    """The whole run if it looks random, or else its stretches that do, each fitted to the separators around it."""
+    if (evidence := model.evidence(run)) > min_evidence:
+        return [(0, len(run), evidence)]
+    # A key may well begin or end with a few ordinary characters, which its best stretch leaves out.
+    marks, parts = run.encode().translate(_MARK_PART_BYTES) + b"\0", []
+    for start, end, evidence in model.stretches(run, min_length, min_evidence):
+        first, last = marks.find(1, start, end), marks.rfind(1, start, end)
+        if parts and 0 <= first < parts[-1][1]:
+            begun, reached, earlier = parts.pop()
+            parts.append((begun, marks.index(0, max(last, reached)), max(evidence, earlier)))
+        elif first >= 0:
+            parts.append((marks.rfind(0, 0, first) + 1, marks.index(0, last), evidence))
+    return parts
+
+
 def _matches(kind: str, text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
     for match in _PATTERNS[kind].finditer(text, start, end):
         if len(match[match.lastindex]) >= FORMATS[kind][1]:

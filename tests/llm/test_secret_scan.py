@@ -61,6 +61,31 @@ def test_random_keys_of_no_known_format_are_found(model, alphabet):
     assert np.mean([("random", 4, 36) in spans_of(f"use {key}.", model) for key in keys]) > 0.97
 
 
+def made_up_keys(alphabet, length):
+    dice = random.Random(alphabet)
+    return ["".join(dice.choices(alphabet, k=length)) for _ in range(300)]
+
+
+def test_short_keys_in_lower_case_are_found(model):
+    keys = made_up_keys(string.ascii_lowercase + string.digits, 16)
+    assert np.mean([spans_of(f"use {key}.", model) == [("random", 4, 20)] for key in keys]) > 0.9
+
+
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase])
+@pytest.mark.parametrize("after", ["", "/confirm/account"])
+def test_keys_inside_a_path_are_found_whole_and_without_the_path(model, letters, after):
+    before, keys = "https://example.com/account/password/reset/", made_up_keys(letters + string.digits, 32)
+    expected = [("random", len(before), len(before) + 32)]
+    assert np.mean([spans_of(before + key + after, model) == expected for key in keys]) > 0.97
+    assert spans_of(before + "request" + after, model) == []
+
+
+def test_every_key_of_a_long_path_is_found(model):
+    between, keys = "/account/password/reset/request/session/", made_up_keys(string.ascii_letters + string.digits, 32)
+    text = "".join(between + key for key in keys[:20])
+    assert [text[start:end] for _, start, end in spans_of(text, model)] == keys[:20]
+
+
 def test_ordinary_identifiers_are_left_alone(model):
     assert [name for name in ORDINARY if spans_of(name, model)] == []
 
