@@ -34,6 +34,9 @@ _GRAMS = 1 << _GRAM_BITS
 # An odd multiplier that spreads consecutive numbers evenly: 2^32 over the golden ratio.
 _SPREAD = np.uint32(0x9E3779B1)
 
+# However few examples are wanted, about this many texts are drawn, so that chance cannot leave a language short.
+_LEAST_DRAWN = 100
+
 _TEXTS_PER_PRODUCT = 32
 _CHARACTERS_AT_ONCE = 1 << 20
 _LETTER = r"\p{L}"
@@ -136,13 +139,16 @@ def _examples(docs: DataFrame, label_column: str, text_column: str, most: int) -
     """The `text`, `label` and `rank` of each language's up to `most` texts with the lowest hashes."""
     label = F.col(label_column).cast("string")
     labelled = docs.where(label.isNotNull()).select(label.alias("label"), readable(text_column).alias("text"))
-    counts = labelled.groupBy("label").count().take(MAX_LANGUAGES + 1)
+    hashed, has_letter = F.xxhash64("text"), F.col("text").rlike(_LETTER)
+    # The draw is among the distinct texts with a letter, so only they may set its rate.
+    counts = labelled.groupBy("label").agg(F.count_distinct(F.when(has_letter, hashed))).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
     # Only about twice the wanted number of texts is shuffled and ranked.
-    share = F.coalesce(*(F.when(F.col("label") == name, 2 * most / count) for name, count in counts), F.lit(0.0))
-    draw = uniform(F.xxhash64("text"))
-    drawn = labelled.where((draw < share) & F.col("text").rlike(_LETTER)).distinct()
+    rates = {name: max(2 * most, _LEAST_DRAWN) / count for name, count in counts if count}
+    share = F.coalesce(*(F.when(F.col("label") == name, rate) for name, rate in rates.items()), F.lit(0.0))
+    draw = uniform(hashed)
+    drawn = labelled.where((draw < share) & has_letter).distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "text")))
     return materialize(ranked.where(F.col("rank") <= most))
 

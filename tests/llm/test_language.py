@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm import language, queries
 from tests.comparison import assert_same_rows, query
@@ -61,6 +62,17 @@ def test_odd_rows_all_come_back_and_those_without_a_letter_are_undetermined(mode
     assert language.train_language_model(odd_docs).languages == ("en", "es")
 
 
+def test_copies_and_texts_without_a_letter_take_no_examples_from_their_language(spark):
+    def rows(count, text, label):
+        return spark.range(count, numPartitions=2).select(text.alias("text"), F.lit(label).alias("lang"))
+
+    docs = rows(100_000, F.lit("immer derselbe Satz"), "de").union(rows(100_000, F.col("id").cast("string"), "ru"))
+    for text, label in SENTENCES[::2]:
+        docs = docs.union(rows(300, F.concat_ws(" ", F.lit(text), "id"), label))
+    examples = language._examples(docs, "lang", "text", 20)
+    assert dict(examples.groupBy("label").count().collect()) == {"de": 20, "en": 20, "ru": 20}
+
+
 def test_a_long_text_is_read_to_its_end_and_across_its_windows():
     assert (language.spectrum("a" * (2**20 - 3) + "wxyz") == language.spectrum("aaaawxyz")).all()
 
