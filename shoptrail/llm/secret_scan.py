@@ -17,7 +17,7 @@ from shoptrail.llm.rows import uniform
 from shoptrail.llm.texts import map_texts, or_empty
 
 # The known formats, in the order in which spans of equal start are listed: the pattern, whose last group
-# is the secret, and the least length of that group.
+# is the secret, and the least length of that group. A span is the whole match, so an assignment's begins at its name.
 FORMATS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -248,4 +248,4 @@ def _random_parts(
 def _matches(kind: str, text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
     for match in _PATTERNS[kind].finditer(text, start, end):
         if len(match[match.lastindex]) >= FORMATS[kind][1]:
-            yield kind, *match.span(match.lastindex)
+            yield kind, *match.span()

@@ -27,7 +27,7 @@ def model(spark, corpus_dir):
 
 def known_spans(text):
     spans = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span())
         for kind, (pattern, least) in secret_scan.FORMATS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least
@@ -41,7 +41,7 @@ def spans_of(text, model):
 
 def test_spans_count_code_points_and_ties_keep_the_order_of_the_formats(model):
     text = '\U0001f600 Token = "0123456789abcdef" AKIAMADEUPMADEUP12 secret: short passwd=twelve_chars'
-    assert spans_of(text, model) == [("assign", 11, 27), ("hex", 11, 27), ("access", 29, 47), ("assign", 69, 81)]
+    assert spans_of(text, model) == [("assign", 2, 27), ("hex", 11, 27), ("access", 29, 47), ("assign", 62, 81)]
 
 
 def test_a_match_that_is_too_short_still_uses_up_its_text(model):
@@ -104,6 +104,14 @@ def test_the_corpus_gives_the_counts_and_digests_of_the_patterns(spark, corpus_d
     assert_same_rows(queries.secret_spans(spark, corpus_dir).drop("spans").collect(), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    rows = [(1, "é ApiKey': 'AKIAMADEUPMADEUP12' 0123456789abcdef")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:30,access:12:30,hex:32:48"
+    expected = [(1, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed)]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).collect(), expected)
+
+
 def test_the_labels_decide_what_looks_random(spark):
     rows = [("abababab", True), ("abababab", True), ("cdcdcdcd", False), (None, True), ("", False), ("cdcd" * 9, None)]
     learnt = secret_scan.train_randomness_model(spark.createDataFrame(rows, "text string, is_random boolean"))
