@@ -4,16 +4,19 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.evaluation import key_hash
-from shoptrail.session import HOT_KEY_PERCENT, HOT_KEY_ROWS, shuffle_partitions
+from shoptrail.session import HOT_KEY_PERCENT, HOT_KEY_ROWS, TASK_ROWS, shuffle_partitions
 from shoptrail.workspace import materialize
 
 # Key sizes are estimated from about this many rows of the smallest key that can be hot, which is right to a seventh.
 _PROBE_ROWS = 50
 
+# The sizes of this many keys are looked at, or of more if the session has more partitions.
+_PROBED_KEYS = 1000
+
 # A hot key is cut into this many pieces for each task that it would fill, since pieces may meet in one.
 _SALTS_PER_TASK = 4
 
@@ -25,13 +28,24 @@ def per_key(rows: DataFrame, keys: Sequence[str], analyse: Callable[[DataFrame,
     analysis share that one shuffle. The rows of hot keys arrive stored, with `hot` set, and the analysis
     must cut their groups finer. A pass over the key columns finds them, and one more stores them.
     """
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
-        return analyse(rows.repartition(*keys), False)
-    ordinary, hot = rows.where(~is_hot).repartition(*keys), materialize(rows.where(is_hot))
+    size, largest = _probe(rows, keys)
+    shares = _filling_a_task(rows.sparkSession, largest, _tasks_for(rows.sparkSession, size))
+    if not shares:
+        return analyse(deal_out(rows, keys, size), False)
+    is_hot = key_hash(rows.schema, keys).isin(*shares)
+    ordinary, hot = deal_out(rows.where(~is_hot), keys, size), materialize(rows.where(is_hot))
     return analyse(ordinary, False).unionByName(analyse(hot, True))
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Partition about `size` rows by `keys`, so that more rows make more tasks instead of larger ones.
+
+    Spark alone goes by compressed bytes, of which a sort or a hash table needs many times as much.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(_tasks_for(spark, size), *keys) if size > TASK_ROWS.of(spark) else rows.repartition(*keys)
+
+
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of keys that would fill a task alone; None if there are none."""
     shares = _hot_shares(rows, keys)
@@ -81,11 +95,29 @@ def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     The number of tasks bounds the number of such keys. Their sizes are estimated, which only decides
     the way that a key's rows take: every row is processed, and either way gives the same result.
     """
+    return _filling_a_task(rows.sparkSession, _probe(rows, keys)[1], shuffle_partitions(rows.sparkSession))
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[float, dict[int, float]]:
+    """Estimates of the number of rows, and by `key_hash` of the shares of the keys that are large enough to be hot."""
     spark = rows.sparkSession
     least_rows = HOT_KEY_ROWS.of(spark)
-    most_keys = shuffle_partitions(spark) * 100 // HOT_KEY_PERCENT.of(spark)
+    most_keys = max(_most_hot_keys(spark, shuffle_partitions(spark)), _PROBED_KEYS)
     key, fraction, probed = key_hash(rows.schema, keys), min(_PROBE_ROWS / least_rows, 1.0), Observation()
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
-    large = sizes.observe(probed, F.sum("count").alias("rows")).where(F.col("count") >= least_rows * fraction)
-    largest = large.orderBy(F.desc("count")).take(most_keys)
-    return {value: count / probed.get["rows"] for value, count in largest if count * most_keys > probed.get["rows"]}
+    largest = sizes.observe(probed, F.sum("count").alias("rows")).orderBy(F.desc("count")).take(most_keys)
+    total = probed.get["rows"] if largest else 0
+    return total / fraction, {value: count / total for value, count in largest if count >= least_rows * fraction}
+
+
+def _filling_a_task(spark: SparkSession, shares: dict[int, float], tasks: int) -> dict[int, float]:
+    most_keys = _most_hot_keys(spark, tasks)
+    return {key: share for key, share in shares.items() if share * most_keys > 1}
+
+
+def _most_hot_keys(spark: SparkSession, tasks: int) -> int:
+    return tasks * 100 // HOT_KEY_PERCENT.of(spark)
+
+
+def _tasks_for(spark: SparkSession, size: float) -> int:
+    return max(shuffle_partitions(spark), math.ceil(size / TASK_ROWS.of(spark)))

@@ -47,6 +47,9 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.shoptrail.hotKeyRows", 20_000)
 HOT_KEY_PERCENT = Limit("spark.shoptrail.hotKeyPercentOfTask", 100)
 
+# Large sorts and groupings get a task for every so many rows, whatever the session's number of partitions.
+TASK_ROWS = Limit("spark.shoptrail.taskRows", 500_000)
+
 # A basket with more items than this is paired in tiles of this size.
 WIDE_BASKET_ITEMS = Limit("spark.shoptrail.wideBasketItems", 500)
 
