@@ -10,7 +10,7 @@ from shoptrail.functions.events import action_counts, has, is_action
 from shoptrail.models import classifier
 from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.running import look_back, time_slice
-from shoptrail.operators.skew import per_key
+from shoptrail.operators.skew import deal_out, per_key
 from shoptrail.schema import CART, FUNNEL_STEPS, MESSAGE_COLUMNS, PATH
 from shoptrail.workspace import materialize
 
@@ -36,7 +36,8 @@ def describe_carts(events: DataFrame) -> DataFrame:
 
     steps = events.where(is_action(*FUNNEL_STEPS) & has("user_id", "timestamp"))
     before = per_key(steps.select("user_id", "timestamp", "action"), ["user_id"], habits)
-    return cart_outcomes(events).join(before, ["user_id", "cart_time"])
+    moment, carts = ["user_id", "cart_time"], steps.where(is_action(CART)).count()
+    return deal_out(cart_outcomes(events), moment, carts).join(deal_out(before, moment, carts), moment)
 
 
 def train(carts: DataFrame) -> LogisticRegressionModel:

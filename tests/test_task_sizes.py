@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.models import cart_purchase
 from shoptrail.operators.skew import per_key
 from shoptrail.schema import FUNNEL_STEPS
 from shoptrail.session import HOT_KEY_ROWS, TASK_ROWS
@@ -34,3 +35,9 @@ def test_keys_get_tasks_by_their_rows_and_one_that_fills_such_a_task_is_hot(crow
     ordinary = rows_per_task(marked.where(~F.col("hot")))
     assert (sum(ordinary), marked.count()) == (24_000, 26_000)
     assert max(ordinary) < 1500
+
+
+def test_carts_meet_their_outcomes_in_tasks_of_bounded_size(crowd):
+    carts = rows_per_task(cart_purchase.describe_carts(crowd))
+    assert sum(carts) == 6000
+    assert max(carts) < 1500
