@@ -18,8 +18,11 @@ _PENALTY = 1e-3
 _RECENT = 30 * MINUTE
 
 
-def describe_carts(events: DataFrame) -> DataFrame:
-    """Every distinct cart with its outcome, `bought`, and what its user did in the seconds strictly before it."""
+def describe_carts(events: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Every distinct cart with its outcome, `bought`, and what its user did in the seconds strictly before it.
+
+    With `only`, which has user_id, item_id and cart_time, other carts still count as events but get no row.
+    """
 
     def habits(rows: DataFrame, hot: bool) -> DataFrame:
         seconds = rows.groupBy("user_id", "timestamp").agg(*action_counts(*FUNNEL_STEPS))
@@ -37,7 +40,8 @@ def describe_carts(events: DataFrame) -> DataFrame:
     steps = events.where(is_action(*FUNNEL_STEPS) & has("user_id", "timestamp"))
     before = per_key(steps.select("user_id", "timestamp", "action"), ["user_id"], habits)
     moment, carts = ["user_id", "cart_time"], steps.where(is_action(CART)).count()
-    return deal_out(cart_outcomes(events), moment, carts).join(deal_out(before, moment, carts), moment)
+    outcomes = cart_outcomes(events) if only is None else cart_outcomes(events).join(only, only.columns, "left_semi")
+    return deal_out(outcomes, moment, carts).join(deal_out(before, moment, carts), moment)
 
 
 def train(carts: DataFrame) -> LogisticRegressionModel:
@@ -56,8 +60,7 @@ def score_feed(model_path: str, history: DataFrame, feed: DataFrame) -> DataFram
     messages = materialize(feed.select(*MESSAGE_COLUMNS).distinct().drop("message_id"))
     carts = messages.where(is_action(CART)).select(*PATH, F.col("timestamp").alias("cart_time"))
     events = narrow(history, carts.select("user_id")).unionByName(messages)
-    described = describe_carts(events).join(carts.distinct(), carts.columns, "left_semi")
-    return score(LogisticRegressionModel.load(model_path), described)
+    return score(LogisticRegressionModel.load(model_path), describe_carts(events, only=carts.distinct()))
 
 
 def _features() -> list[Column]:

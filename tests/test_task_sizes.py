@@ -41,3 +41,13 @@ def test_carts_meet_their_outcomes_in_tasks_of_bounded_size(crowd):
     carts = rows_per_task(cart_purchase.describe_carts(crowd))
     assert sum(carts) == 6000
     assert max(carts) < 1500
+
+
+def test_only_the_wanted_carts_are_described_but_from_all_events(crowd):
+    everything = cart_purchase.describe_carts(crowd)
+    last_carts = everything.where("earlier_carts = 2")
+    described = cart_purchase.describe_carts(crowd, only=last_carts.select("user_id", "item_id", "cart_time"))
+    assert sorted(described.select(*everything.columns).collect()) == sorted(last_carts.collect())
+    carts = rows_per_task(described)
+    assert sum(carts) == 2000
+    assert max(carts) < 500
