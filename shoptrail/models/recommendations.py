@@ -21,7 +21,7 @@ from shoptrail.functions.events import has, is_action, step_number, sums
 from shoptrail.models import classifier
 from shoptrail.operators.ranking import highest_first, top_per_group
 from shoptrail.operators.running import look_back, look_back_overall, repeat_rows
-from shoptrail.operators.skew import SaltedRows
+from shoptrail.operators.skew import SaltedRows, deal_out, hot_key_condition
 from shoptrail.schema import BUY, CART, FUNNEL_STEPS, PATH
 from shoptrail.session import side_by_side
 from shoptrail.workspace import materialize
@@ -39,7 +39,11 @@ _PENALTY = 1e-6
 _WHOLE_SHOP = 0
 _PLACES_PER_SLICE = 10_000
 
+# Users fetch the heads of lists in pages of this many items, so that one row asks for most of them.
+_PAGE_ITEMS = 32
+
 _ITEM = ("item_id", "shelf", "popularity", "shelf_share")
+_FACTS = ("interest", "carted", "bought", "freshness", "taste", "hit")
 
 
 def recommend(events: DataFrame, first_day: date, last_day: date, n: int = 10, horizon_days: int = 14) -> DataFrame:
@@ -79,24 +83,37 @@ def touches_until(events: DataFrame, first_day: date, last_day: date, split_day:
 
 def train(touches: DataFrame, n: int) -> LogisticRegressionModel:
     """Learn which of the candidates of the earlier state were bought since."""
-    hits = touches.where("hit").select(*PATH, "hit")
-    examples = candidates(touches, n, "earlier").join(hits, list(PATH), "left")
-    return classifier.fit(examples, _features(), has("hit"), _PENALTY, rising=True)
+    return classifier.fit(candidates(touches, n, "earlier"), _features(), F.col("hit"), _PENALTY, rising=True)
 
 
 def candidates(touches: DataFrame, n: int, state: str = "now") -> DataFrame:
-    """The unbought items among which each user's best `n` must be, with what the ranker needs to know."""
-    touches = touches.select(*PATH, f"{state}.*").where(has("shelf"))
-    catalogue, tastes = materialize(_catalogue(touches)), materialize(_tastes(touches))
-    seen = SaltedRows(touches.drop("shelf"), ["item_id"]).join(catalogue)
+    """The unbought items among which each user's best `n` must be, with what the ranker needs to know.
+
+    All that is known of a candidate meets in one shuffle, which leaves a user's candidates in one task. Only
+    those of a hot user are spread, with a `lane` for each shelf.
+    """
+    touches = touches.select(*PATH, f"{state}.*", "hit").where(has("shelf") | F.col("hit"))
+    touched = touches.where(has("shelf"))
+    catalogue, tastes = materialize(_catalogue(touched)), materialize(_tastes(touched))
+    seen = SaltedRows(touches.drop("shelf"), ["item_id"]).join(catalogue.select(*_ITEM))
+    listed = _heads_of_lists(tastes, catalogue, n)
+    facts = seen.unionByName(listed, allowMissingColumns=True)
+    facts = facts.unionByName(tastes.drop("bought"), allowMissingColumns=True)
+
+    is_hot = hot_key_condition(touched, ["user_id"])
+    lanes = {} if is_hot is None else {"lane": F.when(is_hot, F.col("shelf"))}
+    keys = ["user_id", *lanes]
+    # A hit that was not touched yet is a candidate only if a list brings it too; those rows have no `hit`.
+    is_offered = F.bool_or(has("interest") | ~has("hit")).alias("is_offered")
     return (
-        seen.unionByName(_heads_of_lists(tastes, catalogue, n), allowMissingColumns=True)
-        .repartition("user_id", "shelf")
-        .groupBy("user_id", *_ITEM)
-        .agg(*(F.max(name).alias(name) for name in ("interest", "carted", "bought", "freshness")))
-        .join(tastes.drop("bought"), ["user_id", "shelf"], "left")
+        deal_out(facts.withColumns(lanes), keys, touches.count() + n * tastes.count())
+        .groupBy(*keys, *_ITEM)
+        .agg(is_offered, *(F.max(name).alias(name) for name in _FACTS))
+        .withColumn("taste", F.max("taste").over(Window.partitionBy(*keys, "shelf")))
         .fillna(0)
-        .where(F.col("bought") == 0)
+        .fillna(False)
+        .where(has("item_id") & F.col("is_offered") & (F.col("bought") == 0))
+        .drop(*lanes, "is_offered")
     )
 
 
@@ -147,9 +164,14 @@ def _heads_of_lists(tastes: DataFrame, catalogue: DataFrame, n: int) -> DataFram
     """The most popular items of the shop and of each of a user's shelves: `n` more than the user bought there."""
     shelf_lists = catalogue.select(F.col("shelf").alias("list"), F.col("shelf_place").alias("place"), *_ITEM)
     lists = shelf_lists.union(catalogue.select(F.lit(_WHOLE_SHOP), "place", *_ITEM))
+    paged = lists.groupBy("list", period_number("place", _PAGE_ITEMS).alias("page"))
+    pages = paged.agg(F.collect_list(F.struct("place", *_ITEM)).alias("items"))
     lengths = (
         tastes.withColumn("list", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
         .groupBy("user_id", "list")
         .agg((F.sum("bought") + n).alias("length"))
+        .withColumn("pages", F.ceil(F.col("length") / _PAGE_ITEMS))
     )
-    return SaltedRows(repeat_rows(lengths, "length", "place"), ["list", "place"]).join(lists)
+    fetched = SaltedRows(repeat_rows(lengths, "pages", "page"), ["list", "page"]).join(pages)
+    heads = fetched.select("user_id", "length", F.inline("items")).where(F.col("place") < F.col("length"))
+    return heads.select("user_id", *_ITEM)

@@ -1,9 +1,11 @@
 """More rows make more tasks instead of larger ones, whatever the session's number of partitions."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.models import cart_purchase
+from shoptrail.models import cart_purchase, recommendations
 from shoptrail.operators.skew import per_key
 from shoptrail.schema import FUNNEL_STEPS
 from shoptrail.session import HOT_KEY_ROWS, TASK_ROWS
@@ -51,3 +53,10 @@ def test_only_the_wanted_carts_are_described_but_from_all_events(crowd):
     carts = rows_per_task(described)
     assert sum(carts) == 2000
     assert max(carts) < 500
+
+
+def test_a_users_candidates_end_in_one_task_so_that_ranking_them_moves_nothing(crowd):
+    touches = recommendations.touches_until(crowd, date(2025, 3, 3), date(2025, 3, 9), date(2025, 3, 5))
+    placed = recommendations.candidates(touches, 10).select("user_id", F.spark_partition_id()).distinct().collect()
+    assert len(placed) == 2000
+    assert len({task for _, task in placed}) > 24
