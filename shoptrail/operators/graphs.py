@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.matrices import LinkMatrix, link_matrix
 from shoptrail.operators.skew import SaltedRows
 from shoptrail.workspace import materialize, materialize_and_measure, release, ship_library
 
@@ -27,24 +28,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     The walk follows an edge with probability `damping`, and otherwise, or if none leaves the node,
     jumps to any node. It ends when a step moves all scores together by less than `tolerance`.
+    `nodes` must be distinct and hold both ends of every edge.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    score = F.col("score")
-    scores, size, jump = nodes.withColumn("score", F.lit(1.0)), nodes.count(), 1 - damping
+    size, jump = nodes.count(), 1 - damping
     if not size:
-        return scores
-    with SaltedRows(materialize(_links(nodes, edges, damping)), ["source"]).cached() as links:
+        return nodes.withColumn("score", F.lit(1.0))
+    with link_matrix(*_walk(nodes, edges, damping)) as links:
+        scores = links.pack(nodes.withColumn("vector", F.lit([1.0])))
         while True:
             earlier = scores
-            for _ in range(_STEPS_PER_CHECK):
+            for _ in range(_STEPS_PER_CHECK - 1):
                 scores = _step(links, scores, jump)
-            scores, last_step = materialize_and_measure(
-                scores, before=F.sum("before"), after=F.sum(score), moved=F.sum(F.abs(score - F.col("before")))
-            )
-            release(earlier)
+            before = materialize(scores)
+            totals = {name: F.sum(name) for name in ("before", "after", "moved")}
+            scores, last_step = materialize_and_measure(_compared(before, _step(links, before, jump)), **totals)
+            release(earlier, before)
             if last_step["moved"] < tolerance * last_step["after"]:
-                return scores.select("node", (score / last_step["after"]).alias("score"))
+                score = F.col("vector")[0] / last_step["after"]
+                return links.unpack(scores.select("block", "values")).select("node", score.alias("score"))
             # Any size of jump leads to the same shares, but soonest if it hands out just what a step loses.
             jump += (last_step["before"] - last_step["after"]) / size
 
@@ -85,21 +88,25 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of following each edge, and a loop that is never taken, which keeps each node in every step."""
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    followed = SaltedRows(edges, ["source"]).join(outflow).select("source", "target", chance)
-    return followed.union(nodes.select("node", "node", F.lit(0.0)))
+def _walk(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The nodes with the chance that each `gives` to a unit of weight, and the edges plus loops of no weight."""
+    outflow = edges.groupBy(F.col("source").alias("node")).agg((damping / F.sum("weight")).alias("gives"))
+    giving = nodes.join(outflow, "node", "left").fillna(0.0, "gives").withColumn("takes", F.lit(1.0))
+    loops = nodes.select("node", "node", F.lit(0.0))
+    return materialize(giving), edges.select("source", "target", "weight").union(loops)
 
 
-def _step(links: SaltedRows, scores: DataFrame, jump: float) -> DataFrame:
-    """Each node's `score` after one more step, and its score `before`."""
-    flows = links.join(scores.select(F.col("node").alias("source"), "score").hint("merge"))
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        (F.sum(F.col("score") * F.col("chance")) + jump).alias("score"),
-        F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
-    )
+def _step(links: LinkMatrix, scores: DataFrame, jump: float) -> DataFrame:
+    """The packed scores after one more step."""
+    return links.times(scores).withColumn("values", F.transform("values", lambda score: score + jump))
+
+
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The packed scores after a step, with each block's total `before` and `after` it and how far they `moved`."""
+    both = after.join(before.toDF("block", "earlier").hint("merge"), "block")
+    moved = F.zip_with("earlier", "values", lambda a, b: F.abs(a - b))
+    terms = {"before": "earlier", "after": "values", "moved": moved}
+    return both.withColumns({name: F.aggregate(each, F.lit(0.0), lambda a, b: a + b) for name, each in terms.items()})
 
 
 def _scrambled(node: str) -> Column:

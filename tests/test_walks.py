@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail.analyses import browsing, journeys
 from shoptrail.operators import graphs
+from shoptrail.operators.matrices import BLOCK_NODES
 from shoptrail.plans import catalogue, conversion
 from shoptrail.plans.sql import definition
 from tests.comparison import assert_same_rows, query, rows_of
@@ -88,3 +89,19 @@ def test_removal_effects_equal_solving_the_chain_without_each_category(spark, da
 def test_removal_effect_of_the_only_category(events, actions, expected):
     rows = events(*(("u", "i", action, time) for time, action in enumerate(actions)))
     assert rows_of(journeys.category_removal_effect(rows)) == [("toys", 1, *expected)]
+
+
+def test_pagerank_steps_through_one_row_per_block_of_nodes(spark, configure, monkeypatch):
+    def store_and_count(rows, **measures):
+        stored = store(rows, **measures)
+        sizes.append(stored[0].count())
+        return stored
+
+    store, sizes = graphs.materialize_and_measure, []
+    monkeypatch.setattr(graphs, "materialize_and_measure", store_and_count)
+    configure(BLOCK_NODES.setting, 50)
+    nodes = spark.range(100).toDF("node")
+    pairs = spark.range(50).selectExpr("id AS source", "id + 50 AS target", "3 AS weight")
+    expected = [(node, (1 if node < 50 else 1.85) / (50 * 2.85)) for node in range(100)]
+    assert_same_rows(graphs.pagerank(nodes, pairs).collect(), expected, tolerance=1e-6)
+    assert set(sizes) == {2}
