@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, MINUTE, clock_seconds, period_number, period_start
 from shoptrail.functions.events import action_counts, has, sums
+from shoptrail.operators.skew import per_key
 from shoptrail.schema import BUY, CLICK
 from shoptrail.workspace import materialize
 
@@ -26,7 +27,8 @@ def unusual_user_scores(events: DataFrame) -> DataFrame:
     breadth counts, but a mix may be unusual either way. `score` is the Euclidean length of the three,
     and `main_reason` names the largest. Scores above about 5 are worth a look.
     """
-    accounts = materialize(_measure_accounts(events))
+    known = events.where(has("user_id")).select("user_id", "item_id", "action", "timestamp")
+    accounts = materialize(per_key(known, ["user_id"], lambda rows, _: _measure_accounts(rows)))
     usual = accounts.agg(*(F.avg(F.col(name) / F.col("events")).alias(name) for name in ("clicks", "buys"))).first()
 
     def log_odds(name: str) -> Column:
@@ -55,9 +57,8 @@ def unusual_user_scores(events: DataFrame) -> DataFrame:
     return scored.withColumns({"score": overall, "main_reason": F.greatest(*reasons)["name"]})
 
 
-def _measure_accounts(events: DataFrame) -> DataFrame:
+def _measure_accounts(known: DataFrame) -> DataFrame:
     """Each account's counts of events, items and days, and the events of its busiest clock minute."""
-    known = events.where(has("user_id"))
     per_item = known.groupBy("user_id", "item_id").agg(F.count("*").alias("events"), *action_counts(CLICK, BUY))
     totals = per_item.groupBy("user_id").agg(
         *sums("events", "clicks", "buys"),

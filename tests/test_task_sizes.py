@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.models import cart_purchase, recommendations
+from shoptrail.models import cart_purchase, outliers, recommendations
 from shoptrail.operators.skew import per_key
 from shoptrail.schema import FUNNEL_STEPS
 from shoptrail.session import HOT_KEY_ROWS, TASK_ROWS
@@ -60,3 +60,10 @@ def test_a_users_candidates_end_in_one_task_so_that_ranking_them_moves_nothing(c
     placed = recommendations.candidates(touches, 10).select("user_id", F.spark_partition_id()).distinct().collect()
     assert len(placed) == 2000
     assert len({task for _, task in placed}) > 24
+
+
+def test_accounts_are_measured_in_tasks_of_bounded_size(crowd, monkeypatch):
+    store, accounts = outliers.materialize, []
+    monkeypatch.setattr(outliers, "materialize", lambda rows: accounts.extend(rows_per_task(rows)) or store(rows))
+    assert outliers.unusual_user_scores(crowd).count() == sum(accounts) == 2000
+    assert 12 * max(accounts) < 1500
