@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import event_date
+from shoptrail.functions.clock import day_to_date, event_date
 from shoptrail.functions.events import has
 from shoptrail.incremental.deliveries import ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
+from shoptrail.operators.skew import deal_out
 from shoptrail.sources.stored import KeyedTable, Tally, hash_slot
+from shoptrail.workspace import materialize, release
 
 _PERIODS = "item_id string, periods array<struct<valid_from: date, category: string>>"
 
+# At most this share of a delivery's items, those whose events came latest, are restated from their very first date.
+_LATE_SHARE = 0.02
+
 
 class CategoryHistory(ResultWithHistory):
     """Each item's periods: the longest runs of its dates on which one category is the most frequent in its events.
@@ -44,12 +49,36 @@ class CategoryHistory(ResultWithHistory):
 
     def _restate(self, events: DataFrame, delivery: int) -> None:
         touched = self._counts.add(events.withColumns({"event_date": event_date(), "events": F.lit(1)}), delivery)
-        leading = F.min(F.struct(-F.col("events"), "category"))["category"].alias("category")
-        dates = self._counts.read(near=touched).groupBy("item_id", F.col("event_date").alias("valid_from")).agg(leading)
-        previous = F.lag("category").over(Window.partitionBy("item_id").orderBy("valid_from"))
-        starts = dates.withColumn("goes_on", previous.eqNullSafe(F.col("category"))).where(~F.col("goes_on"))
-        periods = F.sort_array(F.collect_list(F.struct("valid_from", "category"))).alias("periods")
-        self._items.write(starts.groupBy("item_id").agg(periods), delivery)
+        if delivery == 0:
+            self._items.write(_periods(_leaders(deal_out(touched, ["item_id"], touched.count()))), delivery)
+            return
+        changes = materialize(touched.groupBy("item_id").agg(F.min("event_date").alias("since")))
+        stored = self._items.read(delivery, changes, ["item_id"]).join(changes, "item_id")
+        unchanged = stored.select("item_id", "since", F.inline("periods")).where(F.col("valid_from") < F.col("since"))
+        dates = _leaders(self._counts_since(changes)).unionByName(unchanged.drop("since"))
+        self._items.write(_periods(dates.join(changes, "item_id", "left_semi")), delivery)
+        release(changes)
+
+    def _counts_since(self, changes: DataFrame) -> DataFrame:
+        """At least each item's counts from its date `since` on. A few late events make no other item read further."""
+        since, date = F.col("since"), F.col("event_date")
+        usual = day_to_date(F.lit(changes.agg(F.percentile_approx(F.unix_date(since), _LATE_SHARE)).first()[0]))
+        late = self._counts.read(near=changes.where(since < usual)).where(date < usual)
+        return self._counts.read(near=changes).where(date >= usual).union(late)
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    """Each item's most frequent `category` on each date, which is named `valid_from`."""
+    leading = F.min(F.struct(-F.col("events"), "category"))["category"].alias("category")
+    return counts.groupBy("item_id", F.col("event_date").alias("valid_from")).agg(leading)
+
+
+def _periods(dates: DataFrame) -> DataFrame:
+    """Each item's `periods`, from its category on at least those dates on which one begins."""
+    previous = F.lag("category").over(Window.partitionBy("item_id").orderBy("valid_from"))
+    starts = dates.withColumn("goes_on", previous.eqNullSafe(F.col("category"))).where(~F.col("goes_on"))
+    periods = F.sort_array(F.collect_list(F.struct("valid_from", "category"))).alias("periods")
+    return starts.groupBy("item_id").agg(periods)
 
 
 def _placements(events: DataFrame) -> DataFrame:

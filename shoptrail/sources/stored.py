@@ -219,7 +219,7 @@ class Tally:
     def add(self, amounts: DataFrame, delivery: int) -> DataFrame:
         """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`."""
         summed = [*self._counters, *self._earlier]
-        stored = self._table.read(delivery, amounts, self._hashed)
+        stored = self._table.read(delivery, amounts, self._keys if self._hashed else ())
         stored = stored.withColumns({earlier: F.col(name) for name, earlier in zip(self._counters, self._earlier)})
         added = amounts.select(*self._keys, *self._counters, *self._maxima, F.lit(True).alias("touched"))
         totals = (

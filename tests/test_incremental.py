@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shoptrail.incremental import categories
 from shoptrail.incremental.categories import CategoryHistory
 from shoptrail.incremental.counts import DailyCounts, HourlyConversion
 from shoptrail.incremental.deliveries import cut_into_deliveries
@@ -263,6 +264,20 @@ def test_a_late_event_splits_a_period_and_two_more_join_it_again(spark, tmp_path
     assert deliver((5, 2, "games"), (6, 2, "toys")) == [("toys", 3, None)]
 
 
+def test_periods_are_restated_from_the_changed_dates_on(spark, tmp_path, events, monkeypatch):
+    past = [("u", f"i{item:03}", "click", MONDAY + day * DAY) for item in range(200) for day in range(20)]
+    news = [(item, 0, "u", f"i{item:03}", "click", MONDAY + (20 if item else 2) * DAY, "games") for item in range(199)]
+    history, leaders, read = CategoryHistory(spark, str(tmp_path)), categories._leaders, []
+    history.load_history(events(*past))
+    monkeypatch.setattr(categories, "_leaders", lambda counts: read.append(counts.count()) or leaders(counts))
+    history.apply(spark.createDataFrame(made_up.table("behavior_feed", news)))
+
+    late = [("i000", "toys", 3), ("i000", "games", 5), ("i000", "toys", 6)]
+    on_time = [(f"i{item:03}", *period) for item in range(1, 199) for period in (("toys", 3), ("games", 23))]
+    assert [(row[0], row[2], row[3].day) for row in rows_of(history.result())] == [*late, *on_time, ("i199", "toys", 3)]
+    assert read == [20 + 199]
+
+
 def test_what_a_delivery_reads_levels_off_while_the_history_grows(spark, tmp_path, messages, monkeypatch):
     def measured(journal, *arguments, **options):
         rows = read(journal, *arguments, **options | {"on": ()})
