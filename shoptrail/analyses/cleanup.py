behavior_cleanup: merge repeats after the shuffle, in tasks of bounded size

Symptom: The cleanup spills on large click streams, and its tasks grow with the input.
Evidence: At 10 million events the grouping before the shuffle held 117 MB a task and still passed on 9.78 million rows; the 12 tasks after it held 134 MB each.
Fix: Deal the events to a task for every taskRows rows and merge them there by one sort. A sample kept by the quarantine pass gives the size, and finds events whose repeats would fill a task; those are counted where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1440 -> 1107 s, shuffle 2.71 -> 2.85 GB, spill 1.27 -> 0.00 GB, read 3.15 -> 3.32 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 940 -> 84 MB; at 6 GB of input CPU 7357 -> 6297 s, shuffle 17.55 -> 19.76 GB, spill 12.25 -> 0.00 GB, read 19.04 -> 20.96 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1196 -> 1322 s, shuffle 2.60 -> 2.78 GB, spill 1.27 -> 0.00 GB, read 3.02 -> 3.17 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 940 -> 84 MB.

@@ -3,12 +3,15 @@
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import LAST_SECOND
 from shoptrail.functions.evaluation import once
+from shoptrail.operators.skew import deal_out
 from shoptrail.schema import BEHAVIOR_COLUMNS, BUY, CART, COLLECT
+from shoptrail.session import TASK_ROWS
+from shoptrail.workspace import materialize
 
 # What some senders call the actions.
 ACTION_SYNONYMS = {"favorite": COLLECT, "add": CART, "purchase": BUY}
@@ -18,15 +21,35 @@ _MILLISECONDS = (10**12, 10**13 - 1)
 
 _REQUIRED = ("user_id", "item_id", "action", "timestamp")
 
+# The share of the rows from which tasks are sized. It decides the way that a row takes, never the result.
+_SAMPLED = 0.0025
 
-def clean_events(events: DataFrame) -> DataFrame:
+
+def screen(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one pass, store a part of `events` that holds all rows `beyond_repair`, and a sample for `clean_events`."""
+    marked = _repaired(events).withColumn("sampled", F.rand(0) < _SAMPLED)
+    kept = marked.where(F.col("reason").isNotNull() | F.col("sampled"))
+    stored = materialize(kept.select(*BEHAVIOR_COLUMNS, "sampled"))
+    return stored.drop("sampled"), stored.where("sampled").drop("sampled")
+
+
+def clean_events(events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The distinct complete events after repair, each with the number of `source_rows` that became it.
 
     Text is put into Unicode form NFKC without outer spaces and tabs, actions and categories into lower
     case, and milliseconds into seconds. Empty text and times that are not positive or after 9999 are null.
+
+    Few events are repeats, so grouping before the shuffle would hold each input task's rows for nothing. They
+    are merged after it, in tasks of bounded size. The `sample` from `screen` saves the pass that sizes those.
     """
-    complete = _repaired(events).where(F.col("reason").isNull()).select("event.*")
-    return complete.groupBy(*BEHAVIOR_COLUMNS).agg(F.count("*").alias("source_rows"))
+    size, hot = _estimate(events.sample(_SAMPLED, seed=0) if sample is None else sample)
+    is_hot = F.xxhash64(*BEHAVIOR_COLUMNS).isin(list(hot))
+    merged = _merge_by_sorting(deal_out(_complete(events).where(~is_hot), BEHAVIOR_COLUMNS, size))
+    if not hot:
+        return merged
+    # Repeats that would fill a task are counted where they are read.
+    repeats = _complete(events.where(_seconds().isin(list(hot.values())))).where(is_hot)
+    return merged.unionByName(repeats.groupBy(*BEHAVIOR_COLUMNS).agg(F.count("*").alias("source_rows")))
 
 
 def beyond_repair(events: DataFrame) -> DataFrame:
@@ -34,9 +57,30 @@ def beyond_repair(events: DataFrame) -> DataFrame:
     return _repaired(events).where(F.col("reason").isNotNull()).select(*BEHAVIOR_COLUMNS, "reason")
 
 
+def _estimate(sample: DataFrame) -> tuple[float, dict[int, int]]:
+    """About how many rows are complete, and by its hash the timestamp of each event whose repeats fill a task."""
+    event, rows = F.struct(F.xxhash64(*BEHAVIOR_COLUMNS), "timestamp").alias("event"), F.col("rows")
+    sizes = _complete(sample).groupBy(event).agg((F.count("*") / _SAMPLED).alias("rows"))
+    fills_task = rows >= TASK_ROWS.of(sample.sparkSession)
+    size, hot = sizes.agg(F.sum(rows), F.collect_list(F.when(fills_task, F.col("event")))).first()
+    return size or 0, dict(hot)
+
+
+def _merge_by_sorting(events: DataFrame) -> DataFrame:
+    """Each distinct event with its `source_rows`. A sort holds a task's rows once, a grouping's two steps twice."""
+    # The time comes first because it settles most comparisons.
+    repeats = Window.partitionBy("timestamp", "user_id", "item_id", "action", "category").orderBy("timestamp")
+    count = F.count("*").over(repeats.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = events.withColumns({"source_rows": count, "repeat": F.row_number().over(repeats)})
+    return numbered.where(F.col("repeat") == 1).drop("repeat")
+
+
+def _complete(events: DataFrame) -> DataFrame:
+    return _repaired(events).where(F.col("reason").isNull()).select("event.*")
+
+
 def _repaired(events: DataFrame) -> DataFrame:
-    time, action = F.col("timestamp"), F.lower(_tidy("action"))
-    seconds = F.when(time.between(*_MILLISECONDS), F.floor(time / 1000)).otherwise(time)
+    seconds, action = _seconds(), F.lower(_tidy("action"))
     synonyms = F.map_from_arrays(F.lit(list(ACTION_SYNONYMS)), F.lit(list(ACTION_SYNONYMS.values())))
     event = F.struct(
         _tidy("user_id").alias("user_id"),
@@ -49,6 +93,11 @@ def _repaired(events: DataFrame) -> DataFrame:
     return events.withColumn("event", once(event)).withColumn("reason", reason)
 
 
+def _seconds() -> Column:
+    time = F.col("timestamp")
+    return F.when(time.between(*_MILLISECONDS), F.floor(time / 1000)).otherwise(time)
+
+
 def _tidy(column: str) -> Column:
     """Spark cannot normalise Unicode. Python gets only the text that is not ASCII, and does each value once a batch."""
 

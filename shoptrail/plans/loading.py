@@ -64,8 +64,9 @@ def behavior_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None
     events, folder = user_behavior(spark, data_dir), output_folder(spark, output_dir)
     if filesystem.is_same_place(spark, folder, data_dir):
         raise ValueError("the clean table would replace the raw one; choose another output folder")
-    publish_table(cleanup.beyond_repair(events), f"{folder}/quarantine")
-    return publish_table(cleanup.clean_events(events), f"{folder}/user_behavior.parquet")
+    screened, sample = cleanup.screen(events)
+    publish_table(cleanup.beyond_repair(screened), f"{folder}/quarantine")
+    return publish_table(cleanup.clean_events(events, sample), f"{folder}/user_behavior.parquet")
 
 
 def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
