item_category_history: scan the stored counts once per delivery

Symptom: Every delivery read the whole table of daily counts three times, and that table grows with the history.
Evidence: At 10 million events, nine scans of 2.5 to 2.8 million stored counts were planned, one each per delivery to add to them, for recent dates and for late items; each had its own slot search and key filter.
Fix: Fetch the changed items' counts in one scan and use them both for the new counts and for the periods. The date cut-off is measured while the changed items are written, and wide deliveries skip the slot search. The stored layout is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 1104 s, shuffle 2.59 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.65 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4283 -> 3922 s, shuffle 19.41 -> 18.59 GB, spill 2.94 -> 2.94 GB, read 25.50 -> 17.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1292 -> 1141 MB; with hot keys, at 1 GB of input CPU 969 -> 1153 s, shuffle 2.45 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,21 +1,25 @@
 """Which category each item belonged to and when, restated as late events arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import day_to_date, event_date
 from shoptrail.functions.events import has
 from shoptrail.incremental.deliveries import ResultWithHistory
 from shoptrail.incremental.messages import SeenMessages
+from shoptrail.operators.narrowing import narrow
 from shoptrail.operators.skew import deal_out
 from shoptrail.sources.stored import KeyedTable, Tally, hash_slot
-from shoptrail.workspace import materialize, release
+from shoptrail.workspace import materialize_and_measure, release
 
 _PERIODS = "item_id string, periods array<struct<valid_from: date, category: string>>"
 
 # At most this share of a delivery's items, those whose events came latest, are restated from their very first date.
 _LATE_SHARE = 0.02
 
+# More items than this lie in nearly all slots of a table, so no pass is spent on finding slots to skip.
+_FEW_ITEMS = 5000
+
 
 class CategoryHistory(ResultWithHistory):
     """Each item's periods: the longest runs of its dates on which one category is the most frequent in its events.
@@ -48,23 +52,45 @@ class CategoryHistory(ResultWithHistory):
         self._restate(self._seen.admit(_placements(messages), delivery), delivery)
 
     def _restate(self, events: DataFrame, delivery: int) -> None:
-        touched = self._counts.add(events.withColumns({"event_date": event_date(), "events": F.lit(1)}), delivery)
+        amounts = events.withColumns({"event_date": event_date(), "events": F.lit(1)})
         if delivery == 0:
+            touched = self._counts.add(amounts, delivery)
             self._items.write(_periods(_leaders(deal_out(touched, ["item_id"], touched.count()))), delivery)
             return
-        changes = materialize(touched.groupBy("item_id").agg(F.min("event_date").alias("since")))
-        stored = self._items.read(delivery, changes, ["item_id"]).join(changes, "item_id")
-        unchanged = stored.select("item_id", "since", F.inline("periods")).where(F.col("valid_from") < F.col("since"))
-        dates = _leaders(self._counts_since(changes)).unionByName(unchanged.drop("since"))
-        self._items.write(_periods(dates.join(changes, "item_id", "left_semi")), delivery)
-        release(changes)
-
-    def _counts_since(self, changes: DataFrame) -> DataFrame:
-        """At least each item's counts from its date `since` on. A few late events make no other item read further."""
-        since, date = F.col("since"), F.col("event_date")
-        usual = day_to_date(F.lit(changes.agg(F.percentile_approx(F.unix_date(since), _LATE_SHARE)).first()[0]))
-        late = self._counts.read(near=changes.where(since < usual)).where(date < usual)
-        return self._counts.read(near=changes).where(date >= usual).union(late)
+        changes, delivered = _changes(amounts)
+        near = changes if delivered["items"] <= _FEW_ITEMS else None
+        usual = day_to_date(F.lit(delivered["usual_day"]))
+
+        # One scan of the stored counts serves both the new counts and the periods.
+        stored = self._counts.read(near, delivery, sift=lambda rows: _counts_since(rows, changes, usual))
+        stored, found = materialize_and_measure(stored, size=F.count("*"))
+        touched = self._counts.add(amounts, delivery, stored)
+        # Counts only grow, so an outdated one changes no date's leader.
+        counts = stored.unionByName(touched.select(*stored.columns))
+        leaders = _leaders(deal_out(counts, ["item_id"], found["size"] + delivered["events"]))
+
+        earlier = self._items.read(delivery, near, sift=lambda rows: narrow(rows, changes.select("item_id")))
+        starts = earlier.select("item_id", F.inline("periods"), F.lit(False).alias("restated"))
+        dates = leaders.withColumn("restated", F.lit(True)).unionByName(starts).join(changes, "item_id")
+        self._items.write(_periods(dates.where(F.col("restated") | (F.col("valid_from") < F.col("since")))), delivery)
+        release(changes, stored)
+
+
+def _changes(events: DataFrame) -> tuple[DataFrame, dict]:
+    """Store each item's first date `since`; measure the `items`, `events` and the `usual_day` that few precede."""
+    return materialize_and_measure(
+        events.groupBy("item_id").agg(F.min("event_date").alias("since"), F.count("*").alias("events")),
+        items=F.count("*"),
+        events=F.coalesce(F.sum("events"), F.lit(0)),
+        usual_day=F.percentile_approx(F.unix_date("since"), _LATE_SHARE),
+    )
+
+
+def _counts_since(counts: DataFrame, changes: DataFrame, usual: Column) -> DataFrame:
+    """At least each changed item's counts from its date `since` on. Only late items get those before `usual`."""
+    spans = F.when(F.col("since") < usual, F.lit([False, True])).otherwise(F.lit([False]))
+    wanted = changes.select("item_id", F.explode(spans).alias("is_old"))
+    return narrow(counts.withColumn("is_old", F.col("event_date") < usual), wanted).drop("is_old")
 
 
 def _leaders(counts: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ _LISTED_SLOTS = 1000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Leaves out stored rows before they are shuffled. It must go by their keys alone.
+Sift = Callable[[DataFrame], DataFrame]
+
 
 def hash_slot(*keys: str) -> Column:
     """The `slot` for a table whose rows are looked up by `keys`."""
@@ -177,9 +180,12 @@ class KeyedTable(StateTable):
         super().__init__(spark, path, schema, date, slot)
         self._keys = list(keys)
 
-    def read(self, before: int | None = None, near: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
-        """Each key's latest row. The arguments are those of `Journal.read`; the columns `on` must be keys."""
-        return self._current(self._scan(before, near, on)).drop("delivery", "slot")
+    def read(
+        self, before: int | None = None, near: DataFrame | None = None, on: Sequence[str] = (), sift: Sift | None = None
+    ) -> DataFrame:
+        """Each key's latest row, unless `sift` leaves it out. The rest is as in `Journal.read`; `on` must name keys."""
+        rows = self._scan(before, near, on)
+        return self._current(sift(rows) if sift else rows).drop("delivery", "slot")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "delivery").alias(name) for name in self._schema.names if name not in self._keys]
@@ -212,14 +218,22 @@ class Tally:
         schema = derive(no_rows(spark, ", ".join([*keys, *numbers]))).schema.toDDL()
         self._table = KeyedTable(spark, path, schema, self._keys, date, hash_slot(*hashed) if hashed else None)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current counters of all keys, or at least of those with the date and hashed keys of a row `near`."""
-        return self._table.read(near=near, on=() if near is None else self._hashed).drop(*self._earlier)
+    def read(self, near: DataFrame | None = None, before: int | None = None, sift: Sift | None = None) -> DataFrame:
+        """The counters of all keys, or at least of those with the date and hashed keys of a row `near`.
+
+        They are the current ones, or those from `before` a delivery. `sift` replaces the filter by the hashed keys.
+        """
+        on = () if near is None or sift else self._hashed
+        return self._table.read(before, near, on, sift).drop(*self._earlier)
+
+    def add(self, amounts: DataFrame, delivery: int, stored: DataFrame | None = None) -> DataFrame:
+        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`.
 
-    def add(self, amounts: DataFrame, delivery: int) -> DataFrame:
-        """Add `amounts` once, and return their keys with each counter and its earlier value, `<counter>_before`."""
+        A caller that has read at least these keys from before `delivery` saves a scan by passing them as `stored`.
+        """
         summed = [*self._counters, *self._earlier]
-        stored = self._table.read(delivery, amounts, self._keys if self._hashed else ())
+        if stored is None:
+            stored = self._table.read(delivery, amounts, self._keys if self._hashed else ())
         stored = stored.withColumns({earlier: F.col(name) for name, earlier in zip(self._counters, self._earlier)})
         added = amounts.select(*self._keys, *self._counters, *self._maxima, F.lit(True).alias("touched"))
         totals = (

@@ -278,6 +278,27 @@ def test_periods_are_restated_from_the_changed_dates_on(spark, tmp_path, events,
     assert read == [20 + 199]
 
 
+def test_a_delivery_scans_the_stored_counts_once(spark, tmp_path, events, messages, monkeypatch):
+    history, scan, scanned = CategoryHistory(spark, str(tmp_path)), StateTable._scan, []
+    history.load_history(events(*(("u", "i", "click", MONDAY + day * DAY, "games") for day in (0, 2))))
+    monkeypatch.setattr(StateTable, "_scan", lambda table, *how: scanned.append(table._path) or scan(table, *how))
+    history.apply(messages((1, "click", MONDAY + DAY)))
+    assert sorted(Path(path).name for path in scanned) == ["counts", "messages", "periods"]
+    assert [(row[2], row[3].day) for row in rows_of(history.result())] == [("games", 3), ("toys", 4), ("games", 5)]
+
+
+@pytest.mark.parametrize("few_items", [0, 1000], ids=["all slots read", "slots skipped"])
+def test_periods_hold_with_nulls_copies_and_a_full_key_filter(
+    spark, awkward_dir, tmp_path, messages, low_thresholds, monkeypatch, few_items
+):
+    monkeypatch.setattr(categories, "_FEW_ITEMS", few_items)
+    updates.item_category_history(spark, awkward_dir, str(tmp_path))
+    history = CategoryHistory(spark, str(tmp_path))
+    for nothing_usable in (messages((1, "click", None)), messages()):
+        history.apply(nothing_usable)
+    assert_matches_definition(history.result(), "item_category_history", awkward_dir)
+
+
 def test_what_a_delivery_reads_levels_off_while_the_history_grows(spark, tmp_path, messages, monkeypatch):
     def measured(journal, *arguments, **options):
         rows = read(journal, *arguments, **options | {"on": ()})
